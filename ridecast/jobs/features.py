@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridecast.operators.features import DEFAULT_RULES, FeatureRules, ZoneLookup, trip_features
-from ridecast.schemas import DROPOFF, FEATURES, PICKUP, TRIP_RECORD, ZONE_IDS, ZONES, ddl
+from ridecast.schemas import DROPOFF, FEATURES, PICKUP, TRIP_RECORD, ZONE_IDS, ZONES
 from ridecast.sources import folders, trip_files
 from ridecast.sources.layout import Layout
+from ridecast.sources.tables import read_parquet
 from ridecast.sources.workspace import materialize, write_table
 from ridecast.sources.zone_file import read_zone_file
 
@@ -16,17 +17,17 @@ from ridecast.sources.zone_file import read_zone_file
 RIDE_FIELDS = (PICKUP, DROPOFF, "passenger_count", "trip_distance", *ZONE_IDS)
 
 
-def load_trip_files(
+def parse_trip_files(
     spark: SparkSession, layout: Layout, fields: Iterable[str] = tuple(TRIP_RECORD)
 ) -> DataFrame:
-    """Parse the trip CSV files and return their good records, with ``file_name`` and ``fields``.
+    """Parse the trip CSV files into a table of good records, with ``fields``, and of bad lines.
 
     The text is read once. The same write stores the typed records and sets each bad line aside,
     with its file name and text, in a folder named for its fault.
     """
     lines = trip_files.read_lines(spark, layout.trip_files)
     parsed = trip_files.records_and_bad_lines(lines, fields)
-    return trip_files.good_records(write_table(parsed, layout.parsed_lines, "status"))
+    return write_table(parsed, layout.parsed_lines, "status")
 
 
 def check_zone_file(spark: SparkSession, layout: Layout) -> DataFrame:
@@ -41,12 +42,17 @@ def load_zone_file(spark: SparkSession, layout: Layout) -> DataFrame:
     return write_table(check_zone_file(spark, layout), layout.zones)
 
 
+def read_zones(spark: SparkSession, layout: Layout) -> DataFrame:
+    """The lookup in use."""
+    return read_parquet(spark, layout.zones, ZONES)
+
+
 def features_from_files(
     spark: SparkSession, layout: Layout, rules: FeatureRules = DEFAULT_RULES
 ) -> DataFrame:
     """Replace the feature table with the rides of the CSV files, and return it as written."""
     lookup = ZoneLookup(load_zone_file(spark, layout))
-    records = load_trip_files(spark, layout, RIDE_FIELDS)
+    records = trip_files.good_records(parse_trip_files(spark, layout, RIDE_FIELDS))
     return _replace_features(trip_features(records, lookup, rules).select(*FEATURES), layout)
 
 
@@ -68,7 +74,10 @@ def read_features(spark: SparkSession, layout: Layout) -> DataFrame:
 def refresh_files(
     delivery: DataFrame, zones: DataFrame, layout: Layout, rules: FeatureRules = DEFAULT_RULES
 ) -> None:
-    """Replace the feature rows of the delivered source files and leave all other files' alone."""
+    """Replace the feature rows of the delivered source files and leave all other files' alone.
+
+    A delivery comes file by file, so each task writes to few folders and nothing is shuffled.
+    """
     delivered = [name for (name,) in delivery.select("source_file").distinct().collect()]
     layout.file_features.put(trip_features(delivery, ZoneLookup(zones), rules), delivered)
 
@@ -90,7 +99,7 @@ def revise_zones(
     that fails halfway finds the same changes again. Returns the changed rows with their ``action``.
     """
     spark = trips.sparkSession
-    in_use = spark.read.schema(ddl(ZONES)).parquet(layout.zones)
+    in_use = read_zones(spark, layout)
     revision = check_zone_file(spark, layout)
     merged = materialize(in_use.join(revision, "locationid", "left_anti").unionByName(revision))
 

@@ -62,9 +62,9 @@ def run_daily_training(
     spark: SparkSession,
     ds: date | str,
     layout: Layout,
-    *,
     rules: FeatureRules = DEFAULT_RULES,
     settings: ForestSettings = DEFAULT_SETTINGS,
+    *,
     features_only: bool = False,
 ) -> list[str]:
     """Rebuild the feature table and then the model, skipping what is finished for this date.

@@ -10,19 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridecast.models.linear import add_zone_offsets, fit_zone_offsets
-from ridecast.models.training import CELLS_PER_TASK
 from ridecast.schemas import BOROUGH_INPUTS, MODEL_INPUTS
 from ridecast.sources.workspace import materialize
 
+CELLS_PER_TASK = 30_000
+
 
 @dataclass(frozen=True)
 class BoostingSettings:
     """The shape of the boosted trees, which minimise squared error."""
 
-    trees: int = 12
+    trees: int = 8
     max_depth: int = 6
     max_bins: int = 64
-    step_size: float = 0.25
+    step_size: float = 0.3
     seed: int = 0
 
 
@@ -69,7 +70,7 @@ def train_boosted_trees(
     # Without the discretizer's mark, the trees treat the distance bins as ordered.
     examples = cells.withMetadata(encoded["trip_distance"], {})
     trees = Pipeline(stages=[VectorAssembler(inputCols=inputs, outputCol="features"), booster]).fit(
-        examples.coalesce(math.ceil(8 * cells.count() / CELLS_PER_TASK))
+        examples.coalesce(math.ceil(cells.count() / CELLS_PER_TASK))
     )
     indexer.setHandleInvalid("keep")
     return PipelineModel([*encoder.stages, *trees.stages])

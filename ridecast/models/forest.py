@@ -15,7 +15,7 @@ from ridecast.functions.inputs import (
     has_no_inputs,
 )
 from ridecast.models.trees import cut_at_depth, with_depths
-from ridecast.models.walker import BROADCAST_LIMIT_BYTES, BroadcastWalker, JoinWalker, walker_for
+from ridecast.models.walker import BROADCAST_LIMIT_BYTES, Walker, walker_for
 
 UNREADABLE, INCOMPLETE, UNKNOWN_BOROUGH = "unreadable", "incomplete", "unknown_borough"
 SCORED = "scored"
@@ -95,9 +95,11 @@ class Forest:
         return with_depths(self.nodes)
 
     @cached_property
-    def walker(self) -> BroadcastWalker | JoinWalker:
+    def walker(self) -> Walker:
         """The trees made ready for scoring, which happens once per forest."""
-        return walker_for(self.nodes, self.broadcast_limit_bytes)
+        counts = {name: len(labels) for name, labels in self.labels.items()}
+        label_counts = [counts.get(name) for name in self.input_order]
+        return walker_for(self.nodes, label_counts, self.broadcast_limit_bytes)
 
     @cached_property
     def _inputs(self) -> dict[str, Column]:

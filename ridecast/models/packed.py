@@ -1,10 +1,13 @@
 """Trees packed into arrays, and the step that sends an Arrow batch of rides down all of them.
 
 As nested CASE expressions, a forest of even a few thousand nodes is past what the JVM compiles.
+
+An input is first reduced to its bin: a label's index, or the number of thresholds below a number.
+Every split is then the same lookup, and the rides of a batch with equal bins are walked only once.
 """
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from types import SimpleNamespace
 
 import numpy as np
@@ -12,99 +15,116 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 
-BYTES_PER_NODE = 33
+BYTES_PER_NODE = 36
+
+_LEVELS_PER_SWEEP = 4
 
 # These functions travel inside the tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def pack(nodes: pa.Table) -> SimpleNamespace:
-    """One array per property of a node, in order of tree and node number."""
-    nodes = nodes.sort_by([("tree_id", "ascending"), ("node_no", "ascending")])
+def pack(nodes: pa.Table, label_counts: Sequence[int | None]) -> SimpleNamespace:
+    """The nodes as arrays. ``label_counts`` has an entry per input, which is None for a number.
 
-    def column(name: str, default=0) -> np.ndarray:
+    The roots come first and siblings lie side by side, so a ride moves from a node to
+    ``left[node] + goes_right[rule[node] + bin]``. A leaf leads to itself.
+    """
+
+    def column(name: str, default: int = 0) -> np.ndarray:
         return nodes[name].fill_null(default).to_numpy()
 
+    nodes = nodes.sort_by([("tree_id", "ascending"), ("node_no", "ascending")])
     tree_ids, roots, tree = np.unique(column("tree_id"), return_index=True, return_inverse=True)
-    addresses = (tree << 32) + column("node_no")
-    children = [addresses.searchsorted((tree << 32) + column(side)) for side in ("right_no", "left_no")]
-
-    label_lists = nodes["left_labels"].combine_chunks()
-    labels = pc.list_flatten(label_lists).to_numpy()
-    owners, owner = np.unique(pc.list_parent_indices(label_lists).to_numpy(), return_inverse=True)
-    label_sets = np.zeros((len(owners), labels.max(initial=0) + 2), bool)
-    label_sets[owner, labels] = True
-    label_set = np.full(len(nodes), -1, np.int32)
-    label_set[owners] = np.arange(len(owners))
+    input_no, threshold = column("input_no", -1), column("threshold")
+    is_split = input_no >= 0
+    places = (tree << 32) + column("node_no")
+    children = [((tree << 32) + column(side))[is_split] for side in ("left_no", "right_no")]
+    order = np.concatenate([roots, places.searchsorted(np.column_stack(children).ravel())])
+    left = len(roots) + 2 * (is_split.cumsum() - 1)
+
+    rule, cuts, goes_right = np.zeros(len(nodes), np.intp), [], []
+    for no, labels in enumerate(label_counts):
+        splits, start = np.flatnonzero(input_no == no), sum(map(len, goes_right))
+        if labels is None:
+            # The splits on a number share one run of "left" and then "right", each at its offset.
+            values, rank = np.unique(threshold[splits], return_inverse=True)
+            sides = np.arange(2 * len(values)) >= len(values)
+            rule[splits] = start + len(values) - 1 - rank
+        else:
+            values, lists = np.arange(labels), nodes["left_labels"].take(splits).combine_chunks()
+            sides = np.ones((len(splits), labels + 1), bool)
+            sides[pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()] = False
+            rule[splits] = start + np.arange(len(splits)) * (labels + 1)
+        cuts.append(values.astype(float))
+        goes_right.append(sides.ravel())
+    rule[~is_split] = sum(map(len, goes_right))
+    goes_right.append(np.zeros(len(cuts[0]) + 1, bool))
 
     return SimpleNamespace(
         tree_ids=tree_ids,
-        roots=roots,
-        node_no=column("node_no"),
-        input_no=column("input_no", -1).astype(np.int8),
-        threshold=column("threshold", np.nan),
-        mean_duration=column("mean_duration"),
-        right_then_left=np.column_stack(children).astype(np.int32).ravel(),
-        label_set=label_set,
-        label_sets=label_sets,
+        cuts=cuts,
+        goes_right=np.concatenate(goes_right),
+        input_no=input_no[order].clip(0).astype(np.intp),
+        rule=rule[order],
+        left=np.where(is_split[order], left[order], np.arange(len(order))),
+        node_no=column("node_no")[order],
+        mean_duration=column("mean_duration")[order],
     )
 
 
 def predictions(trees: SimpleNamespace, inputs: Sequence[pa.Array]) -> pa.Array:
     """The mean of the reached leaves, added up in tree order whatever the size of the batch."""
-    durations = trees.mean_duration.take(_reached_leaves(trees, inputs))
-    return pa.array(sum(durations) / len(durations))
+    (bins, copies), count = _distinct_bins(trees, inputs), len(trees.tree_ids)
+    total = sum(trees.mean_duration.take(_descend(trees, root, bins)) for root in range(count))
+    return pa.array((total / count).take(copies))
 
 
 def leaves(trees: SimpleNamespace, inputs: Sequence[pa.Array]) -> pa.Array:
     """For each ride, the number of the leaf that it reaches in each tree."""
-    return _one_list_per_ride(trees.node_no.take(_reached_leaves(trees, inputs)))
+    (bins, copies), count = _distinct_bins(trees, inputs), len(trees.tree_ids)
+    reached = np.column_stack([_descend(trees, root, bins) for root in range(count)])
+    return _as_lists(trees.node_no[reached][copies])
 
 
 def credits(trees: SimpleNamespace, inputs: Sequence[pa.Array]) -> pa.Array:
     """For each ride, the minutes that the splits on each input add, averaged over the trees."""
-    minutes = np.zeros(len(inputs) * len(inputs[0]))
-    for _, cell, parent, child in _steps(trees, inputs):
-        change = trees.mean_duration.take(child) - trees.mean_duration.take(parent)
-        minutes += np.bincount(cell, change, len(minutes))
-    return _one_list_per_ride(minutes.reshape(len(inputs), -1) / len(trees.roots))
-
-
-def _steps(trees: SimpleNamespace, inputs: Sequence[pa.Array]) -> Iterator[tuple[np.ndarray, ...]]:
-    """Move every pair of a tree and a ride down one level at a time, until all are at leaves.
-
-    Yields the pairs that moved, the input cell that each looked at, and its old and new node.
-    """
-    rides = len(inputs[0])
-    values = np.concatenate([column.to_numpy(zero_copy_only=False) for column in inputs])
-    node = trees.roots.repeat(rides)
-    pair = np.arange(len(node))
-    ride = np.tile(np.arange(rides), len(trees.roots))
-    while len(node):
-        input_no = trees.input_no.take(node)
-        moving = np.flatnonzero(input_no >= 0)
-        if len(moving) < len(node):
-            pair, ride, node, input_no = (each.take(moving) for each in (pair, ride, node, input_no))
-        cell = input_no.astype(np.intp) * rides + ride
-        value = values.take(cell)
-        goes_left = value <= trees.threshold.take(node)
-        label_set = trees.label_set.take(node)
-        by_label = np.flatnonzero(label_set >= 0)
-        label = np.minimum(value.take(by_label), trees.label_sets.shape[1] - 1).astype(np.intp)
-        goes_left[by_label] = trees.label_sets[label_set.take(by_label), label]
-        child = trees.right_then_left.take(2 * node + goes_left).astype(np.intp)
-        yield pair, cell, node, child
-        node = child
-
-
-def _reached_leaves(trees: SimpleNamespace, inputs: Sequence[pa.Array]) -> np.ndarray:
-    reached = trees.roots.repeat(len(inputs[0]))
-    for pair, _, _, child in _steps(trees, inputs):
-        reached[pair] = child
-    return reached.reshape(len(trees.roots), -1)
-
-
-def _one_list_per_ride(by_ride_in_columns: np.ndarray) -> pa.Array:
-    width, rides = by_ride_in_columns.shape
-    offsets = np.arange(rides + 1, dtype=np.int32) * width
-    return pa.ListArray.from_arrays(offsets, by_ride_in_columns.T.ravel())
+    (bins, copies), count = _distinct_bins(trees, inputs), len(trees.tree_ids)
+    minutes = np.zeros(bins.size)
+    for root in range(count):
+        _descend(trees, root, bins, minutes)
+    return _as_lists((minutes.reshape(bins.shape) / count)[copies])
+
+
+def _distinct_bins(trees: SimpleNamespace, inputs: Sequence[pa.Array]) -> tuple[np.ndarray, ...]:
+    """One row of bins per distinct ride, and each ride's row. Null and NaN get the last bin."""
+    numbers = (column.to_numpy(zero_copy_only=False) for column in inputs)
+    bins = np.stack(list(map(np.searchsorted, trees.cuts, numbers)), axis=1, dtype=np.int32)
+    rows = pa.Array.from_buffers(pa.binary(4 * len(inputs)), len(bins), [None, pa.py_buffer(bins)])
+    encoded = rows.dictionary_encode()
+    size = len(encoded.dictionary) * len(inputs)
+    distinct = np.frombuffer(encoded.dictionary.buffers()[1], np.int32, size)
+    return distinct.astype(np.intp).reshape(-1, len(inputs)), encoded.indices.to_numpy()
+
+
+def _descend(
+    trees: SimpleNamespace, root: int, bins: np.ndarray, minutes: np.ndarray | None = None
+) -> np.ndarray:
+    """Each ride's leaf in one tree. Every step's change is added to its input in ``minutes``."""
+    ride, node, reached = np.arange(len(bins)), np.full(len(bins), root), np.full(len(bins), root)
+    while len(ride):
+        first_bin = ride * bins.shape[1]
+        for _ in range(_LEVELS_PER_SWEEP):
+            parent, cell = node, trees.input_no.take(node) + first_bin
+            side = trees.goes_right.take(trees.rule.take(parent) + bins.take(cell))
+            node = trees.left.take(parent) + side
+            if minutes is not None:
+                minutes[cell] += trees.mean_duration.take(node) - trees.mean_duration.take(parent)
+        reached[ride] = node
+        moving = np.flatnonzero(trees.left.take(node) != node)
+        ride, node = ride.take(moving), node.take(moving)
+    return reached
+
+
+def _as_lists(rows: np.ndarray) -> pa.Array:
+    offsets = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]
+    return pa.ListArray.from_arrays(offsets, rows.ravel())

@@ -32,7 +32,10 @@ from ridecast.sources.workspace import materialize, new_work_folder
 
 Cuts = Mapping[str, Sequence[float]]
 
-CELLS_PER_TASK = 250_000
+# Every task of a fit reports on every open node, so deep trees do best with few, large tasks.
+CELLS_PER_TASK = 1_000_000
+# Spark ML holds a growing tree in memory, and a tree has at most one leaf per cell.
+CELLS_IN_GROWTH = 20_000_000
 
 # A row enters a bootstrap sample a Poisson(1) number of times; this is that distribution.
 _POISSON_CUMULATIVE = list(accumulate(math.exp(-1) / math.factorial(k) for k in range(14)))
@@ -76,6 +79,7 @@ def train_forest(rows: DataFrame, settings: ForestSettings = DEFAULT_SETTINGS) -
         spark,
         lambda tree: _grow_tree(cells, labels, tree, settings, f"{folder}/tree_id={tree}"),
         range(settings.trees),
+        at_once=max(CELLS_IN_GROWTH // cells.count(), 1),
     )
     return Forest(labels, MODEL_INPUTS, _read_nodes(spark, folder, cuts))
 

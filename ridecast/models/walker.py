@@ -11,6 +11,8 @@ from ridecast.models import packed
 from ridecast.models.trees import NODE_KEY, cut_at_depth, with_depths
 from ridecast.sources.workspace import materialize
 
+LabelCounts = Sequence[int | None]
+
 BROADCAST_LIMIT_BYTES = 256 * 2**20
 
 # What a walk can yield for a ride: the function that computes it, and its type.
@@ -24,8 +26,8 @@ MEASURES = {
 class BroadcastWalker:
     """Every task holds all the trees, so rides stay where they are. Works on streams too."""
 
-    def __init__(self, nodes: DataFrame):
-        trees = packed.pack(nodes.drop("row_count", "gain", "depth").toArrow())
+    def __init__(self, nodes: DataFrame, label_counts: LabelCounts):
+        trees = packed.pack(nodes.drop("row_count", "gain", "depth").toArrow(), label_counts)
         self.tree_ids = trees.tree_ids.tolist()
         self._trees = nodes.sparkSession.sparkContext.broadcast(trees)
 
@@ -49,12 +51,13 @@ class JoinWalker:
     Only distinct rides take that way, so a question asked a million times is walked once.
     """
 
-    def __init__(self, nodes: DataFrame, limit_bytes: int):
+    def __init__(self, nodes: DataFrame, label_counts: LabelCounts, limit_bytes: int):
         self._nodes = materialize(with_depths(nodes))
-        sizes = sorted(self._nodes.groupBy("depth").agg(_packed_bytes()).collect())
+        sizes = sorted(self._nodes.groupBy("depth").agg(_packed_bytes(label_counts)).collect())
         fitting = sum(total <= limit_bytes for total in accumulate(size for _, size in sizes))
         self._joined_depths = range(max(fitting - 1, 0), len(sizes))
-        self._top = BroadcastWalker(cut_at_depth(self._nodes, self._joined_depths.start))
+        top_levels = cut_at_depth(self._nodes, self._joined_depths.start)
+        self._top = BroadcastWalker(top_levels, label_counts)
         self.tree_ids = self._top.tree_ids
 
     def walk(self, rows: DataFrame, inputs: Sequence[Column], measure: str, name: str) -> DataFrame:
@@ -87,17 +90,22 @@ class JoinWalker:
         return asked.join(materialize(answers), "_ride").drop("_ride")
 
 
-def walker_for(nodes: DataFrame, limit_bytes: int) -> BroadcastWalker | JoinWalker:
+Walker = BroadcastWalker | JoinWalker
+
+
+def walker_for(nodes: DataFrame, label_counts: LabelCounts, limit_bytes: int) -> Walker:
     """Measure the forest and choose the way to walk it."""
-    size = nodes.agg(_packed_bytes()).first()[0]
+    size = nodes.agg(_packed_bytes(label_counts)).first()[0]
     if not size:
         raise LookupError("the model has no trees")
-    return BroadcastWalker(nodes) if size <= limit_bytes else JoinWalker(nodes, limit_bytes)
+    if size <= limit_bytes:
+        return BroadcastWalker(nodes, label_counts)
+    return JoinWalker(nodes, label_counts, limit_bytes)
 
 
-def _packed_bytes() -> Column:
-    label_sets = "count(left_labels) * coalesce(max(array_max(left_labels)) + 2, 0)"
-    return F.expr(f"count(*) * {packed.BYTES_PER_NODE} + {label_sets}")
+def _packed_bytes(label_counts: LabelCounts) -> Column:
+    bytes_per_label_set = 1 + max(count or 0 for count in label_counts)
+    return F.count("*") * packed.BYTES_PER_NODE + F.count("left_labels") * bytes_per_label_set
 
 
 def _step_down(walkers: DataFrame, level: DataFrame) -> DataFrame:

@@ -74,19 +74,22 @@ def with_duration(trips: DataFrame) -> DataFrame:
 def with_pickup_inputs(
     trips: DataFrame, lookup: ZoneLookup, holiday_years: tuple[int, int] | None = None
 ) -> DataFrame:
-    """Add the inputs that follow from the two zones and the pickup time."""
-    pickup = F.col(PICKUP)
-    located = lookup.join(trips).withColumn("pickup_date", pickup.cast("date"))
-    day = F.col("pickup_date")
-    return located.withColumns(
+    """The trips with a pickup time and two known zones, with the inputs that follow from those."""
+    pickup, day = F.col(PICKUP), F.col("pickup_date")
+    located = lookup.join(trips.where(pickup.isNotNull())).withColumns(
         {
+            "pickup_date": pickup.cast("date"),
             "change_borough": (F.col("puborough") != F.col("doborough")).cast("int"),
-            "day_of_week": F.dayofweek(day),
-            "pickup_time": F.hour(pickup),
-            "month": F.month(day),
-            "is_holiday": is_holiday(day, holiday_years).cast("int"),
         }
     )
+    of_time = {
+        "day_of_week": F.dayofweek(day),
+        "pickup_time": F.hour(pickup),
+        "month": F.month(day),
+        "is_holiday": is_holiday(day, holiday_years).cast("int"),
+    }
+    # These are never null. Saying so keeps later null checks from computing them a second time.
+    return located.withColumns({name: F.coalesce(each, F.lit(0)) for name, each in of_time.items()})
 
 
 def trip_features(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridecast.jobs import features
 from ridecast.plans.inputs import deliver_trip_files, deliver_zone_file, new_layout
+from ridecast.sources import trip_files
 from ridecast.sources.tables import read_table
 from ridecast.sources.workspace import write_table
 
@@ -12,7 +13,14 @@ def read_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The good records of the trip CSV files, typed; malformed lines are set aside."""
     layout = new_layout(spark)
     deliver_trip_files(spark, data_dir, layout)
-    return features.load_trip_files(spark, layout)
+    return trip_files.good_records(features.parse_trip_files(spark, layout))
+
+
+def set_aside_trip_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The malformed lines that reading the trip CSV files sets aside, to send back to the fleet."""
+    layout = new_layout(spark)
+    deliver_trip_files(spark, data_dir, layout)
+    return trip_files.bad_lines(features.parse_trip_files(spark, layout, fields=()))
 
 
 def load_zone_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,6 +83,11 @@ def daily_scoring_run(
     return scoring.daily_summary(spark, layout)
 
 
+def set_aside_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored requests that get no answer from the newest model, each with the reason."""
+    return served_model(spark, data_dir).unscorable(read_table(spark, data_dir, "ride_requests"))
+
+
 def rescore_result_store(
     spark: SparkSession,
     data_dir: str,

@@ -1,14 +1,2 @@
 -- with: decoded_messages AS asked, predicted
-SELECT DISTINCT message_id, timestamp,
-       CASE
-           WHEN given = 0 THEN 'unreadable'
-           WHEN given < 9 OR isnan(trip_distance) THEN 'incomplete'
-           WHEN NOT scorable THEN 'unknown_borough'
-           ELSE 'scored'
-       END AS status,
-       prediction
-FROM (
-    SELECT *, list_count(inputs[3:]) + list_count([puborough, doborough]) AS given
-    FROM predicted
-    WHERE newest
-)
+SELECT DISTINCT message_id, timestamp, status, prediction FROM predicted WHERE newest

@@ -10,8 +10,8 @@ from ridecast.functions.times import midnight
 from ridecast.models.store import ModelStore
 from ridecast.plans.inputs import deliver_zone_file, new_layout, stored_topic
 from ridecast.plans.scoring import RETRAINING_DAY
-from ridecast.schemas import HOURLY_HEALTH, REQUEST_INPUTS, WEEKLY_ERRORS, ddl
-from ridecast.sources.tables import read_table
+from ridecast.schemas import HOURLY_HEALTH, REQUEST_INPUTS, WEEKLY_ERRORS
+from ridecast.sources.tables import read_parquet, read_table
 from ridecast.sources.topics import FolderTopic
 from ridecast.streaming import intake, monitors
 from ridecast.streaming.replay import Replay
@@ -114,7 +114,7 @@ def stream_request_health(spark: SparkSession, data_dir: str) -> DataFrame:
     Replay.in_order(messages, "message_id", layout.messages).run(
         partial(monitors.start_request_health, spark, layout, topic, period=AT_ONCE)
     )
-    return spark.read.schema(ddl(HOURLY_HEALTH)).parquet(layout.hourly_health)
+    return read_parquet(spark, layout.hourly_health, HOURLY_HEALTH)
 
 
 def stream_model_error(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,4 +124,4 @@ def stream_model_error(spark: SparkSession, data_dir: str) -> DataFrame:
     Replay.in_order(trips, "trip_id", layout.finished_rides).run(
         partial(monitors.start_model_error, zones, layout, period=AT_ONCE)
     )
-    return spark.read.schema(ddl(WEEKLY_ERRORS)).parquet(layout.weekly_errors)
+    return read_parquet(spark, layout.weekly_errors, WEEKLY_ERRORS)

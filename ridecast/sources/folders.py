@@ -3,20 +3,21 @@
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds a path, and the path as that system takes it."""
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    system, located = _locate(spark, path)
+    system, located = locate(spark, path)
     return system.exists(located)
 
 
 def child_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     """The sorted names in a folder that start with ``prefix``; none if the folder is missing."""
-    system, located = _locate(spark, folder)
+    system, located = locate(spark, folder)
     if not system.exists(located):
         return []
     names = (child.getPath().getName() for child in system.listStatus(located))
@@ -25,20 +26,20 @@ def child_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]
 
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents unless they exist."""
-    system, located = _locate(spark, folder)
+    system, located = locate(spark, folder)
     if not system.mkdirs(located):
         raise OSError(f"could not create the folder {folder}")
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, and its folder if need be."""
-    system, located = _locate(spark, path)
+    system, located = locate(spark, path)
     system.createNewFile(located)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a folder to a path that is still free, so that its files appear there together."""
-    system, located = _locate(spark, source)
-    _, destination = _locate(spark, target)
+    system, located = locate(spark, source)
+    _, destination = locate(spark, target)
     if system.exists(destination) or not system.rename(located, destination):
         raise OSError(f"could not move {source} to {target}")

@@ -12,7 +12,11 @@ from ridecast.schemas import Fields, ddl
 from ridecast.sources import folders
 from ridecast.sources.workspace import materialize
 
+FILE_FORMATS = ("parquet", "orc", "json")
+
 _OUTDATED = "_OUTDATED"
+# JSON would otherwise keep only the milliseconds of a time.
+_FULL_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def _read_folder(spark: SparkSession, path: str, format: str, fields: Fields) -> DataFrame:
@@ -62,7 +66,7 @@ class PartitionedTable:
 
     def _swap_partitions(self, rows: DataFrame) -> None:
         writer = rows.select(*self.fields).write.option("partitionOverwriteMode", "dynamic")
-        writer.save(self.path, format=self.format, mode="overwrite", partitionBy=self.column)
+        writer.save(self.path, self.format, "overwrite", self.column, **_FULL_TIMES)
 
     def _partitions(self, spark: SparkSession) -> dict[str, str]:
         prefix = f"{self.column}="
@@ -119,7 +123,7 @@ class AppendTable:
         if self.dated:
             rows = rows.withColumn("ds", F.to_date("timestamp")).hint("rebalance", "ds")
         writer = rows.write.partitionBy("ds") if self.dated else rows.write
-        writer.save(pending, format=self.format, mode="overwrite")
+        writer.save(pending, self.format, "overwrite", **_FULL_TIMES)
         folders.move(spark, pending, target)
 
 

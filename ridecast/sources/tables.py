@@ -23,9 +23,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def read_parquet(spark: SparkSession, path: str, fields: schemas.Fields) -> DataFrame:
+    """A table with the given fields. Unknown columns are ignored and missing ones are null."""
+    return spark.read.schema(schemas.ddl(fields)).parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The named table. Unknown columns are ignored and missing ones are null."""
-    return spark.read.schema(schemas.ddl(TABLES[name])).parquet(table_path(data_dir, name))
+    """The named table of a data folder."""
+    return read_parquet(spark, table_path(data_dir, name), TABLES[name])
 
 
 def stream_table(spark: SparkSession, path: str, fields: schemas.Fields) -> DataFrame:

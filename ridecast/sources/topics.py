@@ -50,17 +50,14 @@ class KafkaTopic:
     starting_offsets: str = "latest"
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
-        """The records, each with an id made of its partition and its offset."""
+        """The messages from the starting offsets on."""
         records = spark.readStream.load(
             format="kafka",
             subscribe=self.name,
             startingOffsets=self.starting_offsets,
             **self._connection,
         )
-        place = F.shiftleft(F.col("partition").cast("bigint"), _OFFSET_BITS) + F.col("offset")
-        return records.select(
-            place.alias("message_id"), "topic", "value", F.col("timestamp").cast("timestamp_ntz")
-        )
+        return kafka_messages(records)
 
     def publish(self, messages: DataFrame, batch: str) -> None:
         """Send the messages at least once. The broker gives them their own ids and times."""
@@ -72,4 +69,12 @@ class KafkaTopic:
         return {"kafka.bootstrap.servers": self.servers}
 
 
+def kafka_messages(records: DataFrame) -> DataFrame:
+    """Kafka records as messages, each with an id made of its partition and its offset."""
+    place = F.shiftleft(F.col("partition").cast("bigint"), _OFFSET_BITS) + F.col("offset")
+    return records.select(
+        place.alias("message_id"), "topic", "value", F.col("timestamp").cast("timestamp_ntz")
+    )
+
+
 Topic = FolderTopic | KafkaTopic

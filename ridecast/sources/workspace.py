@@ -9,6 +9,8 @@ from ridecast.sources import folders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_made_here: list[str] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -27,13 +29,20 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder in this application's part of the shared folder."""
-    application = spark.sparkContext.applicationId
-    folder = f"{shared_folder(spark)}/ridecast-{application}/{purpose}-{uuid.uuid4().hex}"
+    """A fresh folder inside the shared folder. It stays until ``release_work_folders``."""
+    folder = f"{shared_folder(spark)}/ridecast-{purpose}-{uuid.uuid4().hex}"
     folders.make_folder(spark, folder)
+    _made_here.append(folder)
     return folder
 
 
+def release_work_folders(spark: SparkSession) -> None:
+    """Remove the work folders that this process made, once no result read from them is needed."""
+    while _made_here:
+        system, folder = folders.locate(spark, _made_here.pop())
+        system.delete(folder, True)
+
+
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Replace the Parquet table at ``path`` with the rows and return it as written."""
     rows.write.parquet(path, mode="overwrite", partitionBy=partition_by)

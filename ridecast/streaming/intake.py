@@ -13,7 +13,7 @@ from ridecast.sources.layout import Layout
 from ridecast.sources.tables import stream_table
 from ridecast.sources.topics import Topic
 from ridecast.sources.workspace import materialize
-from ridecast.streaming.runner import start_stream
+from ridecast.streaming.runner import computed_once, start_stream
 
 
 def start_post_routing(
@@ -54,6 +54,7 @@ def start_trip_features(
     lookup = ZoneLookup(materialize(check_zone_file(spark, layout)))
     folders.make_folder(spark, layout.trip_files)
 
+    @computed_once
     def store(parsed: DataFrame, name: str) -> None:
         features = trip_features(trip_files.good_records(parsed), lookup, rules)
         layout.streamed_features.append(features, name)

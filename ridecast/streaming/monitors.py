@@ -19,7 +19,7 @@ from ridecast.sources import folders
 from ridecast.sources.layout import Layout
 from ridecast.sources.tables import stream_table
 from ridecast.sources.topics import Topic
-from ridecast.sources.workspace import write_table
+from ridecast.sources.workspace import materialize, write_table
 from ridecast.streaming.runner import start_stream
 
 WINDOW_DAYS = 7
@@ -63,7 +63,7 @@ def start_model_error(
     spark = zones.sparkSession
     forest = ModelStore(spark, layout.models).load()
     rides = stream_table(spark, layout.finished_rides, TRIPS)
-    scored = forest.score(trip_features(rides, ZoneLookup(zones), rules))
+    scored = forest.score(trip_features(rides, ZoneLookup(materialize(zones)), rules))
     error = F.col("prediction") - F.col("duration")
     days = scored.groupBy(F.col(DROPOFF).cast("date").alias("day")).agg(
         F.count("*").alias("trips"),

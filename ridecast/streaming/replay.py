@@ -13,6 +13,7 @@ from ridecast.sources.workspace import new_work_folder
 Start = Callable[[], StreamingQuery]
 
 DELIVERIES = 3
+MIN_ROWS_PER_FILE = 5_000
 
 
 class Replay:
@@ -30,16 +31,21 @@ class Replay:
         """All the rows, each in the delivery that ``delivery`` numbers from 0 to ``count - 1``."""
         spark = rows.sparkSession
         staged = f"{new_work_folder(spark, 'replay')}/rows"
-        rows.withColumn("delivery", delivery.cast("int")).write.parquet(staged, partitionBy="delivery")
+        # A stream reads a small file with one task, so a delivery should have a file per core.
+        share = rows.count() // (count * spark.sparkContext.defaultParallelism) + 1
+        numbered = rows.withColumn("delivery", delivery.cast("int"))
+        writer = numbered.write.option("maxRecordsPerFile", max(share, MIN_ROWS_PER_FILE))
+        writer.parquet(staged, partitionBy="delivery")
         written = set(folders.child_names(spark, staged))
         deliveries = [sorted({f"delivery={no}"} & written) for no in range(count)]
         return cls(spark, staged, deliveries, inbox)
 
     @classmethod
     def in_order(cls, rows: DataFrame, serial: str, inbox: str) -> "Replay":
-        """All the rows, in deliveries of about equal size by rising ``serial`` number."""
-        ends = rows.approxQuantile(serial, [no / DELIVERIES for no in range(1, DELIVERIES)], 0.01)
-        delivery = sum(((F.col(serial) > end).cast("int") for end in ends), F.lit(0))
+        """All the rows, in deliveries that cover equal ranges of a rising ``serial`` number."""
+        first, last = (end or 0 for end in rows.agg(F.min(serial), F.max(serial)).first())
+        ends = (first + (last - first) * no // DELIVERIES for no in range(1, DELIVERIES))
+        delivery = sum((F.col(serial) > end).cast("int") for end in ends)
         return cls.of_rows(rows, delivery, DELIVERIES, inbox)
 
     @classmethod

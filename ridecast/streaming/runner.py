@@ -5,15 +5,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+Handler = Callable[[DataFrame, str], None]
+
 
 def start_stream(
     stream: DataFrame,
-    handle: Callable[[DataFrame, str], None],
+    handle: Handler,
     checkpoint: str,
     period: float | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Call ``handle`` with each batch that has rows, and with a name for it.
+    """Call ``handle`` with each batch and a name for it.
 
     A batch that is repeated after a failure has the same name, and no other batch of any stream
     does, which lets a store take each batch once. A batch starts every ``period`` seconds; without
@@ -22,13 +24,7 @@ def start_stream(
 
     def on_batch(batch: DataFrame, number: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        batch.persist()
-        try:
-            # Counting computes every partition, which a stateful stream needs to save its state.
-            if batch.count():
-                handle(batch, f"{stream_id}-{number}")
-        finally:
-            batch.unpersist()
+        handle(batch, f"{stream_id}-{number}")
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     if period is None:
@@ -36,3 +32,19 @@ def start_stream(
     else:
         writer = writer.trigger(processingTime=f"{int(period * 1000)} milliseconds")
     return writer.foreachBatch(on_batch).start()
+
+
+def computed_once(handle: Handler) -> Handler:
+    """Keep the batch while a handler writes it to several stores, and skip an empty one."""
+
+    def handle_kept(batch: DataFrame, name: str) -> None:
+        batch.persist()
+        try:
+            # Counting runs every partition, which a stateful stream needs to save its state
+            # even when the stores turn out to have the batch already.
+            if batch.count():
+                handle(batch, name)
+        finally:
+            batch.unpersist()
+
+    return handle_kept

@@ -10,7 +10,7 @@ from ridecast.operators.messages import decode_inputs
 from ridecast.session import session_settings
 from ridecast.sources.layout import Layout
 from ridecast.sources.topics import Topic
-from ridecast.streaming.runner import start_stream
+from ridecast.streaming.runner import computed_once, start_stream
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -44,6 +44,7 @@ def start_scoring(
     if drop_repeats:
         requests = requests.dropDuplicates(["message_id"])
 
+    @computed_once
     def store(batch: DataFrame, name: str) -> None:
         layout.stream_results.append(forest.score(batch), name)
         layout.unscored_messages.append(batch.where(unscored), name)

@@ -1,7 +1,148 @@
-"""Helpers that many tests share."""
+"""Helpers that many tests share: building rows, and comparing them."""
 
 import math
 from collections.abc import Iterable
+from datetime import datetime, timedelta
+from pathlib import Path
+
+import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from ridecast.schemas import DROPOFF, MODEL_INPUTS, PICKUP, Fields, ddl
+from ridecast.sources.tables import TABLES
+
+MONDAY_NOON = datetime(2018, 3, 5, 12)
+
+ZONES = [
+    {"locationid": 1, "borough": "North"},
+    {"locationid": 2, "borough": "North"},
+    {"locationid": 3, "borough": "South"},
+    {"locationid": 4, "borough": None},
+    {"locationid": 5, "borough": "East"},
+]
+
+USUAL_INPUTS = {
+    "passenger_count": 1,
+    "trip_distance": 2.0,
+    "puborough": "North",
+    "doborough": "South",
+    "change_borough": 1,
+    "day_of_week": 2,
+    "month": 3,
+    "pickup_time": 12,
+    "is_holiday": 0,
+}
+
+
+def trip(trip_id: int, seconds: float | None = 600, pickup=MONDAY_NOON, **others) -> dict:
+    """A meter record from the north to the south, unless ``others`` say otherwise."""
+    return {
+        "trip_id": trip_id,
+        PICKUP: pickup,
+        DROPOFF: None if seconds is None else (pickup or MONDAY_NOON) + timedelta(seconds=seconds),
+        "passenger_count": 1,
+        "trip_distance": 2.0,
+        "pulocationid": 1,
+        "dolocationid": 3,
+        "source_file": "trips_2018_03_000.csv",
+        **others,
+    }
+
+
+def request(request_id: int, time: str | None = "2020-03-05 10:00", **others) -> dict:
+    """A stored request that the small models can score, unless ``others`` say otherwise."""
+    stamp = time and datetime.fromisoformat(time)
+    return {"request_id": request_id, **USUAL_INPUTS, "timestamp": stamp, **others}
+
+
+def arrow_table(fields: Fields, rows: Iterable[dict]) -> pa.Table:
+    """The rows with the given fields; those that a row does not mention are null."""
+    return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(ddl(fields))))
+
+
+def frame(spark: SparkSession, fields: Fields, rows: Iterable[dict]) -> DataFrame:
+    """The rows as a DataFrame."""
+    return spark.createDataFrame(arrow_table(fields, rows), ddl(fields))
+
+
+def write_rows(path: Path | str, fields: Fields, rows: Iterable[dict]) -> None:
+    """The rows as one Parquet file."""
+    Path(path).parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(fields, rows), path)
+
+
+def write_file(path: str, lines: list[str], line_end: str = "\n") -> None:
+    """The lines as a text file."""
+    Path(path).parent.mkdir(parents=True, exist_ok=True)
+    Path(path).write_bytes("".join(line + line_end for line in lines).encode())
+
+
+def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
+    """A data folder with the given tables."""
+    for name, rows in tables.items():
+        write_rows(folder / f"{name}.parquet", TABLES[name], rows)
+    return str(folder)
+
+
+def small_models() -> dict[str, list[dict]]:
+    """Two models of one tree: up to 3 miles take 10 minutes times the model's id, more take twice.
+
+    Only the first knows pickups in the west, and only the second those in the east.
+    """
+    models, trees = [], []
+    for model_id, own_label in ((1, "West"), (2, "East")):
+        models.append(
+            {
+                "model_id": model_id,
+                "trained_at": datetime(2017, 12, model_id),
+                "pu_labels": ["North", "South", own_label],
+                "do_labels": ["South", "North"],
+                "input_order": list(MODEL_INPUTS),
+            }
+        )
+        split = {"input_no": 3, "threshold": 3.0, "left_no": 1, "right_no": 2, "gain": 25.0}
+        nodes = [
+            {"node_no": 0, "mean_duration": 15.0 * model_id, "row_count": 20, **split},
+            {"node_no": 1, "mean_duration": 10.0 * model_id, "row_count": 10},
+            {"node_no": 2, "mean_duration": 20.0 * model_id, "row_count": 10},
+        ]
+        trees.append({"tree_id": 100 + model_id, "model_id": model_id, "nodes": nodes})
+    return {"saved_models": models, "model_trees": trees}
+
+
+def records(rows: DataFrame) -> list[dict]:
+    """All rows as dictionaries."""
+    return rows.toArrow().to_pylist()
+
+
+def column(rows: DataFrame, name: str) -> list:
+    """The sorted values of one column."""
+    return sorted(value for (value,) in rows.select(name).collect())
+
+
+def pairs(rows: DataFrame, key: str, value: str) -> dict:
+    """One column by another, whose values must not repeat."""
+    found = rows.select(key, value).collect()
+    assert len(dict(found)) == len(found), f"{key} repeats"
+    return dict(found)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def run_sql(data_dir: str, statement: str) -> list[tuple]:
+    """DuckDB's answer over the tables of a data folder."""
+    with duckdb.connect() as database:
+        for name in TABLES:
+            if Path(f"{data_dir}/{name}.parquet").exists():
+                database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        return database.sql(statement).fetchall()
 
 
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
