@@ -149,6 +149,7 @@ def _stored_requests(
     spark: SparkSession, layout: Layout, first: date | None, last: date | None
 ) -> DataFrame:
     """The stamped requests of a range of dates, with ``ds``, filtered so the store can prune."""
+    layout.request_store.require(spark)
     requests = layout.request_store.read(spark)
     if "ds" in requests.columns:
         return requests.where(F.col("ds").between(str(first or date.min), str(last or date.max)))

@@ -40,7 +40,7 @@ def training_matrix(rows: DataFrame, layout: Layout) -> DataFrame:
 
     The label lists and the input order are saved, so that requests can be encoded alike.
     """
-    labels = label_lists(save_borough_indexes(rows, layout))
+    labels = label_lists(save_borough_indexes(rows, layout).collect())
     assembler = VectorAssembler(inputCols=list(MODEL_INPUTS), outputCol="feature_vec")
     assembler.write().overwrite().save(layout.assembler)
     return rows.withColumn("feature_vec", F.array(*encoded_inputs(labels).values()))

@@ -14,7 +14,7 @@ from ridecast.functions.inputs import (
     has_all_inputs,
     has_no_inputs,
 )
-from ridecast.models.trees import cut_at_depth, with_depths
+from ridecast.models.trees import cut_at_depth
 from ridecast.models.walker import BROADCAST_LIMIT_BYTES, Walker, walker_for
 
 UNREADABLE, INCOMPLETE, UNKNOWN_BOROUGH = "unreadable", "incomplete", "unknown_borough"
@@ -82,18 +82,13 @@ class Forest:
 
     def pruned(self, max_depth: int) -> "Forest":
         """The forest that training would have given had it stopped at ``max_depth``."""
-        return replace(self, nodes=cut_at_depth(self.nodes_with_depths, max_depth).drop("depth"))
+        return replace(self, nodes=cut_at_depth(self.nodes, max_depth))
 
     def prepared(self) -> "Forest":
         """The same forest with its trees read now and not at first use."""
         _ = self.walker
         return self
 
-    @cached_property
-    def nodes_with_depths(self) -> DataFrame:
-        """The nodes with their distance from the root."""
-        return with_depths(self.nodes)
-
     @cached_property
     def walker(self) -> Walker:
         """The trees made ready for scoring, which happens once per forest."""

@@ -93,6 +93,8 @@ def fit_ridge(
     if points.isEmpty():
         return spark.createDataFrame([], schema)
 
+    # An indexer refuses empty text, so every level is indexed behind a mark.
+    points = points.withColumns({name: F.expr(f"'=' || {name}") for name in categories})
     indexes, flags = ([f"{name}_{suffix}" for name in categories] for suffix in ("index", "flags"))
     encoder = Pipeline(
         stages=[
@@ -103,7 +105,7 @@ def fit_ridge(
     ).fit(points)
     levels = zip(categories, encoder.stages[0].labelsArray)
     terms = [(name, None) for name in (*free, *slopes)]
-    terms += [(name, level) for name, values in levels for level in values]
+    terms += [(name, marked[1:]) for name, values in levels for marked in values]
 
     examples = encoder.transform(points).selectExpr("features", "label", "double(weight) AS weight")
     pulls_to_zero = [

@@ -3,9 +3,10 @@
 As nested CASE expressions, a forest of even a few thousand nodes is past what the JVM compiles.
 
 An input is first reduced to its bin: a label's index, or the number of thresholds below a number.
-Every split is then the same lookup, and the rides of a batch with equal bins are walked only once.
+Every split is then the same lookup, and rides with equal bins need to be walked only once.
 """
 
+import math
 import sys
 from collections.abc import Sequence
 from types import SimpleNamespace
@@ -18,6 +19,7 @@ from pyspark import cloudpickle
 BYTES_PER_NODE = 36
 
 _LEVELS_PER_SWEEP = 4
+_REMEMBERED_RIDES = 999_983
 
 # These functions travel inside the tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -69,41 +71,64 @@ def pack(nodes: pa.Table, label_counts: Sequence[int | None]) -> SimpleNamespace
         left=np.where(is_split[order], left[order], np.arange(len(order))),
         node_no=column("node_no")[order],
         mean_duration=column("mean_duration")[order],
+        remembered=None,
     )
 
 
 def predictions(trees: SimpleNamespace, inputs: Sequence[pa.Array]) -> pa.Array:
-    """The mean of the reached leaves, added up in tree order whatever the size of the batch."""
-    (bins, copies), count = _distinct_bins(trees, inputs), len(trees.tree_ids)
-    total = sum(trees.mean_duration.take(_descend(trees, root, bins)) for root in range(count))
-    return pa.array((total / count).take(copies))
+    """The mean of the reached leaves. Most rides recur, so a worker remembers its recent answers."""
+    bins, shape = _bins(trees, inputs), [len(cuts) + 1 for cuts in trees.cuts]
+    if math.prod(shape) >= 2**63:
+        return pa.array(_mean_of_leaves(trees, bins))
+    if trees.remembered is None:
+        trees.remembered = np.zeros(_REMEMBERED_RIDES, [("ride", np.int64), ("minutes", float)])
+    ride = np.ravel_multi_index(bins, shape) + 1
+    slot = ride % _REMEMBERED_RIDES
+    found = trees.remembered.take(slot)
+    if len(new := np.flatnonzero(found["ride"] != ride)):
+        found["ride"] = ride
+        found["minutes"][new] = _mean_of_leaves(trees, [each.take(new) for each in bins])
+        trees.remembered.put(slot.take(new), found.take(new))
+    return pa.array(found["minutes"])
 
 
 def leaves(trees: SimpleNamespace, inputs: Sequence[pa.Array]) -> pa.Array:
     """For each ride, the number of the leaf that it reaches in each tree."""
-    (bins, copies), count = _distinct_bins(trees, inputs), len(trees.tree_ids)
+    (bins, copies), count = _distinct(_bins(trees, inputs)), len(trees.tree_ids)
     reached = np.column_stack([_descend(trees, root, bins) for root in range(count)])
     return _as_lists(trees.node_no[reached][copies])
 
 
 def credits(trees: SimpleNamespace, inputs: Sequence[pa.Array]) -> pa.Array:
     """For each ride, the minutes that the splits on each input add, averaged over the trees."""
-    (bins, copies), count = _distinct_bins(trees, inputs), len(trees.tree_ids)
+    (bins, copies), count = _distinct(_bins(trees, inputs)), len(trees.tree_ids)
     minutes = np.zeros(bins.size)
     for root in range(count):
         _descend(trees, root, bins, minutes)
     return _as_lists((minutes.reshape(bins.shape) / count)[copies])
 
 
-def _distinct_bins(trees: SimpleNamespace, inputs: Sequence[pa.Array]) -> tuple[np.ndarray, ...]:
-    """One row of bins per distinct ride, and each ride's row. Null and NaN get the last bin."""
+def _mean_of_leaves(trees: SimpleNamespace, bins: list[np.ndarray]) -> np.ndarray:
+    """Added up in tree order, so that equal rides get equal answers in any batch."""
+    (distinct, copies), count = _distinct(bins), len(trees.tree_ids)
+    total = sum(trees.mean_duration.take(_descend(trees, root, distinct)) for root in range(count))
+    return (total / count).take(copies)
+
+
+def _bins(trees: SimpleNamespace, inputs: Sequence[pa.Array]) -> list[np.ndarray]:
+    """Each input's bins. Null and NaN get the last."""
     numbers = (column.to_numpy(zero_copy_only=False) for column in inputs)
-    bins = np.stack(list(map(np.searchsorted, trees.cuts, numbers)), axis=1, dtype=np.int32)
-    rows = pa.Array.from_buffers(pa.binary(4 * len(inputs)), len(bins), [None, pa.py_buffer(bins)])
+    return list(map(np.searchsorted, trees.cuts, numbers))
+
+
+def _distinct(bins: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """One row of bins per distinct ride, and each ride's row."""
+    rides = np.stack(bins, axis=1, dtype=np.int32)
+    rows = pa.Array.from_buffers(pa.binary(4 * len(bins)), len(rides), [None, pa.py_buffer(rides)])
     encoded = rows.dictionary_encode()
-    size = len(encoded.dictionary) * len(inputs)
+    size = len(encoded.dictionary) * len(bins)
     distinct = np.frombuffer(encoded.dictionary.buffers()[1], np.int32, size)
-    return distinct.astype(np.intp).reshape(-1, len(inputs)), encoded.indices.to_numpy()
+    return distinct.astype(np.intp).reshape(-1, len(bins)), encoded.indices.to_numpy()
 
 
 def _descend(

@@ -1,165 +1,118 @@
 """Training the duration forest with two passes over the rides, however deep the trees grow.
 
 A tree cannot tell two rides apart that fall in the same bin of every input. So the rides are
-summed into such cells, with a bootstrap count and a total duration per tree, and Spark ML grows
-each tree on its weighted cells. The variance that a split removes is the same as on the rides
-themselves, but the number of cells stops growing with the data.
+summed into such cells, with a bootstrap count and a total duration per tree, and the trees grow on
+the cells. The variance that a split removes is the same as on the rides themselves, but the number
+of cells stops growing with the data.
 """
 
 import math
 import random
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from itertools import accumulate
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridecast.functions.inputs import Labels, label_index
 from ridecast.models.forest import Forest
+from ridecast.models.growth import ForestSettings, Grid, grow_trees
 from ridecast.operators.binning import (
+    bin_number,
     index_labels,
     label_lists,
+    number_list,
     split_points,
     tally_inputs,
-    with_bin_numbers,
 )
-from ridecast.schemas import MODEL_INPUTS, MODEL_NODES, NUMERIC_INPUTS
-from ridecast.session import run_side_by_side
-from ridecast.sources.workspace import materialize, new_work_folder
+from ridecast.schemas import BOROUGH_INPUTS, MODEL_INPUTS, MODEL_NODES, NUMERIC_INPUTS
+from ridecast.sources.workspace import materialize
 
 Cuts = Mapping[str, Sequence[float]]
 
-# Every task of a fit reports on every open node, so deep trees do best with few, large tasks.
-CELLS_PER_TASK = 1_000_000
-# Spark ML holds a growing tree in memory, and a tree has at most one leaf per cell.
-CELLS_IN_GROWTH = 20_000_000
-
-# A row enters a bootstrap sample a Poisson(1) number of times; this is that distribution.
-_POISSON_CUMULATIVE = list(accumulate(math.exp(-1) / math.factorial(k) for k in range(14)))
-
-
-@dataclass(frozen=True)
-class ForestSettings:
-    """The shape of the forest. The same seed gives the same forest from the same input splits."""
-
-    trees: int = 10
-    max_depth: int = 25
-    max_bins: int = 32
-    min_leaf_rows: int = 5
-    inputs_per_split: int = 3
-    bootstrap: bool = True
-    seed: int = 0
-
-    def seed_for(self, tree: int) -> int:
-        """Tasks add their number to a seed, so the seeds of the trees must lie far apart."""
-        return random.Random(f"{self.seed}/{tree}").getrandbits(62)
-
-
 DEFAULT_SETTINGS = ForestSettings()
 
+_UNORDERED = [MODEL_INPUTS.index(name) for name in BOROUGH_INPUTS]
+# Rounding makes whole seconds exact again, so that their sums do not depend on the order of rows.
+_SECONDS = f"rint(duration * {60 * 2**20}) / {2**20}"
+# A row enters a bootstrap sample a Poisson(1) number of times. This list has that distribution.
+_LOTS = [round(2**12 / math.e / math.factorial(times)) for times in range(7)]
+# With more rows than this, a bootstrap sample is empty less than once in 10**17.
+_FEW_ROWS = 40
+
 
 def train_forest(rows: DataFrame, settings: ForestSettings = DEFAULT_SETTINGS) -> Forest:
     """Learn ``duration`` from rows that have all nine inputs."""
-    spark = rows.sparkSession
     tally = materialize(tally_inputs(rows))
-    labels = label_lists(index_labels(tally))
-    if not labels["puborough"]:
+    indexes = index_labels(tally).collect()
+    if not indexes:
         raise ValueError("there are no training rows")
+    labels = label_lists(indexes)
     found = sorted(split_points(tally, settings.max_bins).collect())
     cuts = {
         name: [cut.cut_value for cut in found if cut.input_name == name] for name in NUMERIC_INPUTS
     }
-
-    cells = materialize(_bootstrap_cells(rows, labels, cuts, settings))
-    folder = new_work_folder(spark, "trees")
-    run_side_by_side(
-        spark,
-        lambda tree: _grow_tree(cells, labels, tree, settings, f"{folder}/tree_id={tree}"),
-        range(settings.trees),
-        at_once=max(CELLS_IN_GROWTH // cells.count(), 1),
+    grid = Grid(
+        [len(labels[name]) if name in labels else len(cuts[name]) + 1 for name in MODEL_INPUTS],
+        _UNORDERED,
     )
-    return Forest(labels, MODEL_INPUTS, _read_nodes(spark, folder, cuts))
+
+    cells = materialize(_bootstrap_cells(rows, labels, cuts, grid, settings))
+    if sum(index.trips for index in indexes) <= _FEW_ROWS * len(labels):
+        cells = _without_empty_samples(cells, settings)
+    nodes = _as_model_nodes(grow_trees(cells, grid, settings), cuts)
+    return Forest(labels, MODEL_INPUTS, materialize(nodes))
 
 
 def _bootstrap_cells(
-    rows: DataFrame, labels: Labels, cuts: Cuts, settings: ForestSettings
+    rows: DataFrame, labels: Labels, cuts: Cuts, grid: Grid, settings: ForestSettings
 ) -> DataFrame:
-    """One row per occupied cell: its ``rows`` and ``minutes``, in all and in each tree's sample."""
-    samples = range(settings.trees if settings.bootstrap else 0)
-    draws = {f"times_{tree}": F.rand(settings.seed_for(tree)) for tree in samples}
-    indexes = {side: label_index(F.col(side), labels[side]) for side in labels}
-    encoded = rows.select(*MODEL_INPUTS, "duration").withColumns(indexes | draws)
-    binned = with_bin_numbers(encoded, {**cuts, **dict.fromkeys(draws, _POISSON_CUMULATIVE)})
-    sums = ["count(*) AS rows", "sum(duration) AS minutes"]
-    for tree in samples:
+    """One row per occupied cell: its ``rows`` and ``seconds``, in all and in each tree's sample."""
+    trees = range(settings.trees)
+    binned = rows.select(
+        *(label_index(F.col(name), labels[name]).alias(name) for name in labels),
+        *(bin_number(name, cuts[name]).alias(name) for name in cuts),
+        *(_times_drawn(tree, settings).alias(f"times_{tree}") for tree in trees),
+        F.expr(_SECONDS).alias("seconds"),
+    )
+    sums = ["count(*) AS rows", "sum(seconds) AS seconds"]
+    for tree in trees:
         sums.append(f"sum(times_{tree}) AS rows_{tree}")
-        sums.append(f"sum(times_{tree} * duration) AS minutes_{tree}")
-    return binned.groupBy(*MODEL_INPUTS).agg(*map(F.expr, sums))
-
-
-def _grow_tree(
-    cells: DataFrame, labels: Labels, tree: int, settings: ForestSettings, path: str
-) -> None:
-    """Fit one tree on its sample of the cells and save it in Spark ML's format."""
-    sample, size, weight = _sample_of(cells, tree if settings.bootstrap else None)
-    if not weight:
-        sample, size, weight = _sample_of(cells, None)
-    most_labels = max(len(each) for each in labels.values())
-    # Spark ML wants at least as many examples as labels, so a tiny sample keeps its empty cells.
-    if size >= most_labels:
-        sample = sample.where("weight > 0")
-    for side, names in labels.items():
-        unordered = {"ml_attr": {"type": "nominal", "num_vals": len(names)}}
-        sample = sample.withColumn(side, F.col(side).cast("double")).withMetadata(side, unordered)
-    examples = VectorAssembler(inputCols=list(MODEL_INPUTS), outputCol="features").transform(sample)
-
-    can_split = weight >= 2 * settings.min_leaf_rows
-    grower = RandomForestRegressor(
-        numTrees=1,
-        bootstrap=False,
-        weightCol="weight",
-        maxDepth=settings.max_depth if can_split else 0,
-        maxBins=max(settings.max_bins, most_labels),
-        minWeightFractionPerNode=(settings.min_leaf_rows - 0.5) / weight if can_split else 0.0,
-        featureSubsetStrategy=str(settings.inputs_per_split),
-        cacheNodeIds=True,
-        seed=settings.seed_for(tree),
+        sums.append(f"sum(times_{tree} * seconds) AS seconds_{tree}")
+    return binned.groupBy(grid.cell(MODEL_INPUTS).alias("cell")).agg(*map(F.expr, sums))
+
+
+def _times_drawn(tree: int, settings: ForestSettings) -> Column:
+    """How often a row is in a tree's sample."""
+    if not settings.bootstrap:
+        return F.lit(1)
+    # Tasks add their number to a seed, so the seeds of the trees must lie far apart.
+    seed = random.Random(f"{settings.seed}/{tree}").getrandbits(62)
+    lots = ", ".join(f"array_repeat({times}, {count})" for times, count in enumerate(_LOTS))
+    return F.expr(f"concat({lots})[int(rand({seed}) * {sum(_LOTS)})]")
+
+
+def _without_empty_samples(cells: DataFrame, settings: ForestSettings) -> DataFrame:
+    """Give all rows to each tree that happened to draw none."""
+    sizes = cells.agg(*(F.sum(f"rows_{tree}") for tree in range(settings.trees))).first()
+    empty = [tree for tree, size in enumerate(sizes) if not size]
+    return cells.withColumns(
+        {f"{amount}_{tree}": F.col(amount) for tree in empty for amount in ("rows", "seconds")}
     )
-    grower.fit(examples.coalesce(math.ceil(size / CELLS_PER_TASK))).save(path)
 
 
-def _sample_of(cells: DataFrame, tree: int | None) -> tuple[DataFrame, int, int]:
-    """A tree's cells with ``weight`` and ``label``, how many are occupied, and by how many rows."""
-    rows, minutes = ("rows", "minutes") if tree is None else (f"rows_{tree}", f"minutes_{tree}")
-    sample = cells.selectExpr(
-        *MODEL_INPUTS, f"{rows} AS weight", f"{minutes} / greatest({rows}, 1) AS label"
-    )
-    return sample, *sample.selectExpr("count_if(weight > 0)", "sum(weight)").first()
-
-
-def _read_nodes(spark: SparkSession, folder: str, cuts: Cuts) -> DataFrame:
-    """The saved trees as a node table, with bin numbers turned back into thresholds."""
-    saved = spark.read.option("basePath", folder).parquet(f"{folder}/*/data")
-    nodes = saved.select("tree_id", "nodeData.*")
-    is_split = F.col("leftChild") >= 0
-    by_label = F.col("split.numCategories") > 0
-    input_no, rule = F.col("split.featureIndex"), F.col("split.leftCategoriesOrThreshold")
-    cuts_by_input = F.array(
-        *(F.lit(list(cuts.get(name, []))).cast("array<double>") for name in MODEL_INPUTS)
-    )
+def _as_model_nodes(grown: DataFrame, cuts: Cuts) -> DataFrame:
+    """Grown nodes with bins turned back into thresholds and seconds into minutes."""
+    input_no = F.col("input_no")
+    is_split, by_label = input_no.isNotNull(), input_no.isin(_UNORDERED)
+    cuts_by_input = F.array(*(number_list(cuts.get(name, [])) for name in MODEL_INPUTS))
     fields = {
-        "tree_id": F.col("tree_id"),
-        "node_no": F.col("id"),
-        "input_no": F.when(is_split, input_no),
-        "threshold": F.when(is_split & ~by_label, cuts_by_input[input_no][rule[0].cast("int")]),
-        "left_labels": F.when(is_split & by_label, rule),
-        "left_no": F.when(is_split, F.col("leftChild")),
-        "right_no": F.when(is_split, F.col("rightChild")),
-        "mean_duration": F.col("prediction"),
-        "row_count": F.col("impurityStats")[0],
-        "gain": F.when(is_split, F.col("gain")),
+        "threshold": F.when(~by_label, cuts_by_input[input_no][F.array_max("left_bins")]),
+        "left_labels": F.when(by_label, F.col("left_bins")),
+        "left_no": F.when(is_split, F.expr("2 * node_no + 1")),
+        "right_no": F.when(is_split, F.expr("2 * node_no + 2")),
+        "mean_duration": F.expr("seconds / rows / 60"),
+        "row_count": F.col("rows"),
+        "gain": F.col("gain") / 60**2,
     }
-    return nodes.select(*(fields[name].cast(kind).alias(name) for name, kind in MODEL_NODES.items()))
+    typed = (f"CAST({name} AS {kind}) AS {name}" for name, kind in MODEL_NODES.items())
+    return grown.withColumns(fields).selectExpr(*typed)

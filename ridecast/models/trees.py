@@ -1,14 +1,30 @@
 """Operations on a table of tree nodes, for forests of any size."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridecast.sources.workspace import materialize
 
+MAX_DEPTH = 30
 NODE_KEY = ["tree_id", "node_no"]
 SPLIT_FIELDS = ("input_no", "threshold", "left_labels", "left_no", "right_no", "gain")
 
 
+def nodes_of_trees(trees: DataFrame) -> DataFrame:
+    """One row per node, with its ``depth``, from rows that each list a tree's ``nodes`` by number."""
+    children = "array(nodes[parent].left_no, nodes[parent].right_no)"
+    below = f"array_compact(flatten(transform(element_at(levels, -1), parent -> {children})))"
+    levels = f"""aggregate(
+        sequence(1, {MAX_DEPTH}), array(array(0)), (levels, step) -> array_append(levels, {below})
+    )"""
+    placed = f"""flatten(transform(
+        {levels}, (level, depth) -> transform(level, no -> struct(depth, nodes[no] AS node))
+    ))"""
+    others = [name for name in trees.columns if name != "nodes"]
+    listed = trees.selectExpr(*others, f"inline({placed}) AS (depth, node)")
+    return listed.select(*others, "depth", "node.*")
+
+
 def with_depths(nodes: DataFrame) -> DataFrame:
     """Add each node's ``depth``, 0 for a root.
 
@@ -36,8 +52,20 @@ def with_depths(nodes: DataFrame) -> DataFrame:
 
 
 def cut_at_depth(nodes: DataFrame, max_depth: int) -> DataFrame:
-    """Turn the nodes at ``max_depth`` into leaves and drop those below. Needs ``depth``."""
+    """Turn the nodes at ``max_depth`` into leaves and drop those below."""
     still_splits = F.col("depth") < max_depth
     return nodes.where(F.col("depth") <= max_depth).withColumns(
         {name: F.when(still_splits, F.col(name)) for name in SPLIT_FIELDS}
     )
+
+
+def few_thresholds(nodes: DataFrame, at_most: int = 255) -> dict[int, list[float]]:
+    """The rising thresholds by ``input_no``, for the inputs that have some and not too many.
+
+    Training leaves fewer thresholds than it has bins, however large the forest.
+    """
+    distinct = nodes.where("threshold IS NOT NULL").select("input_no", "threshold").distinct()
+    rising = Window.partitionBy("input_no").orderBy("threshold")
+    first = distinct.withColumn("place", F.row_number().over(rising)).where(f"place <= {at_most + 1}")
+    lists = first.groupBy("input_no").agg(F.sort_array(F.collect_list("threshold")))
+    return {input_no: cuts for input_no, cuts in lists.collect() if len(cuts) <= at_most}

@@ -1,14 +1,17 @@
 """Sending rides through the trees of a forest, whether or not it is small enough to broadcast."""
 
+import math
 from collections.abc import Sequence
-from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType
 
 from ridecast.models import packed
-from ridecast.models.trees import NODE_KEY, cut_at_depth, with_depths
+from ridecast.models.trees import NODE_KEY, few_thresholds
+from ridecast.operators.binning import bin_number, number_list
+from ridecast.operators.joins import broadcast_if_small, row_bytes
 from ridecast.sources.workspace import materialize
 
 LabelCounts = Sequence[int | None]
@@ -17,9 +20,9 @@ BROADCAST_LIMIT_BYTES = 256 * 2**20
 
 # What a walk can yield for a ride: the function that computes it, and its type.
 MEASURES = {
-    "prediction": (packed.predictions, "double"),
-    "leaves": (packed.leaves, "array<int>"),
-    "credits": (packed.credits, "array<double>"),
+    "prediction": (packed.predictions, DoubleType()),
+    "leaves": (packed.leaves, ArrayType(IntegerType())),
+    "credits": (packed.credits, ArrayType(DoubleType())),
 }
 
 
@@ -30,64 +33,73 @@ class BroadcastWalker:
         trees = packed.pack(nodes.drop("row_count", "gain", "depth").toArrow(), label_counts)
         self.tree_ids = trees.tree_ids.tolist()
         self._trees = nodes.sparkSession.sparkContext.broadcast(trees)
+        self._functions = {measure: self._function(measure) for measure in MEASURES}
 
-    def column(self, inputs: Sequence[Column], measure: str) -> Column:
-        """The measure for the ride that the encoded ``inputs`` describe."""
+    def walk(self, rows: DataFrame, inputs: Sequence[Column], measure: str, name: str) -> DataFrame:
+        """Add the measure, for the ride that the encoded ``inputs`` describe, as ``name``."""
+        return rows.withColumn(name, self._functions[measure](*inputs))
+
+    def _function(self, measure: str):
         (compute, kind), trees = MEASURES[measure], self._trees
 
         def walk_trees(*columns: pa.Array) -> pa.Array:
             return compute(trees.value, columns)
 
-        return F.arrow_udf(walk_trees, kind)(*inputs)
-
-    def walk(self, rows: DataFrame, inputs: Sequence[Column], measure: str, name: str) -> DataFrame:
-        """Add the measure as the column ``name``."""
-        return rows.withColumn(name, self.column(inputs, measure))
+        return F.arrow_udf(walk_trees, kind)
 
 
 class JoinWalker:
-    """The top levels that fit are broadcast, and each deeper level is one join.
+    """Each level of the trees is one join, and only the small upper levels are broadcast.
 
-    Only distinct rides take that way, so a question asked a million times is walked once.
+    Rides that no split can tell apart take that way together, so its cost stops growing with them.
     """
 
-    def __init__(self, nodes: DataFrame, label_counts: LabelCounts, limit_bytes: int):
-        self._nodes = materialize(with_depths(nodes))
-        sizes = sorted(self._nodes.groupBy("depth").agg(_packed_bytes(label_counts)).collect())
-        fitting = sum(total <= limit_bytes for total in accumulate(size for _, size in sizes))
-        self._joined_depths = range(max(fitting - 1, 0), len(sizes))
-        top_levels = cut_at_depth(self._nodes, self._joined_depths.start)
-        self._top = BroadcastWalker(top_levels, label_counts)
-        self.tree_ids = self._top.tree_ids
+    def __init__(self, nodes: DataFrame):
+        rules = nodes.drop("row_count", "gain")
+        sizes = rules.groupBy("depth").agg(F.sum(row_bytes())).collect()
+        self._levels = [
+            broadcast_if_small(rules.where(f"depth = {depth}"), size)
+            for depth, size in sorted(sizes)
+        ]
+        self._thresholds = few_thresholds(nodes)
+        roots = nodes.where("depth = 0").select("tree_id").collect()
+        self.tree_ids = sorted(root.tree_id for root in roots)
 
     def walk(self, rows: DataFrame, inputs: Sequence[Column], measure: str, name: str) -> DataFrame:
-        """Add the measure as the column ``name``."""
+        """Add the measure, for the ride that the encoded ``inputs`` describe, as ``name``."""
         if rows.isStreaming:
             raise ValueError("this forest is too large to broadcast: score it batch by batch")
-        missing = F.lit(float("nan"))
-        asked = rows.withColumn("_ride", F.array(*(F.coalesce(each, missing) for each in inputs)))
         width = range(len(inputs))
-        ride = [F.col("_ride")[no] for no in width]
-        walkers = (
-            asked.select("_ride")
-            .distinct()
-            .withColumn("credits", self._top.column(ride, "credits"))
-            .select("*", F.posexplode(self._top.column(ride, "leaves")).alias("tree", "node_no"))
-            .withColumn("tree_id", F.lit(self.tree_ids)[F.col("tree")])
-            .selectExpr("*", "double(NULL) AS minutes", "int(NULL) AS last_input")
+        asked = rows.withColumn("_ride", F.array(*inputs)).withColumn(
+            "_ride", F.array(*map(self._stand_in, width))
+        )
+        tasks = rows.sparkSession.sparkContext.defaultParallelism
+        distinct = asked.select("_ride").distinct().repartition(tasks, "_ride")
+        walkers = distinct.withColumn("tree_id", F.explode(F.lit(self.tree_ids))).selectExpr(
+            "*",
+            "0 AS node_no",
+            "double(NULL) AS minutes",
+            "int(NULL) AS last_input",
+            f"array_repeat(0D, {len(inputs)}) AS credits",
         )
-        for depth in self._joined_depths:
-            walkers = _step_down(walkers, self._nodes.where(F.col("depth") == depth))
+        for level in self._levels:
+            walkers = _step_down(walkers, level)
         per_tree = "array_sort(collect_list(struct(tree_id, {} AS value))).value"
+        total = f"aggregate({per_tree.format('minutes')}, 0D, (sum, each) -> sum + each)"
         outcomes = {
-            "prediction": F.expr(
-                f"aggregate({per_tree.format('minutes')}, 0D, (sum, each) -> sum + each) / count(*)"
-            ),
+            "prediction": F.expr(f"{total} / count(*)"),
             "leaves": F.expr(per_tree.format("node_no")),
-            "credits": F.array(*(F.avg(F.col("credits")[no]) for no in width)),
+            "credits": F.array(*(F.expr(f"avg(credits[{no}])") for no in width)),
         }
         answers = walkers.groupBy("_ride").agg(outcomes[measure].alias(name))
-        return asked.join(materialize(answers), "_ride").drop("_ride")
+        return asked.join(broadcast_if_small(materialize(answers)), "_ride").drop("_ride")
+
+    def _stand_in(self, input_no: int) -> Column:
+        """A number that goes the same way at every split: the next threshold, or else NaN."""
+        number = f"_ride[{input_no}]"
+        if (cuts := self._thresholds.get(input_no)) is None:
+            return F.expr(f"coalesce({number}, double('NaN'))")
+        return number_list([*cuts, math.nan])[bin_number(number, cuts)]
 
 
 Walker = BroadcastWalker | JoinWalker
@@ -95,35 +107,25 @@ Walker = BroadcastWalker | JoinWalker
 
 def walker_for(nodes: DataFrame, label_counts: LabelCounts, limit_bytes: int) -> Walker:
     """Measure the forest and choose the way to walk it."""
-    size = nodes.agg(_packed_bytes(label_counts)).first()[0]
+    bytes_per_label_set = 1 + max(count or 0 for count in label_counts)
+    (size,) = nodes.selectExpr(
+        f"count(*) * {packed.BYTES_PER_NODE} + count(left_labels) * {bytes_per_label_set}"
+    ).first()
     if not size:
         raise LookupError("the model has no trees")
-    if size <= limit_bytes:
-        return BroadcastWalker(nodes, label_counts)
-    return JoinWalker(nodes, label_counts, limit_bytes)
-
-
-def _packed_bytes(label_counts: LabelCounts) -> Column:
-    bytes_per_label_set = 1 + max(count or 0 for count in label_counts)
-    return F.count("*") * packed.BYTES_PER_NODE + F.count("left_labels") * bytes_per_label_set
+    return BroadcastWalker(nodes, label_counts) if size <= limit_bytes else JoinWalker(nodes)
 
 
 def _step_down(walkers: DataFrame, level: DataFrame) -> DataFrame:
     """Let the walkers that stand on this level take its node's duration and go on to a child."""
-    goes_left = F.expr(
-        "get(_ride, input_no) <= threshold"
-        " OR array_contains(left_labels, try_cast(get(_ride, input_no) AS int))"
-    )
-    child = F.when(goes_left, F.col("left_no")).otherwise(F.col("right_no"))
-    change = F.col("mean_duration") - F.col("minutes")
-    return walkers.join(level, NODE_KEY, "left").select(
+    value = "get(_ride, input_no)"
+    goes_left = f"{value} <= threshold OR array_contains(left_labels, try_cast({value} AS int))"
+    credited = "credit + IF(no = last_input, mean_duration - minutes, 0)"
+    return walkers.join(level, NODE_KEY, "left").selectExpr(
         "_ride",
         "tree_id",
-        F.coalesce(child, "node_no").alias("node_no"),
-        F.coalesce("mean_duration", "minutes").alias("minutes"),
-        F.col("input_no").alias("last_input"),
-        F.transform(
-            "credits",
-            lambda credit, no: credit + F.when(no == F.col("last_input"), change).otherwise(0.0),
-        ).alias("credits"),
+        f"coalesce(IF({goes_left}, left_no, right_no), node_no) AS node_no",
+        f"transform(credits, (credit, no) -> {credited}) AS credits",
+        "coalesce(mean_duration, minutes) AS minutes",
+        "input_no AS last_input",
     )

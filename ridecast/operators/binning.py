@@ -1,10 +1,8 @@
 """Learning how the inputs are encoded: an index per borough and bins per number."""
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from ridecast.operators.ranks import running_totals
@@ -42,9 +40,9 @@ def index_labels(tally: DataFrame) -> DataFrame:
     )
 
 
-def label_lists(indexes: DataFrame) -> dict[str, list[str]]:
-    """Each side's labels in the order of their index. They are boroughs, so they are few."""
-    found = sorted(indexes.select("label_index", "input_name", "label").collect())
+def label_lists(indexes: Iterable[Row]) -> dict[str, list[str]]:
+    """Each side's labels in the order of their index. The zone lookup limits their number."""
+    found = sorted(indexes, key=lambda row: row.label_index)
     return {side: [row.label for row in found if row.input_name == side] for side in BOROUGH_INPUTS}
 
 
@@ -84,18 +82,28 @@ def split_points(tally: DataFrame, max_bins: int) -> DataFrame:
     )
 
 
+def bin_number(name: str, cuts: Sequence[float]) -> Column:
+    """The bin of the named number: how many of the rising cuts lie below it."""
+
+    def search(first: int, last: int) -> str:
+        if first == last:
+            return str(first)
+        middle = (first + last) // 2
+        below, above = search(first, middle), search(middle + 1, last)
+        return f"IF({name} <= {_double(cuts[middle])}, {below}, {above})"
+
+    return F.expr(search(0, len(cuts)))
+
+
 def with_bin_numbers(rows: DataFrame, cuts: Mapping[str, Sequence[float]]) -> DataFrame:
-    """Replace each named number by its bin: how many of its rising cuts lie below it."""
-    starts = {
-        name: [start for cut in values if (start := math.nextafter(cut, math.inf)) < math.inf]
-        for name, values in cuts.items()
-    }
-    divided = [name for name in cuts if starts[name]]
-    bins = [f"_{name}_bin" for name in divided]
-    if divided:
-        splits = [[-math.inf, *starts[name], math.inf] for name in divided]
-        rows = Bucketizer(splitsArray=splits, inputCols=divided, outputCols=bins).transform(rows)
-    numbers = dict.fromkeys(cuts, F.lit(0)) | {
-        name: F.col(column).cast("int") for name, column in zip(divided, bins)
-    }
-    return rows.withColumns(numbers).drop(*bins)
+    """Replace each named number by its bin."""
+    return rows.withColumns({name: bin_number(name, each) for name, each in cuts.items()})
+
+
+def number_list(numbers: Sequence[float]) -> Column:
+    """The numbers as a constant array of doubles, also if there are none."""
+    return F.expr(f"CAST(array({', '.join(map(_double, numbers))}) AS array<double>)")
+
+
+def _double(number: float) -> str:
+    return f"double('{number}')"

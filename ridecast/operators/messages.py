@@ -50,9 +50,10 @@ def decode_inputs(messages: DataFrame) -> DataFrame:
         & F.isnull("_quick.fault")
         & ~F.abs("_quick.trip_distance").eqNullSafe(float("inf")),
     )
-    # Inside brackets, text after the object becomes a syntax error or a second element.
+    # The text goes into a list that ends with its digest. Anything after the object then is a
+    # syntax error, a further element, or keeps the digest from being read.
     objects = F.from_json(
-        F.concat(F.lit("["), "_text", F.lit("]")),
+        F.expr("""concat('[', _text, ',{"PUBorough":"', md5(_text), '"}]')"""),
         f"array<struct<{ddl(_UNTYPED_KEYS)}>>",
         _JSON_OPTIONS,
     )
@@ -68,7 +69,7 @@ def _decoded_input(name: str) -> Column:
     return F.expr(
         f"""CASE
             WHEN _settled THEN _quick.{key}
-            WHEN size(_objects) = 1 AND ({_TAKES[kind].format(value=value)})
+            WHEN get(_objects, 1).PUBorough = md5(_text) AND ({_TAKES[kind].format(value=value)})
                 THEN try_cast({value} AS {kind})
         END"""
     )

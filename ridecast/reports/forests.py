@@ -15,7 +15,7 @@ def node_listing(forest: Forest) -> DataFrame:
             for name in forest.input_order
         )
     )
-    return forest.nodes_with_depths.select(
+    return forest.nodes.select(
         F.col("tree_id").cast("int").alias("tree_no"),
         "node_no",
         "depth",
@@ -37,7 +37,7 @@ def input_importance(forest: Forest) -> DataFrame:
     Every tree that has a split counts equally, and an unused input gets a row too.
     """
     by_tree = (
-        forest.nodes_with_depths.where("input_no IS NOT NULL")
+        forest.nodes.where("input_no IS NOT NULL")
         .groupBy("tree_id", "input_no")
         .agg(
             F.count("*").alias("splits"),

@@ -113,6 +113,11 @@ class AppendTable:
         """All rows, with ``ds`` if the table is divided by date."""
         return _read_folder(spark, self.path, self.format, self.fields).drop("batch")
 
+    def require(self, spark: SparkSession) -> None:
+        """Fail if nothing was ever written here, so that a wrong path does not pass for no rows."""
+        if not folders.exists(spark, self.path):
+            raise FileNotFoundError(f"there is no table at {self.path}")
+
     def append(self, rows: DataFrame, batch: str) -> None:
         """Write the batch out of sight and move it in whole, unless it is there already."""
         spark = rows.sparkSession
@@ -139,6 +144,10 @@ class ConnectorTable:
         """All rows. Unknown fields are ignored and missing ones are null."""
         return spark.read.load(format=self.format, schema=ddl(self.fields), **self.options)
 
+    def require(self, spark: SparkSession) -> None:
+        """Fail if the connector cannot open the collection."""
+        self.read(spark)
+
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
         """Append the rows. A repeated batch is harmless only if the connector upserts by id."""
         rows.select(*self.fields).write.save(format=self.format, mode="append", **self.options)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ridecast.sources import folders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+TINY_TABLE_BYTES = 512 * 2**10
 
 _made_here: list[str] = []
 
@@ -56,4 +57,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, lets several readers share the work, and gives the planner the true
     size of the rows instead of an estimate.
     """
-    return write_table(rows, f"{new_work_folder(rows.sparkSession, 'table')}/rows")
+    path = f"{new_work_folder(rows.sparkSession, 'table')}/rows"
+    return in_one_task_if_tiny(write_table(rows, path))
+
+
+def in_one_task_if_tiny(stored: DataFrame) -> DataFrame:
+    """Let a single task read a table whose files are tiny, which spares the shuffles after it."""
+    size = stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return stored.coalesce(1) if size <= TINY_TABLE_BYTES else stored

@@ -11,9 +11,10 @@ import pytest
 from ridecast.models.forest import Forest
 from ridecast.models.refit import refit_leaves
 from ridecast.models.store import ModelStore
+from ridecast.models.trees import nodes_of_trees, with_depths
 from ridecast.models.walker import BroadcastWalker, JoinWalker
 from ridecast.operators.features import trip_features
-from ridecast.schemas import MODEL_INPUTS, MODEL_NODES, REQUESTS, TRIPS
+from ridecast.schemas import MODEL_INPUTS, MODEL_NODES, MODEL_TREES, REQUESTS, TRIPS
 from tests.plain_trees import PlainForest, random_tree
 from tests.support import (
     assert_same_rows,
@@ -100,11 +101,17 @@ def test_scoring_with_a_small_forest_is_one_step_without_a_shuffle(forest, rides
     assert "Exchange" not in plan
 
 
-def test_every_node_gets_its_depth(forest):
-    assert_same_rows(
-        forest.nodes_with_depths.select("tree_id", "node_no", "depth").collect(),
-        [(node["tree_id"], node["node_no"], node["depth"]) for node in NODES],
-    )
+def test_every_node_gets_its_depth(spark, forest):
+    trees = [
+        {"tree_id": tree_id, "nodes": [tree[no] for no in sorted(tree)]}
+        for tree_id, tree in PLAIN.trees.items()
+    ]
+    listed = nodes_of_trees(frame(spark, MODEL_TREES, trees))
+    for nodes in (with_depths(forest.nodes.drop("depth")), listed):
+        assert_same_rows(
+            nodes.select("tree_id", "node_no", "depth").collect(),
+            [(node["tree_id"], node["node_no"], node["depth"]) for node in NODES],
+        )
 
 
 @pytest.mark.parametrize("depth", [0, 3])

@@ -32,6 +32,7 @@ def test_anything_but_one_json_object_gives_nine_nulls(spark):
         GOOD + GOOD,
         GOOD + b"," + GOOD,
         GOOD + b"]",
+        GOOD + b",{}] {}",
         GOOD.replace(b'"', b"'"),
         GOOD.replace(b"North", b"N\xffrth"),
         *(GOOD[:length] for length in range(len(GOOD))),

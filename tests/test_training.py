@@ -72,9 +72,10 @@ def assert_learned(durations, predictions, at_most: float = 0.5) -> None:
     assert np.median(np.abs(durations - predictions)) <= at_most * baseline
 
 
-def test_a_tree_grown_on_cells_is_the_best_tree_for_the_rides_themselves(spark):
+@pytest.mark.parametrize("per_task", [1000, 40], ids=["in one task", "across the cluster"])
+def test_a_tree_grown_on_cells_is_the_best_tree_for_the_rides_themselves(spark, per_task):
     rides = random_rides(400)
-    settings = ForestSettings(trees=1, bootstrap=False, inputs_per_split=9)
+    settings = ForestSettings(trees=1, bootstrap=False, inputs_per_split=9, cells_per_task=per_task)
     forest = train_forest(frame(spark, FEATURES, rides), settings)
 
     plain, reaching = PlainForest(records(forest.nodes), forest.labels), defaultdict(list)

@@ -9,16 +9,18 @@ from ridecast.session import session_settings
 from ridecast.sources import workspace
 
 
-def test_work_goes_to_the_shared_folder_and_only_that_work_is_released(spark, tmp_path, monkeypatch):
+def test_work_goes_to_the_shared_folder_and_only_that_work_is_released(spark, monkeypatch):
     monkeypatch.setattr(workspace, "_made_here", [])
-    (tmp_path / "someone-elses").mkdir()
-    with session_settings(spark, {workspace.SHARED_FOLDER_SETTING: tmp_path.as_uri()}):
-        stored = workspace.materialize(spark.range(3))
+    shared = Path(spark.conf.get(workspace.SHARED_FOLDER_SETTING))
+    (shared / "ridecast-table-of-someone-else").mkdir()
+    before = set(shared.iterdir())
+
+    stored = workspace.materialize(spark.range(3))
 
     assert stored.count() == 3
-    assert all(str(tmp_path) in file for file in stored.inputFiles())
+    assert stored.inputFiles() and all(str(shared) in file for file in stored.inputFiles())
     workspace.release_work_folders(spark)
-    assert [path.name for path in Path(tmp_path).iterdir()] == ["someone-elses"]
+    assert set(shared.iterdir()) == before
 
 
 def test_a_cluster_must_name_a_shared_folder():
