@@ -16,10 +16,10 @@ from ridecast.operators.features import DEFAULT_RULES, FeatureRules
 from ridecast.plans.catalog import all_queries
 from ridecast.session import build_session
 from ridecast.sources.layout import Layout
-from ridecast.sources.stores import FILE_FORMATS, AppendTable, ConnectorTable, DailyTable
+from ridecast.sources.stores import FILE_FORMATS, AppendTable, ConnectorTable, DailyTable, FileTable
 from ridecast.sources.tables import read_parquet
 from ridecast.sources.topics import REQUEST_TOPIC, FolderTopic, KafkaTopic, Topic
-from ridecast.sources.workspace import release_work_folders
+from ridecast.sources.workspace import scratch_space
 from ridecast.streaming import monitors
 from ridecast.streaming.intake import start_post_routing, start_trip_features
 from ridecast.streaming.scoring import start_scoring
@@ -37,6 +37,7 @@ OPTIONS = {
     "start": {"type": as_date, "help": "the first date"},
     "trips": {"help": "a Parquet table of typed trips"},
     "posts": {"help": "a Parquet table of form posts"},
+    "saved": {"help": "a saved Spark ML pipeline, or a folder with its saved stages"},
     "batch": {"help": "a name for these posts; taking in the same name again adds nothing"},
     "name": {"choices": all_queries(), "metavar": "name", "help": "one of: %(choices)s"},
     "data_dir": {"help": "a folder with one NAME.parquet per table"},
@@ -73,9 +74,16 @@ def process(spark: SparkSession, args: Arguments) -> None:
     features.features_from_files(spark, _layout(args), _rules(args))
 
 
+def build_features(spark: SparkSession, args: Arguments) -> None:
+    """Replace the feature table from typed trips and the lookup in use."""
+    layout, trips = _layout(args), read_parquet(spark, args.trips, schemas.TRIPS)
+    features.features_from_trips(trips, features.read_zones(spark, layout), layout, _rules(args))
+
+
 def load_zones(spark: SparkSession, args: Arguments) -> None:
-    """Make the zone CSV file the lookup in use."""
+    """Make the zone CSV file the lookup in use, and show the first lines that it rejects."""
     features.load_zone_file(spark, _layout(args))
+    features.rejected_zone_lines(spark, _layout(args)).show(truncate=False)
 
 
 def refresh(spark: SparkSession, args: Arguments) -> None:
@@ -95,6 +103,11 @@ def train(spark: SparkSession, args: Arguments) -> None:
     training.train_model(spark, _layout(args), ForestSettings(seed=args.seed))
 
 
+def import_model(spark: SparkSession, args: Arguments) -> None:
+    """Serve a forest that was trained and saved with Spark ML."""
+    training.import_model(spark, args.saved, _layout(args))
+
+
 def daily_training(spark: SparkSession, args: Arguments) -> None:
     """Process and train, resuming at the stage that is not finished for the date."""
     settings = ForestSettings(seed=args.seed)
@@ -132,6 +145,13 @@ def rescore(spark: SparkSession, args: Arguments) -> None:
     scoring.rescore(spark, _layout(args), start=args.start, through=_through(args))
 
 
+def merge_results(spark: SparkSession, args: Arguments) -> None:
+    """Replace the table that holds the batch and the stream results together."""
+    layout = _layout(args)
+    batch, stream = layout.result_store.read(spark), layout.stream_results.read(spark)
+    scoring.merge_channels(batch, stream, layout)
+
+
 def stream_scoring(spark: SparkSession, args: Arguments) -> None:
     """Score the messages of a topic."""
     start_scoring(
@@ -174,10 +194,12 @@ def query(spark: SparkSession, args: Arguments) -> None:
 
 COMMANDS: dict[Callable[[SparkSession, Arguments], None], tuple[str, ...]] = {
     process: ("base", *_RULES),
+    build_features: ("trips", "base", *_RULES),
     load_zones: ("base",),
     refresh: ("trips", "base", *_RULES),
     revise_zones: ("trips", "base", *_RULES),
     train: ("base", "--models", "--seed"),
+    import_model: ("saved", "base", "--models"),
     daily_training: ("ds", "base", "--models", "--seed", *_RULES),
     ingest: ("posts", "batch", "base", "--request-store", *_TOPIC),
     fetch: ("ds", "base", "--request-store"),
@@ -185,6 +207,7 @@ COMMANDS: dict[Callable[[SparkSession, Arguments], None], tuple[str, ...]] = {
     publish: ("ds", "base", "--result-store"),
     daily_scoring: ("start", "base", "--through", "--models", "--request-store", "--result-store"),
     rescore: ("start", "base", "--through", "--models", "--request-store", "--result-store"),
+    merge_results: ("base", "--result-store", "--stream-results"),
     stream_scoring: ("base", "--period", *_TOPIC, "--models", "--stream-results", "--drop-repeats"),
     stream_posts: ("base", "--period", *_TOPIC, "--request-store"),
     stream_features: ("base", "--period", *_RULES),
@@ -215,31 +238,31 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parse_arguments(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("ridecast").setLevel(logging.INFO)
-    with build_session(f"ridecast {args.run.__name__}") as spark:
-        try:
-            args.run(spark, args)
-        finally:
-            release_work_folders(spark)
+    with build_session(f"ridecast {args.run.__name__}") as spark, scratch_space(spark):
+        args.run(spark, args)
 
 
 def _layout(args: Arguments) -> Layout:
-    def store(spec, fields, in_folder):
-        if not spec:
-            return None
-        format, options = spec[0], dict(pair.split("=", 1) for pair in spec[1:])
-        if format in FILE_FORMATS:
-            return in_folder(options["path"], fields, format)
-        return ConnectorTable(format, fields, options)
-
     return Layout(
         args.base,
         models=args.models,
-        request_store=store(args.request_store, schemas.REQUESTS, AppendTable),
-        result_store=store(args.result_store, {"ds": "date", **schemas.RESULTS}, DailyTable),
-        stream_results=store(args.stream_results, schemas.STREAM_RESULTS, AppendTable),
+        request_store=_store(args.request_store, schemas.REQUESTS, AppendTable),
+        result_store=_store(args.result_store, {"ds": "date", **schemas.RESULTS}, DailyTable),
+        stream_results=_store(args.stream_results, schemas.STREAM_RESULTS, AppendTable),
     )
 
 
+def _store(
+    words: Sequence[str] | None, fields: schemas.Fields, in_files: type[FileTable]
+) -> FileTable | ConnectorTable | None:
+    if not words:
+        return None
+    format, options = words[0], dict(pair.split("=", 1) for pair in words[1:])
+    if format in FILE_FORMATS:
+        return in_files(options["path"], fields, format)
+    return ConnectorTable(format, fields, options)
+
+
 def _topic(args: Arguments) -> Topic:
     source = args.source or Layout(args.base).messages
     if source.startswith("kafka://"):

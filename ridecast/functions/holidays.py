@@ -58,16 +58,30 @@ def _code(month, day, weekday):
     return month * 1000 + day * 10 + weekday
 
 
+def holiday_dates(first_year: int, last_year: int) -> list[date]:
+    """The holidays of a range of years, each date once."""
+    dates = {
+        date(year, month, day)
+        for name, occurrences in HOLIDAYS.items()
+        for year in range(max(first_year, FIRST_YEARS.get(name, first_year)), last_year + 1)
+        for month, day, weekday in occurrences
+        if date(year, month, day).weekday() == weekday
+    }
+    return sorted(dates)
+
+
 def is_holiday(day: Column, years: tuple[int, int] | None = None) -> Column:
     """Whether a date is a holiday, in any year or only from the first to the last of ``years``."""
+    if years:
+        return day.isin(holiday_dates(*years))
+
     codes_since: dict[int | None, list[int]] = {}
     for name, occurrences in HOLIDAYS.items():
         codes = codes_since.setdefault(FIRST_YEARS.get(name), [])
         codes.extend(_code(*occurrence) for occurrence in occurrences)
 
-    year = F.year(day)
     code = _code(F.month(day), F.dayofmonth(day), F.weekday(day))
     holiday = code.isin(codes_since.pop(None))
     for first_year, codes in codes_since.items():
-        holiday |= code.isin(codes) & (year >= first_year)
-    return holiday & year.between(*years) if years else holiday
+        holiday |= code.isin(codes) & (F.year(day) >= first_year)
+    return holiday

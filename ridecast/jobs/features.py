@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from ridecast.operators.features import DEFAULT_RULES, FeatureRules, ZoneLookup, trip_features
 from ridecast.schemas import DROPOFF, FEATURES, PICKUP, TRIP_RECORD, ZONE_IDS, ZONES
-from ridecast.sources import folders, trip_files
+from ridecast.session import run_side_by_side
+from ridecast.sources import folders, trip_files, zone_file
 from ridecast.sources.layout import Layout
 from ridecast.sources.tables import read_parquet
 from ridecast.sources.workspace import materialize, write_table
-from ridecast.sources.zone_file import read_zone_file
 
 # The meter fields that features are made of; the others are unknown when a ride is requested.
 RIDE_FIELDS = (PICKUP, DROPOFF, "passenger_count", "trip_distance", *ZONE_IDS)
@@ -31,10 +31,14 @@ def parse_trip_files(
 
 
 def check_zone_file(spark: SparkSession, layout: Layout) -> DataFrame:
-    """The valid zones of the lookup file. Bad lines and conflicting ids are written aside."""
-    zones, rejects = read_zone_file(spark, layout.zone_file)
-    write_table(rejects, layout.rejected_zones)
-    return zones
+    """The valid zones of the lookup file. Other lines go to a folder named for their fault."""
+    parsed = zone_file.parse_lines(zone_file.read_lines(spark, layout.zone_file))
+    return zone_file.good_zones(write_table(parsed, layout.parsed_zone_lines, "status"))
+
+
+def rejected_zone_lines(spark: SparkSession, layout: Layout) -> DataFrame:
+    """The bad lines and conflicting ids that the last check of the lookup file found."""
+    return zone_file.rejected_lines(spark.read.parquet(layout.parsed_zone_lines))
 
 
 def load_zone_file(spark: SparkSession, layout: Layout) -> DataFrame:
@@ -51,8 +55,11 @@ def features_from_files(
     spark: SparkSession, layout: Layout, rules: FeatureRules = DEFAULT_RULES
 ) -> DataFrame:
     """Replace the feature table with the rides of the CSV files, and return it as written."""
-    lookup = ZoneLookup(load_zone_file(spark, layout))
-    records = trip_files.good_records(parse_trip_files(spark, layout, RIDE_FIELDS))
+    lookup, records = run_side_by_side(
+        spark,
+        lambda: ZoneLookup(load_zone_file(spark, layout)),
+        lambda: trip_files.good_records(parse_trip_files(spark, layout, RIDE_FIELDS)),
+    )
     return _replace_features(trip_features(records, lookup, rules).select(*FEATURES), layout)
 
 
@@ -104,18 +111,15 @@ def revise_zones(
     merged = materialize(in_use.join(revision, "locationid", "left_anti").unionByName(revision))
 
     boroughs = F.array("puborough", "doborough")
-    before = ZoneLookup(in_use).join(trips, "left").select(
-        *trips.columns, F.when(F.col("pu_listed") & F.col("do_listed"), boroughs).alias("before")
-    )
-    changes = materialize(
-        trip_features(before, ZoneLookup(merged), rules)
-        .where(~F.col("before").eqNullSafe(boroughs))
-        .select(
-            *layout.file_features.fields,
-            F.when(F.isnull("before"), "insert").otherwise("update").alias("action"),
-        )
+    was_listed = F.col("pu_listed") & F.col("do_listed")
+    located = ZoneLookup(in_use).join(trips, "left")
+    before = located.select(*trips.columns, F.when(was_listed, boroughs).alias("before"))
+    after = trip_features(before, ZoneLookup(merged), rules)
+    changed = after.where(~F.col("before").eqNullSafe(boroughs)).select(
+        *layout.file_features.fields,
+        F.when(F.isnull("before"), "insert").otherwise("update").alias("action"),
     )
-    layout.file_features.upsert(changes, "trip_id")
+    changes = layout.file_features.upsert(changed, "trip_id")
     write_table(merged, layout.zones)
     return changes
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from ridecast.operators import forms
+from ridecast.session import run_side_by_side
 from ridecast.sources.layout import Layout
 from ridecast.sources.topics import Topic
 
@@ -19,6 +20,9 @@ def publish_live_posts(posts: DataFrame, topic: Topic, batch: str) -> None:
 
 def route_posts(posts: DataFrame, layout: Layout, topic: Topic, batch: str) -> None:
     """Send each post where its endpoint says, and set those to unknown endpoints aside."""
-    store_daily_posts(posts, layout, batch)
-    publish_live_posts(posts, topic, batch)
-    layout.stray_posts.append(forms.stray_posts(posts), batch)
+    run_side_by_side(
+        posts.sparkSession,
+        lambda: store_daily_posts(posts, layout, batch),
+        lambda: publish_live_posts(posts, topic, batch),
+        lambda: layout.stray_posts.append(forms.stray_posts(posts), batch),
+    )

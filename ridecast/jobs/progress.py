@@ -1,7 +1,7 @@
 """A record of which stages are finished for which dates, so that a workflow can resume."""
 
 from collections.abc import Iterable
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import SparkSession
 
@@ -17,7 +17,7 @@ def as_date(ds: date | str) -> date:
 
 
 class Progress:
-    """One empty file per finished stage and date, made only after the stage's output is whole."""
+    """Per stage, an empty file ``FIRST_LAST`` for each run of dates whose output is whole."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
@@ -25,10 +25,28 @@ class Progress:
 
     def unfinished(self, stage: str, days: Iterable[date]) -> list[date]:
         """Those of the dates that the stage still has to do, earliest first."""
-        finished = set(folders.child_names(self._spark, f"{self._folder}/{stage}"))
-        return sorted(day for day in days if str(day) not in finished)
+        return sorted(set(days) - self._finished(stage))
+
+    def first_unfinished(self, stage: str, start: date) -> date:
+        """The earliest date from ``start`` on that the stage has not done."""
+        finished = self._finished(stage)
+        while start in finished:
+            start += timedelta(1)
+        return start
 
     def record(self, stage: str, days: Iterable[date]) -> None:
         """Note that the stage is finished for the dates."""
+        runs: list[list[date]] = []
         for day in sorted(days):
-            folders.touch(self._spark, f"{self._folder}/{stage}/{day}")
+            if not runs or (day - runs[-1][-1]).days > 1:
+                runs.append([])
+            runs[-1].append(day)
+        for run in runs:
+            folders.touch(self._spark, f"{self._folder}/{stage}/{run[0]}_{run[-1]}")
+
+    def _finished(self, stage: str) -> set[date]:
+        finished = set()
+        for name in folders.child_names(self._spark, f"{self._folder}/{stage}"):
+            first, last = map(as_date, name.split("_"))
+            finished.update(first + timedelta(days) for days in range((last - first).days + 1))
+        return finished

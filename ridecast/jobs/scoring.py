@@ -6,15 +6,15 @@ reads the request store once and not once per date.
 
 import logging
 from collections.abc import Iterable
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridecast.functions.times import midnight
 from ridecast.jobs.progress import Progress, as_date
 from ridecast.models.store import ModelStore
 from ridecast.schemas import REQUEST_INPUTS
+from ridecast.session import run_side_by_side
 from ridecast.sources.layout import Layout
 from ridecast.sources.workspace import write_table
 
@@ -30,8 +30,8 @@ class UnscorableRequestError(ValueError):
 def fetch_requests(spark: SparkSession, ds: Days, layout: Layout) -> None:
     """Replace each date's request folder with the stored requests stamped on that date."""
     days = _as_dates(ds)
-    requests = _stored_requests(spark, layout, days[0], days[-1]).where(F.col("ds").isin(days))
-    layout.daily_requests.put(requests.hint("rebalance", "ds"), days)
+    stored = layout.request_store.read_between(spark, days[0], days[-1])
+    layout.daily_requests.put(stored.where(F.col("ds").isin(days)).hint("rebalance", "ds"), days)
 
 
 def score_requests(spark: SparkSession, ds: Days, layout: Layout, *, strict: bool = False) -> None:
@@ -46,8 +46,11 @@ def score_requests(spark: SparkSession, ds: Days, layout: Layout, *, strict: boo
     unscorable = forest.unscorable(requests)
     if strict and (example := unscorable.first()):
         raise UnscorableRequestError(f"request {example.request_id} is {example.status}")
-    layout.daily_results.put(forest.score(requests), days)
-    layout.unscored_requests.put(unscorable, days)
+    run_side_by_side(
+        spark,
+        lambda: layout.daily_results.put(forest.score(requests), days),
+        lambda: layout.unscored_requests.put(unscorable, days),
+    )
 
 
 def publish_results(spark: SparkSession, ds: Days, layout: Layout) -> None:
@@ -61,8 +64,8 @@ def catch_up(
     start: date | str,
     layout: Layout,
     *,
-    through: date | str | None = None,
-    publish_through: date | str | None = None,
+    through: date | str = date.max,
+    publish_through: date | str = date.max,
 ) -> dict[str, list[date]]:
     """Fetch, score and publish every date from ``start`` on that has requests, except what is done.
 
@@ -70,14 +73,14 @@ def catch_up(
     of an unfinished earlier one. Results after ``publish_through`` are held back for a later run.
     Returns the dates that each stage did.
     """
-    requests = _stored_requests(spark, layout, as_date(start), through and as_date(through))
-    days = [day for (day,) in requests.select("ds").distinct().collect()]
-    last_published = as_date(publish_through or date.max)
     progress, done = Progress(spark, layout.progress), {}
+    first = progress.first_unfinished("publish", as_date(start))
+    requests = layout.request_store.read_between(spark, first, as_date(through))
+    days = [day for (day,) in requests.select("ds").distinct().collect()]
     for stage, run, wanted in (
         ("fetch", fetch_requests, days),
         ("score", score_requests, days),
-        ("publish", publish_results, [day for day in days if day <= last_published]),
+        ("publish", publish_results, [day for day in days if day <= as_date(publish_through)]),
     ):
         done[stage] = due = progress.unfinished(stage, wanted)
         if due:
@@ -100,7 +103,7 @@ def daily_summary(spark: SparkSession, layout: Layout) -> DataFrame:
 
 
 def score_backlog(requests: DataFrame, layout: Layout) -> DataFrame:
-    """Score requests in one go whatever their dates, set the unscorable aside, return the results."""
+    """The results for requests of any dates, scored in one go. The unscorable are set aside."""
     forest = ModelStore(requests.sparkSession, layout.models).load()
     write_table(forest.unscorable(requests), layout.unscored_backlog)
     return write_table(forest.score(requests), layout.backlog_results)
@@ -110,8 +113,8 @@ def rescore(
     spark: SparkSession,
     layout: Layout,
     *,
-    start: date | str | None = None,
-    through: date | str | None = None,
+    start: date | str = date.min,
+    through: date | str = date.max,
     model_id: int | None = None,
 ) -> None:
     """Score the requests of a range of dates anew and merge them into the result store by id.
@@ -119,7 +122,7 @@ def rescore(
     Nothing is deleted: a request that this model cannot score keeps its earlier result.
     """
     forest = ModelStore(spark, layout.models).load(model_id)
-    requests = _stored_requests(spark, layout, start and as_date(start), through and as_date(through))
+    requests = layout.request_store.read_between(spark, as_date(start), as_date(through))
     layout.result_store.upsert(forest.score(requests), "request_id")
 
 
@@ -143,19 +146,3 @@ def _as_dates(ds: Days) -> list[date]:
     if not days:
         raise ValueError("at least one date is needed")
     return days
-
-
-def _stored_requests(
-    spark: SparkSession, layout: Layout, first: date | None, last: date | None
-) -> DataFrame:
-    """The stamped requests of a range of dates, with ``ds``, filtered so the store can prune."""
-    layout.request_store.require(spark)
-    requests = layout.request_store.read(spark)
-    if "ds" in requests.columns:
-        return requests.where(F.col("ds").between(str(first or date.min), str(last or date.max)))
-    time = F.col("timestamp")
-    if first:
-        requests = requests.where(time >= midnight(first))
-    if last and last < date.max:
-        requests = requests.where(time < midnight(last + timedelta(1)))
-    return requests.where(time.isNotNull()).withColumn("ds", time.cast("date"))

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from ridecast.functions.inputs import encoded_inputs, has_all_inputs
 from ridecast.jobs.features import features_from_files, read_features
 from ridecast.jobs.progress import Progress, as_date
+from ridecast.models.spark_ml import read_saved_forest
 from ridecast.models.store import ModelStore
 from ridecast.models.training import DEFAULT_SETTINGS, ForestSettings, train_forest
 from ridecast.operators.binning import index_labels, label_lists, tally_inputs
 from ridecast.operators.features import DEFAULT_RULES, FeatureRules, training_rows
 from ridecast.schemas import BOROUGH_INPUTS, MODEL_INPUTS
+from ridecast.session import run_side_by_side
 from ridecast.sources.layout import Layout
 from ridecast.sources.workspace import write_table
 
@@ -51,13 +53,21 @@ def train_model(
 ) -> Trained:
     """Train a forest on the feature table and save it as the model that is served from now on."""
     features = read_features(spark, layout)
-    rows, used = features.agg(F.count("*"), F.count_if(has_all_inputs())).first()
-    forest = train_forest(training_rows(features), settings)
+    (rows, used), forest = run_side_by_side(
+        spark,
+        features.agg(F.count("*"), F.count_if(has_all_inputs())).first,
+        lambda: train_forest(training_rows(features), settings),
+    )
     trained = Trained(ModelStore(spark, layout.models).save(forest), used, rows - used)
     log.info("saved model %d, trained on %d rows with %d left out", *trained)
     return trained
 
 
+def import_model(spark: SparkSession, folder: str, layout: Layout) -> int:
+    """Serve a forest that Spark ML saved in ``folder`` from now on. Returns its model id."""
+    return ModelStore(spark, layout.models).save(read_saved_forest(spark, folder))
+
+
 def run_daily_training(
     spark: SparkSession,
     ds: date | str,

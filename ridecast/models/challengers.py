@@ -1,4 +1,4 @@
-"""Models that compete with the served forest: boosted trees, alone and with zone offsets."""
+"""Models that compete with the served forest: boosted trees, and a forest with zone offsets."""
 
 import math
 from dataclasses import dataclass
@@ -9,12 +9,18 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridecast.models.forest import Forest
 from ridecast.models.linear import add_zone_offsets, fit_zone_offsets
+from ridecast.models.store import ModelStore
+from ridecast.models.training import ForestSettings, train_forest
 from ridecast.schemas import BOROUGH_INPUTS, MODEL_INPUTS
 from ridecast.sources.workspace import materialize
 
 CELLS_PER_TASK = 30_000
 
+# A deeper forest would learn the zones' effects by heart and leave nothing for their offsets.
+COARSE_FOREST = ForestSettings(max_depth=10, min_leaf_rows=20, inputs_per_split=len(MODEL_INPUTS))
+
 
 @dataclass(frozen=True)
 class BoostingSettings:
@@ -78,32 +84,31 @@ def train_boosted_trees(
 
 @dataclass(frozen=True)
 class ZoneLevelModel:
-    """Boosted trees on the nine inputs, plus minutes for the pickup zone and the dropoff zone.
+    """A forest on the nine inputs, plus minutes for the pickup zone and for the dropoff zone.
 
     Hundreds of zones do not fit the bins of a tree, so they explain what the trees leave over.
     """
 
-    trees: PipelineModel
+    forest: Forest
     offsets: DataFrame
 
     @classmethod
-    def train(
-        cls, rows: DataFrame, settings: BoostingSettings = DEFAULT_SETTINGS
-    ) -> "ZoneLevelModel":
+    def train(cls, rows: DataFrame, settings: ForestSettings = COARSE_FOREST) -> "ZoneLevelModel":
         """Learn from rows that have the nine inputs and both zone ids."""
-        trees = train_boosted_trees(rows, settings)
-        return cls(trees, fit_zone_offsets(trees.transform(rows)))
+        forest = train_forest(rows, settings)
+        return cls(forest, fit_zone_offsets(forest.predict(rows)))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "ZoneLevelModel":
-        """The model that ``save`` wrote."""
-        return cls(PipelineModel.load(f"{folder}/trees"), spark.read.parquet(f"{folder}/offsets"))
+        """The model that was saved last. Fails if that save did not run to its end."""
+        forest = ModelStore(spark, folder).load()
+        return cls(forest, spark.read.parquet(f"{folder}/offsets/{forest.model_id}"))
 
     def save(self, folder: str) -> None:
-        """Write the trees together with the zone offsets."""
-        self.trees.write().overwrite().save(f"{folder}/trees")
-        self.offsets.write.mode("overwrite").parquet(f"{folder}/offsets")
+        """Write the forest together with the zone offsets."""
+        model_id = ModelStore(self.offsets.sparkSession, folder).save(self.forest)
+        self.offsets.write.parquet(f"{folder}/offsets/{model_id}")
 
-    def transform(self, rows: DataFrame) -> DataFrame:
+    def predict(self, rows: DataFrame) -> DataFrame:
         """Add a ``prediction``, which is finite for unseen zones and boroughs too."""
-        return add_zone_offsets(self.trees.transform(rows), self.offsets)
+        return add_zone_offsets(self.forest.predict(rows), self.offsets)

@@ -1,6 +1,6 @@
 """The served model: two label lists, an input order and a table of tree nodes."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -14,8 +14,8 @@ from ridecast.functions.inputs import (
     has_all_inputs,
     has_no_inputs,
 )
-from ridecast.models.trees import cut_at_depth
-from ridecast.models.walker import BROADCAST_LIMIT_BYTES, Walker, walker_for
+from ridecast.models.trees import cut_at_depth, thresholds_by_input
+from ridecast.models.walker import Walker, WalkLimits, by_tree, walker_for
 
 UNREADABLE, INCOMPLETE, UNKNOWN_BOROUGH = "unreadable", "incomplete", "unknown_borough"
 SCORED = "scored"
@@ -29,7 +29,7 @@ class Forest:
     input_order: Sequence[str]
     nodes: DataFrame
     model_id: int | None = None
-    broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES
+    limits: WalkLimits = WalkLimits()
 
     def knows(self, borough_input: str) -> Column:
         """Whether the row's borough is exactly among the labels of that side."""
@@ -48,13 +48,16 @@ class Forest:
             .otherwise(UNKNOWN_BOROUGH)
         )
 
-    def predict(self, rows: DataFrame, name: str = "prediction", **instead: Column) -> DataFrame:
-        """Add a prediction to every row; unknown boroughs and missing numbers always go right.
+    def predict(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
+        """Add a prediction to every row; unknown boroughs and missing numbers always go right."""
+        return self.predict_variants(rows, {name: {}})
 
-        ``instead`` asks what the prediction would be with other values for some inputs.
-        """
-        others = {key: encoded_input(key, value, self.labels) for key, value in instead.items()}
-        return self.walker.walk(rows, list((self._inputs | others).values()), "prediction", name)
+    def predict_variants(
+        self, rows: DataFrame, variants: Mapping[str, Mapping[str, Column]]
+    ) -> DataFrame:
+        """Add a named prediction per variant, each of which gives some inputs other values."""
+        rides = {name: self._ride(**instead) for name, instead in variants.items()}
+        return self.walker.walk(rows, rides, "prediction")
 
     def predict_or_null(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
         """Add a prediction that is null for the rows that the model cannot score."""
@@ -71,14 +74,17 @@ class Forest:
 
     def with_credits(self, rows: DataFrame) -> DataFrame:
         """Add ``credits``: per input, in the model's order, the minutes that its splits add."""
-        return self.walker.walk(rows, list(self._inputs.values()), "credits", "credits")
+        return self.walker.walk(rows, {"credits": self._ride()}, "credits")
 
     def reached_leaves(self, rows: DataFrame) -> DataFrame:
-        """Each row once per tree, with the ``tree_id`` and ``node_no`` of the leaf it reaches."""
-        walked = self.walker.walk(rows, list(self._inputs.values()), "leaves", "leaves")
-        per_tree = walked.select(*rows.columns, F.posexplode("leaves").alias("tree", "node_no"))
-        tree_ids = F.lit(self.walker.tree_ids).cast("array<bigint>")
-        return per_tree.withColumn("tree_id", tree_ids[F.col("tree")]).drop("tree")
+        """Each row once per tree, with the ``tree_id`` and ``position`` of the leaf it reaches."""
+        walked = self.walker.walk(rows, {"leaves": self._ride()}, "leaves")
+        return walked.select(*rows.columns, by_tree(self.walker.tree_ids, "leaves", "position"))
+
+    def thresholds(self) -> dict[str, list[float]]:
+        """The rising values at which the trees split each numeric input."""
+        inputs = zip(self.input_order, thresholds_by_input(self.nodes, len(self.input_order)))
+        return {name: cuts for name, cuts in inputs if name not in self.labels}
 
     def pruned(self, max_depth: int) -> "Forest":
         """The forest that training would have given had it stopped at ``max_depth``."""
@@ -94,7 +100,11 @@ class Forest:
         """The trees made ready for scoring, which happens once per forest."""
         counts = {name: len(labels) for name, labels in self.labels.items()}
         label_counts = [counts.get(name) for name in self.input_order]
-        return walker_for(self.nodes, label_counts, self.broadcast_limit_bytes)
+        return walker_for(self.nodes, label_counts, self.limits)
+
+    def _ride(self, **instead: Column) -> list[Column]:
+        others = {name: encoded_input(name, value, self.labels) for name, value in instead.items()}
+        return list((self._inputs | others).values())
 
     @cached_property
     def _inputs(self) -> dict[str, Column]:

@@ -4,26 +4,28 @@ Spark ML keeps a growing forest in the memory of the submitting process and send
 every pass. At depth 25 the forest grows with the data, so that stops working long before the
 cluster is busy. Here a node with many cells is split by an aggregation across the cluster, and a
 node with few is shuffled to one task that finishes its subtree (PLANET; Panda et al., VLDB 2009).
-
-The children of node n are 2n + 1 and 2n + 2, so tasks need not agree on numbers.
 """
 
-import math
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridecast.models.grid import Grid
 from ridecast.models.subtrees import Rules, grow_subtree
 from ridecast.models.trees import MAX_DEPTH, NODE_KEY
 from ridecast.operators.joins import broadcast_if_small
+from ridecast.schemas import BOROUGH_INPUTS, MODEL_INPUTS
 from ridecast.sources.workspace import materialize
 
+UNORDERED_INPUTS = [MODEL_INPUTS.index(name) for name in BOROUGH_INPUTS]
+
+# Subtrees are dealt out by hash, so spare tasks keep two of them from meeting in one.
+_TASKS_PER_LARGE_NODE = 4
 _GROWN_NODES = (
-    "tree_id int, node_no int, depth int, rows bigint, seconds double,"
+    "tree_id int, position int, depth int, rows bigint, seconds double,"
     " gain double, input_no int, left_bins array<int>"
 )
 
@@ -51,51 +53,30 @@ class ForestSettings:
             raise ValueError("a forest needs a tree, a row per leaf, an input and two bins")
 
 
-@dataclass(frozen=True)
-class Grid:
-    """The bins of all inputs. A cell is one bin of each, numbered like the digits of a counter."""
-
-    bin_counts: Sequence[int]
-    unordered: Sequence[int]
-
-    def __post_init__(self):
-        if math.prod(self.bin_counts) >= 2**63:
-            raise ValueError("the inputs have too many combinations of bins; lower max_bins")
-
-    def cell(self, bins: Sequence[str]) -> Column:
-        """The number of the cell that the named bin columns point to."""
-        return F.expr(" + ".join(f"{name} * {step}L" for name, step in zip(bins, self._steps)))
-
-    def bin(self, cell: Column, input_no: Column) -> Column:
-        """The bin that a cell has for an input."""
-        step, count = (F.lit(list(each))[input_no] for each in (self._steps, self.bin_counts))
-        return (F.call_function("div", cell, step.cast("bigint")) % count).cast("int")
-
-    @property
-    def _steps(self) -> list[int]:
-        return [math.prod(self.bin_counts[no + 1 :]) for no in range(len(self.bin_counts))]
-
-
-def grow_trees(cells: DataFrame, grid: Grid, settings: ForestSettings) -> DataFrame:
+def grow_trees(cells: DataFrame, rides: int, grid: Grid, settings: ForestSettings) -> DataFrame:
     """The nodes of all trees, each with the ``rows`` and total ``seconds`` of its sample.
 
-    ``cells`` is a stored table with ``cell`` and, for every tree t, its ``rows_t, seconds_t``.
+    ``cells`` sums up so many ``rides``: it has ``cell`` and, per tree t, ``rows_t, seconds_t``.
     """
+    cells_at_most = rides
+    if rides > settings.cells_per_task:
+        cells = materialize(cells)
+        cells_at_most = cells.count()
     per_tree = ", ".join(f"{tree}, rows_{tree}, seconds_{tree}" for tree in range(settings.trees))
     samples = cells.selectExpr(
         f"stack({settings.trees}, {per_tree}) AS (tree_id, rows, seconds)",
-        "0 AS node_no",
+        "0 AS position",
         "0 AS depth",
         "cell",
     ).where("rows > 0")
-    if cells.count() <= settings.cells_per_task:
+    if cells_at_most <= settings.cells_per_task:
         return _finish_subtrees(samples.repartitionById(settings.trees, "tree_id"), grid, settings)
 
     levels, tasks = [], settings.trees
     while count := (large := materialize(_large_nodes(samples, settings))).count():
         levels.append(materialize(_best_splits(samples, large, grid, settings)))
         samples = _move_to_children(samples, levels[-1], grid)
-        tasks += 4 * count
+        tasks += _TASKS_PER_LARGE_NODE * count
     subtrees = _finish_subtrees(samples.repartition(tasks, *NODE_KEY), grid, settings)
     return reduce(DataFrame.unionByName, levels, subtrees)
 
@@ -130,7 +111,7 @@ def _best_splits(
         .groupBy(*NODE_KEY, input_no, grid.bin(F.col("cell"), input_no).alias("bin"))
         .agg(F.sum("rows").alias("rows"), F.sum("seconds").alias("seconds"))
     )
-    mean = F.when(input_no.isin(*grid.unordered), F.col("seconds") / F.col("rows"))
+    mean = F.when(input_no.isin(UNORDERED_INPUTS), F.col("seconds") / F.col("rows"))
     up_to_bin = Window.partitionBy(*NODE_KEY, input_no).orderBy(mean, "bin")
     cuts = histograms.select(
         *NODE_KEY,
@@ -155,12 +136,12 @@ def _move_to_children(samples: DataFrame, nodes: DataFrame, grid: Grid) -> DataF
     """Cells in these nodes go on to a child, or are done if it has none. All others stay."""
     rules = nodes.selectExpr(*NODE_KEY, "input_no", "left_bins", "input_no IS NULL AS is_leaf")
     goes_left = F.array_contains("left_bins", grid.bin(F.col("cell"), F.col("input_no")))
-    child = 2 * F.col("node_no") + 2 - goes_left.cast("int")
+    child = 2 * F.col("position") + 2 - goes_left.cast("int")
     moves = F.isnotnull("input_no")
     return (
         samples.join(broadcast_if_small(rules), NODE_KEY, "left")
         .where("is_leaf IS NOT TRUE")
-        .withColumn("node_no", F.when(moves, child).otherwise(F.col("node_no")))
+        .withColumn("position", F.when(moves, child).otherwise(F.col("position")))
         .withColumn("depth", F.col("depth") + moves.cast("int"))
         .select(*samples.columns)
     )
@@ -168,7 +149,7 @@ def _move_to_children(samples: DataFrame, nodes: DataFrame, grid: Grid) -> DataF
 
 def _finish_subtrees(samples: DataFrame, grid: Grid, settings: ForestSettings) -> DataFrame:
     shape = settings.max_depth, settings.min_leaf_rows, settings.inputs_per_split, settings.seed
-    rules = Rules(grid.bin_counts, grid.unordered, *shape)
+    rules = Rules(grid.bin_counts, UNORDERED_INPUTS, *shape)
 
     def finish(cells: pa.Table) -> pa.Table:
         return grow_subtree(cells, rules)

@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,8 +34,9 @@ def fit_linear_model(rows: DataFrame, penalty: float = 0.001) -> DataFrame:
         F.stddev_pop("trip_distance").alias("spread"),
         F.covar_pop("trip_distance", "duration").alias("covariance"),
     )
+    signed = moments.selectExpr("*", "explode(IF(spread > 0, array(-1, 1), array(0))) AS sign")
     points = materialize(
-        moments.selectExpr("*", "explode(IF(spread > 0, array(-1, 1), array(0))) AS sign").selectExpr(
+        signed.selectExpr(
             *others,
             "1 AS intercept",
             "miles + sign * spread AS trip_distance",
@@ -67,8 +69,9 @@ def add_zone_offsets(scored: DataFrame, offsets: DataFrame) -> DataFrame:
     offsets = broadcast_if_small(offsets)
     for zone_id, side in ZONE_SIDES.items():
         of_side = offsets.where(F.col("side") == side)
+        by_zone = of_side.selectExpr(f"locationid AS {zone_id}", "offset_minutes")
         scored = (
-            scored.join(of_side.selectExpr(f"locationid AS {zone_id}", "offset_minutes"), zone_id, "left")
+            scored.join(by_zone, zone_id, "left")
             .withColumn("prediction", F.expr("prediction + coalesce(offset_minutes, 0)"))
             .drop("offset_minutes")
         )
@@ -108,11 +111,11 @@ def fit_ridge(
     terms += [(name, marked[1:]) for name, values in levels for marked in values]
 
     examples = encoder.transform(points).selectExpr("features", "label", "double(weight) AS weight")
-    pulls_to_zero = [
-        (Vectors.sparse(len(terms), {no: 1.0}), 0.0, float(penalty))
-        for no in range(len(free), len(terms))
-    ]
+    only_own_term = F.expr(f"transform(sequence(0, {len(terms) - 1}), no -> double(no = id))")
+    pulls_to_zero = spark.range(len(free), len(terms)).select(
+        array_to_vector(only_own_term), F.lit(0.0), F.lit(float(penalty))
+    )
     solver = LinearRegression(weightCol="weight", fitIntercept=False, tol=1e-12, maxIter=10_000)
-    model = solver.fit(examples.union(spark.createDataFrame(pulls_to_zero, examples.schema)))
-    fitted = zip(terms, model.coefficients.toArray().tolist())
-    return spark.createDataFrame([(*term, value) for term, value in fitted], schema)
+    coefficients = solver.fit(examples.union(pulls_to_zero)).coefficients.toArray()
+    columns = [*map(list, zip(*terms)), coefficients]
+    return spark.createDataFrame(pa.table(columns, ["name", "level", "coefficient"]), schema)

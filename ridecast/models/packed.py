@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 
+FIELDS = ("tree_id", "position", "input_no", "threshold", "left_labels", "mean_duration")
 BYTES_PER_NODE = 36
 
 _LEVELS_PER_SWEEP = 4
@@ -26,23 +27,19 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def pack(nodes: pa.Table, label_counts: Sequence[int | None]) -> SimpleNamespace:
-    """The nodes as arrays. ``label_counts`` has an entry per input, which is None for a number.
+    """Whole trees or one branch as arrays. ``label_counts`` is None for each numeric input.
 
-    The roots come first and siblings lie side by side, so a ride moves from a node to
+    In order of position siblings lie side by side, so a ride moves from a node to
     ``left[node] + goes_right[rule[node] + bin]``. A leaf leads to itself.
     """
 
     def column(name: str, default: int = 0) -> np.ndarray:
         return nodes[name].fill_null(default).to_numpy()
 
-    nodes = nodes.sort_by([("tree_id", "ascending"), ("node_no", "ascending")])
+    nodes = nodes.sort_by([("tree_id", "ascending"), ("position", "ascending")])
     tree_ids, roots, tree = np.unique(column("tree_id"), return_index=True, return_inverse=True)
     input_no, threshold = column("input_no", -1), column("threshold")
     is_split = input_no >= 0
-    places = (tree << 32) + column("node_no")
-    children = [((tree << 32) + column(side))[is_split] for side in ("left_no", "right_no")]
-    order = np.concatenate([roots, places.searchsorted(np.column_stack(children).ravel())])
-    left = len(roots) + 2 * (is_split.cumsum() - 1)
 
     rule, cuts, goes_right = np.zeros(len(nodes), np.intp), [], []
     for no, labels in enumerate(label_counts):
@@ -64,22 +61,28 @@ def pack(nodes: pa.Table, label_counts: Sequence[int | None]) -> SimpleNamespace
 
     return SimpleNamespace(
         tree_ids=tree_ids,
+        roots=roots,
         cuts=cuts,
         goes_right=np.concatenate(goes_right),
-        input_no=input_no[order].clip(0).astype(np.intp),
-        rule=rule[order],
-        left=np.where(is_split[order], left[order], np.arange(len(order))),
-        node_no=column("node_no")[order],
-        mean_duration=column("mean_duration")[order],
+        input_no=input_no.clip(0).astype(np.intp),
+        rule=rule,
+        left=np.where(is_split, 2 * is_split.cumsum() - 1 + tree, np.arange(len(nodes))),
+        position=column("position"),
+        mean_duration=column("mean_duration"),
         remembered=None,
     )
 
 
 def predictions(trees: SimpleNamespace, inputs: Sequence[pa.Array]) -> pa.Array:
-    """The mean of the reached leaves. Most rides recur, so a worker remembers its recent answers."""
+    """For each ride, the mean of the leaves that it reaches."""
+    return pa.array(_mean_of_leaves(trees, _bins(trees, inputs)))
+
+
+def remembered_predictions(trees: SimpleNamespace, inputs: Sequence[pa.Array]) -> pa.Array:
+    """The same for trees that a worker keeps: most rides recur, so recent answers are reused."""
     bins, shape = _bins(trees, inputs), [len(cuts) + 1 for cuts in trees.cuts]
     if math.prod(shape) >= 2**63:
-        return pa.array(_mean_of_leaves(trees, bins))
+        return predictions(trees, inputs)
     if trees.remembered is None:
         trees.remembered = np.zeros(_REMEMBERED_RIDES, [("ride", np.int64), ("minutes", float)])
     ride = np.ravel_multi_index(bins, shape) + 1
@@ -93,26 +96,33 @@ def predictions(trees: SimpleNamespace, inputs: Sequence[pa.Array]) -> pa.Array:
 
 
 def leaves(trees: SimpleNamespace, inputs: Sequence[pa.Array]) -> pa.Array:
-    """For each ride, the number of the leaf that it reaches in each tree."""
-    (bins, copies), count = _distinct(_bins(trees, inputs)), len(trees.tree_ids)
-    reached = np.column_stack([_descend(trees, root, bins) for root in range(count)])
-    return _as_lists(trees.node_no[reached][copies])
+    """For each ride, the position of the leaf that it reaches in each tree."""
+    bins, copies = _distinct(_bins(trees, inputs))
+    reached = np.column_stack([_descend(trees, root, bins) for root in trees.roots])
+    return _as_lists(trees.position[reached][copies])
 
 
 def credits(trees: SimpleNamespace, inputs: Sequence[pa.Array]) -> pa.Array:
     """For each ride, the minutes that the splits on each input add, averaged over the trees."""
-    (bins, copies), count = _distinct(_bins(trees, inputs)), len(trees.tree_ids)
+    bins, copies = _distinct(_bins(trees, inputs))
     minutes = np.zeros(bins.size)
-    for root in range(count):
+    for root in trees.roots:
         _descend(trees, root, bins, minutes)
-    return _as_lists((minutes.reshape(bins.shape) / count)[copies])
+    return _as_lists((minutes.reshape(bins.shape) / len(trees.roots))[copies])
+
+
+def example_rides(cells: pa.ChunkedArray, grid_cuts: Sequence[Sequence[float]]) -> list[pa.Array]:
+    """The inputs of some ride in each cell of a grid: each bin's upper cut, NaN for the last."""
+    tops = [np.append(cuts, np.nan) for cuts in grid_cuts]
+    bins = np.unravel_index(np.asarray(cells), [len(each) for each in tops])
+    return [pa.array(top.take(each)) for top, each in zip(tops, bins)]
 
 
 def _mean_of_leaves(trees: SimpleNamespace, bins: list[np.ndarray]) -> np.ndarray:
     """Added up in tree order, so that equal rides get equal answers in any batch."""
-    (distinct, copies), count = _distinct(bins), len(trees.tree_ids)
-    total = sum(trees.mean_duration.take(_descend(trees, root, distinct)) for root in range(count))
-    return (total / count).take(copies)
+    distinct, copies = _distinct(bins)
+    total = sum(trees.mean_duration.take(_descend(trees, root, distinct)) for root in trees.roots)
+    return (total / len(trees.roots)).take(copies)
 
 
 def _bins(trees: SimpleNamespace, inputs: Sequence[pa.Array]) -> list[np.ndarray]:

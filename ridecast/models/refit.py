@@ -27,6 +27,7 @@ def refit_leaves(
         .join(observed, NODE_KEY, "left")
         .selectExpr(
             *NODE_KEY,
+            "node_no",
             "coalesce(trips, 0) AS trips",
             "mean_duration AS old_duration",
             f"IF(trips >= {min_trips}, observed, mean_duration) AS new_duration",
@@ -37,4 +38,4 @@ def refit_leaves(
         .withColumn("mean_duration", F.coalesce("new_duration", "mean_duration"))
         .drop("new_duration")
     )
-    return replace(forest, nodes=nodes), leaves
+    return replace(forest, nodes=nodes), leaves.drop("position")

@@ -1,6 +1,6 @@
 """Saved forests. Saving adds a version, and the scoring jobs serve the newest."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ridecast.models.forest import Forest
@@ -46,14 +46,12 @@ class ModelStore:
         entry = models.orderBy(F.desc("model_id")).first()
         if entry is None:
             raise LookupError(f"{self._folder} has no model {model_id or 'at all'}")
-        labels = {"puborough": entry.pu_labels, "doborough": entry.do_labels}
-        if None in labels.values() or sorted(entry.input_order or []) != sorted(MODEL_INPUTS):
-            raise LookupError(f"model {entry.model_id} lacks its label lists or its input order")
-        return Forest(labels, entry.input_order, self._nodes(entry.model_id), entry.model_id)
+        return self._forest(entry)
 
     def load_all(self) -> list[Forest]:
-        """Every saved model, oldest first."""
-        return [self.load(model_id) for model_id in self.model_ids()]
+        """Every saved model, oldest first. Trees are not read until a model is used."""
+        entries = sorted(self.catalog().collect(), key=lambda entry: entry.model_id)
+        return [self._forest(entry) for entry in entries]
 
     def save(self, forest: Forest) -> int:
         """Save the forest as the newest model, in place of the one served so far.
@@ -61,7 +59,8 @@ class ModelStore:
         Its catalog row is written last, so a save that fails halfway changes nothing for readers.
         """
         model_id = max([forest.model_id or 0, *self.model_ids()]) + 1
-        forest.nodes.select(*MODEL_NODES).write.mode("overwrite").parquet(self._nodes_path(model_id))
+        nodes = forest.nodes.select(*MODEL_NODES)
+        nodes.write.mode("overwrite").parquet(self._nodes_path(model_id))
         lists = {
             "pu_labels": forest.labels["puborough"],
             "do_labels": forest.labels["doborough"],
@@ -75,6 +74,12 @@ class ModelStore:
         entry.write.mode("append").parquet(table_path(self._folder, "saved_models"))
         return model_id
 
+    def _forest(self, entry: Row) -> Forest:
+        labels = {"puborough": entry.pu_labels, "doborough": entry.do_labels}
+        if None in labels.values() or sorted(entry.input_order or []) != sorted(MODEL_INPUTS):
+            raise LookupError(f"model {entry.model_id} lacks its label lists or its input order")
+        return Forest(labels, entry.input_order, self._nodes(entry.model_id), entry.model_id)
+
     def _is_empty(self) -> bool:
         return not folders.exists(self._spark, table_path(self._folder, "saved_models"))
 
@@ -87,6 +92,5 @@ class ModelStore:
             return in_one_task_if_tiny(nodes)
         if folders.exists(self._spark, table_path(self._folder, "model_trees")):
             trees = read_table(self._spark, self._folder, "model_trees")
-            own = in_one_task_if_tiny(trees.where(F.col("model_id") == model_id))
-            return nodes_of_trees(own.drop("model_id"))
+            return nodes_of_trees(in_one_task_if_tiny(trees.where(F.col("model_id") == model_id)))
         raise LookupError(f"model {model_id} has no trees in {self._folder}")

@@ -28,36 +28,36 @@ def grow_subtree(cells: pa.Table, rules: Rules) -> pa.Table:
 
     ``place`` tells for each cell which of the level's nodes it is in.
     """
-    tree_id, root, depth = (cells[name][0].as_py() for name in ("tree_id", "node_no", "depth"))
+    tree_id, root, depth = (cells[name][0].as_py() for name in ("tree_id", "position", "depth"))
     rng = np.random.default_rng([rules.seed % 2**64, tree_id, root])
     bins = np.array(
         np.unravel_index(cells["cell"].to_numpy(), rules.bin_counts),
         np.min_scalar_type(max(rules.bin_counts)),
     )
     amounts = np.array([cells["rows"], cells["seconds"]], float)
-    node_no, place, levels = np.array([root]), np.zeros(len(cells), np.intp), []
-    while len(node_no):
+    position, place, levels = np.array([root]), np.zeros(len(cells), np.intp), []
+    while len(position):
         rows, seconds = (np.bincount(place, amount) for amount in amounts)
         drawn = rng.random((len(bins), len(rows))).argsort(axis=0) < rules.inputs_per_split
         drawn &= (rows >= 2 * rules.min_leaf_rows) & (depth < rules.max_depth)
         gain, input_no, goes_left = splits = _best_splits(drawn, place, bins, amounts, rules)
-        levels.append((node_no, np.full(len(rows), depth), rows, seconds, *splits))
+        levels.append((position, np.full(len(rows), depth), rows, seconds, *splits))
 
         moving = np.flatnonzero((gain > 0).take(place))
         place, bins, amounts = (each.take(moving, axis=-1) for each in (place, bins, amounts))
         own_bin = bins.take(input_no.take(place) * len(place) + np.arange(len(place)))
         to_left = goes_left.take(place * goes_left.shape[1] + own_bin)
         place = (2 * np.cumsum(gain > 0) - 1).take(place) - to_left
-        node_no, depth = (2 * node_no[gain > 0, None] + [1, 2]).ravel(), depth + 1
+        position, depth = (2 * position[gain > 0, None] + [1, 2]).ravel(), depth + 1
     return _node_table(tree_id, *map(np.concatenate, zip(*levels)))
 
 
-def _node_table(tree_id, node_no, depth, rows, seconds, gain, input_no, goes_left) -> pa.Table:
+def _node_table(tree_id, position, depth, rows, seconds, gain, input_no, goes_left) -> pa.Table:
     ends = np.append(0, goes_left.sum(axis=1).cumsum())
     return pa.table(
         {
             "tree_id": np.full(len(rows), tree_id, np.int32),
-            "node_no": node_no.astype(np.int32),
+            "position": position.astype(np.int32),
             "depth": depth.astype(np.int32),
             "rows": rows.astype(np.int64),
             "seconds": seconds,

@@ -8,30 +8,20 @@ of cells stops growing with the data.
 
 import math
 import random
-from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridecast.functions.inputs import Labels, label_index
+from ridecast.functions.inputs import Labels, encoded_inputs
 from ridecast.models.forest import Forest
-from ridecast.models.growth import ForestSettings, Grid, grow_trees
-from ridecast.operators.binning import (
-    bin_number,
-    index_labels,
-    label_lists,
-    number_list,
-    split_points,
-    tally_inputs,
-)
-from ridecast.schemas import BOROUGH_INPUTS, MODEL_INPUTS, MODEL_NODES, NUMERIC_INPUTS
+from ridecast.models.grid import Grid
+from ridecast.models.growth import UNORDERED_INPUTS, ForestSettings, grow_trees
+from ridecast.operators.binning import learn_encoding, number_list
+from ridecast.schemas import MODEL_INPUTS, MODEL_NODES
 from ridecast.sources.workspace import materialize
 
-Cuts = Mapping[str, Sequence[float]]
-
 DEFAULT_SETTINGS = ForestSettings()
 
-_UNORDERED = [MODEL_INPUTS.index(name) for name in BOROUGH_INPUTS]
 # Rounding makes whole seconds exact again, so that their sums do not depend on the order of rows.
 _SECONDS = f"rint(duration * {60 * 2**20}) / {2**20}"
 # A row enters a bootstrap sample a Poisson(1) number of times. This list has that distribution.
@@ -42,35 +32,24 @@ _FEW_ROWS = 40
 
 def train_forest(rows: DataFrame, settings: ForestSettings = DEFAULT_SETTINGS) -> Forest:
     """Learn ``duration`` from rows that have all nine inputs."""
-    tally = materialize(tally_inputs(rows))
-    indexes = index_labels(tally).collect()
-    if not indexes:
+    labels, cuts, rides = learn_encoding(rows, settings.max_bins)
+    if not rides:
         raise ValueError("there are no training rows")
-    labels = label_lists(indexes)
-    found = sorted(split_points(tally, settings.max_bins).collect())
-    cuts = {
-        name: [cut.cut_value for cut in found if cut.input_name == name] for name in NUMERIC_INPUTS
-    }
-    grid = Grid(
-        [len(labels[name]) if name in labels else len(cuts[name]) + 1 for name in MODEL_INPUTS],
-        _UNORDERED,
-    )
-
-    cells = materialize(_bootstrap_cells(rows, labels, cuts, grid, settings))
-    if sum(index.trips for index in indexes) <= _FEW_ROWS * len(labels):
+    grid = Grid([cuts[name] for name in MODEL_INPUTS])
+    cells = _bootstrap_cells(rows, labels, grid, settings)
+    if rides <= _FEW_ROWS:
         cells = _without_empty_samples(cells, settings)
-    nodes = _as_model_nodes(grow_trees(cells, grid, settings), cuts)
+    nodes = _as_model_nodes(grow_trees(cells, rides, grid, settings), grid)
     return Forest(labels, MODEL_INPUTS, materialize(nodes))
 
 
 def _bootstrap_cells(
-    rows: DataFrame, labels: Labels, cuts: Cuts, grid: Grid, settings: ForestSettings
+    rows: DataFrame, labels: Labels, grid: Grid, settings: ForestSettings
 ) -> DataFrame:
     """One row per occupied cell: its ``rows`` and ``seconds``, in all and in each tree's sample."""
     trees = range(settings.trees)
-    binned = rows.select(
-        *(label_index(F.col(name), labels[name]).alias(name) for name in labels),
-        *(bin_number(name, cuts[name]).alias(name) for name in cuts),
+    drawn = rows.withColumns(encoded_inputs(labels)).select(
+        grid.cell(MODEL_INPUTS).alias("cell"),
         *(_times_drawn(tree, settings).alias(f"times_{tree}") for tree in trees),
         F.expr(_SECONDS).alias("seconds"),
     )
@@ -78,7 +57,7 @@ def _bootstrap_cells(
     for tree in trees:
         sums.append(f"sum(times_{tree}) AS rows_{tree}")
         sums.append(f"sum(times_{tree} * seconds) AS seconds_{tree}")
-    return binned.groupBy(grid.cell(MODEL_INPUTS).alias("cell")).agg(*map(F.expr, sums))
+    return drawn.groupBy("cell").agg(*map(F.expr, sums))
 
 
 def _times_drawn(tree: int, settings: ForestSettings) -> Column:
@@ -93,6 +72,7 @@ def _times_drawn(tree: int, settings: ForestSettings) -> Column:
 
 def _without_empty_samples(cells: DataFrame, settings: ForestSettings) -> DataFrame:
     """Give all rows to each tree that happened to draw none."""
+    cells = materialize(cells)
     sizes = cells.agg(*(F.sum(f"rows_{tree}") for tree in range(settings.trees))).first()
     empty = [tree for tree, size in enumerate(sizes) if not size]
     return cells.withColumns(
@@ -100,16 +80,17 @@ def _without_empty_samples(cells: DataFrame, settings: ForestSettings) -> DataFr
     )
 
 
-def _as_model_nodes(grown: DataFrame, cuts: Cuts) -> DataFrame:
+def _as_model_nodes(grown: DataFrame, grid: Grid) -> DataFrame:
     """Grown nodes with bins turned back into thresholds and seconds into minutes."""
     input_no = F.col("input_no")
-    is_split, by_label = input_no.isNotNull(), input_no.isin(_UNORDERED)
-    cuts_by_input = F.array(*(number_list(cuts.get(name, [])) for name in MODEL_INPUTS))
+    is_split, by_label = input_no.isNotNull(), input_no.isin(UNORDERED_INPUTS)
+    cuts_by_input = F.array(*map(number_list, grid.cuts))
     fields = {
+        "node_no": F.col("position"),
         "threshold": F.when(~by_label, cuts_by_input[input_no][F.array_max("left_bins")]),
         "left_labels": F.when(by_label, F.col("left_bins")),
-        "left_no": F.when(is_split, F.expr("2 * node_no + 1")),
-        "right_no": F.when(is_split, F.expr("2 * node_no + 2")),
+        "left_no": F.when(is_split, F.expr("2 * position + 1")),
+        "right_no": F.when(is_split, F.expr("2 * position + 2")),
         "mean_duration": F.expr("seconds / rows / 60"),
         "row_count": F.col("rows"),
         "gain": F.col("gain") / 60**2,

@@ -1,54 +1,74 @@
-"""Operations on a table of tree nodes, for forests of any size."""
+"""Operations on a table of tree nodes, for forests of any size.
 
-from pyspark.sql import DataFrame, Window
+Whatever its ``node_no``, a node has a ``position`` in its tree: 0 for the root, and 2p + 1 and
+2p + 2 for the children of position p. Relatives are thus found by arithmetic and not by joins.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridecast.sources.workspace import materialize
 
 MAX_DEPTH = 30
-NODE_KEY = ["tree_id", "node_no"]
+MAX_THRESHOLDS = 2**16
+NODE_KEY = ["tree_id", "position"]
 SPLIT_FIELDS = ("input_no", "threshold", "left_labels", "left_no", "right_no", "gain")
 
 
 def nodes_of_trees(trees: DataFrame) -> DataFrame:
-    """One row per node, with its ``depth``, from rows that each list a tree's ``nodes`` by number."""
-    children = "array(nodes[parent].left_no, nodes[parent].right_no)"
-    below = f"array_compact(flatten(transform(element_at(levels, -1), parent -> {children})))"
-    levels = f"""aggregate(
-        sequence(1, {MAX_DEPTH}), array(array(0)), (levels, step) -> array_append(levels, {below})
-    )"""
-    placed = f"""flatten(transform(
-        {levels}, (level, depth) -> transform(level, no -> struct(depth, nodes[no] AS node))
+    """One row per node, with ``depth`` and ``position``, from rows that list a tree's ``nodes``."""
+    next_level = """flatten(transform(
+        filter(element_at(levels, -1), parent -> nodes[parent.no].left_no IS NOT NULL),
+        parent -> transform(
+            array(nodes[parent.no].left_no, nodes[parent.no].right_no),
+            (no, side) -> struct(no AS no, depth AS depth, 2 * parent.at + 1 + side AS at)
+        )
     ))"""
-    others = [name for name in trees.columns if name != "nodes"]
-    listed = trees.selectExpr(*others, f"inline({placed}) AS (depth, node)")
-    return listed.select(*others, "depth", "node.*")
+    places_by_number = f"""array_sort(flatten(aggregate(
+        sequence(1, {MAX_DEPTH}),
+        array(array(struct(0 AS no, 0 AS depth, 0 AS at))),
+        (levels, depth) -> array_append(levels, {next_level})
+    )))"""
+    placed = f"zip_with(nodes, {places_by_number}, (node, place) -> struct(node, place))"
+    listed = trees.selectExpr("tree_id", f"inline({placed}) AS (node, place)")
+    return listed.selectExpr("tree_id", "place.at AS position", "place.depth", "node.*")
 
 
-def with_depths(nodes: DataFrame) -> DataFrame:
-    """Add each node's ``depth``, 0 for a root.
+def with_positions(nodes: DataFrame) -> DataFrame:
+    """Add ``depth`` and ``position`` to nodes that only know the numbers of their children.
 
-    Every node points at an ancestor and then takes over that ancestor's pointer, which doubles
-    the distance covered: five joins are enough for a tree of 32 levels.
+    Every node points at an ancestor and then takes over that ancestor's pointer, which doubles the
+    distance covered: five joins are enough for 32 levels. ``turns`` has a bit for each step down.
     """
     links = materialize(
         nodes.where("input_no IS NOT NULL").selectExpr(
             "tree_id",
             "node_no AS ancestor",
             "1 AS depth",
-            "explode(array(left_no, right_no)) AS descendant",
+            "posexplode(array(left_no, right_no)) AS (turns, descendant)",
         )
     )
     while not (climbing := links.where("ancestor != 0")).isEmpty():
         above = links.selectExpr(
-            "tree_id", "descendant AS ancestor", "ancestor AS higher", "depth AS further"
+            "tree_id", "descendant AS ancestor", "struct(ancestor, depth, turns) AS above"
         )
         climbed = climbing.join(above, ["tree_id", "ancestor"]).selectExpr(
-            "tree_id", "higher AS ancestor", "depth + further AS depth", "descendant"
+            "tree_id",
+            "above.ancestor",
+            "above.depth + depth AS depth",
+            "shiftleft(above.turns, depth) + turns AS turns",
+            "descendant",
         )
         links = materialize(links.where("ancestor = 0").unionByName(climbed).hint("rebalance"))
-    depths = links.selectExpr("tree_id", "descendant AS node_no", "depth")
-    return nodes.join(depths, NODE_KEY, "left").fillna({"depth": 0})
+    places = links.selectExpr(
+        "tree_id", "descendant AS node_no", "depth", "shiftleft(1, depth) - 1 + turns AS position"
+    )
+    return nodes.join(places, ["tree_id", "node_no"], "left").fillna(0, ["depth", "position"])
+
+
+def ancestor_at(depth: int) -> Column:
+    """The position of a node's ancestor at this depth; its own if it lies no deeper."""
+    return F.expr(f"shiftright(position + 1, greatest(depth - {depth}, 0)) - 1")
 
 
 def cut_at_depth(nodes: DataFrame, max_depth: int) -> DataFrame:
@@ -59,13 +79,10 @@ def cut_at_depth(nodes: DataFrame, max_depth: int) -> DataFrame:
     )
 
 
-def few_thresholds(nodes: DataFrame, at_most: int = 255) -> dict[int, list[float]]:
-    """The rising thresholds by ``input_no``, for the inputs that have some and not too many.
-
-    Training leaves fewer thresholds than it has bins, however large the forest.
-    """
+def thresholds_by_input(nodes: DataFrame, input_count: int) -> list[list[float]]:
+    """Each input's rising thresholds. Training leaves fewer than it has bins, at any size."""
     distinct = nodes.where("threshold IS NOT NULL").select("input_no", "threshold").distinct()
-    rising = Window.partitionBy("input_no").orderBy("threshold")
-    first = distinct.withColumn("place", F.row_number().over(rising)).where(f"place <= {at_most + 1}")
-    lists = first.groupBy("input_no").agg(F.sort_array(F.collect_list("threshold")))
-    return {input_no: cuts for input_no, cuts in lists.collect() if len(cuts) <= at_most}
+    found = sorted(distinct.take(MAX_THRESHOLDS + 1))
+    if len(found) > MAX_THRESHOLDS:
+        raise ValueError(f"the forest has over {MAX_THRESHOLDS} thresholds; train it with bins")
+    return [[threshold for at, threshold in found if at == no] for no in range(input_count)]

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -60,8 +60,8 @@ def backtest(
             "prediction",
         )
 
-    periods = run_side_by_side(rows.sparkSession, predict_period, pairwise(boundaries))
-    return reduce(DataFrame.unionByName, periods)
+    periods = (partial(predict_period, period) for period in pairwise(boundaries))
+    return reduce(DataFrame.unionByName, run_side_by_side(rows.sparkSession, *periods))
 
 
 def cross_validate_depths(
@@ -98,7 +98,7 @@ def cross_validate_depths(
         )
         return predicted.agg(F.array(*per_depth).alias("depths")).select(F.inline("depths"))
 
-    tested = run_side_by_side(rows.sparkSession, test_fold, range(folds))
+    tested = run_side_by_side(rows.sparkSession, *(partial(test_fold, no) for no in range(folds)))
     errors = materialize(reduce(DataFrame.unionByName, tested))
     by_depth = errors.groupBy("max_depth").agg(F.avg("rmse").alias("rmse"))
     best = by_depth.orderBy("rmse", "max_depth").first()
@@ -107,7 +107,8 @@ def cross_validate_depths(
 
 def _stored(rows: DataFrame) -> DataFrame:
     """The columns that training and testing read again and again, computed once."""
-    return materialize(rows.select("trip_id", PICKUP, DROPOFF, *ZONE_IDS, *MODEL_INPUTS, "duration"))
+    needed = ("trip_id", PICKUP, DROPOFF, *ZONE_IDS, *MODEL_INPUTS, "duration")
+    return materialize(rows.select(*needed))
 
 
 def _rmse(prediction: str) -> Column:

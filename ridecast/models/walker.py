@@ -1,7 +1,7 @@
 """Sending rides through the trees of a forest, whether or not it is small enough to broadcast."""
 
-import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType
 
 from ridecast.models import packed
-from ridecast.models.trees import NODE_KEY, few_thresholds
-from ridecast.operators.binning import bin_number, number_list
-from ridecast.operators.joins import broadcast_if_small, row_bytes
+from ridecast.models.grid import Grid
+from ridecast.models.trees import ancestor_at, cut_at_depth, thresholds_by_input
 from ridecast.sources.workspace import materialize
 
+# Per input, the number of its labels, or None for a number.
 LabelCounts = Sequence[int | None]
-
-BROADCAST_LIMIT_BYTES = 256 * 2**20
+# The encoded inputs of one or more rides per row, by the name of the column that gets the answer.
+Rides = Mapping[str, Sequence[Column]]
 
 # What a walk can yield for a ride: the function that computes it, and its type.
 MEASURES = {
@@ -25,87 +25,116 @@ MEASURES = {
     "credits": (packed.credits, ArrayType(DoubleType())),
 }
 
+_BRANCH = ["tree_id", "branch"]
+
+
+@dataclass(frozen=True)
+class WalkLimits:
+    """The largest forest that is broadcast, and the most cells in a task if it is larger."""
+
+    broadcast_bytes: int = 256 * 2**20
+    cells_per_task: int = 1_000_000
+
 
 class BroadcastWalker:
-    """Every task holds all the trees, so rides stay where they are. Works on streams too."""
+    """Every task holds all the trees, so rides stay where they are."""
 
     def __init__(self, nodes: DataFrame, label_counts: LabelCounts):
-        trees = packed.pack(nodes.drop("row_count", "gain", "depth").toArrow(), label_counts)
+        trees = packed.pack(nodes.select(*packed.FIELDS).toArrow(), label_counts)
         self.tree_ids = trees.tree_ids.tolist()
         self._trees = nodes.sparkSession.sparkContext.broadcast(trees)
-        self._functions = {measure: self._function(measure) for measure in MEASURES}
-
-    def walk(self, rows: DataFrame, inputs: Sequence[Column], measure: str, name: str) -> DataFrame:
-        """Add the measure, for the ride that the encoded ``inputs`` describe, as ``name``."""
-        return rows.withColumn(name, self._functions[measure](*inputs))
 
-    def _function(self, measure: str):
+    def walk(self, rows: DataFrame, rides: Rides, measure: str) -> DataFrame:
+        """Add the measure for each of the rides."""
         (compute, kind), trees = MEASURES[measure], self._trees
+        if measure == "prediction":
+            compute = packed.remembered_predictions
 
-        def walk_trees(*columns: pa.Array) -> pa.Array:
-            return compute(trees.value, columns)
+        @F.arrow_udf(kind)
+        def walk_trees(*inputs: pa.Array) -> pa.Array:
+            return compute(trees.value, inputs)
 
-        return F.arrow_udf(walk_trees, kind)
+        return rows.withColumns({name: walk_trees(*inputs) for name, inputs in rides.items()})
 
 
-class JoinWalker:
-    """Each level of the trees is one join, and only the small upper levels are broadcast.
+class ShuffleWalker:
+    """Only the crown, the top third of the levels, is broadcast. The rest is cut into branches.
 
-    Rides that no split can tell apart take that way together, so its cost stops growing with them.
+    The crown tells which branch of each tree a cell enters, and one shuffle brings each branch
+    together with its cells. Depth alone bounds the sizes: at depth 25 a tree's crown has fewer than
+    2**9 nodes and a branch fewer than 2**18. Cells are walked in place of rides, so the only work
+    that grows with the rides is finding their cells and joining the answers back.
     """
 
-    def __init__(self, nodes: DataFrame):
-        rules = nodes.drop("row_count", "gain")
-        sizes = rules.groupBy("depth").agg(F.sum(row_bytes())).collect()
-        self._levels = [
-            broadcast_if_small(rules.where(f"depth = {depth}"), size)
-            for depth, size in sorted(sizes)
-        ]
-        self._thresholds = few_thresholds(nodes)
-        roots = nodes.where("depth = 0").select("tree_id").collect()
-        self.tree_ids = sorted(root.tree_id for root in roots)
-
-    def walk(self, rows: DataFrame, inputs: Sequence[Column], measure: str, name: str) -> DataFrame:
-        """Add the measure, for the ride that the encoded ``inputs`` describe, as ``name``."""
-        if rows.isStreaming:
-            raise ValueError("this forest is too large to broadcast: score it batch by batch")
-        width = range(len(inputs))
-        asked = rows.withColumn("_ride", F.array(*inputs)).withColumn(
-            "_ride", F.array(*map(self._stand_in, width))
+    def __init__(self, nodes: DataFrame, label_counts: LabelCounts, cells_per_task: int):
+        crown_depth = nodes.agg(F.max("depth")).first()[0] // 3
+        self._crown = BroadcastWalker(cut_at_depth(nodes, crown_depth), label_counts)
+        self._branches = nodes.where(f"depth >= {crown_depth} OR input_no IS NULL").select(
+            *packed.FIELDS, ancestor_at(crown_depth).alias("branch")
         )
-        tasks = rows.sparkSession.sparkContext.defaultParallelism
-        distinct = asked.select("_ride").distinct().repartition(tasks, "_ride")
-        walkers = distinct.withColumn("tree_id", F.explode(F.lit(self.tree_ids))).selectExpr(
-            "*",
-            "0 AS node_no",
-            "double(NULL) AS minutes",
-            "int(NULL) AS last_input",
-            f"array_repeat(0D, {len(inputs)}) AS credits",
+        inputs = zip(thresholds_by_input(nodes, len(label_counts)), label_counts)
+        self._grid = Grid([cuts if labels is None else range(labels) for cuts, labels in inputs])
+        self._label_counts = label_counts
+        self._cells_per_task = cells_per_task
+        self.tree_ids = self._crown.tree_ids
+
+    def walk(self, rows: DataFrame, rides: Rides, measure: str) -> DataFrame:
+        """Add the measure for each of the rides. The rows are read twice and are no stream."""
+        cells = {name: f"_cell_of_{name}" for name in rides}
+        for name, inputs in rides.items():
+            encoded = {f"_input_{no}": each for no, each in enumerate(inputs)}
+            cell = self._grid.cell(list(encoded))
+            rows = rows.withColumns(encoded).withColumn(cells[name], cell).drop(*encoded)
+
+        asked = rows.select(F.explode(F.array(*cells.values())).alias("cell")).distinct()
+        answers = materialize(self._answers(asked, measure))
+        columns = [name for name in rows.columns if name not in cells.values()]
+        for name, cell in cells.items():
+            rows = rows.join(answers.toDF(cell, name), cell)
+        return rows.select(*columns, *rides)
+
+    def _answers(self, cells: DataFrame, measure: str) -> DataFrame:
+        """Each ``cell`` with its ``answer``, put together from the trees in their order."""
+        ride = self._grid.example_ride("cell")
+        routed = materialize(self._crown.walk(cells, {"branches": ride}, "leaves"))
+        visits = routed.select("cell", by_tree(self.tree_ids, "branches", "branch"))
+        found = self._walk_branches(visits, measure).groupBy("cell")
+        if measure == "credits":
+            below = F.array(*(F.avg(F.col("value")[no]) for no in range(len(ride))))
+            both = self._crown.walk(found.agg(below.alias("below")), {"above": ride}, measure)
+            return both.selectExpr("cell", "zip_with(above, below, (a, b) -> a + b) AS answer")
+        value = F.col("value")[0] if measure == "leaves" else F.col("value")
+        values = [F.max(F.when(F.col("tree_id") == tree, value)) for tree in self.tree_ids]
+        answer = F.array(*values) if measure == "leaves" else sum(values) / len(values)
+        return found.agg(answer.alias("answer"))
+
+    def _walk_branches(self, visits: DataFrame, measure: str) -> DataFrame:
+        """The ``value`` of each visit. A busy branch is copied to several tasks, which share it."""
+        parts_needed = F.ceil(F.count("*") / self._cells_per_task).alias("parts")
+        # At most one row per leaf of the crown.
+        parts = F.broadcast(materialize(visits.groupBy(*_BRANCH).agg(parts_needed)))
+        shares = visits.join(parts, _BRANCH).selectExpr(
+            *_BRANCH, "pmod(xxhash64(cell), parts) AS part", "cell"
         )
-        for level in self._levels:
-            walkers = _step_down(walkers, level)
-        per_tree = "array_sort(collect_list(struct(tree_id, {} AS value))).value"
-        total = f"aggregate({per_tree.format('minutes')}, 0D, (sum, each) -> sum + each)"
-        outcomes = {
-            "prediction": F.expr(f"{total} / count(*)"),
-            "leaves": F.expr(per_tree.format("node_no")),
-            "credits": F.array(*(F.expr(f"avg(credits[{no}])") for no in width)),
-        }
-        answers = walkers.groupBy("_ride").agg(outcomes[measure].alias(name))
-        return asked.join(broadcast_if_small(materialize(answers)), "_ride").drop("_ride")
-
-    def _stand_in(self, input_no: int) -> Column:
-        """A number that goes the same way at every split: the next threshold, or else NaN."""
-        number = f"_ride[{input_no}]"
-        if (cuts := self._thresholds.get(input_no)) is None:
-            return F.expr(f"coalesce({number}, double('NaN'))")
-        return number_list([*cuts, math.nan])[bin_number(number, cuts)]
-
-
-Walker = BroadcastWalker | JoinWalker
-
-
-def walker_for(nodes: DataFrame, label_counts: LabelCounts, limit_bytes: int) -> Walker:
+        copies = self._branches.join(parts, _BRANCH).selectExpr(
+            *self._branches.columns, "explode(sequence(0L, parts - 1)) AS part"
+        )
+        (compute, kind), cuts, label_counts = MEASURES[measure], self._grid.cuts, self._label_counts
+
+        def walk_branch(cells: pa.Table, branch: pa.Table) -> pa.Table:
+            rides = packed.example_rides(cells["cell"], cuts)
+            values = compute(packed.pack(branch, label_counts), rides)
+            return cells.select(["tree_id", "cell"]).append_column("value", values)
+
+        paired = shares.groupBy(*_BRANCH, "part").cogroup(copies.groupBy(*_BRANCH, "part"))
+        schema = f"tree_id bigint, cell bigint, value {kind.simpleString()}"
+        return paired.applyInArrow(walk_branch, schema)
+
+
+Walker = BroadcastWalker | ShuffleWalker
+
+
+def walker_for(nodes: DataFrame, label_counts: LabelCounts, limits: WalkLimits) -> Walker:
     """Measure the forest and choose the way to walk it."""
     bytes_per_label_set = 1 + max(count or 0 for count in label_counts)
     (size,) = nodes.selectExpr(
@@ -113,19 +142,12 @@ def walker_for(nodes: DataFrame, label_counts: LabelCounts, limit_bytes: int) ->
     ).first()
     if not size:
         raise LookupError("the model has no trees")
-    return BroadcastWalker(nodes, label_counts) if size <= limit_bytes else JoinWalker(nodes)
-
-
-def _step_down(walkers: DataFrame, level: DataFrame) -> DataFrame:
-    """Let the walkers that stand on this level take its node's duration and go on to a child."""
-    value = "get(_ride, input_no)"
-    goes_left = f"{value} <= threshold OR array_contains(left_labels, try_cast({value} AS int))"
-    credited = "credit + IF(no = last_input, mean_duration - minutes, 0)"
-    return walkers.join(level, NODE_KEY, "left").selectExpr(
-        "_ride",
-        "tree_id",
-        f"coalesce(IF({goes_left}, left_no, right_no), node_no) AS node_no",
-        f"transform(credits, (credit, no) -> {credited}) AS credits",
-        "coalesce(mean_duration, minutes) AS minutes",
-        "input_no AS last_input",
-    )
+    if size <= limits.broadcast_bytes:
+        return BroadcastWalker(nodes, label_counts)
+    return ShuffleWalker(nodes, label_counts, limits.cells_per_task)
+
+
+def by_tree(tree_ids: Sequence[int], values: str, name: str) -> Column:
+    """A row with ``tree_id`` and ``name`` for each element of an array with a value per tree."""
+    ids = F.lit(list(tree_ids)).cast("array<bigint>")
+    return F.inline(F.arrays_zip(ids, values)).alias("tree_id", name)

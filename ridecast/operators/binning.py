@@ -1,12 +1,36 @@
 """Learning how the inputs are encoded: an index per borough and bins per number."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from ridecast.operators.ranks import running_totals
-from ridecast.schemas import BOROUGH_INPUTS, MODEL_INPUTS
+from ridecast.schemas import BOROUGH_INPUTS, MODEL_INPUTS, NUMERIC_INPUTS
+from ridecast.session import run_side_by_side
+from ridecast.sources.workspace import materialize
+
+
+class Encoding(NamedTuple):
+    """The label lists, the cuts between each input's bins, and how many rides they came from."""
+
+    labels: dict[str, list[str]]
+    cuts: dict[str, Sequence[float]]
+    rides: int
+
+
+def learn_encoding(rows: DataFrame, max_bins: int) -> Encoding:
+    """The encoding of rows that have all nine inputs, from one pass. Each label is a bin."""
+    tally = materialize(tally_inputs(rows))
+    indexes, points = run_side_by_side(
+        rows.sparkSession, index_labels(tally).collect, split_points(tally, max_bins).collect
+    )
+    labels = label_lists(indexes)
+    cuts = {name: range(len(known) - 1) for name, known in labels.items()}
+    for name in NUMERIC_INPUTS:
+        cuts[name] = sorted(point.cut_value for point in points if point.input_name == name)
+    return Encoding(labels, cuts, sum(index.trips for index in indexes) // len(labels))
 
 
 def tally_inputs(
@@ -83,7 +107,7 @@ def split_points(tally: DataFrame, max_bins: int) -> DataFrame:
 
 
 def bin_number(name: str, cuts: Sequence[float]) -> Column:
-    """The bin of the named number: how many of the rising cuts lie below it."""
+    """How many of the rising cuts lie below the named number; all of them for null and NaN."""
 
     def search(first: int, last: int) -> str:
         if first == last:
@@ -95,11 +119,6 @@ def bin_number(name: str, cuts: Sequence[float]) -> Column:
     return F.expr(search(0, len(cuts)))
 
 
-def with_bin_numbers(rows: DataFrame, cuts: Mapping[str, Sequence[float]]) -> DataFrame:
-    """Replace each named number by its bin."""
-    return rows.withColumns({name: bin_number(name, each) for name, each in cuts.items()})
-
-
 def number_list(numbers: Sequence[float]) -> Column:
     """The numbers as a constant array of doubles, also if there are none."""
     return F.expr(f"CAST(array({', '.join(map(_double, numbers))}) AS array<double>)")

@@ -8,37 +8,44 @@ from ridecast.sources.workspace import materialize
 
 # A chain's cost is its seconds times this, plus its legs: one number that orders by both.
 _LEGS_RADIX = 2**24
+_STEPS_PER_PASS = 5
+_PAIR = ["from_zone", "to_zone"]
 
 
 def shortest_chains(legs: DataFrame) -> DataFrame:
     """The least total time between two different zones, and the fewest legs that achieve it.
 
-    ``legs`` has one row per ``from_zone, to_zone`` with its positive ``seconds``. Each pass extends
-    only the chains that the pass before improved, and the search ends when none improves.
+    ``legs`` is a stored table with one row per ``from_zone, to_zone`` and its positive ``seconds``.
+    Each step extends only the chains that the step before improved, until none improves. Chains
+    are divided by their first zone, so with broadcast legs the steps of a pass need no shuffle.
     """
-    pair = ["from_zone", "to_zone"]
-    best = materialize(
-        legs.selectExpr(*pair, f"seconds * {_LEGS_RADIX} + 1 AS cost", "true AS improved")
+    best = legs.selectExpr(*_PAIR, f"seconds * {_LEGS_RADIX} + 1 AS cost", "true AS improved")
+    going_on = best.selectExpr("from_zone AS via", "to_zone", "cost AS more", "improved")
+    staying = best.selectExpr(
+        "to_zone AS via", "to_zone", "0L AS more", "explode(array(true, false)) AS improved"
     )
-    onward = broadcast_if_small(best.selectExpr("from_zone AS via", "to_zone", "cost AS more"))
+    moves = broadcast_if_small(materialize(going_on.union(staying.distinct())))
+
     tasks = legs.sparkSession.sparkContext.defaultParallelism
-    while not (frontier := best.where("improved")).isEmpty():
-        # The join multiplies its rows, so even a small frontier is worth spreading.
-        extended = (
-            frontier.selectExpr("from_zone", "to_zone AS via", "cost")
-            .repartition(tasks, "from_zone")
-            .join(onward, "via")
-            .where("from_zone != to_zone")
-            .selectExpr(*pair, "cost + more AS offer")
-        )
-        best = materialize(
-            best.unionByName(extended, allowMissingColumns=True)
-            .groupBy(*pair)
-            .agg(F.min("cost").alias("known"), F.min("offer").alias("offer"))
-            .selectExpr(
-                *pair, "least(known, offer) AS cost", "known IS NULL OR offer < known AS improved"
-            )
-        )
+    while not best.where("improved").isEmpty():
+        chains = best.repartition(tasks, "from_zone")
+        for _ in range(_STEPS_PER_PASS):
+            chains = _step(chains, moves)
+        best = materialize(chains)
     return best.selectExpr(
-        *pair, f"cost DIV {_LEGS_RADIX} AS best_seconds", f"int(cost % {_LEGS_RADIX}) AS legs"
+        *_PAIR, f"cost DIV {_LEGS_RADIX} AS best_seconds", f"int(cost % {_LEGS_RADIX}) AS legs"
+    )
+
+
+def _step(chains: DataFrame, moves: DataFrame) -> DataFrame:
+    """Every chain may stay as it is, and one that has just improved may also take another leg."""
+    return (
+        chains.withColumnRenamed("to_zone", "via")
+        .join(moves, ["via", "improved"])
+        .where("from_zone != to_zone")
+        .groupBy(*_PAIR)
+        .agg(
+            F.expr("min(cost + more) AS cost"),
+            F.expr("min(cost + more) IS DISTINCT FROM min(IF(more = 0, cost, NULL)) AS improved"),
+        )
     )

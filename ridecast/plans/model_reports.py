@@ -8,7 +8,7 @@ from ridecast.models.store import ModelStore
 from ridecast.plans.inputs import feature_rows, served_model
 from ridecast.reports import errors
 from ridecast.reports.forests import input_importance
-from ridecast.session import run_side_by_side
+from ridecast.reports.scrambling import scrambled_errors
 
 
 def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,17 +29,16 @@ def worst_predicted_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The oldest and the newest model on the same rides, before one replaces the other."""
-    store = ModelStore(spark, data_dir)
-    old, new = store.load(store.oldest_id()), store.load()
-    return errors.model_comparison(feature_rows(spark, data_dir), old, new)
+    forests = ModelStore(spark, data_dir).load_all()
+    return errors.model_comparison(feature_rows(spark, data_dir), forests[0], forests[-1])
 
 
 def forest_input_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which inputs each saved forest relies on, by variance removed and nearness to the roots."""
     forests = ModelStore(spark, data_dir).load_all()
-    return reduce(DataFrame.unionByName, run_side_by_side(spark, input_importance, forests))
+    return reduce(DataFrame.unionByName, map(input_importance, forests))
 
 
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the served model's error grows when each input is scrambled."""
-    return errors.scrambled_errors(feature_rows(spark, data_dir), served_model(spark, data_dir))
+    return scrambled_errors(feature_rows(spark, data_dir), served_model(spark, data_dir))

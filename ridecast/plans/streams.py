@@ -10,8 +10,8 @@ from ridecast.functions.times import midnight
 from ridecast.models.store import ModelStore
 from ridecast.plans.inputs import deliver_zone_file, new_layout, stored_topic
 from ridecast.plans.scoring import RETRAINING_DAY
-from ridecast.schemas import HOURLY_HEALTH, REQUEST_INPUTS, WEEKLY_ERRORS
-from ridecast.sources.tables import read_parquet, read_table
+from ridecast.schemas import REQUEST_INPUTS
+from ridecast.sources.tables import read_table
 from ridecast.sources.topics import FolderTopic
 from ridecast.streaming import intake, monitors
 from ridecast.streaming.replay import Replay
@@ -87,11 +87,12 @@ def stream_route_form_posts(spark: SparkSession, data_dir: str) -> DataFrame:
         partial(intake.start_post_routing, spark, layout, topic, period=AT_ONCE),
         partial(start_scoring, spark, layout, topic, period=AT_ONCE),
     )
+    shared = ["timestamp", *REQUEST_INPUTS]
     stored = layout.request_store.read(spark).selectExpr(
-        "request_id AS post_id", "'store' AS destination", "timestamp", *REQUEST_INPUTS
+        "request_id AS post_id", "'store' AS destination", *shared
     )
     live = message_outcomes(spark, layout).selectExpr(
-        "message_id AS post_id", "'topic' AS destination", "timestamp", *REQUEST_INPUTS, "prediction"
+        "message_id AS post_id", "'topic' AS destination", *shared, "prediction"
     )
     return stored.unionByName(live, allowMissingColumns=True)
 
@@ -114,7 +115,7 @@ def stream_request_health(spark: SparkSession, data_dir: str) -> DataFrame:
     Replay.in_order(messages, "message_id", layout.messages).run(
         partial(monitors.start_request_health, spark, layout, topic, period=AT_ONCE)
     )
-    return read_parquet(spark, layout.hourly_health, HOURLY_HEALTH)
+    return layout.hourly_health.read(spark)
 
 
 def stream_model_error(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,4 +125,4 @@ def stream_model_error(spark: SparkSession, data_dir: str) -> DataFrame:
     Replay.in_order(trips, "trip_id", layout.finished_rides).run(
         partial(monitors.start_model_error, zones, layout, period=AT_ONCE)
     )
-    return read_parquet(spark, layout.weekly_errors, WEEKLY_ERRORS)
+    return layout.weekly_errors.read(spark)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ridecast.jobs import training
 from ridecast.jobs.features import features_from_trips, read_features
 from ridecast.jobs.scoring import score_backlog
-from ridecast.models import challengers, linear, validation
+from ridecast.models import challengers, linear, spark_ml, validation
 from ridecast.models.refit import refit_leaves
 from ridecast.models.store import ModelStore
 from ridecast.models.training import DEFAULT_SETTINGS, train_forest
@@ -87,6 +87,16 @@ def retrain_and_serve(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def serve_spark_ml_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and save a Spark ML pipeline, import it as the served model, and score all requests."""
+    layout = new_layout(spark)
+    folder = f"{layout.challengers}/spark_ml"
+    trips, zones = read_table(spark, data_dir, "trips"), read_table(spark, data_dir, "zones")
+    spark_ml.fit_pipeline(training_rows(features_from_trips(trips, zones, layout))).save(folder)
+    training.import_model(spark, folder, layout)
+    return score_backlog(read_table(spark, data_dir, "ride_requests"), layout)
+
+
 def refit_forest_leaves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute the served forest's leaves from all current trips and save it as a new model."""
     forest, leaves = refit_leaves(served_model(spark, data_dir), feature_rows(spark, data_dir))
@@ -97,7 +107,8 @@ def refit_forest_leaves(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdout_forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the forest without every fifth day, predict those days, and write the errors."""
     split = validation.hold_out_days(complete_rows(spark, data_dir))
-    predicted = materialize(train_forest(split.train).predict(split.test).select(*_HELD_OUT_COLUMNS))
+    forest = train_forest(split.train)
+    predicted = materialize(forest.predict(split.test).select(*_HELD_OUT_COLUMNS))
     write_table(predicted.agg(*error_measures()), new_layout(spark).holdout_errors)
     return predicted
 
@@ -127,7 +138,7 @@ def train_zone_level_model(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = f"{new_layout(spark).challengers}/zone_level"
     challengers.ZoneLevelModel.train(split.train).save(folder)
     model = challengers.ZoneLevelModel.load(spark, folder)
-    return model.transform(split.test).select(*_HELD_OUT_COLUMNS)
+    return model.predict(split.test).select(*_HELD_OUT_COLUMNS)
 
 
 def train_linear_model(spark: SparkSession, data_dir: str) -> DataFrame:

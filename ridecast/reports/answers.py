@@ -76,20 +76,21 @@ def quickest_hours(requests: DataFrame, forest: Forest, reach: int = 2) -> DataF
     Ties go to the hour nearest the requested one, and then to the earlier.
     """
     asked = F.col("pickup_time")
-    predicted = forest.score(requests.where(asked.between(0, 23)))
-    candidates = [(asked, F.col("prediction"))]
-    for shift in (sign * hours for hours in range(1, reach + 1) for sign in (-1, 1)):
-        hour, name = asked + shift, f"candidate_{len(candidates)}"
-        predicted = forest.predict(predicted, name, pickup_time=hour)
-        candidates.append((hour, F.when(hour.between(0, 23), F.col(name))))
+    shifts = [sign * away for away in range(1, reach + 1) for sign in (-1, 1)]
+    hours = {"prediction": asked} | {f"other_{no}": asked + by for no, by in enumerate(shifts)}
+    predicted = forest.predict_variants(
+        requests.where(forest.can_score() & asked.between(0, 23)),
+        {name: {"pickup_time": hour} for name, hour in hours.items()},
+    )
 
-    shortest = F.array_min(F.array(*(minutes for _, minutes in candidates)))
+    minutes = {name: F.when(hour.between(0, 23), F.col(name)) for name, hour in hours.items()}
     ties = (
         F.when(
-            minutes - F.col("shortest") <= TIE_MINUTES,
-            F.struct(hour.alias("best_hour"), minutes.alias("best_prediction")),
+            minutes[name] - F.col("shortest") <= TIE_MINUTES,
+            F.struct(hour.alias("best_hour"), F.col(name).alias("best_prediction")),
         )
-        for hour, minutes in candidates
+        for name, hour in hours.items()
     )
+    shortest = F.array_min(F.array(*minutes.values()))
     chosen = predicted.withColumn("shortest", shortest).withColumn("best", F.coalesce(*ties))
     return chosen.select("request_id", "pickup_time", "prediction", "best.*")

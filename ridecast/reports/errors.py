@@ -1,15 +1,13 @@
 """How far saved models are from the real durations in the feature rows, and where."""
 
-import math
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridecast.models.forest import Forest
-from ridecast.operators.binning import tally_inputs, with_bin_numbers
-from ridecast.schemas import BOROUGH_INPUTS, MODEL_INPUTS, NUMERIC_INPUTS
+from ridecast.schemas import BOROUGH_INPUTS
+from ridecast.session import run_side_by_side
 
 SEGMENT_INPUTS = ("pickup_time", "day_of_week", "month", "is_holiday")
 TIE_MINUTES = 0.000001
@@ -31,7 +29,7 @@ def error_measures(prediction: str = "prediction") -> list[Column]:
 def model_errors(features: DataFrame, forests: Sequence[Forest]) -> DataFrame:
     """One row per model with its coverage and its errors, from a single pass over the rides."""
     per_model = []
-    for forest in forests:
+    for forest in run_side_by_side(features.sparkSession, *(each.prepared for each in forests)):
         name = f"by_model_{len(per_model)}"
         features = forest.predict_or_null(features, name)
         per_model.append(
@@ -97,6 +95,7 @@ def worst_misses(features: DataFrame, forest: Forest, places: int = 20) -> DataF
 
 def model_comparison(features: DataFrame, old: Forest, new: Forest) -> DataFrame:
     """Two models on the same rides, route by route, including which rides only one can score."""
+    run_side_by_side(features.sparkSession, old.prepared, new.prepared)
     rides = features.where(old.can_score() | new.can_score())
     predicted = new.predict_or_null(old.predict_or_null(rides, "old"), "new")
     paired = F.isnotnull("old") & F.isnotnull("new")
@@ -112,55 +111,3 @@ def model_comparison(features: DataFrame, old: Forest, new: Forest) -> DataFrame
         F.avg(F.abs(F.col("new") - F.col("old"))).alias("mean_shift"),
         F.count_if(old_error - new_error > TIE_MINUTES).alias("new_wins"),
     )
-
-
-def scrambled_errors(features: DataFrame, forest: Forest, seed: int = 0) -> DataFrame:
-    """The mean absolute error as it is, and with each input taken from a random other ride.
-
-    Taking the value of a random ride is drawing from the input's distribution, and the forest only
-    sees between which of its thresholds a number lies. So one pass counts the rides per interval,
-    and a second draws from those few counts. No ride is shuffled.
-    """
-    thresholds = _thresholds(forest)
-    rides = with_bin_numbers(
-        features.where(forest.can_score()).select("trip_id", "duration", *MODEL_INPUTS), thresholds
-    )
-    rides = rides.withColumns(
-        {name: F.lit([*cuts, math.inf])[F.col(name)] for name, cuts in thresholds.items()}
-    )
-    tally = sorted(tally_inputs(rides).collect(), key=str)
-    values, shares_so_far = {}, {}
-    for name in MODEL_INPUTS:
-        counted = [row for row in tally if row.input_name == name]
-        total = sum(row.rows for row in counted)
-        values[name] = [row.label if name in BOROUGH_INPUTS else row.number for row in counted]
-        shares_so_far[f"draw_{name}"] = list(accumulate(row.rows / total for row in counted[:-1]))
-
-    uniform = {
-        draw: F.pmod(F.xxhash64(F.lit(seed), F.lit(draw), "trip_id"), 2**53) / 2**53
-        for draw in shares_so_far
-    }
-    predicted = forest.predict(with_bin_numbers(rides.withColumns(uniform), shares_so_far))
-    for name in MODEL_INPUTS:
-        drawn = F.lit(values[name] or [None]).cast(f"array<{dict(rides.dtypes)[name]}>")
-        predicted = forest.predict(predicted, f"with_{name}", **{name: drawn[F.col(f"draw_{name}")]})
-    per_input = (
-        f"""struct(
-            '{name}' AS input_name,
-            count(*) AS trips,
-            avg(abs(prediction - duration)) AS base_mae,
-            avg(abs(with_{name} - duration)) AS scrambled_mae
-        )"""
-        for name in MODEL_INPUTS
-    )
-    return predicted.agg(F.array(*map(F.expr, per_input)).alias("inputs")).select(F.inline("inputs"))
-
-
-def _thresholds(forest: Forest) -> dict[str, list[float]]:
-    """Each numeric input's distinct thresholds. Training leaves fewer of them than it has bins."""
-    splits = forest.nodes.where("threshold IS NOT NULL").select("input_no", "threshold")
-    found = sorted(splits.distinct().collect())
-    return {
-        name: [threshold for no, threshold in found if forest.input_order[no] == name]
-        for name in NUMERIC_INPUTS
-    }

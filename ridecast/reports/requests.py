@@ -121,10 +121,11 @@ def distinct_questions(requests: DataFrame, sketch_bits: int = 14) -> DataFrame:
     """
     values = requests.withColumn("trip_distance", F.col("trip_distance") + 0.0)
     question = F.xxhash64(*MODEL_INPUTS, *(F.isnull(name) for name in MODEL_INPUTS))
+    sketched = F.hll_sketch_agg(question, sketch_bits)
     days = (
         values.where("timestamp IS NOT NULL")
         .groupBy(F.col("timestamp").cast("date").alias("ds"))
-        .agg(F.count("*").alias("requests"), F.hll_sketch_agg(question, sketch_bits).alias("of_day"))
+        .agg(F.count("*").alias("requests"), sketched.alias("of_day"))
         .withColumn("to_date", F.hll_union_agg("of_day").over(Window.orderBy("ds")))
     )
 

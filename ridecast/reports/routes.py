@@ -1,6 +1,6 @@
 """How often and how long people ride between boroughs and between zones."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridecast.operators.clipping import clip_durations
@@ -62,7 +62,8 @@ def baseline_estimates(requests: DataFrame, history: DataFrame, min_rides: int =
         of_level = medians.where(F.col("answer.level") == level)
         if keys:
             enough = of_level.where(F.col("answer.support") >= min_rides)
-            requests = requests.join(enough.selectExpr(*keys, f"answer AS {level}"), list(keys), "left")
+            named = enough.selectExpr(*keys, f"answer AS {level}")
+            requests = requests.join(named, list(keys), "left")
             answers.append(F.col(level))
         else:
             answers.append(of_level.select("answer").scalar())
@@ -81,14 +82,19 @@ def travel_times(features: DataFrame, min_rides: int = 3) -> DataFrame:
     """The quickest way between zones, chaining legs whose time is their rides' lower median."""
     pair = ["from_zone", "to_zone"]
     rides = features.selectExpr("pulocationid AS from_zone", "dolocationid AS to_zone", "seconds")
-    tally = materialize(
+    tally = (
         rides.where("seconds > 0 AND from_zone != to_zone")
         .groupBy(*pair, "seconds")
-        .agg(F.count("*").alias("rows"))
+        .agg(F.count("*").alias("rides"))
     )
-    medians = order_statistics(tally, pair, "seconds", {"median": lower_middle})
+    # The outlier cut leaves even the busiest route only some thousand different durations.
+    route = Window.partitionBy(*pair)
+    so_far, total = (F.sum("rides").over(rows) for rows in (route.orderBy("seconds"), route))
     legs = materialize(
-        medians.where(F.col("rows") >= min_rides).selectExpr(*pair, "median AS seconds")
+        tally.withColumn("past_middle", (2 * so_far >= total) & (total >= min_rides))
+        .where("past_middle")
+        .groupBy(*pair)
+        .agg(F.min("seconds").alias("seconds"))
     )
     direct = legs.withColumnRenamed("seconds", "direct_seconds")
     return shortest_chains(legs).join(direct, pair, "left")

@@ -5,14 +5,7 @@ from pyspark.sql import functions as F
 
 from ridecast.functions.text import PATTERNS, matches, read_as
 from ridecast.schemas import PICKUP, TRIP_RECORD
-from ridecast.sources.trip_files import (
-    BAD_VALUE,
-    GOOD,
-    HEADER_START,
-    SKIPPED,
-    WRONG_WIDTH,
-    parse_lines,
-)
+from ridecast.sources.trip_files import GOOD, HEADER_START, STATUSES, parse_lines
 
 # One bit per type that a field can be read as, the most specific first.
 _INT, _BIGINT, _DOUBLE, _TIMESTAMP = 1, 2, 4, 8
@@ -46,7 +39,7 @@ def inferred_types(lines: DataFrame) -> DataFrame:
         .groupBy("file_name", "position")
         .agg(F.bit_and("fits").alias("all_fit"), F.count_if(F.isnull("fits")).alias("empty_fields"))
     )
-    fitting = (F.when(F.col("all_fit").bitwiseAND(bit) > 0, kind) for kind, bit in _TYPE_BITS.items())
+    fitting = (F.when(F.expr(f"all_fit & {bit} > 0"), kind) for kind, bit in _TYPE_BITS.items())
     return columns.select(
         "file_name",
         (F.col("position") + 1).alias("column_no"),
@@ -74,7 +67,7 @@ def file_audit(lines: DataFrame) -> DataFrame:
     off_month = total(is_good & (F.col("month") != file_month))
     return by_month.groupBy("file_name").agg(
         F.sum(copies).alias("lines"),
-        *(total(F.col("status") == each).alias(each) for each in (SKIPPED, WRONG_WIDTH, BAD_VALUE, GOOD)),
+        *(total(F.col("status") == status).alias(status) for status in STATUSES),
         total(is_good, F.col("repeats")).alias("repeats"),
         F.when(file_month.isNotNull(), off_month).alias("off_month"),
     )

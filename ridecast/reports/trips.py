@@ -66,7 +66,9 @@ def column_profile(features: DataFrame) -> DataFrame:
     columns = [F.col(name).cast("double").alias(name) for name in ("duration", *NUMERIC_INPUTS)]
     values = features.unpivot(F.col("duration").alias("target"), columns, "column_name", "value")
     present = is_finite(F.col("value"))
-    usable = values.withColumns({name: F.when(present, F.col(name)) for name in ("value", "target")})
+    usable = values.withColumns(
+        {name: F.when(present, F.col(name)) for name in ("value", "target")}
+    )
     both_vary = F.expr("min(value) < max(value) AND min(target) < max(target)")
     return usable.groupBy("column_name").agg(
         F.count("value").alias("present"),

@@ -146,5 +146,5 @@ NODE = {
     "row_count": "bigint",
     "gain": "double",
 }
-MODEL_NODES = {"tree_id": "bigint", "depth": "int", **NODE}
+MODEL_NODES = {"tree_id": "bigint", "position": "int", "depth": "int", **NODE}
 MODEL_TREES = {"tree_id": "bigint", "model_id": "bigint", "nodes": f"array<struct<{ddl(NODE)}>>"}

@@ -1,18 +1,19 @@
 """Creating a Spark session and running work in it."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_THREADS = 16
 DEFAULT_SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
@@ -42,13 +43,14 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
-def run_side_by_side(
-    spark: SparkSession,
-    work: Callable[[Item], Result],
-    items: Iterable[Item],
-    at_once: int = MAX_THREADS,
-) -> list[Result]:
-    """Submit independent Spark jobs together, so that short stages don't leave executors idle."""
-    with ThreadPoolExecutor(min(at_once, MAX_THREADS)) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+def run_side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Submit independent Spark jobs together, so that short stages don't leave executors idle.
+
+    All of them have ended by the time that the first failure is raised.
+    """
+    with ThreadPoolExecutor(MAX_THREADS) as pool:
+        pending = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [future.result() for future in pending]

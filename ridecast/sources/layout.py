@@ -1,7 +1,14 @@
 """What lies where under a base folder."""
 
 from ridecast import schemas
-from ridecast.sources.stores import AppendTable, ConnectorTable, DailyTable, PartitionedTable
+from ridecast.sources.stores import (
+    AppendTable,
+    ConnectorTable,
+    DailyTable,
+    DatedAppendTable,
+    FileTable,
+    PartitionedTable,
+)
 
 
 class Layout:
@@ -16,7 +23,7 @@ class Layout:
         base: str,
         *,
         models: str | None = None,
-        request_store: AppendTable | ConnectorTable | None = None,
+        request_store: DatedAppendTable | AppendTable | ConnectorTable | None = None,
         result_store: DailyTable | ConnectorTable | None = None,
         stream_results: AppendTable | ConnectorTable | None = None,
     ):
@@ -29,10 +36,11 @@ class Layout:
         self.messages = f"{base}/incoming/messages"
 
         self.parsed_lines = f"{base}/training/parsed_lines"
+        self.parsed_zone_lines = f"{base}/training/parsed_zone_lines"
         self.zones = f"{base}/training/zones"
         self.features = f"{base}/training/features"
         self.file_features = PartitionedTable(
-            f"{base}/training/file_features", schemas.FILE_FEATURES, "source_file"
+            f"{base}/training/file_features", schemas.FILE_FEATURES, column="source_file"
         )
         self.streamed_features = AppendTable(
             f"{base}/training/streamed_features", schemas.STREAMED_FEATURES
@@ -43,11 +51,11 @@ class Layout:
         self.challengers = f"{base}/challengers"
 
         self.holdout_errors = f"{base}/monitoring/holdout_errors"
-        self.weekly_errors = f"{base}/monitoring/weekly_errors"
-        self.hourly_health = f"{base}/monitoring/hourly_health"
+        self.weekly_errors = FileTable(f"{base}/monitoring/weekly_errors", schemas.WEEKLY_ERRORS)
+        self.hourly_health = FileTable(f"{base}/monitoring/hourly_health", schemas.HOURLY_HEALTH)
 
-        self.request_store = request_store or AppendTable(
-            f"{base}/scoring/request_store", schemas.REQUESTS, dated=True
+        self.request_store = request_store or DatedAppendTable(
+            f"{base}/scoring/request_store", schemas.REQUESTS
         )
         self.daily_requests = DailyTable(f"{base}/scoring/daily_requests", schemas.REQUESTS)
         self.daily_results = DailyTable(f"{base}/scoring/daily_results", schemas.RESULTS)
@@ -63,7 +71,6 @@ class Layout:
         self.backlog_results = f"{base}/scoring/backlog_results"
         self.all_results = f"{base}/scoring/all_results"
 
-        self.rejected_zones = f"{base}/set_aside/zone_lines"
         self.streamed_bad_lines = AppendTable(f"{base}/set_aside/trip_lines", schemas.BAD_LINES)
         self.stray_posts = AppendTable(f"{base}/set_aside/form_posts", schemas.FORM_POSTS)
         self.unscored_requests = DailyTable(f"{base}/set_aside/requests", schemas.UNSCORED_REQUESTS)

@@ -2,12 +2,13 @@
 
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import date, timedelta
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridecast.functions.times import midnight
 from ridecast.schemas import Fields, ddl
 from ridecast.sources import folders
 from ridecast.sources.workspace import materialize
@@ -19,122 +20,146 @@ _OUTDATED = "_OUTDATED"
 _FULL_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
-def _read_folder(spark: SparkSession, path: str, format: str, fields: Fields) -> DataFrame:
-    return spark.read.load([path] if folders.exists(spark, path) else [], format, ddl(fields))
-
-
 @dataclass(frozen=True)
-class PartitionedTable:
-    """A table with one folder per value of ``column``. A write touches only its own folders."""
+class FileTable:
+    """Files in one of ``FILE_FORMATS``. Unknown fields are ignored and missing ones are null."""
 
     path: str
     fields: Fields
-    column: str
     format: str = "parquet"
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """All rows, which are none before the first write. A filter can prune folders."""
-        return _read_folder(spark, self.path, self.format, self.fields).select(*self.fields)
+        """All rows, which are none before the first write."""
+        paths = [self.path] if folders.exists(spark, self.path) else []
+        return spark.read.load(paths, self.format, ddl(self.fields)).select(*self.fields)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make the table hold just these rows."""
+        rows.select(*self.fields).write.save(self.path, self.format, "overwrite", **_FULL_TIMES)
+
+    def _require(self, spark: SparkSession) -> None:
+        """Fail if nothing was ever written, so that a wrong path does not pass for a quiet day."""
+        if not folders.exists(spark, self.path):
+            raise FileNotFoundError(f"there is no table at {self.path}")
+
+    def _partitions(self, spark: SparkSession, column: str) -> dict[str, str]:
+        """The path of each partition, by its value as text."""
+        prefix = f"{column}="
+        names = folders.child_names(spark, self.path, prefix)
+        return {unquote(name.removeprefix(prefix)): f"{self.path}/{name}" for name in names}
+
+    def _read_partitions(self, spark: SparkSession, paths: list[str]) -> DataFrame:
+        """The rows of some partitions, without listing the files of any other."""
+        rows = spark.read.load(paths, self.format, ddl(self.fields), basePath=self.path)
+        return rows.select(*self.fields)
+
+    def _swap_partitions(self, rows: DataFrame, *columns: str) -> None:
+        """Replace the partitions that the rows fall in."""
+        writer = rows.write.option("partitionOverwriteMode", "dynamic").partitionBy(*columns)
+        writer.save(self.path, self.format, "overwrite", **_FULL_TIMES)
+
+
+@dataclass(frozen=True, kw_only=True)
+class PartitionedTable(FileTable):
+    """A table with one folder per value of ``column``. A write touches only its own folders."""
+
+    column: str
 
     def put(self, rows: DataFrame, values: Collection) -> None:
         """Make the partitions of ``values`` hold exactly these rows, which may be none."""
-        spark = rows.sparkSession
-        wanted = {str(value) for value in values}
-        replaced = [path for value, path in self._partitions(spark).items() if value in wanted]
+        spark, rows = rows.sparkSession, rows.select(*self.fields)
+        written = self._partitions(spark, self.column)
+        replaced = [written[value] for value in map(str, values) if value in written]
         # Spark swaps only the folders that it has rows for. Those that still hold the flag
         # afterwards got none and must be emptied; this way the rows are computed only once.
         for path in replaced:
             folders.touch(spark, f"{path}/{_OUTDATED}")
-        self._swap_partitions(rows)
+        self._swap_partitions(rows, self.column)
         for path in replaced:
             if folders.exists(spark, f"{path}/{_OUTDATED}"):
-                nothing = rows.select(*self.fields).drop(self.column).limit(0)
-                nothing.write.save(path, format=self.format, mode="overwrite")
+                rows.drop(self.column).limit(0).write.save(path, self.format, "overwrite")
 
-    def upsert(self, rows: DataFrame, key: str) -> None:
+    def upsert(self, rows: DataFrame, key: str) -> DataFrame:
         """Replace or add rows by ``key``, rewriting only the partitions that they fall in.
 
-        A key must occur once among the rows and always belong to the same partition.
+        A key must occur once among the rows and always belong to the same partition. The rows are
+        computed once and returned as they were then.
         """
-        spark = rows.sparkSession
-        changes = materialize(rows.select(*self.fields))
+        computed = materialize(rows)
+        changes = computed.select(*self.fields)
         touched = [value for (value,) in changes.select(self.column).distinct().collect()]
         if touched:
-            stored = self.read(spark).where(F.col(self.column).isin(touched))
+            stored = self.read(rows.sparkSession).where(F.col(self.column).isin(touched))
             merged = stored.join(changes, key, "left_anti").unionByName(changes)
-            self._swap_partitions(merged.hint("rebalance", self.column))
-
-    def _swap_partitions(self, rows: DataFrame) -> None:
-        writer = rows.select(*self.fields).write.option("partitionOverwriteMode", "dynamic")
-        writer.save(self.path, self.format, "overwrite", self.column, **_FULL_TIMES)
-
-    def _partitions(self, spark: SparkSession) -> dict[str, str]:
-        prefix = f"{self.column}="
-        names = folders.child_names(spark, self.path, prefix)
-        return {unquote(name.removeprefix(prefix)): f"{self.path}/{name}" for name in names}
+            self._swap_partitions(merged.hint("rebalance", self.column), self.column)
+        return computed
 
 
 class DailyTable(PartitionedTable):
     """A table with a folder per date ``ds``. A date that was written without rows has one too."""
 
     def __init__(self, path: str, fields: Fields, format: str = "parquet"):
-        super().__init__(path, {"ds": "date", **fields}, "ds", format)
+        super().__init__(path, {"ds": "date", **fields}, format, column="ds")
 
     def read_days(self, spark: SparkSession, days: Collection[date]) -> DataFrame:
-        """The rows of these dates, without listing any other. Each must have been written."""
-        written = self._partitions(spark)
+        """The rows of these dates, each of which must have been written."""
+        written = self._partitions(spark, "ds")
         if missing := [str(day) for day in days if str(day) not in written]:
             raise FileNotFoundError(f"{self.path} has no folder for {', '.join(missing)}")
-        paths = [written[str(day)] for day in days]
-        rows = spark.read.load(paths, self.format, ddl(self.fields), basePath=self.path)
-        return rows.select(*self.fields)
+        return self._read_partitions(spark, [written[str(day)] for day in days])
 
     def put(self, rows: DataFrame, values: Collection[date]) -> None:
         super().put(rows, values)
         spark = rows.sparkSession
-        for day in {str(day) for day in values} - self._partitions(spark).keys():
+        for day in set(map(str, values)) - self._partitions(spark, "ds").keys():
             folders.make_folder(spark, f"{self.path}/ds={day}")
 
 
-@dataclass(frozen=True)
-class AppendTable:
-    """A table that grows by named batches. Appending under a name again adds nothing.
+class AppendTable(FileTable):
+    """A table that grows by named batches. Files never change, so a stream can follow it."""
 
-    With ``dated``, a batch is divided by the date ``ds`` of its timestamps, so that a reader of
-    one date skips the others.
-    """
+    def append(self, rows: DataFrame, batch: str) -> None:
+        """Write the batch out of sight and move it in whole, unless it is there already."""
+        spark = rows.sparkSession
+        target, pending = f"{self.path}/batch={batch}", f"{self.path}/_pending/{batch}"
+        if not folders.exists(spark, target):
+            FileTable(pending, self.fields, self.format).replace(rows)
+            folders.move(spark, pending, target)
 
-    path: str
-    fields: Fields
-    format: str = "parquet"
-    dated: bool = False
+    def read_between(self, spark: SparkSession, first: date, last: date) -> DataFrame:
+        """The rows whose ``timestamp`` is on or between two dates, with that date as ``ds``."""
+        self._require(spark)
+        return _stamped_between(self.read(spark), first, last)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All rows, with ``ds`` if the table is divided by date."""
-        return _read_folder(spark, self.path, self.format, self.fields).drop("batch")
 
-    def require(self, spark: SparkSession) -> None:
-        """Fail if nothing was ever written here, so that a wrong path does not pass for no rows."""
-        if not folders.exists(spark, self.path):
-            raise FileNotFoundError(f"there is no table at {self.path}")
+class DatedAppendTable(FileTable):
+    """A table that grows by named batches and has a folder per date of their ``timestamp``.
+
+    Reading a date therefore costs the same however long the table has been growing.
+    """
 
     def append(self, rows: DataFrame, batch: str) -> None:
-        """Write the batch out of sight and move it in whole, unless it is there already."""
-        spark = rows.sparkSession
-        target, pending = f"{self.path}/batch={batch}", f"{self.path}/_pending/{batch}"
-        if folders.exists(spark, target):
-            return
-        rows = rows.select(*self.fields)
-        if self.dated:
-            rows = rows.withColumn("ds", F.to_date("timestamp")).hint("rebalance", "ds")
-        writer = rows.write.partitionBy("ds") if self.dated else rows.write
-        writer.save(pending, self.format, "overwrite", **_FULL_TIMES)
-        folders.move(spark, pending, target)
+        """Add the batch. If it is there already, in whole or in part, it replaces itself."""
+        dated = rows.select(
+            *self.fields, F.col("timestamp").cast("date").alias("ds"), F.lit(batch).alias("batch")
+        )
+        self._swap_partitions(dated.hint("rebalance", "ds"), "ds", "batch")
+
+    def read_between(self, spark: SparkSession, first: date, last: date) -> DataFrame:
+        """The rows whose ``timestamp`` is on or between two dates, with that date as ``ds``."""
+        self._require(spark)
+        written = self._partitions(spark, "ds")
+        paths = [path for day, path in written.items() if str(first) <= day <= str(last)]
+        return _stamped_between(self._read_partitions(spark, paths), first, last)
 
 
 @dataclass(frozen=True)
 class ConnectorTable:
-    """A collection behind a Spark connector, such as a document store, named by its options."""
+    """A collection behind a Spark connector, such as a document store, named by its options.
+
+    A write first looks up what an earlier attempt left. Against a single task that Spark runs
+    twice only the connector can help, by writing on a key.
+    """
 
     format: str
     fields: Fields
@@ -142,17 +167,38 @@ class ConnectorTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows. Unknown fields are ignored and missing ones are null."""
-        return spark.read.load(format=self.format, schema=ddl(self.fields), **self.options)
+        return self._load(spark, self.fields)
 
-    def require(self, spark: SparkSession) -> None:
-        """Fail if the connector cannot open the collection."""
-        self.read(spark)
+    def read_between(self, spark: SparkSession, first: date, last: date) -> DataFrame:
+        """The rows whose ``timestamp`` is on or between two dates, with that date as ``ds``."""
+        return _stamped_between(self.read(spark), first, last)
 
-    def append(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Append the rows. A repeated batch is harmless only if the connector upserts by id."""
-        rows.select(*self.fields).write.save(format=self.format, mode="append", **self.options)
+    def append(self, rows: DataFrame, batch: str) -> None:
+        """Add what is missing of a batch, marked with a field ``batch`` that is worth an index."""
+        stored = self._load(rows.sparkSession, {**self.fields, "batch": "string"})
+        rows = rows.select(*self.fields, F.lit(batch).alias("batch"))
+        if not (earlier := stored.where(F.col("batch") == batch)).isEmpty():
+            rows = materialize(rows.exceptAll(earlier))
+        self._save(rows)
 
     def put(self, rows: DataFrame, values: Collection[date]) -> None:
-        """Append those results of the given dates that the store does not hold yet."""
+        """Add those results of the given dates that the store does not hold yet."""
         stored = self.read(rows.sparkSession).where(F.col("ds").isin(*values))
-        self.append(materialize(rows.join(stored, "request_id", "left_anti")))
+        self._save(materialize(rows.join(stored, "request_id", "left_anti").select(*self.fields)))
+
+    def upsert(self, rows: DataFrame, key: str) -> DataFrame:
+        """Refuse, since Spark has no general way to replace rows behind a connector."""
+        raise ValueError(f"cannot replace rows in {self.format}; use {', '.join(FILE_FORMATS)}")
+
+    def _load(self, spark: SparkSession, fields: Fields) -> DataFrame:
+        return spark.read.load(format=self.format, schema=ddl(fields), **self.options)
+
+    def _save(self, rows: DataFrame) -> None:
+        rows.write.save(format=self.format, mode="append", **self.options)
+
+
+def _stamped_between(rows: DataFrame, first: date, last: date) -> DataFrame:
+    """Filter on the time itself and not on its date, so that a store can use its statistics."""
+    time = F.col("timestamp")
+    within = (time >= midnight(first)) & (time < midnight(last) + timedelta(days=1))
+    return rows.where(within).withColumn("ds", time.cast("date"))

@@ -17,6 +17,10 @@ TABLES = {
     "model_trees": schemas.MODEL_TREES,
 }
 
+# A backlog is worked off in batches of a limited size. Spark would otherwise also pass over any
+# file that is dated more than a week before the newest, as a copied or late one can be.
+FILE_STREAM_OPTIONS = {"maxBytesPerTrigger": str(256 * 2**30), "maxFileAge": "36500d"}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies. It may be a single file or a folder of files."""
@@ -37,4 +41,5 @@ def stream_table(spark: SparkSession, path: str, fields: schemas.Fields) -> Data
     """The Parquet files at or below ``path`` as a stream, which may start before the first."""
     if not folders.exists(spark, path):
         folders.make_folder(spark, path)
-    return spark.readStream.schema(schemas.ddl(fields)).parquet(path, recursiveFileLookup=True)
+    reader = spark.readStream.schema(schemas.ddl(fields)).options(**FILE_STREAM_OPTIONS)
+    return reader.parquet(path, recursiveFileLookup=True)

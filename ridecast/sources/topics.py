@@ -48,6 +48,7 @@ class KafkaTopic:
     servers: str
     name: str = REQUEST_TOPIC
     starting_offsets: str = "latest"
+    max_batch_messages: int = 500_000_000
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """The messages from the starting offsets on."""
@@ -55,6 +56,7 @@ class KafkaTopic:
             format="kafka",
             subscribe=self.name,
             startingOffsets=self.starting_offsets,
+            maxOffsetsPerTrigger=self.max_batch_messages,
             **self._connection,
         )
         return kafka_messages(records)

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from ridecast.functions.text import PATTERNS, matches
 from ridecast.schemas import BAD_LINES, TRIP_RECORD
 from ridecast.sources import folders
+from ridecast.sources.tables import FILE_STREAM_OPTIONS
 
 HEADER_START = "VendorID,"
 SKIPPED, WRONG_WIDTH, BAD_VALUE, GOOD = "skipped", "wrong_width", "bad_value", "good"
+STATUSES = (SKIPPED, WRONG_WIDTH, BAD_VALUE, GOOD)
 
 PARTS_PREFIX = "file_name="
 _RECORD_PATTERN = ",".join(
@@ -30,9 +32,9 @@ def read_lines(spark: SparkSession, folder: str, *, streaming: bool = False) ->
     The folder holds either plain files, or one subfolder ``file_name=NAME`` per file with that
     file's lines in any number of parts, which is how many tasks write one large file.
     """
-    reader = spark.readStream if streaming else spark.read
+    reader = spark.readStream.options(**FILE_STREAM_OPTIONS) if streaming else spark.read
     if folders.child_names(spark, folder, PARTS_PREFIX):
-        lines = reader.schema("value string, file_name string").text(folder)
+        lines = reader.schema("value string, file_name string").text(folder, lineSep="\n")
         file_name = F.coalesce("file_name", F.lit(""))
     else:
         lines = reader.text(folder)

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +13,7 @@ from ridecast.sources import folders
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 TINY_TABLE_BYTES = 512 * 2**10
 
-_made_here: list[str] = []
+_made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -24,29 +27,35 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="ridecast-")
-    if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder inside the shared folder. It stays until ``release_work_folders``."""
+    """An unused path in the shared folder. Outside ``scratch_space`` what is put there stays."""
     folder = f"{shared_folder(spark)}/ridecast-{purpose}-{uuid.uuid4().hex}"
-    folders.make_folder(spark, folder)
-    _made_here.append(folder)
+    _made_in_block.get([]).append(folder)
     return folder
 
 
-def release_work_folders(spark: SparkSession) -> None:
-    """Remove the work folders that this process made, once no result read from them is needed."""
-    while _made_here:
-        system, folder = folders.locate(spark, _made_here.pop())
-        system.delete(folder, True)
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Remove the work folders made inside the block when it ends. Use their results before that."""
+    made: list[str] = []
+    outer = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(outer)
+        for folder in made:
+            system, located = folders.locate(spark, folder)
+            system.delete(located, True)
 
 
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Replace the Parquet table at ``path`` with the rows and return it as written."""
-    rows.write.parquet(path, mode="overwrite", partitionBy=partition_by)
+    writer = rows.write.option("partitionOverwriteMode", "static")
+    writer.parquet(path, mode="overwrite", partitionBy=partition_by)
     written = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return written.select(*rows.columns) if partition_by else written
 
@@ -54,11 +63,10 @@ def write_table(rows: DataFrame, path: str, partition_by: str | None = None) ->
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into a table in the shared folder.
 
-    This cuts the lineage, lets several readers share the work, and gives the planner the true
-    size of the rows instead of an estimate.
+    This cuts the lineage and lets several readers share the work. The planner then knows the true
+    size of the rows, so a join broadcasts them if they are small and shuffles them if not.
     """
-    path = f"{new_work_folder(rows.sparkSession, 'table')}/rows"
-    return in_one_task_if_tiny(write_table(rows, path))
+    return in_one_task_if_tiny(write_table(rows, new_work_folder(rows.sparkSession, "table")))
 
 
 def in_one_task_if_tiny(stored: DataFrame) -> DataFrame:

@@ -1,61 +1,59 @@
 """The hand-edited zone lookup CSV file."""
 
-from typing import NamedTuple
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridecast.functions.text import matches, read_as
 from ridecast.schemas import ZONES
-from ridecast.sources.workspace import materialize
+from ridecast.sources.workspace import in_one_task_if_tiny
+
+GOOD, BAD_LINE, CONFLICTING_ID = "good", "bad_line", "conflicting_id"
 
 _FIELD = r'("(?:[^"]++|"")*+"|(?!")[^,]*+)'
 _LINE_PATTERN = rf"\A{','.join([_FIELD] * len(ZONES))}\z"
 _HEADER_PATTERN = r'(?i)"?LocationID"?,.*'
 
 
-class ZoneFile(NamedTuple):
-    """The zones with each id once, and the ``locationid, problem, line`` of what was left out."""
-
-    zones: DataFrame
-    rejects: DataFrame
-
-
-def read_zone_file(spark: SparkSession, path: str) -> ZoneFile:
-    """Read and validate the lookup file, or a folder with its parts."""
-    return parse_zone_lines(spark.read.text(path).toDF("line"))
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``line`` of the lookup file, or of a folder with its parts."""
+    return in_one_task_if_tiny(spark.read.text(path).toDF("line"))
 
 
-def parse_zone_lines(lines: DataFrame) -> ZoneFile:
-    """Validate the lines of a lookup, so that no lookup can multiply trips.
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Each different line, but for the header and empty ones, with its fields and ``status``.
 
-    A good line has four fields, the first an integer. Equal lines count once. An id whose lines
-    disagree is rejected altogether, since nothing tells which of them is right.
+    A good line has four fields, the first an integer. All lines of an id are rejected if they
+    disagree, since nothing tells which of them is right.
     """
     line = F.col("line")
-    details = [name for name in ZONES if name != "locationid"]
-    parsed = materialize(
-        lines.where((line != "") & ~matches(line, _HEADER_PATTERN)).select(
-            "line",
-            read_as(_field(line, 1), "bigint").alias("locationid"),
-            F.struct(*(_field(line, no).alias(name) for no, name in enumerate(details, 2))).alias(
-                "details"
-            ),
-        )
+    records = lines.where((line != "") & ~matches(line, _HEADER_PATTERN)).distinct()
+    written = {name: F.regexp_extract(line, _LINE_PATTERN, no) for no, name in enumerate(ZONES, 1)}
+    parsed = (
+        records.withColumns(written)
+        .withColumns({name: _unquoted(F.col(name)) for name in ZONES})
+        .withColumn("locationid", read_as(F.col("locationid"), ZONES["locationid"]))
     )
-    by_id = (
-        parsed.where("locationid IS NOT NULL")
-        .groupBy("locationid")
-        .agg(F.min("details").alias("least"), F.max("details").alias("greatest"))
+    same_id, zone = Window.partitionBy("locationid"), F.struct(*ZONES)
+    status = (
+        F.when(F.isnull("locationid"), BAD_LINE)
+        .when(F.min(zone).over(same_id) != F.max(zone).over(same_id), CONFLICTING_ID)
+        .otherwise(GOOD)
     )
-    zones = by_id.where("least = greatest").select("locationid", "least.*")
-    problem = F.when(F.isnull("locationid"), "bad_line").otherwise("conflicting_id")
-    rejects = parsed.join(zones, "locationid", "left_anti")
-    return ZoneFile(zones, rejects.select("locationid", problem.alias("problem"), "line"))
+    return parsed.withColumn("status", status)
+
+
+def good_zones(parsed: DataFrame) -> DataFrame:
+    """The zones among parsed lines, each id once, so that no lookup can multiply trips."""
+    good = parsed.where(F.col("status") == GOOD).select(*ZONES)
+    return in_one_task_if_tiny(good).distinct()
+
+
+def rejected_lines(parsed: DataFrame) -> DataFrame:
+    """The malformed and the conflicting ones among parsed lines."""
+    return parsed.where(F.col("status") != GOOD).select("locationid", "status", "line")
 
 
-def _field(line: Column, number: int) -> Column:
-    """A field without its quotes; null if it is empty or the line has not exactly four fields."""
-    raw = F.regexp_extract(line, _LINE_PATTERN, number)
-    unquoted = F.replace(F.substring(raw, 2, F.length(raw) - 2), F.lit('""'), F.lit('"'))
-    return F.nullif(F.when(raw.startswith('"'), unquoted).otherwise(raw), F.lit(""))
+def _unquoted(field: Column) -> Column:
+    """A field without its quotes, or null if it is empty."""
+    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.nullif(F.when(field.startswith('"'), inside).otherwise(field), F.lit(""))

@@ -13,7 +13,7 @@ from ridecast.sources.layout import Layout
 from ridecast.sources.tables import stream_table
 from ridecast.sources.topics import Topic
 from ridecast.sources.workspace import materialize
-from ridecast.streaming.runner import computed_once, start_stream
+from ridecast.streaming.runner import start_stream, to_each
 
 
 def start_post_routing(
@@ -22,7 +22,7 @@ def start_post_routing(
     """Serve both submission paths from one stream: the request store and the topic."""
     return start_stream(
         stream_table(spark, layout.form_posts, FORM_POSTS),
-        lambda posts, name: route_posts(posts, layout, topic, name),
+        lambda batch: route_posts(batch.rows, layout, topic, batch.name),
         layout.checkpoint("post-routing"),
         period,
     )
@@ -34,7 +34,7 @@ def start_decoding(
     """Keep a typed copy of a topic, with a row for every message however malformed."""
     return start_stream(
         decode_inputs(topic.read_stream(spark)).select(*layout.decoded_messages.fields),
-        layout.decoded_messages.append,
+        lambda batch: layout.decoded_messages.append(batch.rows, batch.name),
         layout.checkpoint(f"decoding-{topic.name}"),
         period,
     )
@@ -54,12 +54,14 @@ def start_trip_features(
     lookup = ZoneLookup(materialize(check_zone_file(spark, layout)))
     folders.make_folder(spark, layout.trip_files)
 
-    @computed_once
-    def store(parsed: DataFrame, name: str) -> None:
+    def store_features(parsed: DataFrame, name: str) -> None:
         features = trip_features(trip_files.good_records(parsed), lookup, rules)
         layout.streamed_features.append(features, name)
+
+    def set_aside(parsed: DataFrame, name: str) -> None:
         layout.streamed_bad_lines.append(trip_files.bad_lines(parsed), name)
 
     lines = trip_files.read_lines(spark, layout.trip_files, streaming=True)
     parsed = trip_files.records_and_bad_lines(lines, RIDE_FIELDS)
-    return start_stream(parsed, store, layout.checkpoint("trip-features"), period)
+    checkpoint = layout.checkpoint("trip-features")
+    return start_stream(parsed, to_each(store_features, set_aside), checkpoint, period)

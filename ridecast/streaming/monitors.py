@@ -1,7 +1,10 @@
 """Streams that watch the served model.
 
-They use no watermark, so a row counts in its own hour or day however late it comes. Their state
-is a few sums per hour or day, which grows with the calendar and not with the traffic.
+There is no watermark, so a row counts in its own hour or day however late it comes. All that is
+kept is a few totals per hour or day, which grow with the calendar and not with the traffic.
+
+The totals are added up batch by batch and not by a streaming aggregation, because a forest that is
+too large to broadcast can only score a batch.
 """
 
 from collections.abc import Callable
@@ -13,39 +16,38 @@ from pyspark.sql.streaming import StreamingQuery
 from ridecast.models.store import ModelStore
 from ridecast.operators.features import DEFAULT_RULES, FeatureRules, ZoneLookup, trip_features
 from ridecast.operators.messages import decode_inputs
-from ridecast.schemas import DROPOFF, TRIPS
-from ridecast.session import session_settings
-from ridecast.sources import folders
+from ridecast.schemas import DROPOFF, FEATURES, TRIPS
 from ridecast.sources.layout import Layout
 from ridecast.sources.tables import stream_table
 from ridecast.sources.topics import Topic
-from ridecast.sources.workspace import materialize, write_table
-from ridecast.streaming.runner import start_stream
+from ridecast.sources.workspace import in_one_task_if_tiny, materialize, write_table
+from ridecast.streaming.runner import Batch, start_stream
 
 WINDOW_DAYS = 7
 
-_SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
-
 
 def start_request_health(
     spark: SparkSession, layout: Layout, topic: Topic, *, period: float | None = None
 ) -> StreamingQuery:
     """Keep a table of hours current: message volume, unscorable messages, level of predictions."""
-    forest = ModelStore(spark, layout.models).load()
-    predicted = forest.predict_or_null(decode_inputs(topic.read_stream(spark)))
-    hours = predicted.groupBy(F.window("timestamp", "1 hour")).agg(
-        F.count("*").alias("messages"),
-        F.count("prediction").alias("scored"),
-        F.count_if(F.isnull("prediction")).alias("unscorable"),
-        F.avg("prediction").alias("mean_prediction"),
-        F.max("prediction").alias("max_prediction"),
-    )
+    forest = ModelStore(spark, layout.models).load().prepared()
+    checkpoint = layout.checkpoint(f"health-{topic.name}")
 
-    def by_hour_start(totals: DataFrame) -> DataFrame:
-        return totals.selectExpr("window.start AS hour_start", "* EXCEPT (window)")
+    def update(batch: Batch) -> None:
+        amounts = forest.predict_or_null(batch.rows).selectExpr(
+            "window(timestamp, '1 hour').start AS hour_start",
+            "1L AS messages",
+            "bigint(prediction IS NOT NULL) AS scored",
+            "prediction AS minutes",
+            "prediction AS max_prediction",
+        )
+        hours = _totals_so_far(amounts, _sum_by_hour, checkpoint, batch.number).selectExpr(
+            "*", "messages - scored AS unscorable", "try_divide(minutes, scored) AS mean_prediction"
+        )
+        layout.hourly_health.replace(hours)
 
-    checkpoint = layout.checkpoint(f"health-{topic.name}")
-    return _keep_current(hours, by_hour_start, layout.hourly_health, checkpoint, period)
+    requests = decode_inputs(topic.read_stream(spark)).drop("topic", "value")
+    return start_stream(requests, update, checkpoint, period)
 
 
 def start_model_error(
@@ -61,17 +63,45 @@ def start_model_error(
     which spares copying every ride seven times.
     """
     spark = zones.sparkSession
-    forest = ModelStore(spark, layout.models).load()
-    rides = stream_table(spark, layout.finished_rides, TRIPS)
-    scored = forest.score(trip_features(rides, ZoneLookup(materialize(zones)), rules))
-    error = F.col("prediction") - F.col("duration")
-    days = scored.groupBy(F.col(DROPOFF).cast("date").alias("day")).agg(
-        F.count("*").alias("trips"),
-        F.sum(F.abs(error)).alias("absolute"),
-        F.sum(error * error).alias("squared"),
-    )
+    forest = ModelStore(spark, layout.models).load().prepared()
     checkpoint = layout.checkpoint("model-error")
-    return _keep_current(days, _sliding_windows, layout.weekly_errors, checkpoint, period)
+
+    def update(batch: Batch) -> None:
+        amounts = forest.score(batch.rows).selectExpr(
+            f"date({DROPOFF}) AS day",
+            "1L AS trips",
+            "abs(prediction - duration) AS absolute",
+            "pow(prediction - duration, 2) AS squared",
+        )
+        days = _totals_so_far(amounts, _sum_by_day, checkpoint, batch.number)
+        layout.weekly_errors.replace(_sliding_windows(days))
+
+    rides = stream_table(spark, layout.finished_rides, TRIPS)
+    features = trip_features(rides, ZoneLookup(materialize(zones)), rules)
+    return start_stream(features.select(DROPOFF, *FEATURES), update, checkpoint, period)
+
+
+def _totals_so_far(
+    amounts: DataFrame, add_up: Callable[[DataFrame], DataFrame], checkpoint: str, number: int
+) -> DataFrame:
+    """Add a batch's amounts to the totals of the batch before, and save the new totals.
+
+    Batches take turns between two folders, so one that is repeated starts from the same totals.
+    """
+    earlier, own = (f"{checkpoint}/totals/{each % 2}" for each in (number - 1, number))
+    if number:
+        amounts = amounts.union(amounts.sparkSession.read.schema(amounts.schema).parquet(earlier))
+    return in_one_task_if_tiny(write_table(add_up(amounts), own))
+
+
+def _sum_by_hour(amounts: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("messages", "scored", "minutes"))
+    return amounts.groupBy("hour_start").agg(*sums, F.max("max_prediction").alias("max_prediction"))
+
+
+def _sum_by_day(amounts: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("trips", "absolute", "squared"))
+    return amounts.groupBy("day").agg(*sums)
 
 
 def _sliding_windows(days: DataFrame) -> DataFrame:
@@ -81,19 +111,3 @@ def _sliding_windows(days: DataFrame) -> DataFrame:
         F.expr("sum(absolute) / sum(trips) AS mae"),
         F.expr("sqrt(sum(squared) / sum(trips)) AS rmse"),
     )
-
-
-def _keep_current(
-    totals: DataFrame,
-    present: Callable[[DataFrame], DataFrame],
-    path: str,
-    checkpoint: str,
-    period: float | None,
-) -> StreamingQuery:
-    """Rewrite a small table from the running totals after every batch."""
-    spark = totals.sparkSession
-    folders.make_folder(spark, path)
-    with session_settings(spark, _SMALL_STATE):
-        return start_stream(
-            totals, lambda batch, _: write_table(present(batch), path), checkpoint, period, "complete"
-        )

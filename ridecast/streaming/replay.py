@@ -30,7 +30,7 @@ class Replay:
     def of_rows(cls, rows: DataFrame, delivery: Column, count: int, inbox: str) -> "Replay":
         """All the rows, each in the delivery that ``delivery`` numbers from 0 to ``count - 1``."""
         spark = rows.sparkSession
-        staged = f"{new_work_folder(spark, 'replay')}/rows"
+        staged = new_work_folder(spark, "replay")
         # A stream reads a small file with one task, so a delivery should have a file per core.
         share = rows.count() // (count * spark.sparkContext.defaultParallelism) + 1
         numbered = rows.withColumn("delivery", delivery.cast("int"))
@@ -57,7 +57,7 @@ class Replay:
     def of_files(cls, lines: DataFrame, inbox: str) -> "Replay":
         """The files that archived lines came from, each delivered whole."""
         spark = lines.sparkSession
-        staged = f"{new_work_folder(spark, 'replay')}/files"
+        staged = new_work_folder(spark, "replay")
         trip_files.unpack_lines(lines, staged)
         names = folders.child_names(spark, staged, trip_files.PARTS_PREFIX)
         return cls(spark, staged, [names[no::DELIVERIES] for no in range(DELIVERIES)], inbox)

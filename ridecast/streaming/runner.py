@@ -1,32 +1,47 @@
 """Starting a stream whose batches go to one or more stores."""
 
 from collections.abc import Callable
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-Handler = Callable[[DataFrame, str], None]
+from ridecast.session import run_side_by_side
+from ridecast.sources.workspace import scratch_space
+
+
+class Batch(NamedTuple):
+    """The rows of a batch, its number in its stream from 0, and a name for it.
+
+    A batch that is repeated after a failure has the same name, and no other batch of any stream
+    does, which lets a store take each batch once.
+    """
+
+    rows: DataFrame
+    number: int
+    name: str
+
+
+Handler = Callable[[Batch], None]
+Writer = Callable[[DataFrame, str], None]
 
 
 def start_stream(
-    stream: DataFrame,
-    handle: Handler,
-    checkpoint: str,
-    period: float | None = None,
-    output_mode: str = "append",
+    stream: DataFrame, handle: Handler, checkpoint: str, period: float | None = None
 ) -> StreamingQuery:
-    """Call ``handle`` with each batch and a name for it.
+    """Call ``handle`` with each batch, and release the work folders that this needed.
 
-    A batch that is repeated after a failure has the same name, and no other batch of any stream
-    does, which lets a store take each batch once. A batch starts every ``period`` seconds; without
-    a period the stream works through what is there and then ends.
+    A batch starts every ``period`` seconds. Without a period the stream works through what is
+    there and then ends.
     """
 
-    def on_batch(batch: DataFrame, number: int) -> None:
-        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, f"{stream_id}-{number}")
+    def on_batch(rows: DataFrame, number: int) -> None:
+        stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        with scratch_space(rows.sparkSession):
+            handle(Batch(rows, number, f"{stream_id}-{number}"))
 
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint)
     if period is None:
         writer = writer.trigger(availableNow=True)
     else:
@@ -34,17 +49,18 @@ def start_stream(
     return writer.foreachBatch(on_batch).start()
 
 
-def computed_once(handle: Handler) -> Handler:
-    """Keep the batch while a handler writes it to several stores, and skip an empty one."""
+def to_each(*writers: Writer) -> Handler:
+    """Compute a batch once and give it, with its name, to every writer. Skip an empty one."""
 
-    def handle_kept(batch: DataFrame, name: str) -> None:
-        batch.persist()
+    def handle(batch: Batch) -> None:
+        rows = batch.rows.persist()
         try:
             # Counting runs every partition, which a stateful stream needs to save its state
             # even when the stores turn out to have the batch already.
-            if batch.count():
-                handle(batch, name)
+            if rows.count():
+                writes = (partial(write, rows, batch.name) for write in writers)
+                run_side_by_side(rows.sparkSession, *writes)
         finally:
-            batch.unpersist()
+            rows.unpersist()
 
-    return handle_kept
+    return handle

@@ -1,5 +1,9 @@
 """Scoring live requests as they arrive on a topic."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,7 +14,7 @@ from ridecast.operators.messages import decode_inputs
 from ridecast.session import session_settings
 from ridecast.sources.layout import Layout
 from ridecast.sources.topics import Topic
-from ridecast.streaming.runner import computed_once, start_stream
+from ridecast.streaming.runner import start_stream, to_each
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -37,20 +41,36 @@ def start_scoring(
     happen weeks later, ids are never forgotten; they are kept on disk and not in memory.
     """
     forest = ModelStore(spark, layout.models).load(model_id).prepared()
-
-    requests = decode_inputs(topic.read_stream(spark)).withColumn("status", forest.status())
     unscored = F.col("status") != SCORED
-    requests = requests.withColumn("value", F.when(unscored, F.col("value"))).drop("topic")
-    if drop_repeats:
-        requests = requests.dropDuplicates(["message_id"])
 
-    @computed_once
-    def store(batch: DataFrame, name: str) -> None:
-        layout.stream_results.append(forest.score(batch), name)
-        layout.unscored_messages.append(batch.where(unscored), name)
+    def store_results(requests: DataFrame, name: str) -> None:
+        layout.stream_results.append(forest.score(requests), name)
+
+    def set_aside(requests: DataFrame, name: str) -> None:
+        layout.unscored_messages.append(requests.where(unscored), name)
 
+    messages = topic.read_stream(spark).drop("topic")
+    decoded = decode_inputs(first_deliveries(messages) if drop_repeats else messages)
+    judged = decoded.withColumn("status", forest.status())
+    requests = judged.withColumn("value", F.when(unscored, F.col("value")))
+    checkpoint = layout.checkpoint(f"scoring-{topic.name}")
     with session_settings(spark, _STATE_ON_DISK if drop_repeats else {}):
-        return start_stream(requests, store, layout.checkpoint(f"scoring-{topic.name}"), period)
+        return start_stream(requests, to_each(store_results, set_aside), checkpoint, period)
+
+
+def first_deliveries(messages: DataFrame) -> DataFrame:
+    """Each message once, however often it comes.
+
+    A stream sends all copies of a message to the task that remembers its id, without combining
+    them first. So each reading task thins them out, which keeps a storm of redeliveries spread.
+    """
+
+    def thin_out(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            _, firsts = np.unique(chunk["message_id"], return_index=True)
+            yield chunk.take(firsts)
+
+    return messages.mapInArrow(thin_out, messages.schema).dropDuplicates(["message_id"])
 
 
 def message_outcomes(spark: SparkSession, layout: Layout) -> DataFrame:

@@ -53,4 +53,5 @@ def lookup(zones) -> ZoneLookup:
 @pytest.fixture
 def layout(spark, tmp_path) -> Layout:
     """An empty base folder that serves the two small models."""
-    return Layout(str(tmp_path / "base"), models=write_tables(tmp_path / "models", **small_models()))
+    models = write_tables(tmp_path / "models", **small_models())
+    return Layout(str(tmp_path / "base"), models=models)

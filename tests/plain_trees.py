@@ -38,7 +38,7 @@ class PlainForest:
 
 def random_tree(rng: random.Random, tree_id: int, depth: int, labels: dict) -> list[dict]:
     """A lopsided tree that reaches ``depth``, with its nodes numbered in no particular order."""
-    nodes = [{"depth": 0}]
+    nodes = [{"depth": 0, "position": 0}]
     spine = nodes[0]
     for node in nodes:
         node.update(tree_id=tree_id, mean_duration=rng.uniform(0, 60), row_count=5)
@@ -48,7 +48,10 @@ def random_tree(rng: random.Random, tree_id: int, depth: int, labels: dict) -> l
                 node["left_labels"] = rng.sample(range(len(known)), rng.randrange(len(known)))
             else:
                 node["threshold"] = rng.choice([-1.0, 0.0, 0.5, 1.0, 2.0])
-            node["children"] = [{"depth": node["depth"] + 1} for _ in range(2)]
+            node["children"] = [
+                {"depth": node["depth"] + 1, "position": 2 * node["position"] + side}
+                for side in (1, 2)
+            ]
             nodes.extend(node["children"])
             spine = nodes[-1] if node is spine else spine
     for node, number in zip(nodes, [0, *rng.sample(range(1, len(nodes)), len(nodes) - 1)]):

@@ -1,6 +1,7 @@
 """Helpers that many tests share: building rows, and comparing them."""
 
 import math
+import random
 from collections.abc import Iterable
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -59,6 +60,20 @@ def request(request_id: int, time: str | None = "2020-03-05 10:00", **others) ->
     return {"request_id": request_id, **USUAL_INPUTS, "timestamp": stamp, **others}
 
 
+def random_rides(count: int) -> list[dict]:
+    """Feature rows whose duration depends on distance, hour and pickup borough."""
+    rng = random.Random(5)
+    delays = {"North": 9, "South": 0, "East": 8, "West": 1}
+    rides = []
+    for _ in range(count):
+        borough = rng.choices(list(delays), [4, 3, 2, 1])[0]
+        miles, hour = float(rng.randrange(8)), rng.randrange(4)
+        minutes = 2 * miles + hour + delays[borough] + rng.gauss(0, 2)
+        inputs = {"puborough": borough, "trip_distance": miles, "pickup_time": hour}
+        rides.append(USUAL_INPUTS | inputs | {"duration": minutes})
+    return rides
+
+
 def arrow_table(fields: Fields, rows: Iterable[dict]) -> pa.Table:
     """The rows with the given fields; those that a row does not mention are null."""
     return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(ddl(fields))))

@@ -104,11 +104,12 @@ def test_the_result_store_can_have_another_format_and_place(spark, layout, tmp_p
 
 def test_a_half_finished_publish_to_a_connector_is_completed(spark, layout, tmp_path):
     fields = layout.daily_results.fields
+    (tmp_path / "collection").mkdir()
     layout.result_store = ConnectorTable("orc", fields, {"path": f"{tmp_path}/collection"})
     store(spark, layout, [request(no) for no in range(4)])
     scoring.fetch_requests(spark, DAY, layout)
     scoring.score_requests(spark, DAY, layout)
-    layout.result_store.append(layout.daily_results.read(spark).where("request_id < 2"))
+    layout.result_store.append(layout.daily_results.read(spark).where("request_id < 2"), "half")
 
     for _ in range(2):
         scoring.publish_results(spark, DAY, layout)
@@ -117,7 +118,8 @@ def test_a_half_finished_publish_to_a_connector_is_completed(spark, layout, tmp_
 
 
 def test_catching_up_resumes_at_the_failed_stage(spark, layout, monkeypatch):
-    store(spark, layout, [request(day, f"2020-03-0{day}") for day in (4, 5, 6)] + [request(9, None)])
+    stamped = [request(day, f"2020-03-0{day}") for day in (4, 5, 6)]
+    store(spark, layout, [*stamped, request(9, None)])
 
     def unreachable(*_):
         raise OSError("the store is down")
@@ -132,6 +134,25 @@ def test_catching_up_resumes_at_the_failed_stage(spark, layout, monkeypatch):
     assert column(layout.result_store.read(spark), "request_id") == [5, 6]
 
 
+def test_catching_up_takes_in_a_date_whose_first_requests_came_late(spark, layout):
+    store(spark, layout, [request(1, "2020-03-04"), request(2, "9999-12-31 23:59")])
+    scoring.catch_up(spark, "2020-03-04", layout)
+    store(spark, layout, [request(3)], "late")
+
+    assert scoring.catch_up(spark, "2020-03-04", layout)["publish"] == [DAY]
+    assert column(layout.result_store.read(spark), "request_id") == [1, 2, 3]
+
+
+def test_fetching_a_date_lists_no_other_dates_files(spark, layout):
+    store(spark, layout, [request(1), request(2, "2020-03-06"), request(3, None)])
+    store(spark, layout, [request(4)], "second")
+
+    stored = layout.request_store.read_between(spark, DAY, DAY)
+
+    assert column(stored, "request_id") == [1, 4]
+    assert all(f"ds={DAY}" in file for file in stored.inputFiles())
+
+
 def test_rescoring_upserts_recent_dates_and_leaves_older_files_alone(spark, layout):
     recent = [request(2), request(3, puborough="West"), request(4, puborough="East")]
     store(spark, layout, [request(1, "2020-03-04"), *recent])

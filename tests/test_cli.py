@@ -43,11 +43,14 @@ def test_the_commands_lead_from_raw_input_to_predictions(spark, run, tmp_path):
     run(f"rescore 2020-01-22 {base}")
     run(f"stream-scoring {base}")
     run(f"stream-errors {base}")
+    run(f"merge-results {base}")
 
     assert pairs(spark.read.json(f"{tmp_path}/export"), "request_id", "prediction") == {0: 10.0}
     assert pairs(layout.result_store.read(spark), "request_id", "prediction") == {0: 10.0}
     assert pairs(layout.stream_results.read(spark), "message_id", "prediction") == {1: 10.0}
-    assert column(spark.read.parquet(layout.weekly_errors), "mae") == [2.0] * 7
+    assert column(layout.weekly_errors.read(spark), "mae") == [2.0] * 7
+    merged = spark.read.parquet(layout.all_results)
+    assert pairs(merged, "channel", "source_id") == {"batch": 0, "stream": 1}
 
 
 def test_the_commands_keep_the_feature_table_current(spark, run, tmp_path):
@@ -59,7 +62,9 @@ def test_the_commands_keep_the_feature_table_current(spark, run, tmp_path):
     run(f"refresh {trips} {base} --max-minutes 30")
     write_file(layout.zone_file, ["3,West,,"])
     run(f"revise-zones {trips} {base} --max-minutes 30")
+    run(f"build-features {trips} {base}")
 
+    assert column(spark.read.parquet(layout.features), "doborough") == ["West"] * 2
     assert pairs(layout.file_features.read(spark), "trip_id", "doborough") == {1: "West"}
 
 

@@ -62,7 +62,7 @@ def test_the_zone_file_gives_each_id_once_and_reports_the_rest(spark, layout):
     zones = features.load_zone_file(spark, layout)
 
     assert_same_rows(zones.collect(), [(4, 'Hill, "Old"', " b ", None), (5, None, None, None)])
-    assert pairs(spark.read.parquet(layout.rejected_zones), "line", "problem") == (
+    assert pairs(features.rejected_zone_lines(spark, layout), "line", "status") == (
         dict.fromkeys(conflicting, "conflicting_id") | dict.fromkeys(bad, "bad_line")
     )
 

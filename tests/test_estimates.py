@@ -47,7 +47,8 @@ def test_questions_differ_by_the_exact_values_of_their_inputs(spark, tmp_path):
         {"puborough": "North", "doborough": ""},
     ]
     second_day = [{"time": "2020-03-07", "trip_distance": miles} for miles in (0.0, 1.0)]
-    asked = [request(no, **each) for no, each in enumerate([*first_day, *second_day, {"time": None}])]
+    questions = [*first_day, *second_day, {"time": None}]
+    asked = [request(no, **each) for no, each in enumerate(questions)]
 
     found = data_reports.approx_distinct_inputs(spark, write_tables(tmp_path, ride_requests=asked))
 
@@ -61,7 +62,10 @@ def test_many_questions_are_counted_within_five_percent_in_any_order(spark):
         for miles in range(day * 10_000, day * 10_000 + 20_000)
     ]
     once, again = (
-        sorted(distinct_questions(frame(spark, REQUESTS, rows).coalesce(1)).drop("requests").collect())
+        distinct_questions(frame(spark, REQUESTS, rows).coalesce(1))
+        .drop("requests")
+        .orderBy("ds")
+        .collect()
         for rows in (asked, asked[::-7] + asked)
     )
     assert once == again
@@ -73,8 +77,14 @@ def test_scrambled_errors_are_near_the_mean_over_all_possible_swaps(spark):
     rng, labels = random.Random(8), dict.fromkeys(("puborough", "doborough"), ["A", "B", "C"])
     nodes = [node for tree_id in range(4) for node in random_tree(rng, tree_id, 8, labels)]
     plain = PlainForest(nodes, labels)
-    choices = {"string": "AAAABBC", "int": [-2, 0, 1, 2, 3, 3], "double": [-0.0, 0.5, 0.7, math.inf]}
-    kinds = [{name: rng.choice(choices[REQUESTS[name]]) for name in MODEL_INPUTS} for _ in range(60)]
+    choices = {
+        "string": "AAAABBC",
+        "int": [-2, 0, 1, 2, 3, 3],
+        "double": [-0.0, 0.5, 0.7, math.inf],
+    }
+    kinds = [
+        {name: rng.choice(choices[REQUESTS[name]]) for name in MODEL_INPUTS} for _ in range(60)
+    ]
     kinds = [ride | {"duration": plain.predict(ride) + rng.gauss(0, 1)} for ride in kinds]
     rides = [ride | {"trip_id": no} for no, ride in enumerate(kinds * 100)]
     unscorable = [kinds[0] | {"month": None}, kinds[0] | {"puborough": "D"}]
@@ -90,8 +100,10 @@ def test_scrambled_errors_are_near_the_mean_over_all_possible_swaps(spark):
             for donor in kinds
         ]
         assert trips == len(rides)
-        assert base_mae == pytest.approx(fmean(abs(plain.predict(r) - r["duration"]) for r in kinds))
-        assert scrambled_mae == pytest.approx(fmean(misses), abs=5 * pstdev(misses) / math.sqrt(trips))
+        unscrambled = (abs(plain.predict(ride) - ride["duration"]) for ride in kinds)
+        assert base_mae == pytest.approx(fmean(unscrambled))
+        allowed = 5 * pstdev(misses) / math.sqrt(trips)
+        assert scrambled_mae == pytest.approx(fmean(misses), abs=allowed)
 
 
 def test_distance_matters_most_to_the_served_model(spark, sample_dir):

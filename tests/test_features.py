@@ -86,7 +86,7 @@ def test_a_zone_revision_equals_a_rebuild_and_can_be_repeated(spark, zones, layo
     changes = features.revise_zones(trips, layout)
 
     assert pairs(changes, "trip_id", "action") == {2: "update", 4: "update", 6: "insert"}
-    assert column(spark.read.parquet(layout.rejected_zones), "locationid") == [5, 5]
+    assert column(features.rejected_zone_lines(spark, layout), "locationid") == [5, 5]
     rebuilt = trip_features(trips, ZoneLookup(features.read_zones(spark, layout)))
     stored = layout.file_features.read(spark)
     assert_same_rows(stored.collect(), rebuilt.select(*FILE_FEATURES).collect())

@@ -4,15 +4,17 @@ import math
 import random
 from dataclasses import replace
 from itertools import pairwise
+from operator import itemgetter
 from statistics import fmean
 
 import pytest
+from pyspark.sql import functions as F
 
 from ridecast.models.forest import Forest
 from ridecast.models.refit import refit_leaves
 from ridecast.models.store import ModelStore
-from ridecast.models.trees import nodes_of_trees, with_depths
-from ridecast.models.walker import BroadcastWalker, JoinWalker
+from ridecast.models.trees import nodes_of_trees, with_positions
+from ridecast.models.walker import BroadcastWalker, ShuffleWalker, WalkLimits
 from ridecast.operators.features import trip_features
 from ridecast.schemas import MODEL_INPUTS, MODEL_NODES, MODEL_TREES, REQUESTS, TRIPS
 from tests.plain_trees import PlainForest, random_tree
@@ -51,11 +53,11 @@ def forest(spark) -> Forest:
     return Forest(LABELS, MODEL_INPUTS, frame(spark, MODEL_NODES, NODES))
 
 
-@pytest.fixture(scope="module", params=[BroadcastWalker, JoinWalker])
+@pytest.fixture(scope="module", params=[BroadcastWalker, ShuffleWalker])
 def either_way(request, forest) -> Forest:
-    """The forest as it is, and with a limit that leaves its lower levels to joins."""
-    if request.param is JoinWalker:
-        forest = replace(forest, broadcast_limit_bytes=20 * len(NODES))
+    """The forest as it is, and with limits that make it too large and its branches too busy."""
+    if request.param is ShuffleWalker:
+        forest = replace(forest, limits=WalkLimits(20 * len(NODES), cells_per_task=50))
     assert isinstance(forest.walker, request.param)
     return forest
 
@@ -72,11 +74,32 @@ def test_predictions_are_those_of_a_plain_walk(either_way, rides):
     )
 
 
+def test_variants_of_a_ride_are_predicted_side_by_side(either_way, rides):
+    changes = {"as_asked": {}, "east": {"puborough": "East"}, "short": {"trip_distance": 0.1}}
+    variants = {
+        name: {key: F.lit(value) for key, value in change.items()}
+        for name, change in changes.items()
+    }
+    predicted = either_way.predict_variants(rides, variants)
+    assert predicted.columns == [*rides.columns, *variants]
+    assert_same_rows(
+        predicted.select("request_id", *variants).collect(),
+        [
+            (ride["request_id"], *(PLAIN.predict(ride | change) for change in changes.values()))
+            for ride in RIDES
+        ],
+    )
+
+
+def test_no_rides_give_no_predictions(either_way, rides):
+    assert either_way.score(rides.where("request_id < 0")).collect() == []
+
+
 def test_leaves_are_those_of_a_plain_walk(either_way, rides):
     assert_same_rows(
-        either_way.reached_leaves(rides).select("request_id", "tree_id", "node_no").collect(),
+        either_way.reached_leaves(rides).select("request_id", "tree_id", "position").collect(),
         [
-            (ride["request_id"], path[-1]["tree_id"], path[-1]["node_no"])
+            (ride["request_id"], path[-1]["tree_id"], path[-1]["position"])
             for ride in RIDES
             for path in PLAIN.paths(ride)
         ],
@@ -101,17 +124,15 @@ def test_scoring_with_a_small_forest_is_one_step_without_a_shuffle(forest, rides
     assert "Exchange" not in plan
 
 
-def test_every_node_gets_its_depth(spark, forest):
+def test_every_node_gets_its_depth_and_position(spark, forest):
     trees = [
         {"tree_id": tree_id, "nodes": [tree[no] for no in sorted(tree)]}
         for tree_id, tree in PLAIN.trees.items()
     ]
     listed = nodes_of_trees(frame(spark, MODEL_TREES, trees))
-    for nodes in (with_depths(forest.nodes.drop("depth")), listed):
-        assert_same_rows(
-            nodes.select("tree_id", "node_no", "depth").collect(),
-            [(node["tree_id"], node["node_no"], node["depth"]) for node in NODES],
-        )
+    fields = ("tree_id", "node_no", "depth", "position")
+    for nodes in (with_positions(forest.nodes.drop("depth", "position")), listed):
+        assert_same_rows(nodes.select(*fields).collect(), map(itemgetter(*fields), NODES))
 
 
 @pytest.mark.parametrize("depth", [0, 3])
@@ -136,7 +157,9 @@ def test_the_forest_saved_last_is_served_and_predicts_as_before(spark, forest, r
     assert after == before
 
 
-@pytest.mark.parametrize("missing", ["saved_models", "model_trees", "trees", "pu_labels", "input_order"])
+@pytest.mark.parametrize(
+    "missing", ["saved_models", "model_trees", "trees", "pu_labels", "input_order"]
+)
 def test_loading_stops_if_a_part_of_the_model_is_missing(spark, tmp_path, missing):
     tables = small_models()
     tables["saved_models"][-1].pop(missing, None)

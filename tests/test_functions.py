@@ -7,7 +7,7 @@ import pytest
 from pandas.tseries.holiday import USFederalHolidayCalendar
 from pyspark.sql import functions as F
 
-from ridecast.functions.holidays import is_holiday
+from ridecast.functions.holidays import holiday_dates, is_holiday
 from ridecast.functions.inputs import label_index
 from ridecast.functions.text import read_as, read_form_field
 from ridecast.functions.times import seconds_between
@@ -30,6 +30,7 @@ def test_holidays_are_the_federal_calendar_plus_both_eves(spark):
     federal = USFederalHolidayCalendar().holidays("1975-01-01", "2060-12-31").date
     eves = {date(year, 12, day) for year in range(1975, 2061) for day in (24, 31)}
     assert holidays_between(spark, 1975, 2060) == sorted({*federal, *eves})
+    assert holiday_dates(1975, 2060) == sorted({*federal, *eves})
 
 
 def test_holidays_can_be_limited_to_some_years(spark):

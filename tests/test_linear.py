@@ -48,7 +48,8 @@ def test_zone_offsets_are_the_exact_joint_solution(spark, odd_dir):
     design = flags(rides.rename(columns=linear.ZONE_SIDES), linear.ZONE_SIDES.values())
     expected = solve(design, rides.duration - rides.prediction, 10)
 
-    found = {f"{r.side}={r.locationid}": r for r in plans.zone_error_offsets(spark, odd_dir).collect()}
+    rows = plans.zone_error_offsets(spark, odd_dir).collect()
+    found = {f"{row.side}={row.locationid}": row for row in rows}
 
     assert {term: row.trips for term, row in found.items()} == design.sum().to_dict()
     offsets = {term: row.offset_minutes for term, row in found.items()}

@@ -18,7 +18,7 @@ def assert_decoded(spark, expected: dict[bytes | None, dict]) -> None:
     messages = frame(spark, {"value": "binary"}, [{"value": value} for value in expected])
     assert_same_rows(
         (row.values() for row in records(decode_inputs(messages))),
-        ((value, *(inputs.get(name) for name in REQUEST_INPUTS)) for value, inputs in expected.items()),
+        ((value, *map(inputs.get, REQUEST_INPUTS)) for value, inputs in expected.items()),
     )
 
 
@@ -44,7 +44,8 @@ def test_a_wrongly_typed_field_is_null_on_its_own(spark):
     wrong = [("month", value) for value in ("1", 1.0, False, 2**31, [1], {"a": 1}, "", None)]
     wrong += [("trip_distance", value) for value in ("4.5", True, "nan", "+INF", [])]
     assert_decoded(
-        spark, {message_value(**{name: value}): USUAL_INPUTS | {name: None} for name, value in wrong}
+        spark,
+        {message_value(**{name: value}): USUAL_INPUTS | {name: None} for name, value in wrong},
     )
 
 

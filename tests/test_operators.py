@@ -6,9 +6,7 @@ from collections import defaultdict
 from itertools import accumulate, product
 from statistics import fmean, median_low, pstdev
 
-import pytest
-
-from ridecast.operators.binning import split_points, with_bin_numbers
+from ridecast.operators.binning import bin_number, split_points
 from ridecast.operators.clipping import clip_durations
 from ridecast.operators.ranks import fraction_up, order_statistics, running_totals, upper_middle
 from ridecast.plans import data_reports
@@ -87,7 +85,7 @@ def test_a_number_equal_to_a_cut_lies_in_the_bin_below(spark):
     cuts = {"usual": [-1.0, 0.0, 2.5], "endless": [-math.inf, math.inf], "uncut": []}
     numbers = [-math.inf, -1.0, -0.0, 0.0, 5e-324, 2.5, 2.6, math.inf]
     rows = frame(spark, dict.fromkeys(cuts, "double"), [dict.fromkeys(cuts, n) for n in numbers])
-    assert with_bin_numbers(rows, cuts).collect() == [
+    assert rows.select(*map(bin_number, cuts, cuts.values())).collect() == [
         tuple(sum(cut < number for cut in each) for each in cuts.values()) for number in numbers
     ]
 
@@ -114,7 +112,8 @@ def test_each_borough_pair_is_clipped_until_nothing_is_removed(spark, tmp_path):
     rides = [(zone, seconds) for zone, values in by_dropoff.items() for seconds in [*values, None]]
     trips = [trip(no, seconds, dolocationid=zone) for no, (zone, seconds) in enumerate(rides)]
 
-    found = data_reports.clip_duration_outliers(spark, write_tables(tmp_path, trips=trips, zones=ZONES))
+    data_dir = write_tables(tmp_path, trips=trips, zones=ZONES)
+    found = data_reports.clip_duration_outliers(spark, data_dir)
 
     boroughs = {3: "South", 2: "North", 5: "East"}
     expected = [("North", name, *clipped(by_dropoff[zone])) for zone, name in boroughs.items()]
@@ -123,8 +122,9 @@ def test_each_borough_pair_is_clipped_until_nothing_is_removed(spark, tmp_path):
 
 def test_travel_times_are_the_shortest_chains_of_median_legs(spark, tmp_path):
     rng, ids = random.Random(6), range(1, 21)
+    durations = [-60, 0, 60, 120, 180, 600, 9000]
     rides = {
-        (start, end): [rng.choice([-60, 0, 60, 120, 180, 600, 9000]) for _ in range(rng.randrange(8))]
+        (start, end): [rng.choice(durations) for _ in range(rng.randrange(8))]
         for start, end in product(range(1, 11), repeat=2)
     }
     rides |= {(zone, zone + 1): [60, 60, 61, 62] for zone in range(10, 19)}
@@ -133,7 +133,7 @@ def test_travel_times_are_the_shortest_chains_of_median_legs(spark, tmp_path):
     data_dir = write_tables(tmp_path, trips=trips, zones=[{"locationid": zone} for zone in ids])
 
     usable = {route: [s for s in values if 0 < s < 7200] for route, values in rides.items()}
-    legs = {(a, b): median_low(values) for (a, b), values in usable.items() if a != b and len(values) > 2}
+    legs = {(a, b): median_low(each) for (a, b), each in usable.items() if a != b and len(each) > 2}
     best = {route: (seconds, 1) for route, seconds in legs.items()}
     for via, start, end in product(ids, repeat=3):
         if start != end and (start, via) in best and (via, end) in best:

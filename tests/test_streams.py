@@ -1,14 +1,19 @@
 """Streams across stops, crashes and late rows. The corrupt input is made up for the tests."""
 
+import os
+from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from ridecast.schemas import FORM_POSTS, MESSAGES, TRIPS
-from ridecast.sources.stores import AppendTable
+from ridecast.models.store import ModelStore
+from ridecast.models.walker import WalkLimits
+from ridecast.schemas import FORM_POSTS, MESSAGES, STREAM_RESULTS, TRIPS
+from ridecast.sources.stores import AppendTable, ConnectorTable, FileTable
 from ridecast.sources.topics import FolderTopic, kafka_messages
+from ridecast.sources.workspace import shared_folder
 from ridecast.streaming import intake, monitors
 from ridecast.streaming.scoring import message_outcomes, start_scoring
 from tests.odd_rows import GOOD_LINE, message_value
@@ -30,17 +35,18 @@ def publish(spark, topic, batch: str, *messages: dict) -> None:
     topic.publish(frame(spark, MESSAGES, messages), batch)
 
 
-def crash_when_writing_to(table: AppendTable, monkeypatch, start) -> None:
+def crash_when_writing_to(table: FileTable, monkeypatch, start) -> None:
     """Run a stream that dies after some of a batch's writes and before its progress is saved."""
-    append = AppendTable.append
+    method = "append" if isinstance(table, AppendTable) else "replace"
+    write = getattr(type(table), method)
 
-    def failing(self, rows, batch):
+    def failing(self, *arguments):
         if self is table:
             raise OSError("disk full")
-        append(self, rows, batch)
+        write(self, *arguments)
 
     with monkeypatch.context() as outage, pytest.raises(StreamingQueryException, match="disk full"):
-        outage.setattr(AppendTable, "append", failing)
+        outage.setattr(type(table), method, failing)
         start().awaitTermination()
 
 
@@ -119,6 +125,63 @@ def test_each_trip_file_is_read_once(spark, layout):
     assert column(layout.streamed_bad_lines.read(spark), "line") == ["cut,short"] * 2
 
 
+def test_a_trip_file_with_an_old_date_is_still_read(spark, layout):
+    write_file(layout.zone_file, ["1,North,,", "3,South,,"])
+    for name, year in (("new.csv", 2020), ("restored.csv", 2018)):
+        write_file(f"{layout.trip_files}/{name}", [GOOD_LINE])
+        os.utime(f"{layout.trip_files}/{name}", (datetime(year, 1, 1).timestamp(),) * 2)
+        intake.start_trip_features(spark, layout).awaitTermination()
+
+    assert column(layout.streamed_features.read(spark), "file_name") == ["new.csv", "restored.csv"]
+
+
+def test_a_storm_of_copies_is_thinned_out_before_the_shuffle(spark, layout, topic):
+    publish(spark, topic, "storm", *[message(1)] * 5000, message(2))
+
+    query = start_scoring(spark, layout, topic, drop_repeats=True)
+    query.awaitTermination()
+
+    assert column(layout.stream_results.read(spark), "message_id") == [1, 2]
+    (state,) = query.recentProgress[0].stateOperators
+    assert state.customMetrics["numDroppedDuplicateRows"] < spark.sparkContext.defaultParallelism
+
+
+def test_streams_serve_a_forest_too_large_to_broadcast(spark, layout, topic, monkeypatch):
+    large = replace(ModelStore(spark, layout.models).load(), limits=WalkLimits(broadcast_bytes=0))
+    monkeypatch.setattr(ModelStore, "load", lambda *_: large)
+    publish(spark, topic, "a", message(1), message(2, b""))
+    work_folders = os.listdir(shared_folder(spark))
+
+    start_scoring(spark, layout, topic).awaitTermination()
+    monitors.start_request_health(spark, layout, topic).awaitTermination()
+
+    assert pairs(layout.stream_results.read(spark), "message_id", "prediction") == {1: 20.0}
+    assert layout.hourly_health.read(spark).collect() == [(TEN_O_CLOCK, 2, 1, 1, 20.0, 20.0)]
+    assert sorted(os.listdir(shared_folder(spark))) == sorted(work_folders)
+
+
+def test_a_half_written_batch_behind_a_connector_is_completed(spark, tmp_path):
+    store = ConnectorTable("orc", STREAM_RESULTS, {"path": str(tmp_path)})
+    results = [{"message_id": no} for no in (1, 1, 2)]
+    for name, rows in (("a", results[:1]), ("a", results), ("a", results), ("b", results[:1])):
+        store.append(frame(spark, STREAM_RESULTS, rows), name)
+
+    assert column(store.read(spark), "message_id") == [1, 1, 1, 2]
+
+
+def test_a_repeated_batch_is_counted_once(spark, layout, topic, monkeypatch):
+    def start():
+        return monitors.start_request_health(spark, layout, topic)
+
+    publish(spark, topic, "first", message(1))
+    start().awaitTermination()
+    publish(spark, topic, "second", message(2))
+    crash_when_writing_to(layout.hourly_health, monkeypatch, start)
+    start().awaitTermination()
+
+    assert column(layout.hourly_health.read(spark), "messages") == [2]
+
+
 def test_a_late_message_revises_its_own_hour(spark, layout, topic):
     much_later = datetime(2021, 1, 1)
     deliveries = {
@@ -129,19 +192,18 @@ def test_a_late_message_revises_its_own_hour(spark, layout, topic):
         publish(spark, topic, name, *messages)
         monitors.start_request_health(spark, layout, topic).awaitTermination()
 
-    assert sorted(spark.read.parquet(layout.hourly_health).collect()) == [
+    assert sorted(layout.hourly_health.read(spark).collect()) == [
         (TEN_O_CLOCK, 2, 2, 0, 30.0, 40.0),
         (much_later, 1, 0, 1, None, None),
     ]
 
 
 def test_a_late_ride_revises_its_seven_windows(spark, zones, layout):
-    rides = [trip(1, 17 * 60, datetime(2018, 3, 11, 12)), trip(2, 24 * 60, datetime(2018, 3, 5, 12))]
-    for ride in rides:
+    for ride in (trip(1, 17 * 60, datetime(2018, 3, 11)), trip(2, 24 * 60, datetime(2018, 3, 5))):
         write_rows(f"{layout.finished_rides}/{ride['trip_id']}.parquet", TRIPS, [ride])
         monitors.start_model_error(zones, layout).awaitTermination()
 
-    errors = pairs(spark.read.parquet(layout.weekly_errors), "window_start", "mae")
+    errors = pairs(layout.weekly_errors.read(spark), "window_start", "mae")
     assert len(errors) == 13
     assert [errors[date(2018, 3, day)] for day in (4, 5, 6)] == [4.0, 3.5, 3.0]
 

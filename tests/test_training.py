@@ -1,6 +1,5 @@
 """Growing the forest, and the jobs around it."""
 
-import random
 from collections import defaultdict
 from itertools import combinations
 from pathlib import Path
@@ -25,6 +24,7 @@ from tests.support import (
     USUAL_INPUTS,
     assert_same_rows,
     frame,
+    random_rides,
     records,
     run_sql,
     trip,
@@ -35,19 +35,6 @@ from tests.support import (
 ONE_SMALL_TREE = ForestSettings(trees=1, max_depth=2)
 
 
-def random_rides(count: int) -> list[dict]:
-    rng = random.Random(5)
-    delays = {"North": 9, "South": 0, "East": 8, "West": 1}
-    rides = []
-    for _ in range(count):
-        borough = rng.choices(list(delays), [4, 3, 2, 1])[0]
-        miles, hour = float(rng.randrange(8)), rng.randrange(4)
-        minutes = 2 * miles + hour + delays[borough] + rng.gauss(0, 2)
-        inputs = {"puborough": borough, "trip_distance": miles, "pickup_time": hour}
-        rides.append(USUAL_INPUTS | inputs | {"duration": minutes})
-    return rides
-
-
 def best_gain(rides: list[dict], min_rows: int) -> float:
     """The most variance that any allowed split of the rides removes, by trying them all."""
     best = 0.0
@@ -85,7 +72,8 @@ def test_a_tree_grown_on_cells_is_the_best_tree_for_the_rides_themselves(spark,
     assert any(node["left_labels"] for node in plain.trees[0].values())
     for number, node in plain.trees[0].items():
         assert node["row_count"] == len(reaching[number]) >= 5
-        assert node["mean_duration"] == pytest.approx(fmean(r["duration"] for r in reaching[number]))
+        mean_duration = fmean(ride["duration"] for ride in reaching[number])
+        assert node["mean_duration"] == pytest.approx(mean_duration)
         assert (node["gain"] or 0.0) == pytest.approx(best_gain(reaching[number], 5))
 
 
@@ -110,7 +98,8 @@ def test_a_handful_of_rows_gives_trees_without_splits(spark, boroughs):
 
 def test_training_counts_the_rows_it_leaves_out_and_needs_at_least_one(spark, zones, tmp_path):
     layout = Layout(str(tmp_path))
-    incomplete = [trip(1, passenger_count=None), trip(2, trip_distance=np.nan), trip(3, pulocationid=4)]
+    faults = [{"passenger_count": None}, {"trip_distance": np.nan}, {"pulocationid": 4}]
+    incomplete = [trip(no, **fault) for no, fault in enumerate(faults)]
     features_from_trips(frame(spark, TRIPS, incomplete), zones, layout)
     with pytest.raises(ValueError, match="no training rows"):
         jobs.train_model(spark, layout, ONE_SMALL_TREE)
@@ -164,7 +153,8 @@ def test_the_stopped_daily_run_loses_and_doubles_nothing(spark, sample_dir):
 
 
 def test_the_exported_forest_is_whole_and_can_be_scored_elsewhere(spark, sample_dir):
-    nodes = {(n.tree_no, n.node_no): n for n in plans.export_trained_forest(spark, sample_dir).collect()}
+    exported = plans.export_trained_forest(spark, sample_dir).collect()
+    nodes = {(node.tree_no, node.node_no): node for node in exported}
     roots = [node for node in nodes.values() if node.depth == 0]
     splits = [node for node in nodes.values() if node.input_name]
 
@@ -175,7 +165,8 @@ def test_the_exported_forest_is_whole_and_can_be_scored_elsewhere(spark, sample_
         counts = [child.row_count for child in children]
         assert {child.depth for child in children} == {node.depth + 1} and node.depth < 25
         assert sum(counts) == node.row_count and min(counts) >= 5
-        assert node.mean_duration == pytest.approx(fmean([c.mean_duration for c in children], counts))
+        means = [child.mean_duration for child in children]
+        assert node.mean_duration == pytest.approx(fmean(means, counts))
         assert (node.threshold is None) != (node.left_labels is None)
     assert len({node.threshold for node in splits if node.input_name == "trip_distance"}) <= 31
 

@@ -2,6 +2,7 @@
 
 import random
 from datetime import date, datetime, timedelta
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -49,7 +50,10 @@ def assert_honest(result: pd.DataFrame, train: pd.DataFrame, test: pd.DataFrame,
     assert sorted(result.index) == sorted(test.index)
     assert np.allclose(result.baseline, train.duration.mean())
     assert np.isfinite(result.prediction).all()
-    error, baseline = ((result[by] - result.duration).abs().median() for by in ("prediction", "baseline"))
+    error, baseline = (
+        (result[estimate] - result.duration).abs().median()
+        for estimate in ("prediction", "baseline")
+    )
     assert error <= ratio * baseline
 
 
@@ -87,7 +91,8 @@ def test_each_quarter_is_predicted_from_the_rides_finished_before_it(spark, city
 
 def test_a_period_without_earlier_rides_gives_no_rows(spark, city_dir):
     first_year = [date(2018, 1, 1), date(2019, 1, 1)]
-    result = validation.backtest(complete_rows(spark, city_dir), first_year, ForestSettings(trees=1))
+    rows = complete_rows(spark, city_dir)
+    result = validation.backtest(rows, first_year, ForestSettings(trees=1))
     assert result.isEmpty()
 
 
@@ -95,7 +100,7 @@ def test_cross_validation_chooses_the_depth_with_the_least_error(spark, sample_d
     rides = complete_rows(spark, sample_dir).toPandas()
     result = plans.tune_forest_settings(spark, sample_dir).toPandas()
 
-    assert sorted(zip(result.max_depth, result.fold)) == [(d, f) for d in (5, 10, 25) for f in range(3)]
+    assert sorted(zip(result.max_depth, result.fold)) == list(product((5, 10, 25), range(3)))
     for row in result.itertuples():
         in_fold = rides[PICKUP].dt.day % 3 == row.fold
         train, test = rides.duration[~in_fold], rides.duration[in_fold]

@@ -5,21 +5,23 @@ from types import SimpleNamespace
 
 import pytest
 
-from ridecast.session import session_settings
+from ridecast.session import run_side_by_side, session_settings
 from ridecast.sources import workspace
 
 
-def test_work_goes_to_the_shared_folder_and_only_that_work_is_released(spark, monkeypatch):
-    monkeypatch.setattr(workspace, "_made_here", [])
+def test_work_goes_to_the_shared_folder_and_only_a_blocks_own_is_removed(spark):
     shared = Path(spark.conf.get(workspace.SHARED_FOLDER_SETTING))
     (shared / "ridecast-table-of-someone-else").mkdir()
     before = set(shared.iterdir())
 
-    stored = workspace.materialize(spark.range(3))
+    with workspace.scratch_space(spark):
+        stored = workspace.materialize(spark.range(3))
+        with workspace.scratch_space(spark):
+            run_side_by_side(spark, lambda: workspace.materialize(stored))
+            assert len(set(shared.iterdir()) - before) == 2
+        assert stored.count() == 3
+        assert stored.inputFiles() and all(str(shared) in file for file in stored.inputFiles())
 
-    assert stored.count() == 3
-    assert stored.inputFiles() and all(str(shared) in file for file in stored.inputFiles())
-    workspace.release_work_folders(spark)
     assert set(shared.iterdir()) == before
 
 
