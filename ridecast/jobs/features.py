@@ -6,16 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridecast.operators.features import DEFAULT_RULES, FeatureRules, ZoneLookup, trip_features
-from ridecast.schemas import DROPOFF, FEATURES, PICKUP, TRIP_RECORD, ZONE_IDS, ZONES
+from ridecast.schemas import FEATURES, RIDE_FIELDS, TRIP_RECORD, ZONES
 from ridecast.session import run_side_by_side
 from ridecast.sources import folders, trip_files, zone_file
 from ridecast.sources.layout import Layout
 from ridecast.sources.tables import read_parquet
 from ridecast.sources.workspace import materialize, write_table
 
-# The meter fields that features are made of; the others are unknown when a ride is requested.
-RIDE_FIELDS = (PICKUP, DROPOFF, "passenger_count", "trip_distance", *ZONE_IDS)
-
 
 def parse_trip_files(
     spark: SparkSession, layout: Layout, fields: Iterable[str] = tuple(TRIP_RECORD)

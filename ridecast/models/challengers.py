@@ -44,6 +44,8 @@ def train_boosted_trees(
     Rides with the same encoded inputs become one weighted example, which gives the same trees
     under squared error and spares each boosting step a pass over the rides.
     """
+    if rows.isEmpty():
+        raise ValueError("there are no training rows")
     encoded = {name: f"{name}_code" for name in (*BOROUGH_INPUTS, "trip_distance")}
     inputs = [encoded.get(name, name) for name in MODEL_INPUTS]
     encoder = Pipeline(

@@ -83,8 +83,8 @@ class Forest:
 
     def thresholds(self) -> dict[str, list[float]]:
         """The rising values at which the trees split each numeric input."""
-        inputs = zip(self.input_order, thresholds_by_input(self.nodes, len(self.input_order)))
-        return {name: cuts for name, cuts in inputs if name not in self.labels}
+        inputs = thresholds_by_input(self.nodes, self.input_order)
+        return {name: cuts for name, cuts in inputs.items() if name not in self.labels}
 
     def pruned(self, max_depth: int) -> "Forest":
         """The forest that training would have given had it stopped at ``max_depth``."""
@@ -99,7 +99,7 @@ class Forest:
     def walker(self) -> Walker:
         """The trees made ready for scoring, which happens once per forest."""
         counts = {name: len(labels) for name, labels in self.labels.items()}
-        label_counts = [counts.get(name) for name in self.input_order]
+        label_counts = {name: counts.get(name) for name in self.input_order}
         return walker_for(self.nodes, label_counts, self.limits)
 
     def _ride(self, **instead: Column) -> list[Column]:

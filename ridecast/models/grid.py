@@ -1,13 +1,14 @@
 """The cells that a forest's thresholds divide all possible rides into."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ridecast.operators.binning import bin_number, number_list
+from ridecast.functions.bins import bin_number, bin_of_integer, number_list
+from ridecast.schemas import REQUEST_INPUTS
 
 
 @dataclass(frozen=True)
@@ -18,7 +19,7 @@ class Grid:
     and their number is limited by the cuts, however many rides there are.
     """
 
-    cuts: Sequence[Sequence[float]]
+    cuts: Mapping[str, Sequence[float]]
 
     def __post_init__(self):
         if math.prod(self.bin_counts) >= 2**63:
@@ -27,14 +28,15 @@ class Grid:
     @property
     def bin_counts(self) -> list[int]:
         """How many bins each input has."""
-        return [len(cuts) + 1 for cuts in self.cuts]
+        return [len(cuts) + 1 for cuts in self.cuts.values()]
 
-    def cell(self, inputs: Sequence[str]) -> Column:
-        """The cell of the ride whose encoded inputs are in the named columns."""
-        return sum(
-            bin_number(name, cuts).cast("bigint") * step
-            for name, cuts, step in zip(inputs, self.cuts, self._steps)
-        )
+    def cell(self, prefix: str = "") -> Column:
+        """The cell of a ride whose encoded inputs are in the columns ``prefix`` + name."""
+        digits = []
+        for (name, cuts), step in zip(self.cuts.items(), self._steps):
+            find_bin = bin_number if REQUEST_INPUTS[name] == "double" else bin_of_integer
+            digits.append(find_bin(prefix + name, cuts).cast("bigint") * step)
+        return sum(digits)
 
     def bin(self, cell: Column, input_no: Column) -> Column:
         """The bin that a cell has for an input."""
@@ -45,7 +47,7 @@ class Grid:
         """The encoded inputs of some ride in the cell: each bin's upper cut, NaN for the last."""
         return [
             number_list([*cuts, math.nan])[F.expr(f"int({cell} DIV {step} % {len(cuts) + 1})")]
-            for cuts, step in zip(self.cuts, self._steps)
+            for cuts, step in zip(self.cuts.values(), self._steps)
         ]
 
     @property

@@ -8,7 +8,7 @@ Every split is then the same lookup, and rides with equal bins need to be walked
 
 import math
 import sys
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from types import SimpleNamespace
 
 import numpy as np
@@ -26,7 +26,7 @@ _REMEMBERED_RIDES = 999_983
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def pack(nodes: pa.Table, label_counts: Sequence[int | None]) -> SimpleNamespace:
+def pack(nodes: pa.Table, label_counts: Mapping[str, int | None]) -> SimpleNamespace:
     """Whole trees or one branch as arrays. ``label_counts`` is None for each numeric input.
 
     In order of position siblings lie side by side, so a ride moves from a node to
@@ -42,7 +42,7 @@ def pack(nodes: pa.Table, label_counts: Sequence[int | None]) -> SimpleNamespace
     is_split = input_no >= 0
 
     rule, cuts, goes_right = np.zeros(len(nodes), np.intp), [], []
-    for no, labels in enumerate(label_counts):
+    for no, labels in enumerate(label_counts.values()):
         splits, start = np.flatnonzero(input_no == no), sum(map(len, goes_right))
         if labels is None:
             # The splits on a number share one run of "left" and then "right", each at its offset.
@@ -111,9 +111,9 @@ def credits(trees: SimpleNamespace, inputs: Sequence[pa.Array]) -> pa.Array:
     return _as_lists((minutes.reshape(bins.shape) / len(trees.roots))[copies])
 
 
-def example_rides(cells: pa.ChunkedArray, grid_cuts: Sequence[Sequence[float]]) -> list[pa.Array]:
+def example_rides(cells: pa.ChunkedArray, grid: Mapping[str, Sequence[float]]) -> list[pa.Array]:
     """The inputs of some ride in each cell of a grid: each bin's upper cut, NaN for the last."""
-    tops = [np.append(cuts, np.nan) for cuts in grid_cuts]
+    tops = [np.append(cuts, np.nan) for cuts in grid.values()]
     bins = np.unravel_index(np.asarray(cells), [len(each) for each in tops])
     return [pa.array(top.take(each)) for top, each in zip(tops, bins)]
 

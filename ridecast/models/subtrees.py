@@ -23,35 +23,55 @@ class Rules(NamedTuple):
     seed: int
 
 
-def grow_subtree(cells: pa.Table, rules: Rules) -> pa.Table:
-    """The node that these cells have reached and all below it, grown one level at a time.
-
-    ``place`` tells for each cell which of the level's nodes it is in.
-    """
-    tree_id, root, depth = (cells[name][0].as_py() for name in ("tree_id", "position", "depth"))
-    rng = np.random.default_rng([rules.seed % 2**64, tree_id, root])
-    bins = np.array(
-        np.unravel_index(cells["cell"].to_numpy(), rules.bin_counts),
-        np.min_scalar_type(max(rules.bin_counts)),
-    )
-    amounts = np.array([cells["rows"], cells["seconds"]], float)
-    position, place, levels = np.array([root]), np.zeros(len(cells), np.intp), []
-    while len(position):
-        rows, seconds = (np.bincount(place, amount) for amount in amounts)
-        drawn = rng.random((len(bins), len(rows))).argsort(axis=0) < rules.inputs_per_split
-        drawn &= (rows >= 2 * rules.min_leaf_rows) & (depth < rules.max_depth)
-        gain, input_no, goes_left = splits = _best_splits(drawn, place, bins, amounts, rules)
-        levels.append((position, np.full(len(rows), depth), rows, seconds, *splits))
-
-        moving = np.flatnonzero((gain > 0).take(place))
-        place, bins, amounts = (each.take(moving, axis=-1) for each in (place, bins, amounts))
-        own_bin = bins.take(input_no.take(place) * len(place) + np.arange(len(place)))
-        to_left = goes_left.take(place * goes_left.shape[1] + own_bin)
-        place = (2 * np.cumsum(gain > 0) - 1).take(place) - to_left
-        position, depth = (2 * position[gain > 0, None] + [1, 2]).ravel(), depth + 1
+class Cells(NamedTuple):
+    """The cells of one level: the node that each is in, where its bins start, and its sums."""
+
+    node: np.ndarray
+    first_bin: np.ndarray
+    rows: np.ndarray
+    seconds: np.ndarray
+
+
+class Splits(NamedTuple):
+    """For each node of a level: the variance removed, which is 0 for a leaf, and the rule."""
+
+    gain: np.ndarray
+    input_no: np.ndarray
+    goes_left: np.ndarray
+
+
+def grow_subtree(table: pa.Table, rules: Rules) -> pa.Table:
+    """The node that these cells have reached and all below it, grown one level at a time."""
+    tree_id, root, depth = (table[name][0].as_py() for name in ("tree_id", "position", "depth"))
+    rng, inputs = np.random.default_rng([rules.seed % 2**64, tree_id, root]), len(rules.bin_counts)
+    bins = np.empty((len(table), inputs), np.min_scalar_type(max(rules.bin_counts)))
+    bins.T[:] = np.unravel_index(table["cell"].to_numpy(), rules.bin_counts)
+    sums = (np.asarray(table[name], float) for name in ("rows", "seconds"))
+    cells = Cells(np.zeros(len(table), np.intp), np.arange(len(table)) * inputs, *sums)
+
+    positions, levels = np.array([root]), []
+    while len(positions):
+        rows, seconds = np.bincount(cells.node, cells.rows), np.bincount(cells.node, cells.seconds)
+        drawn = rng.random((inputs, len(rows))).argsort(axis=0)[: rules.inputs_per_split]
+        may_split = (rows >= 2 * rules.min_leaf_rows) & (depth < rules.max_depth)
+        splits = _best_splits(cells, bins, drawn, may_split, rules)
+        levels.append((positions, np.full(len(rows), depth), rows, seconds, *splits))
+        cells = _move_to_children(cells, bins, splits)
+        positions, depth = (2 * positions[splits.gain > 0, None] + [1, 2]).ravel(), depth + 1
     return _node_table(tree_id, *map(np.concatenate, zip(*levels)))
 
 
+def _move_to_children(cells: Cells, bins: np.ndarray, splits: Splits) -> Cells:
+    """The cells of the next level. Those in a leaf are done."""
+    is_split = splits.gain > 0
+    if not is_split.all():
+        moving = np.flatnonzero(is_split.take(cells.node))
+        cells = Cells(*(each.take(moving) for each in cells))
+    child_by_bin = (2 * is_split.cumsum() - 1)[:, None] - splits.goes_left
+    own_bin = bins.take(cells.first_bin + splits.input_no.take(cells.node))
+    return cells._replace(node=child_by_bin.take(cells.node * child_by_bin.shape[1] + own_bin))
+
+
 def _node_table(tree_id, position, depth, rows, seconds, gain, input_no, goes_left) -> pa.Table:
     ends = np.append(0, goes_left.sum(axis=1).cumsum())
     return pa.table(
@@ -69,31 +89,41 @@ def _node_table(tree_id, position, depth, rows, seconds, gain, input_no, goes_le
 
 
 def _best_splits(
-    drawn: np.ndarray, place: np.ndarray, bins: np.ndarray, amounts: np.ndarray, rules: Rules
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per node, the gain, the input and the left bins of its best split among the drawn inputs."""
-    count = drawn.shape[1]
-    gain, input_no = np.zeros(count), np.zeros(count, np.intp)
+    cells: Cells, bins: np.ndarray, drawn: np.ndarray, may_split: np.ndarray, rules: Rules
+) -> Splits:
+    """Each node's best split among the inputs that were drawn for it."""
+    count = len(may_split)
+    wanted = np.zeros((len(rules.bin_counts), count), bool)
+    wanted[drawn, np.arange(count)] = may_split
     goes_left = np.zeros((count, max(rules.bin_counts)), bool)
-    for no in np.flatnonzero(drawn.any(axis=1)):
-        width = rules.bin_counts[no]
-        histograms = _histograms(drawn[no], place, bins[no], width, amounts)
-        gains, sides = _best_cuts(*histograms, no in rules.unordered, rules.min_leaf_rows)
-        better = gains > gain[drawn[no]]
-        nodes = np.flatnonzero(drawn[no])[better]
-        gain[nodes], input_no[nodes], goes_left[nodes] = gains[better], no, False
-        goes_left[nodes, :width] = sides[better]
-    return gain, input_no, goes_left
+    best = Splits(np.zeros(count), np.zeros(count, np.intp), goes_left)
+    for no, (rows, seconds) in enumerate(_histograms(cells, bins, drawn, wanted, rules.bin_counts)):
+        gains, sides = _best_cuts(rows, seconds, no in rules.unordered, rules.min_leaf_rows)
+        better = gains > best.gain[wanted[no]]
+        nodes = np.flatnonzero(wanted[no])[better]
+        best.gain[nodes], best.input_no[nodes], goes_left[nodes] = gains[better], no, False
+        goes_left[nodes, : sides.shape[1]] = sides[better]
+    return best
 
 
 def _histograms(
-    wanted: np.ndarray, place: np.ndarray, bins: np.ndarray, width: int, amounts: np.ndarray
+    cells: Cells, bins: np.ndarray, drawn: np.ndarray, wanted: np.ndarray, widths: Sequence[int]
 ) -> list[np.ndarray]:
-    """Each amount summed into a row per wanted node and a column per bin of one input."""
-    cells = np.flatnonzero(wanted.take(place))
-    slots = ((wanted.cumsum() - 1) * width).take(place.take(cells)) + bins.take(cells)
-    size = wanted.sum() * width
-    return [np.bincount(slots, each.take(cells), size).reshape(-1, width) for each in amounts]
+    """Per input, the rows and the seconds by node and bin, for the nodes that want the input.
+
+    All of them lie in one array, so each drawn input costs one pass over the cells. The cells of
+    nodes that may not split are summed beyond its end.
+    """
+    sizes = wanted * np.array(widths)[:, None]
+    ends = sizes.cumsum().reshape(sizes.shape)
+    starts = np.where(wanted, ends - sizes, ends.max())
+    sums = np.zeros((2, ends.max() + max(widths)))
+    for input_no, start in zip(drawn, np.take_along_axis(starts, drawn, axis=0)):
+        slots = start.take(cells.node) + bins.take(cells.first_bin + input_no.take(cells.node))
+        np.add.at(sums[0], slots, cells.rows)
+        np.add.at(sums[1], slots, cells.seconds)
+    by_input = np.split(sums, ends[:, -1], axis=1)
+    return [each.reshape(2, -1, width) for each, width in zip(by_input, widths)]
 
 
 def _best_cuts(

@@ -7,18 +7,24 @@ of cells stops growing with the data.
 """
 
 import math
-import random
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridecast.functions.inputs import Labels, encoded_inputs
+from ridecast.functions.bins import number_list
+from ridecast.functions.inputs import Labels, label_index
 from ridecast.models.forest import Forest
 from ridecast.models.grid import Grid
 from ridecast.models.growth import UNORDERED_INPUTS, ForestSettings, grow_trees
-from ridecast.operators.binning import learn_encoding, number_list
+from ridecast.operators.binning import learn_encoding
 from ridecast.schemas import MODEL_INPUTS, MODEL_NODES
-from ridecast.sources.workspace import materialize
+from ridecast.sources.workspace import (
+    in_one_task_if_tiny,
+    materialize,
+    new_work_folder,
+    scratch_space,
+    write_table,
+)
 
 DEFAULT_SETTINGS = ForestSettings()
 
@@ -31,43 +37,37 @@ _FEW_ROWS = 40
 
 
 def train_forest(rows: DataFrame, settings: ForestSettings = DEFAULT_SETTINGS) -> Forest:
-    """Learn ``duration`` from rows that have all nine inputs."""
-    labels, cuts, rides = learn_encoding(rows, settings.max_bins)
-    if not rides:
-        raise ValueError("there are no training rows")
-    grid = Grid([cuts[name] for name in MODEL_INPUTS])
-    cells = _bootstrap_cells(rows, labels, grid, settings)
-    if rides <= _FEW_ROWS:
-        cells = _without_empty_samples(cells, settings)
-    nodes = _as_model_nodes(grow_trees(cells, rides, grid, settings), grid)
-    return Forest(labels, MODEL_INPUTS, materialize(nodes))
-
-
-def _bootstrap_cells(
+    """Learn ``duration`` from rows that have all nine inputs. The nodes go to a work folder."""
+    folder = new_work_folder(rows.sparkSession, "forest")
+    with scratch_space(rows.sparkSession):
+        labels, cuts, rides = learn_encoding(rows, settings.max_bins)
+        if not rides:
+            raise ValueError("there are no training rows")
+        grid = Grid({name: cuts[name] for name in MODEL_INPUTS})
+        cells = bootstrap_cells(rows, labels, grid, settings)
+        if rides <= _FEW_ROWS:
+            cells = _without_empty_samples(cells, settings)
+        nodes = _as_model_nodes(grow_trees(cells, rides, grid, settings), grid)
+        return Forest(labels, MODEL_INPUTS, in_one_task_if_tiny(write_table(nodes, folder)))
+
+
+def bootstrap_cells(
     rows: DataFrame, labels: Labels, grid: Grid, settings: ForestSettings
 ) -> DataFrame:
     """One row per occupied cell: its ``rows`` and ``seconds``, in all and in each tree's sample."""
-    trees = range(settings.trees)
-    drawn = rows.withColumns(encoded_inputs(labels)).select(
-        grid.cell(MODEL_INPUTS).alias("cell"),
-        *(_times_drawn(tree, settings).alias(f"times_{tree}") for tree in trees),
+    indexes = {name: label_index(F.col(name), known) for name, known in labels.items()}
+    rides = rows.withColumns(indexes).select(
+        grid.cell().alias("cell"),
         F.expr(_SECONDS).alias("seconds"),
+        F.xxhash64(F.rand(settings.seed), F.lit(settings.seed)).alias("ticket"),
     )
-    sums = ["count(*) AS rows", "sum(seconds) AS seconds"]
-    for tree in trees:
-        sums.append(f"sum(times_{tree}) AS rows_{tree}")
-        sums.append(f"sum(times_{tree} * seconds) AS seconds_{tree}")
-    return drawn.groupBy("cell").agg(*map(F.expr, sums))
-
-
-def _times_drawn(tree: int, settings: ForestSettings) -> Column:
-    """How often a row is in a tree's sample."""
-    if not settings.bootstrap:
-        return F.lit(1)
-    # Tasks add their number to a seed, so the seeds of the trees must lie far apart.
-    seed = random.Random(f"{settings.seed}/{tree}").getrandbits(62)
     lots = ", ".join(f"array_repeat({times}, {count})" for times, count in enumerate(_LOTS))
-    return F.expr(f"concat({lots})[int(rand({seed}) * {sum(_LOTS)})]")
+    sums = ["count(*) AS rows", "sum(seconds) AS seconds"]
+    for tree in range(settings.trees):
+        drawn = f"concat({lots})[pmod(hash(ticket, {tree}), {sum(_LOTS)})]"
+        times = drawn if settings.bootstrap else "1"
+        sums += [f"sum({times}) AS rows_{tree}", f"sum({times} * seconds) AS seconds_{tree}"]
+    return rides.groupBy("cell").agg(*map(F.expr, sums))
 
 
 def _without_empty_samples(cells: DataFrame, settings: ForestSettings) -> DataFrame:
@@ -84,7 +84,7 @@ def _as_model_nodes(grown: DataFrame, grid: Grid) -> DataFrame:
     """Grown nodes with bins turned back into thresholds and seconds into minutes."""
     input_no = F.col("input_no")
     is_split, by_label = input_no.isNotNull(), input_no.isin(UNORDERED_INPUTS)
-    cuts_by_input = F.array(*map(number_list, grid.cuts))
+    cuts_by_input = F.array(*map(number_list, grid.cuts.values()))
     fields = {
         "node_no": F.col("position"),
         "threshold": F.when(~by_label, cuts_by_input[input_no][F.array_max("left_bins")]),

@@ -4,6 +4,8 @@ Whatever its ``node_no``, a node has a ``position`` in its tree: 0 for the root,
 2p + 2 for the children of position p. Relatives are thus found by arithmetic and not by joins.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -79,10 +81,10 @@ def cut_at_depth(nodes: DataFrame, max_depth: int) -> DataFrame:
     )
 
 
-def thresholds_by_input(nodes: DataFrame, input_count: int) -> list[list[float]]:
+def thresholds_by_input(nodes: DataFrame, inputs: Sequence[str]) -> dict[str, list[float]]:
     """Each input's rising thresholds. Training leaves fewer than it has bins, at any size."""
     distinct = nodes.where("threshold IS NOT NULL").select("input_no", "threshold").distinct()
     found = sorted(distinct.take(MAX_THRESHOLDS + 1))
     if len(found) > MAX_THRESHOLDS:
         raise ValueError(f"the forest has over {MAX_THRESHOLDS} thresholds; train it with bins")
-    return [[threshold for at, threshold in found if at == no] for no in range(input_count)]
+    return {name: [cut for at, cut in found if at == no] for no, name in enumerate(inputs)}

@@ -13,8 +13,8 @@ from ridecast.models.grid import Grid
 from ridecast.models.trees import ancestor_at, cut_at_depth, thresholds_by_input
 from ridecast.sources.workspace import materialize
 
-# Per input, the number of its labels, or None for a number.
-LabelCounts = Sequence[int | None]
+# Per input in the model's order, the number of its labels, or None for a number.
+LabelCounts = Mapping[str, int | None]
 # The encoded inputs of one or more rides per row, by the name of the column that gets the answer.
 Rides = Mapping[str, Sequence[Column]]
 
@@ -72,8 +72,8 @@ class ShuffleWalker:
         self._branches = nodes.where(f"depth >= {crown_depth} OR input_no IS NULL").select(
             *packed.FIELDS, ancestor_at(crown_depth).alias("branch")
         )
-        inputs = zip(thresholds_by_input(nodes, len(label_counts)), label_counts)
-        self._grid = Grid([cuts if labels is None else range(labels) for cuts, labels in inputs])
+        between_labels = {name: range(count) for name, count in label_counts.items() if count}
+        self._grid = Grid(thresholds_by_input(nodes, list(label_counts)) | between_labels)
         self._label_counts = label_counts
         self._cells_per_task = cells_per_task
         self.tree_ids = self._crown.tree_ids
@@ -82,8 +82,8 @@ class ShuffleWalker:
         """Add the measure for each of the rides. The rows are read twice and are no stream."""
         cells = {name: f"_cell_of_{name}" for name in rides}
         for name, inputs in rides.items():
-            encoded = {f"_input_{no}": each for no, each in enumerate(inputs)}
-            cell = self._grid.cell(list(encoded))
+            encoded = {f"_{input_name}": each for input_name, each in zip(self._grid.cuts, inputs)}
+            cell = self._grid.cell(prefix="_")
             rows = rows.withColumns(encoded).withColumn(cells[name], cell).drop(*encoded)
 
         asked = rows.select(F.explode(F.array(*cells.values())).alias("cell")).distinct()
@@ -136,7 +136,7 @@ Walker = BroadcastWalker | ShuffleWalker
 
 def walker_for(nodes: DataFrame, label_counts: LabelCounts, limits: WalkLimits) -> Walker:
     """Measure the forest and choose the way to walk it."""
-    bytes_per_label_set = 1 + max(count or 0 for count in label_counts)
+    bytes_per_label_set = 1 + max(count or 0 for count in label_counts.values())
     (size,) = nodes.selectExpr(
         f"count(*) * {packed.BYTES_PER_NODE} + count(left_labels) * {bytes_per_label_set}"
     ).first()

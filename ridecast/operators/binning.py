@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from ridecast.operators.ranks import running_totals
@@ -104,25 +104,3 @@ def split_points(tally: DataFrame, max_bins: int) -> DataFrame:
             "IF(cut_value >= next_number, next_rows_so_far, rows_so_far) AS rows_at_most",
         )
     )
-
-
-def bin_number(name: str, cuts: Sequence[float]) -> Column:
-    """How many of the rising cuts lie below the named number; all of them for null and NaN."""
-
-    def search(first: int, last: int) -> str:
-        if first == last:
-            return str(first)
-        middle = (first + last) // 2
-        below, above = search(first, middle), search(middle + 1, last)
-        return f"IF({name} <= {_double(cuts[middle])}, {below}, {above})"
-
-    return F.expr(search(0, len(cuts)))
-
-
-def number_list(numbers: Sequence[float]) -> Column:
-    """The numbers as a constant array of doubles, also if there are none."""
-    return F.expr(f"CAST(array({', '.join(map(_double, numbers))}) AS array<double>)")
-
-
-def _double(number: float) -> str:
-    return f"double('{number}')"

@@ -14,14 +14,9 @@ JSON_KEYS = {name: name for name in REQUEST_INPUTS} | {
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "fault"}
 _TYPED_KEYS = {JSON_KEYS[name]: kind for name, kind in REQUEST_INPUTS.items()}
 _UNTYPED_KEYS = {key: "variant" if kind != "string" else kind for key, kind in _TYPED_KEYS.items()}
-
-# Which JSON values an input of each type takes, as SQL on a variant.
-_TAKES = {
-    "string": "true",
-    "int": "schema_of_variant({value}) = 'BIGINT'",
-    "double": "schema_of_variant({value}) RLIKE '^(BIGINT|DECIMAL|DOUBLE)'"
-    " OR string({value}) IN ('NaN', 'Infinity', '-Infinity')",
-}
+_QUICK_SCHEMA = ddl({**_TYPED_KEYS, "fault": "string"})
+_CAREFUL_SCHEMA = f"array<struct<{ddl(_UNTYPED_KEYS)}>>"
+_NON_FINITE = ("NaN", "Infinity", "-Infinity")
 
 
 def encode_inputs() -> Column:
@@ -39,37 +34,45 @@ def decode_inputs(messages: DataFrame) -> DataFrame:
     value when a repeated key has the wrong type, and takes odd spellings of infinity. Messages
     that could be affected are parsed again, more slowly, with each value's own JSON type.
     """
-    texts = messages.withColumn("_text", F.try_validate_utf8(F.col("value").cast("string")))
-    quick = texts.withColumn(
-        "_quick", F.from_json("_text", ddl({**_TYPED_KEYS, "fault": "string"}), _JSON_OPTIONS)
+    text, quick, careful = F.col("_text"), F.col("_quick"), F.col("_careful")
+    before_first_brace = F.substring_index(text, "}", 1)
+    settled = (
+        (F.octet_length(before_first_brace) == F.octet_length(text) - 1)
+        & quick.fault.isNull()
+        & ~F.abs(quick.trip_distance).eqNullSafe(float("inf"))
     )
-    ends_at_first_brace = "octet_length(substring_index(_text, '}', 1)) = octet_length(_text) - 1"
-    judged = quick.withColumn(
-        "_settled",
-        F.expr(ends_at_first_brace)
-        & F.isnull("_quick.fault")
-        & ~F.abs("_quick.trip_distance").eqNullSafe(float("inf")),
+    parsed = (
+        messages.withColumn("_text", F.try_validate_utf8(F.col("value").cast("string")))
+        .withColumn("_quick", F.from_json(text, _QUICK_SCHEMA, _JSON_OPTIONS))
+        .withColumn("_careful", F.when(~settled, _parse_carefully(text)))
     )
-    # The text goes into a list that ends with its digest. Anything after the object then is a
-    # syntax error, a further element, or keeps the digest from being read.
-    objects = F.from_json(
-        F.expr("""concat('[', _text, ',{"PUBorough":"', md5(_text), '"}]')"""),
-        f"array<struct<{ddl(_UNTYPED_KEYS)}>>",
-        _JSON_OPTIONS,
-    )
-    careful = judged.withColumn("_objects", F.when(~F.col("_settled"), objects))
-    inputs = F.struct(*(_decoded_input(name).alias(name) for name in REQUEST_INPUTS))
+    as_parsed = F.struct(*(quick[key].alias(name) for name, key in JSON_KEYS.items()))
+    is_one_object = F.get(careful, 1).puborough == F.md5(text)
+    inputs = F.when(settled, as_parsed).when(is_one_object, F.get(careful, 0))
     # Filters on generated columns stay above the parse instead of repeating it for every field.
-    return careful.select(*messages.columns, F.inline(F.array(inputs)))
+    return parsed.select(*messages.columns, F.inline(F.array(inputs)))
+
 
+def _parse_carefully(text: Column) -> Column:
+    """A list of the inputs that the text holds and, if it is one object, of its digest after them.
 
-def _decoded_input(name: str) -> Column:
-    key, kind = JSON_KEYS[name], REQUEST_INPUTS[name]
-    value = f"get(_objects, 0).{key}"
-    return F.expr(
-        f"""CASE
-            WHEN _settled THEN _quick.{key}
-            WHEN get(_objects, 1).PUBorough = md5(_text) AND ({_TAKES[kind].format(value=value)})
-                THEN try_cast({value} AS {kind})
-        END"""
+    Spark ignores what follows an object, so the text is put into a list that ends with its digest.
+    Anything after the object is then a syntax error, a further element, or hides the digest.
+    """
+    listed = F.concat(F.lit("["), text, F.lit(',{"PUBorough":"'), F.md5(text), F.lit('"}]'))
+    return F.transform(
+        F.from_json(listed, _CAREFUL_SCHEMA, _JSON_OPTIONS),
+        lambda found: F.struct(*(_typed(found[key], name) for name, key in JSON_KEYS.items())),
     )
+
+
+def _typed(value: Column, name: str) -> Column:
+    """A JSON value as the named input, or null if it is of another JSON type."""
+    kind = REQUEST_INPUTS[name]
+    if kind == "string":
+        return value.alias(name)
+    json_type = F.schema_of_variant(value)
+    fits = json_type == "BIGINT"
+    if kind == "double":
+        fits = json_type.rlike("^(BIGINT|DECIMAL|DOUBLE)") | value.cast("string").isin(*_NON_FINITE)
+    return F.when(fits, value.try_cast(kind)).alias(name)

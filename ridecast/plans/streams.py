@@ -10,7 +10,7 @@ from ridecast.functions.times import midnight
 from ridecast.models.store import ModelStore
 from ridecast.plans.inputs import deliver_zone_file, new_layout, stored_topic
 from ridecast.plans.scoring import RETRAINING_DAY
-from ridecast.schemas import REQUEST_INPUTS
+from ridecast.schemas import REQUEST_INPUTS, RIDE_FIELDS
 from ridecast.sources.tables import read_table
 from ridecast.sources.topics import FolderTopic
 from ridecast.streaming import intake, monitors
@@ -122,7 +122,7 @@ def stream_model_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The served model's error over sliding seven-day windows, to show when retraining is due."""
     layout = new_layout(spark, models=data_dir)
     trips, zones = read_table(spark, data_dir, "trips"), read_table(spark, data_dir, "zones")
-    Replay.in_order(trips, "trip_id", layout.finished_rides).run(
+    Replay.in_order(trips.select("trip_id", *RIDE_FIELDS), "trip_id", layout.finished_rides).run(
         partial(monitors.start_model_error, zones, layout, period=AT_ONCE)
     )
     return layout.weekly_errors.read(spark)

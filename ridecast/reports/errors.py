@@ -79,7 +79,8 @@ def worst_misses(features: DataFrame, forest: Forest, places: int = 20) -> DataF
     Spark applies the limit in every task before the shuffle, so a busy borough is no burden.
     """
     scored = forest.score(features).withColumn("abs_error", F.expr("abs(prediction - duration)"))
-    worst_first = Window.partitionBy("puborough").orderBy(F.round("abs_error", 6).desc(), "trip_id")
+    in_millionths = F.rint(F.col("abs_error") * 1e6)
+    worst_first = Window.partitionBy("puborough").orderBy(in_millionths.desc(), "trip_id")
     ranked = scored.select(
         "puborough",
         F.row_number().over(worst_first).alias("place"),

@@ -12,8 +12,9 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from ridecast.functions.bins import bin_number, number_list
 from ridecast.models.forest import Forest
-from ridecast.operators.binning import bin_number, number_list, tally_inputs
+from ridecast.operators.binning import tally_inputs
 from ridecast.schemas import BOROUGH_INPUTS, MODEL_INPUTS
 
 

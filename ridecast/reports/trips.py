@@ -1,6 +1,6 @@
 """What the trips look like before training, and what the feature job does to them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridecast.functions.holidays import is_holiday
@@ -63,21 +63,23 @@ def trip_outcomes(
 
 def column_profile(features: DataFrame) -> DataFrame:
     """Missing values, range, mean, spread and correlation with duration of each numeric column."""
-    columns = [F.col(name).cast("double").alias(name) for name in ("duration", *NUMERIC_INPUTS)]
-    values = features.unpivot(F.col("duration").alias("target"), columns, "column_name", "value")
-    present = is_finite(F.col("value"))
-    usable = values.withColumns(
-        {name: F.when(present, F.col(name)) for name in ("value", "target")}
-    )
-    both_vary = F.expr("min(value) < max(value) AND min(target) < max(target)")
-    return usable.groupBy("column_name").agg(
-        F.count("value").alias("present"),
-        F.count_if(F.isnull("value")).alias("missing"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-        F.avg("value").alias("mean_value"),
-        F.stddev_samp("value").alias("std_value"),
-        F.when(both_vary, F.corr("value", "target")).alias("corr_duration"),
+    profiles = F.array(*map(_profile, ("duration", *NUMERIC_INPUTS)))
+    return features.agg(profiles.alias("columns")).select(F.inline("columns"))
+
+
+def _profile(name: str) -> Column:
+    number = F.col(name).cast("double")
+    value, duration = (F.when(is_finite(number), each) for each in (number, F.col("duration")))
+    both_vary = (F.min(value) < F.max(value)) & (F.min(duration) < F.max(duration))
+    return F.struct(
+        F.lit(name).alias("column_name"),
+        F.count(value).alias("present"),
+        (F.count("*") - F.count(value)).alias("missing"),
+        F.min(value).alias("min_value"),
+        F.max(value).alias("max_value"),
+        F.avg(value).alias("mean_value"),
+        F.stddev_samp(value).alias("std_value"),
+        F.when(both_vary, F.corr(value, duration)).alias("corr_duration"),
     )
 
 

@@ -14,6 +14,8 @@ Result = TypeVar("Result")
 MAX_THREADS = 16
 DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The JVM leaves methods above this size uncompiled, so Spark should not generate them.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

@@ -87,8 +87,8 @@ class PartitionedTable(FileTable):
         """
         computed = materialize(rows)
         changes = computed.select(*self.fields)
-        touched = [value for (value,) in changes.select(self.column).distinct().collect()]
-        if touched:
+        partitions = changes.select(self.column).distinct().selectExpr(f"string({self.column})")
+        if touched := [value for (value,) in partitions.collect()]:
             stored = self.read(rows.sparkSession).where(F.col(self.column).isin(touched))
             merged = stored.join(changes, key, "left_anti").unionByName(changes)
             self._swap_partitions(merged.hint("rebalance", self.column), self.column)

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ridecast.jobs.features import RIDE_FIELDS, check_zone_file
+from ridecast.jobs.features import check_zone_file
 from ridecast.jobs.intake import route_posts
 from ridecast.operators.features import DEFAULT_RULES, FeatureRules, ZoneLookup, trip_features
 from ridecast.operators.messages import decode_inputs
-from ridecast.schemas import FORM_POSTS
+from ridecast.schemas import FORM_POSTS, RIDE_FIELDS
 from ridecast.sources import folders, trip_files
 from ridecast.sources.layout import Layout
 from ridecast.sources.tables import stream_table

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ridecast.models.forest import SCORED
+from ridecast.models.forest import SCORED, Forest
 from ridecast.models.store import ModelStore
 from ridecast.operators.messages import decode_inputs
 from ridecast.session import session_settings
@@ -41,23 +41,26 @@ def start_scoring(
     happen weeks later, ids are never forgotten; they are kept on disk and not in memory.
     """
     forest = ModelStore(spark, layout.models).load(model_id).prepared()
-    unscored = F.col("status") != SCORED
 
     def store_results(requests: DataFrame, name: str) -> None:
         layout.stream_results.append(forest.score(requests), name)
 
     def set_aside(requests: DataFrame, name: str) -> None:
-        layout.unscored_messages.append(requests.where(unscored), name)
+        layout.unscored_messages.append(requests.where(F.col("status") != SCORED), name)
 
     messages = topic.read_stream(spark).drop("topic")
-    decoded = decode_inputs(first_deliveries(messages) if drop_repeats else messages)
-    judged = decoded.withColumn("status", forest.status())
-    requests = judged.withColumn("value", F.when(unscored, F.col("value")))
+    requests = judged_requests(first_deliveries(messages) if drop_repeats else messages, forest)
     checkpoint = layout.checkpoint(f"scoring-{topic.name}")
     with session_settings(spark, _STATE_ON_DISK if drop_repeats else {}):
         return start_stream(requests, to_each(store_results, set_aside), checkpoint, period)
 
 
+def judged_requests(messages: DataFrame, forest: Forest) -> DataFrame:
+    """The messages with their inputs and ``status``. Only the unscorable keep their raw value."""
+    judged = decode_inputs(messages).withColumn("status", forest.status())
+    return judged.withColumn("value", F.when(F.col("status") != SCORED, F.col("value")))
+
+
 def first_deliveries(messages: DataFrame) -> DataFrame:
     """Each message once, however often it comes.
 

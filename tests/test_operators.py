@@ -6,7 +6,8 @@ from collections import defaultdict
 from itertools import accumulate, product
 from statistics import fmean, median_low, pstdev
 
-from ridecast.operators.binning import bin_number, split_points
+from ridecast.functions.bins import bin_number, bin_of_integer
+from ridecast.operators.binning import split_points
 from ridecast.operators.clipping import clip_durations
 from ridecast.operators.ranks import fraction_up, order_statistics, running_totals, upper_middle
 from ridecast.plans import data_reports
@@ -90,6 +91,14 @@ def test_a_number_equal_to_a_cut_lies_in_the_bin_below(spark):
     ]
 
 
+def test_whole_numbers_get_the_same_bins_from_a_list(spark):
+    numbers = [-(2**31), *range(-4, 6), 2**31 - 1, None]
+    rows = frame(spark, {"n": "int"}, [{"n": number} for number in numbers])
+    for cuts in ([], [0], [-2.5, -1.0, 0.2, 0.7, 3.0], [1.5, 1e9], [-math.inf, 2.0]):
+        both = rows.select(bin_of_integer("n", cuts), bin_number("n", cuts)).collect()
+        assert all(listed == searched for listed, searched in both)
+
+
 def test_clipping_across_the_cluster_equals_clipping_in_one_task(spark):
     groups = {
         "stays large": [*range(600, 640), 5000, -(10**9)],
