@@ -19,7 +19,11 @@ from ridecast.sources.workspace import materialize
 CELLS_PER_TASK = 30_000
 
 # A deeper forest would learn the zones' effects by heart and leave nothing for their offsets.
-COARSE_FOREST = ForestSettings(max_depth=10, min_leaf_rows=20, inputs_per_split=len(MODEL_INPUTS))
+COARSE_FOREST = ForestSettings(max_depth=14, min_leaf_rows=20, inputs_per_split=6)
+# A slow zone costs a long ride more than a short one, so its offset counts per predicted minute.
+# The penalty is in minutes too, and weighs about as much as ten rides.
+OFFSET_SCALE = "greatest(prediction, 1)"
+OFFSET_PENALTY = 150.0
 
 
 @dataclass(frozen=True)
@@ -86,7 +90,7 @@ def train_boosted_trees(
 
 @dataclass(frozen=True)
 class ZoneLevelModel:
-    """A forest on the nine inputs, plus minutes for the pickup zone and for the dropoff zone.
+    """A forest on the nine inputs, corrected for the pickup zone and for the dropoff zone.
 
     Hundreds of zones do not fit the bins of a tree, so they explain what the trees leave over.
     """
@@ -98,7 +102,7 @@ class ZoneLevelModel:
     def train(cls, rows: DataFrame, settings: ForestSettings = COARSE_FOREST) -> "ZoneLevelModel":
         """Learn from rows that have the nine inputs and both zone ids."""
         forest = train_forest(rows, settings)
-        return cls(forest, fit_zone_offsets(forest.predict(rows)))
+        return cls(forest, fit_zone_offsets(forest.predict(rows), OFFSET_PENALTY, OFFSET_SCALE))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "ZoneLevelModel":
@@ -113,4 +117,4 @@ class ZoneLevelModel:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add a ``prediction``, which is finite for unseen zones and boroughs too."""
-        return add_zone_offsets(self.forest.predict(rows), self.offsets)
+        return add_zone_offsets(self.forest.predict(rows), self.offsets, OFFSET_SCALE)

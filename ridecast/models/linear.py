@@ -49,33 +49,36 @@ def fit_linear_model(rows: DataFrame, penalty: float = 0.001) -> DataFrame:
     return fitted.select(F.concat_ws("=", "name", "level").alias("term"), "coefficient")
 
 
-def fit_zone_offsets(scored: DataFrame, penalty: float = 10.0) -> DataFrame:
-    """Minutes to add per pickup and dropoff zone, learned jointly from a model's errors."""
+def fit_zone_offsets(scored: DataFrame, penalty: float = 10.0, scale: str = "1") -> DataFrame:
+    """Minutes to add per pickup and dropoff zone, learned jointly from a model's errors.
+
+    A ride gets its zones' offsets ``scale`` times, which is a positive SQL expression.
+    """
     routes = materialize(
         scored.groupBy(*ZONE_SIDES).agg(
-            F.count("*").alias("weight"), F.expr("avg(duration - prediction) AS label")
+            F.count("*").alias("trips"),
+            F.expr(f"sum({scale}) AS weight"),
+            F.expr(f"sum(duration - prediction) / sum({scale}) AS label"),
         )
     )
     offsets = fit_ridge(routes, penalty, list(ZONE_SIDES)).selectExpr(
         "name AS side", "bigint(level) AS locationid", "coefficient AS offset_minutes"
     )
-    ends = routes.unpivot("weight", list(ZONE_SIDES), "side", "locationid")
-    trips = ends.groupBy("side", "locationid").agg(F.sum("weight").alias("trips"))
+    ends = routes.unpivot("trips", list(ZONE_SIDES), "side", "locationid")
+    trips = ends.groupBy("side", "locationid").agg(F.sum("trips").alias("trips"))
     return trips.join(offsets, ["side", "locationid"]).replace(ZONE_SIDES, subset="side")
 
 
-def add_zone_offsets(scored: DataFrame, offsets: DataFrame) -> DataFrame:
+def add_zone_offsets(scored: DataFrame, offsets: DataFrame, scale: str = "1") -> DataFrame:
     """Correct each ``prediction`` by its zones' offsets. A zone without one adds nothing."""
     offsets = broadcast_if_small(offsets)
     for zone_id, side in ZONE_SIDES.items():
         of_side = offsets.where(F.col("side") == side)
-        by_zone = of_side.selectExpr(f"locationid AS {zone_id}", "offset_minutes")
-        scored = (
-            scored.join(by_zone, zone_id, "left")
-            .withColumn("prediction", F.expr("prediction + coalesce(offset_minutes, 0)"))
-            .drop("offset_minutes")
-        )
-    return scored
+        by_zone = of_side.selectExpr(f"locationid AS {zone_id}", f"offset_minutes AS at_{side}")
+        scored = scored.join(by_zone, zone_id, "left")
+    correction = F.expr(f"({scale}) * (coalesce(at_pickup, 0) + coalesce(at_dropoff, 0))")
+    corrected = scored.withColumn("prediction", F.col("prediction") + correction)
+    return corrected.drop("at_pickup", "at_dropoff")
 
 
 def fit_ridge(
