@@ -37,7 +37,7 @@ class Forest:
 
     def can_score(self) -> Column:
         """Whether no input is null or NaN and both boroughs are known. Never null."""
-        return has_all_inputs() & self.knows("puborough") & self.knows("doborough")
+        return self._can_score
 
     def status(self) -> Column:
         """``scored``, or the first reason why the row cannot be."""
@@ -106,6 +106,10 @@ class Forest:
         others = {name: encoded_input(name, value, self.labels) for name, value in instead.items()}
         return list((self._inputs | others).values())
 
+    @cached_property
+    def _can_score(self) -> Column:
+        return has_all_inputs() & self.knows("puborough") & self.knows("doborough")
+
     @cached_property
     def _inputs(self) -> dict[str, Column]:
         return encoded_inputs(self.labels, self.input_order)

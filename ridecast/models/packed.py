@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 FIELDS = ("tree_id", "position", "input_no", "threshold", "left_labels", "mean_duration")
-BYTES_PER_NODE = 36
+BYTES_PER_NODE = 24
 
 _LEVELS_PER_SWEEP = 4
 _REMEMBERED_RIDES = 999_983
@@ -30,7 +30,8 @@ def pack(nodes: pa.Table, label_counts: Mapping[str, int | None]) -> SimpleNames
     """Whole trees or one branch as arrays. ``label_counts`` is None for each numeric input.
 
     In order of position siblings lie side by side, so a ride moves from a node to
-    ``left[node] + goes_right[rule[node] + bin]``. A leaf leads to itself.
+    ``left + goes_right[rule + bin]``, and a leaf leads to itself. What a step needs of a node is
+    kept in one row, since in a large forest the time goes into fetching it from memory.
     """
 
     def column(name: str, default: int = 0) -> np.ndarray:
@@ -59,15 +60,13 @@ def pack(nodes: pa.Table, label_counts: Mapping[str, int | None]) -> SimpleNames
     rule[~is_split] = sum(map(len, goes_right))
     goes_right.append(np.zeros(len(cuts[0]) + 1, bool))
 
+    left = np.where(is_split, 2 * is_split.cumsum() - 1 + tree, np.arange(len(nodes)))
     return SimpleNamespace(
         tree_ids=tree_ids,
         roots=roots,
         cuts=cuts,
         goes_right=np.concatenate(goes_right),
-        input_no=input_no.clip(0).astype(np.intp),
-        rule=rule,
-        left=np.where(is_split, 2 * is_split.cumsum() - 1 + tree, np.arange(len(nodes))),
-        position=column("position"),
+        nodes=np.stack([input_no.clip(0), rule, left, column("position")], axis=1, dtype=np.int32),
         mean_duration=column("mean_duration"),
         remembered=None,
     )
@@ -99,7 +98,8 @@ def leaves(trees: SimpleNamespace, inputs: Sequence[pa.Array]) -> pa.Array:
     """For each ride, the position of the leaf that it reaches in each tree."""
     bins, copies = _distinct(_bins(trees, inputs))
     reached = np.column_stack([_descend(trees, root, bins) for root in trees.roots])
-    return _as_lists(trees.position[reached][copies])
+    *_, position = trees.nodes.T
+    return _as_lists(position[reached][copies])
 
 
 def credits(trees: SimpleNamespace, inputs: Sequence[pa.Array]) -> pa.Array:
@@ -149,13 +149,13 @@ def _descend(
     while len(ride):
         first_bin = ride * bins.shape[1]
         for _ in range(_LEVELS_PER_SWEEP):
-            parent, cell = node, trees.input_no.take(node) + first_bin
-            side = trees.goes_right.take(trees.rule.take(parent) + bins.take(cell))
-            node = trees.left.take(parent) + side
+            input_no, rule, left, _ = trees.nodes.take(node, axis=0).T
+            parent, slot = node, first_bin + input_no
+            node = np.add(left, trees.goes_right.take(rule + bins.take(slot)), dtype=np.intp)
             if minutes is not None:
-                minutes[cell] += trees.mean_duration.take(node) - trees.mean_duration.take(parent)
+                minutes[slot] += trees.mean_duration.take(node) - trees.mean_duration.take(parent)
         reached[ride] = node
-        moving = np.flatnonzero(trees.left.take(node) != node)
+        moving = np.flatnonzero(node != parent)
         ride, node = ride.take(moving), node.take(moving)
     return reached
 

@@ -7,11 +7,12 @@ of cells stops growing with the data.
 """
 
 import math
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridecast.functions.bins import number_list
+from ridecast.functions.bins import bin_number, number_list
 from ridecast.functions.inputs import Labels, label_index
 from ridecast.models.forest import Forest
 from ridecast.models.grid import Grid
@@ -30,8 +31,10 @@ DEFAULT_SETTINGS = ForestSettings()
 
 # Rounding makes whole seconds exact again, so that their sums do not depend on the order of rows.
 _SECONDS = f"rint(duration * {60 * 2**20}) / {2**20}"
-# A row enters a bootstrap sample a Poisson(1) number of times. This list has that distribution.
-_LOTS = [round(2**12 / math.e / math.factorial(times)) for times in range(7)]
+# A row enters a bootstrap sample a Poisson(1) number of times: the bin of a hash among these cuts.
+_POISSON = [
+    (share - 0.5) * 2**32 for share in accumulate(1 / math.e / math.factorial(n) for n in range(9))
+]
 # With more rows than this, a bootstrap sample is empty less than once in 10**17.
 _FEW_ROWS = 40
 
@@ -61,13 +64,12 @@ def bootstrap_cells(
         F.expr(_SECONDS).alias("seconds"),
         F.xxhash64(F.rand(settings.seed), F.lit(settings.seed)).alias("ticket"),
     )
-    lots = ", ".join(f"array_repeat({times}, {count})" for times, count in enumerate(_LOTS))
-    sums = ["count(*) AS rows", "sum(seconds) AS seconds"]
+    sums = [F.count("*").alias("rows"), F.sum("seconds").alias("seconds")]
     for tree in range(settings.trees):
-        drawn = f"concat({lots})[pmod(hash(ticket, {tree}), {sum(_LOTS)})]"
-        times = drawn if settings.bootstrap else "1"
-        sums += [f"sum({times}) AS rows_{tree}", f"sum({times} * seconds) AS seconds_{tree}"]
-    return rides.groupBy("cell").agg(*map(F.expr, sums))
+        times = bin_number(f"hash(ticket, {tree})", _POISSON) if settings.bootstrap else F.lit(1)
+        sums.append(F.sum(times).alias(f"rows_{tree}"))
+        sums.append(F.sum(times * F.col("seconds")).alias(f"seconds_{tree}"))
+    return rides.groupBy("cell").agg(*sums)
 
 
 def _without_empty_samples(cells: DataFrame, settings: ForestSettings) -> DataFrame:
