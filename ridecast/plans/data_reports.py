@@ -33,7 +33,7 @@ def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duration_cutoff_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each possible outlier cut would keep of the raw rides, to judge the 120-minute limit."""
+    """What each possible outlier cut would keep of the raw rides, to weigh the 120-minute limit."""
     return trips.cutoff_profile(read_table(spark, data_dir, "trips"))
 
 

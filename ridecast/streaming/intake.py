@@ -13,7 +13,7 @@ from ridecast.sources.layout import Layout
 from ridecast.sources.tables import stream_table
 from ridecast.sources.topics import Topic
 from ridecast.sources.workspace import materialize
-from ridecast.streaming.runner import start_stream, to_each
+from ridecast.streaming.runner import Batch, start_stream, write_with_each
 
 
 def start_post_routing(
@@ -54,14 +54,16 @@ def start_trip_features(
     lookup = ZoneLookup(materialize(check_zone_file(spark, layout)))
     folders.make_folder(spark, layout.trip_files)
 
-    def store_features(parsed: DataFrame, name: str) -> None:
-        features = trip_features(trip_files.good_records(parsed), lookup, rules)
-        layout.streamed_features.append(features, name)
+    def features(parsed: DataFrame) -> DataFrame:
+        return trip_features(trip_files.good_records(parsed), lookup, rules)
 
-    def set_aside(parsed: DataFrame, name: str) -> None:
-        layout.streamed_bad_lines.append(trip_files.bad_lines(parsed), name)
+    def store(batch: Batch) -> None:
+        write_with_each(
+            batch.rows,
+            lambda rows: layout.streamed_features.append(features(rows), batch.name),
+            lambda rows: layout.streamed_bad_lines.append(trip_files.bad_lines(rows), batch.name),
+        )
 
     lines = trip_files.read_lines(spark, layout.trip_files, streaming=True)
     parsed = trip_files.records_and_bad_lines(lines, RIDE_FIELDS)
-    checkpoint = layout.checkpoint("trip-features")
-    return start_stream(parsed, to_each(store_features, set_aside), checkpoint, period)
+    return start_stream(parsed, store, layout.checkpoint("trip-features"), period)

@@ -24,7 +24,6 @@ class Batch(NamedTuple):
 
 
 Handler = Callable[[Batch], None]
-Writer = Callable[[DataFrame, str], None]
 
 
 def start_stream(
@@ -49,18 +48,13 @@ def start_stream(
     return writer.foreachBatch(on_batch).start()
 
 
-def to_each(*writers: Writer) -> Handler:
-    """Compute a batch once and give it, with its name, to every writer. Skip an empty one."""
-
-    def handle(batch: Batch) -> None:
-        rows = batch.rows.persist()
-        try:
-            # Counting runs every partition, which a stateful stream needs to save its state
-            # even when the stores turn out to have the batch already.
-            if rows.count():
-                writes = (partial(write, rows, batch.name) for write in writers)
-                run_side_by_side(rows.sparkSession, *writes)
-        finally:
-            rows.unpersist()
-
-    return handle
+def write_with_each(rows: DataFrame, *writers: Callable[[DataFrame], None]) -> None:
+    """Compute a batch's rows once and give them to every writer, unless there are none."""
+    rows.persist()
+    try:
+        # Counting runs every partition, which a stateful stream needs to save its state even when
+        # the stores turn out to have the batch already.
+        if rows.count():
+            run_side_by_side(rows.sparkSession, *(partial(write, rows) for write in writers))
+    finally:
+        rows.unpersist()

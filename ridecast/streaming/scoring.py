@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ridecast.models.forest import SCORED, Forest
+from ridecast.models.forest import SCORED
 from ridecast.models.store import ModelStore
 from ridecast.operators.messages import decode_inputs
 from ridecast.session import session_settings
+from ridecast.sources import folders
 from ridecast.sources.layout import Layout
 from ridecast.sources.topics import Topic
-from ridecast.streaming.runner import start_stream, to_each
+from ridecast.streaming.runner import Batch, start_stream, write_with_each
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -40,25 +41,23 @@ def start_scoring(
     With ``drop_repeats`` a message that is delivered again gets no second outcome. Since that can
     happen weeks later, ids are never forgotten; they are kept on disk and not in memory.
     """
-    forest = ModelStore(spark, layout.models).load(model_id).prepared()
-
-    def store_results(requests: DataFrame, name: str) -> None:
-        layout.stream_results.append(forest.score(requests), name)
+    models = ModelStore(spark, layout.models)
+    served = models.load(model_id).prepared()
+    checkpoint = layout.checkpoint(f"scoring-{topic.name}")
 
-    def set_aside(requests: DataFrame, name: str) -> None:
-        layout.unscored_messages.append(requests.where(F.col("status") != SCORED), name)
+    def store(batch: Batch) -> None:
+        begun_with = _first_model_id(spark, f"{checkpoint}/models/{batch.number}", served.model_id)
+        forest = served if begun_with == served.model_id else models.load(begun_with)
+        write_with_each(
+            batch.rows.withColumn("value", F.when(~forest.can_score(), F.col("value"))),
+            lambda rows: layout.stream_results.append(forest.score(rows), batch.name),
+            lambda rows: layout.unscored_messages.append(forest.unscorable(rows), batch.name),
+        )
 
     messages = topic.read_stream(spark).drop("topic")
-    requests = judged_requests(first_deliveries(messages) if drop_repeats else messages, forest)
-    checkpoint = layout.checkpoint(f"scoring-{topic.name}")
+    requests = decode_inputs(first_deliveries(messages) if drop_repeats else messages)
     with session_settings(spark, _STATE_ON_DISK if drop_repeats else {}):
-        return start_stream(requests, to_each(store_results, set_aside), checkpoint, period)
-
-
-def judged_requests(messages: DataFrame, forest: Forest) -> DataFrame:
-    """The messages with their inputs and ``status``. Only the unscorable keep their raw value."""
-    judged = decode_inputs(messages).withColumn("status", forest.status())
-    return judged.withColumn("value", F.when(F.col("status") != SCORED, F.col("value")))
+        return start_stream(requests, store, checkpoint, period)
 
 
 def first_deliveries(messages: DataFrame) -> DataFrame:
@@ -81,3 +80,15 @@ def message_outcomes(spark: SparkSession, layout: Layout) -> DataFrame:
     scored = layout.stream_results.read(spark).withColumn("status", F.lit(SCORED))
     set_aside = decode_inputs(layout.unscored_messages.read(spark)).drop("value")
     return scored.unionByName(set_aside, allowMissingColumns=True)
+
+
+def _first_model_id(spark: SparkSession, folder: str, model_id: int) -> int:
+    """The model that a batch was begun with, which is noted in its folder.
+
+    A batch that was cut short is finished with that model. A newer one may know other boroughs,
+    and would then leave a message both scored and set aside, or neither.
+    """
+    if noted := folders.child_names(spark, folder):
+        return int(noted[0])
+    folders.touch(spark, f"{folder}/{model_id}")
+    return model_id

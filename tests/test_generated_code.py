@@ -12,13 +12,13 @@ from ridecast.models.grid import Grid
 from ridecast.models.training import DEFAULT_SETTINGS, bootstrap_cells
 from ridecast.operators.binning import learn_encoding
 from ridecast.operators.forms import convert_fields
+from ridecast.operators.messages import decode_inputs
 from ridecast.plans.inputs import complete_rows, served_model
 from ridecast.schemas import TRIP_RECORD
 from ridecast.session import session_settings
 from ridecast.sources.tables import read_table
 from ridecast.sources.trip_files import records_and_bad_lines
 from ridecast.sources.workspace import materialize
-from ridecast.streaming.scoring import judged_requests
 
 COMPILED_UP_TO_BYTES = 8000
 
@@ -33,7 +33,7 @@ def converted_posts(spark, data_dir: str) -> DataFrame:
 
 def judged_messages(spark, data_dir: str) -> DataFrame:
     messages = read_table(spark, data_dir, "request_messages")
-    return judged_requests(messages, served_model(spark, data_dir))
+    return served_model(spark, data_dir).unscorable(decode_inputs(messages))
 
 
 def training_cells(spark, data_dir: str) -> DataFrame:

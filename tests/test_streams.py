@@ -3,6 +3,7 @@
 import os
 from dataclasses import replace
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -80,6 +81,19 @@ def test_a_restart_takes_the_new_model_and_scores_nothing_again(spark, layout, t
     assert pairs(layout.stream_results.read(spark), "message_id", "model_id") == {1: 1, 3: 2}
 
 
+def test_a_batch_cut_short_is_finished_with_its_own_model(spark, layout, topic, monkeypatch):
+    only_known_to_newest = message_value(puborough="East")
+    publish(spark, topic, "before", message(1), message(2, only_known_to_newest))
+    with_oldest = partial(start_scoring, spark, layout, topic, model_id=1)
+    crash_when_writing_to(layout.unscored_messages, monkeypatch, with_oldest)
+    publish(spark, topic, "meanwhile", message(3, only_known_to_newest))
+
+    start_scoring(spark, layout, topic).awaitTermination()
+
+    outcomes = message_outcomes(spark, layout)
+    assert pairs(outcomes, "message_id", "model_id") == {1: 1, 2: None, 3: 2}
+
+
 def test_repeats_are_recognised_across_a_crash_and_a_restart(spark, layout, topic, monkeypatch):
     def start():
         return start_scoring(spark, layout, topic, drop_repeats=True)
