@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from ridecast import schemas
 from ridecast.jobs import features, intake, scoring, training
 from ridecast.jobs.progress import as_date
-from ridecast.models.training import ForestSettings
+from ridecast.models.training import DEFAULT_SETTINGS, ForestSettings
 from ridecast.operators.features import DEFAULT_RULES, FeatureRules
 from ridecast.plans.catalog import all_queries
 from ridecast.session import build_session
@@ -43,7 +43,15 @@ OPTIONS = {
     "data_dir": {"help": "a folder with one NAME.parquet per table"},
     "--out": {"help": "a new folder for the result; without it the first rows are shown"},
     "--through": {"type": as_date, "help": "the last date (default: yesterday)"},
-    "--seed": {"type": int, "default": 0},
+    "--features": {
+        "choices": ("rebuilt", "refreshed", "streamed"),
+        "default": "rebuilt",
+        "help": "the table written by process or build-features, by refresh, or by stream-features",
+    },
+    "--seed": {"type": int, "default": DEFAULT_SETTINGS.seed},
+    "--trees": {"type": int, "default": DEFAULT_SETTINGS.trees},
+    "--max-depth": {"type": int, "default": DEFAULT_SETTINGS.max_depth},
+    "--min-leaf-rows": {"type": int, "default": DEFAULT_SETTINGS.min_leaf_rows},
     "--max-minutes": {"type": float, "default": DEFAULT_RULES.max_minutes},
     "--min-minutes": {"type": float},
     "--holiday-years": {
@@ -66,6 +74,7 @@ OPTIONS = {
     "--stream-results": _STORE,
 }
 _RULES = ("--max-minutes", "--min-minutes", "--holiday-years")
+_FOREST = ("--seed", "--trees", "--max-depth", "--min-leaf-rows")
 _TOPIC = ("--source", "--topic")
 
 
@@ -99,8 +108,13 @@ def revise_zones(spark: SparkSession, args: Arguments) -> None:
 
 
 def train(spark: SparkSession, args: Arguments) -> None:
-    """Train a forest on the feature table and save it."""
-    training.train_model(spark, _layout(args), ForestSettings(seed=args.seed))
+    """Train a forest on a feature table and save it."""
+    layout = _layout(args)
+    if args.features == "rebuilt":
+        training.train_model(spark, layout, _settings(args))
+    else:
+        table = layout.file_features if args.features == "refreshed" else layout.streamed_features
+        training.train_model_on(table.read(spark), layout, _settings(args))
 
 
 def import_model(spark: SparkSession, args: Arguments) -> None:
@@ -110,8 +124,7 @@ def import_model(spark: SparkSession, args: Arguments) -> None:
 
 def daily_training(spark: SparkSession, args: Arguments) -> None:
     """Process and train, resuming at the stage that is not finished for the date."""
-    settings = ForestSettings(seed=args.seed)
-    training.run_daily_training(spark, args.ds, _layout(args), _rules(args), settings)
+    training.run_daily_training(spark, args.ds, _layout(args), _rules(args), _settings(args))
 
 
 def ingest(spark: SparkSession, args: Arguments) -> None:
@@ -198,9 +211,9 @@ COMMANDS: dict[Callable[[SparkSession, Arguments], None], tuple[str, ...]] = {
     load_zones: ("base",),
     refresh: ("trips", "base", *_RULES),
     revise_zones: ("trips", "base", *_RULES),
-    train: ("base", "--models", "--seed"),
+    train: ("base", "--features", "--models", *_FOREST),
     import_model: ("saved", "base", "--models"),
-    daily_training: ("ds", "base", "--models", "--seed", *_RULES),
+    daily_training: ("ds", "base", "--models", *_FOREST, *_RULES),
     ingest: ("posts", "batch", "base", "--request-store", *_TOPIC),
     fetch: ("ds", "base", "--request-store"),
     score: ("ds", "base", "--models", "--strict"),
@@ -274,5 +287,11 @@ def _rules(args: Arguments) -> FeatureRules:
     return FeatureRules(args.max_minutes, args.min_minutes, tuple(args.holiday_years))
 
 
+def _settings(args: Arguments) -> ForestSettings:
+    return ForestSettings(
+        trees=args.trees, max_depth=args.max_depth, min_leaf_rows=args.min_leaf_rows, seed=args.seed
+    )
+
+
 def _through(args: Arguments) -> date:
     return args.through or date.today() - timedelta(1)

@@ -41,7 +41,7 @@ def score_requests(spark: SparkSession, ds: Days, layout: Layout, *, strict: boo
     the job instead, before anything is written.
     """
     days = _as_dates(ds)
-    forest = ModelStore(spark, layout.models).load()
+    forest = ModelStore(spark, layout.models).load().prepared()
     requests = layout.daily_requests.read_days(spark, days)
     unscorable = forest.unscorable(requests)
     if strict and (example := unscorable.first()):
@@ -104,9 +104,13 @@ def daily_summary(spark: SparkSession, layout: Layout) -> DataFrame:
 
 def score_backlog(requests: DataFrame, layout: Layout) -> DataFrame:
     """The results for requests of any dates, scored in one go. The unscorable are set aside."""
-    forest = ModelStore(requests.sparkSession, layout.models).load()
-    write_table(forest.unscorable(requests), layout.unscored_backlog)
-    return write_table(forest.score(requests), layout.backlog_results)
+    forest = ModelStore(requests.sparkSession, layout.models).load().prepared()
+    results, _ = run_side_by_side(
+        requests.sparkSession,
+        lambda: write_table(forest.score(requests), layout.backlog_results),
+        lambda: write_table(forest.unscorable(requests), layout.unscored_backlog),
+    )
+    return results
 
 
 def rescore(

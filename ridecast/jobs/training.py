@@ -52,7 +52,14 @@ def train_model(
     spark: SparkSession, layout: Layout, settings: ForestSettings = DEFAULT_SETTINGS
 ) -> Trained:
     """Train a forest on the feature table and save it as the model that is served from now on."""
-    features = read_features(spark, layout)
+    return train_model_on(read_features(spark, layout), layout, settings)
+
+
+def train_model_on(
+    features: DataFrame, layout: Layout, settings: ForestSettings = DEFAULT_SETTINGS
+) -> Trained:
+    """The same for any stored features, such as those kept current by deliveries or a stream."""
+    spark = features.sparkSession
     (rows, used), forest = run_side_by_side(
         spark,
         features.agg(F.count("*"), F.count_if(has_all_inputs())).first,

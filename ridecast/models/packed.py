@@ -149,7 +149,7 @@ def _descend(
     while len(ride):
         first_bin = ride * bins.shape[1]
         for _ in range(_LEVELS_PER_SWEEP):
-            input_no, rule, left, _ = trees.nodes.take(node, axis=0).T
+            input_no, rule, left = trees.nodes.take(node, axis=0).T[:3]
             parent, slot = node, first_bin + input_no
             node = np.add(left, trees.goes_right.take(rule + bins.take(slot)), dtype=np.intp)
             if minutes is not None:

@@ -55,10 +55,17 @@ def grow_subtree(table: pa.Table, rules: Rules) -> pa.Table:
         drawn = rng.random((inputs, len(rows))).argsort(axis=0)[: rules.inputs_per_split]
         may_split = (rows >= 2 * rules.min_leaf_rows) & (depth < rules.max_depth)
         splits = _best_splits(cells, bins, drawn, may_split, rules)
-        levels.append((positions, np.full(len(rows), depth), rows, seconds, *splits))
+        nodes = {
+            "tree_id": np.full(len(rows), tree_id, np.int32),
+            "position": positions.astype(np.int32),
+            "depth": np.full(len(rows), depth, np.int32),
+            "rows": rows.astype(np.int64),
+            "seconds": seconds,
+        }
+        levels.append(pa.table(nodes | _as_columns(splits)))
         cells = _move_to_children(cells, bins, splits)
         positions, depth = (2 * positions[splits.gain > 0, None] + [1, 2]).ravel(), depth + 1
-    return _node_table(tree_id, *map(np.concatenate, zip(*levels)))
+    return pa.concat_tables(levels)
 
 
 def _move_to_children(cells: Cells, bins: np.ndarray, splits: Splits) -> Cells:
@@ -72,20 +79,15 @@ def _move_to_children(cells: Cells, bins: np.ndarray, splits: Splits) -> Cells:
     return cells._replace(node=child_by_bin.take(cells.node * child_by_bin.shape[1] + own_bin))
 
 
-def _node_table(tree_id, position, depth, rows, seconds, gain, input_no, goes_left) -> pa.Table:
-    ends = np.append(0, goes_left.sum(axis=1).cumsum())
-    return pa.table(
-        {
-            "tree_id": np.full(len(rows), tree_id, np.int32),
-            "position": position.astype(np.int32),
-            "depth": depth.astype(np.int32),
-            "rows": rows.astype(np.int64),
-            "seconds": seconds,
-            "gain": pa.array(gain, mask=gain == 0),
-            "input_no": pa.array(input_no.astype(np.int32), mask=gain == 0),
-            "left_bins": pa.ListArray.from_arrays(ends, goes_left.nonzero()[1].astype(np.int32)),
-        }
-    )
+def _as_columns(splits: Splits) -> dict[str, pa.Array]:
+    is_leaf = splits.gain == 0
+    ends = np.append(0, splits.goes_left.sum(axis=1).cumsum())
+    _, left_bins = splits.goes_left.nonzero()
+    return {
+        "gain": pa.array(splits.gain, mask=is_leaf),
+        "input_no": pa.array(splits.input_no.astype(np.int32), mask=is_leaf),
+        "left_bins": pa.ListArray.from_arrays(ends, left_bins.astype(np.int32)),
+    }
 
 
 def _best_splits(

@@ -55,7 +55,10 @@ def live_topic_scoring(spark: SparkSession, data_dir: str, period: float = 0.5)
 def stream_restart_new_model(
     spark: SparkSession, data_dir: str, switch: date = RETRAINING_DAY
 ) -> DataFrame:
-    """The results of a stream that runs on the oldest model and resumes on the newest."""
+    """The results of a stream that runs on the oldest model and resumes on the newest.
+
+    It is then started once more, which adds nothing since no message is new.
+    """
     layout = new_layout(spark, models=data_dir)
     messages = read_table(spark, data_dir, "request_messages")
     replay = Replay.of_rows(messages, F.col("timestamp") >= midnight(switch), 2, layout.messages)
@@ -63,6 +66,7 @@ def stream_restart_new_model(
     replay.run(partial(start, model_id=ModelStore(spark, data_dir).oldest_id()), deliveries=1)
     replay.deliver()
     replay.run(start)
+    replay.run(start)
     results = layout.stream_results.read(spark)
     return results.select("message_id", "timestamp", "model_id", "prediction")
 

@@ -1,6 +1,8 @@
 """How far saved models are from the real durations in the feature rows, and where."""
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from ridecast.models.forest import Forest
 from ridecast.schemas import BOROUGH_INPUTS
 from ridecast.session import run_side_by_side
 
+MODELS_PER_PASS = 3
 SEGMENT_INPUTS = ("pickup_time", "day_of_week", "month", "is_holiday")
 TIE_MINUTES = 0.000001
 
@@ -27,7 +30,15 @@ def error_measures(prediction: str = "prediction") -> list[Column]:
 
 
 def model_errors(features: DataFrame, forests: Sequence[Forest]) -> DataFrame:
-    """One row per model with its coverage and its errors, from a single pass over the rides."""
+    """One row per model with its coverage and its errors.
+
+    A pass over the rides serves a few models, so that no task has to hold all that were ever saved.
+    """
+    passes = (_errors_in_one_pass(features, some) for some in batched(forests, MODELS_PER_PASS))
+    return reduce(DataFrame.unionByName, passes)
+
+
+def _errors_in_one_pass(features: DataFrame, forests: Sequence[Forest]) -> DataFrame:
     per_model = []
     for forest in run_side_by_side(features.sparkSession, *(each.prepared for each in forests)):
         name = f"by_model_{len(per_model)}"

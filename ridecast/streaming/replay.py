@@ -77,11 +77,10 @@ class Replay:
             for start in starts:
                 queries.append(start())
                 running.callback(queries[-1].stop)
-            for remaining in range(len(self._waiting[:deliveries]), -1, -1):
-                for query in queries:
-                    query.processAllAvailable()
-                if remaining:
-                    self.deliver()
+            _wait_for(queries)
+            for _ in range(len(self._waiting) if deliveries is None else deliveries):
+                self.deliver()
+                _wait_for(queries)
 
     def run_with_restart(self, *starts: Start) -> None:
         """Feed all deliveries. The first is there at the start, the last comes during a stop."""
@@ -89,3 +88,8 @@ class Replay:
         self.run(*starts, deliveries=len(self._waiting) - 1)
         self.deliver()
         self.run(*starts)
+
+
+def _wait_for(queries: list[StreamingQuery]) -> None:
+    for query in queries:
+        query.processAllAvailable()

@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 
 from ridecast.cli import parse_arguments
+from ridecast.models.store import ModelStore
 from ridecast.schemas import FORM_POSTS, TRIPS
 from ridecast.sources.layout import Layout
 from tests.odd_rows import GOOD_LINE
@@ -63,7 +64,9 @@ def test_the_commands_keep_the_feature_table_current(spark, run, tmp_path):
     write_file(layout.zone_file, ["3,West,,"])
     run(f"revise-zones {trips} {base} --max-minutes 30")
     run(f"build-features {trips} {base}")
+    run(f"train {base} --features refreshed --trees 2")
 
+    assert column(ModelStore(spark, layout.models).load().nodes, "mean_duration") == [10.0] * 2
     assert column(spark.read.parquet(layout.features), "doborough") == ["West"] * 2
     assert pairs(layout.file_features.read(spark), "trip_id", "doborough") == {1: "West"}
 

@@ -16,6 +16,7 @@ from ridecast.models.store import ModelStore
 from ridecast.models.trees import nodes_of_trees, with_positions
 from ridecast.models.walker import BroadcastWalker, ShuffleWalker, WalkLimits
 from ridecast.operators.features import trip_features
+from ridecast.reports.errors import model_errors
 from ridecast.schemas import MODEL_INPUTS, MODEL_NODES, MODEL_TREES, REQUESTS, TRIPS
 from tests.plain_trees import PlainForest, random_tree
 from tests.support import (
@@ -170,6 +171,22 @@ def test_loading_stops_if_a_part_of_the_model_is_missing(spark, tmp_path, missin
         ModelStore(spark, write_tables(tmp_path, **tables)).load().prepared()
 
 
+def test_many_models_are_evaluated_a_few_at_a_time(spark, lookup, layout):
+    features = trip_features(frame(spark, TRIPS, [trip(1), trip(2, pulocationid=5)]), lookup)
+    saved = ModelStore(spark, layout.models).load_all()
+    forests = [replace(each, model_id=no) for no, each in enumerate(saved * 2)]
+
+    errors = model_errors(features, forests)
+
+    assert plan_of(errors).count("ArrowEvalPython") == 2
+    assert sorted(errors.select("model_id", "scored", "mae").collect()) == [
+        (0, 1, 0.0),
+        (1, 2, 10.0),
+        (2, 1, 0.0),
+        (3, 2, 10.0),
+    ]
+
+
 def test_a_refreshed_forest_can_be_saved_and_served(spark, lookup, layout, tmp_path):
     trips = [trip(no, 60 * no) for no in range(5)]
     trips += [trip(no, trip_distance=9.0) for no in range(5, 9)]
