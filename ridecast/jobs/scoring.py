@@ -31,7 +31,7 @@ def fetch_requests(spark: SparkSession, ds: Days, layout: Layout) -> None:
     """Replace each date's request folder with the stored requests stamped on that date."""
     days = _as_dates(ds)
     stored = layout.request_store.read_between(spark, days[0], days[-1])
-    layout.daily_requests.put(stored.where(F.col("ds").isin(days)).hint("rebalance", "ds"), days)
+    layout.daily_requests.put(stored.hint("rebalance", "ds"), days)
 
 
 def score_requests(spark: SparkSession, ds: Days, layout: Layout, *, strict: bool = False) -> None:
@@ -69,9 +69,9 @@ def catch_up(
 ) -> dict[str, list[date]]:
     """Fetch, score and publish every date from ``start`` on that has requests, except what is done.
 
-    A stage begins only when the one before has finished all dates, so no date is published ahead
-    of an unfinished earlier one. Results after ``publish_through`` are held back for a later run.
-    Returns the dates that each stage did.
+    A stage begins only when the one before has finished all dates, and the store takes them in
+    order, so no date is published ahead of an unfinished earlier one. Results after
+    ``publish_through`` are held back for a later run. Returns the dates that each stage did.
     """
     progress, done = Progress(spark, layout.progress), {}
     first = progress.first_unfinished("publish", as_date(start))

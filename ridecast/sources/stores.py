@@ -109,10 +109,23 @@ class DailyTable(PartitionedTable):
         return self._read_partitions(spark, [written[str(day)] for day in days])
 
     def put(self, rows: DataFrame, values: Collection[date]) -> None:
-        super().put(rows, values)
-        spark = rows.sparkSession
-        for day in set(map(str, values)) - self._partitions(spark, "ds").keys():
-            folders.make_folder(spark, f"{self.path}/ds={day}")
+        """Make these dates hold exactly these rows. New dates appear in order, earliest first."""
+        written = self._partitions(rows.sparkSession, "ds")
+        days = sorted({str(day) for day in values})
+        if again := [day for day in days if day in written]:
+            super().put(rows.where(F.col("ds").isin(again)), again)
+        if new := [day for day in days if day not in written]:
+            self._add_in_order(rows.where(F.col("ds").isin(new)), new)
+
+    def _add_in_order(self, rows: DataFrame, days: list[str]) -> None:
+        """Write all dates out of sight, since Spark would commit their folders in any order."""
+        spark, pending = rows.sparkSession, f"{self.path}/_pending/{days[0]}"
+        writer = rows.select(*self.fields).write.option("partitionOverwriteMode", "static")
+        writer.save(pending, self.format, "overwrite", "ds", **_FULL_TIMES)
+        for name in (f"ds={day}" for day in days):
+            if not folders.exists(spark, f"{pending}/{name}"):
+                folders.make_folder(spark, f"{pending}/{name}")
+            folders.move(spark, f"{pending}/{name}", f"{self.path}/{name}")
 
 
 class AppendTable(FileTable):
@@ -182,9 +195,11 @@ class ConnectorTable:
         self._save(rows)
 
     def put(self, rows: DataFrame, values: Collection[date]) -> None:
-        """Add those results of the given dates that the store does not hold yet."""
-        stored = self.read(rows.sparkSession).where(F.col("ds").isin(*values))
-        self._save(materialize(rows.join(stored, "request_id", "left_anti").select(*self.fields)))
+        """Add those results that the store does not hold yet, one date after the other."""
+        for of_day in (F.col("ds") == day for day in sorted(values)):
+            stored = self.read(rows.sparkSession).where(of_day)
+            missing = rows.where(of_day).join(stored, "request_id", "left_anti")
+            self._save(materialize(missing.select(*self.fields)))
 
     def upsert(self, rows: DataFrame, key: str) -> DataFrame:
         """Refuse, since Spark has no general way to replace rows behind a connector."""

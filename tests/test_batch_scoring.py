@@ -8,9 +8,10 @@ import pytest
 
 from ridecast.jobs import intake, scoring
 from ridecast.schemas import FORM_POSTS, REQUESTS, RESULTS
+from ridecast.sources import folders
 from ridecast.sources.layout import Layout
 from ridecast.sources.stores import AppendTable, ConnectorTable, DailyTable
-from tests.support import USUAL_INPUTS, column, frame, pairs, request, write_file
+from tests.support import USUAL_INPUTS, column, frame, pairs, plan_of, request, write_file
 
 DAY = date(2020, 3, 5)
 NEXT_DAY = date(2020, 3, 6)
@@ -134,6 +135,24 @@ def test_catching_up_resumes_at_the_failed_stage(spark, layout, monkeypatch):
     assert column(layout.result_store.read(spark), "request_id") == [5, 6]
 
 
+def test_an_interrupted_publish_leaves_no_gap_in_the_dates(spark, layout, monkeypatch):
+    store(spark, layout, [request(day, f"2020-03-0{day}") for day in range(5, 10)])
+    move = folders.move
+
+    def failing(spark, source, target):
+        if target == f"{layout.result_store.path}/ds=2020-03-07":
+            raise OSError("the store is down")
+        move(spark, source, target)
+
+    with monkeypatch.context() as outage, pytest.raises(OSError, match="down"):
+        outage.setattr(folders, "move", failing)
+        scoring.catch_up(spark, DAY, layout)
+    assert column(layout.result_store.read(spark), "request_id") == [5, 6]
+
+    scoring.catch_up(spark, DAY, layout)
+    assert column(layout.result_store.read(spark), "request_id") == [5, 6, 7, 8, 9]
+
+
 def test_catching_up_takes_in_a_date_whose_first_requests_came_late(spark, layout):
     store(spark, layout, [request(1, "2020-03-04"), request(2, "9999-12-31 23:59")])
     scoring.catch_up(spark, "2020-03-04", layout)
@@ -153,6 +172,12 @@ def test_fetching_a_date_lists_no_other_dates_files(spark, layout):
     assert all(f"ds={DAY}" in file for file in stored.inputFiles())
 
 
+def test_an_undivided_store_is_filtered_in_the_scan(spark, sample_dir):
+    undivided = AppendTable(f"{sample_dir}/ride_requests.parquet", REQUESTS)
+    plan = plan_of(undivided.read_between(spark, DAY, DAY))
+    assert "GreaterThanOrEqual(timestamp,2020-03-05T00:00)" in plan
+
+
 def test_rescoring_upserts_recent_dates_and_leaves_older_files_alone(spark, layout):
     recent = [request(2), request(3, puborough="West"), request(4, puborough="East")]
     store(spark, layout, [request(1, "2020-03-04"), *recent])
