@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridecast.models.grid import Grid
@@ -24,6 +24,7 @@ UNORDERED_INPUTS = [MODEL_INPUTS.index(name) for name in BOROUGH_INPUTS]
 
 # Subtrees are dealt out by hash, so spare tasks keep two of them from meeting in one.
 _TASKS_PER_LARGE_NODE = 4
+_TOTALS = ("cells", "rows", "seconds")
 _GROWN_NODES = (
     "tree_id int, position int, depth int, rows bigint, seconds double,"
     " gain double, input_no int, left_bins array<int>"
@@ -72,20 +73,28 @@ def grow_trees(cells: DataFrame, rides: int, grid: Grid, settings: ForestSetting
     if cells_at_most <= settings.cells_per_task:
         return _finish_subtrees(samples.repartitionById(settings.trees, "tree_id"), grid, settings)
 
+    nodes = materialize(samples.groupBy(*NODE_KEY, "depth").agg(*_totals()))
     levels, tasks = [], settings.trees
-    while count := (large := materialize(_large_nodes(samples, settings))).count():
+    while count := (large := nodes.where(F.col("cells") > settings.cells_per_task)).count():
         levels.append(materialize(_best_splits(samples, large, grid, settings)))
-        samples = _move_to_children(samples, levels[-1], grid)
+        samples, nodes = _move_to_children(samples, levels[-1], grid), _children(levels[-1])
         tasks += _TASKS_PER_LARGE_NODE * count
     subtrees = _finish_subtrees(samples.repartition(tasks, *NODE_KEY), grid, settings)
-    return reduce(DataFrame.unionByName, levels, subtrees)
+    return reduce(DataFrame.union, (level.select(subtrees.columns) for level in levels), subtrees)
 
 
-def _large_nodes(samples: DataFrame, settings: ForestSettings) -> DataFrame:
-    nodes = samples.groupBy(*NODE_KEY, "depth").agg(
-        F.count("*").alias("cells"), F.sum("rows").alias("rows"), F.sum("seconds").alias("seconds")
+def _totals() -> list[Column]:
+    return [F.count("*").alias("cells"), *(F.sum(name).alias(name) for name in ("rows", "seconds"))]
+
+
+def _children(level: DataFrame) -> DataFrame:
+    """The children of the nodes that were split. Their totals need no pass over the cells."""
+    left = ", ".join(f"left_{name}" for name in _TOTALS)
+    right = ", ".join(f"{name} - left_{name}" for name in _TOTALS)
+    both = F.expr(f"stack(2, 2 * position + 1, {left}, 2 * position + 2, {right})")
+    return level.where("input_no IS NOT NULL").select(
+        "tree_id", (F.col("depth") + 1).alias("depth"), both.alias("position", *_TOTALS)
     )
-    return nodes.where(F.col("cells") > settings.cells_per_task).drop("cells")
 
 
 def _best_splits(
@@ -109,7 +118,7 @@ def _best_splits(
     histograms = (
         samples.join(broadcast_if_small(drawn), NODE_KEY)
         .groupBy(*NODE_KEY, input_no, grid.bin(F.col("cell"), input_no).alias("bin"))
-        .agg(F.sum("rows").alias("rows"), F.sum("seconds").alias("seconds"))
+        .agg(*_totals())
     )
     mean = F.when(input_no.isin(UNORDERED_INPUTS), F.col("seconds") / F.col("rows"))
     up_to_bin = Window.partitionBy(*NODE_KEY, input_no).orderBy(mean, "bin")
@@ -117,9 +126,9 @@ def _best_splits(
         *NODE_KEY,
         input_no,
         F.sort_array(F.collect_list("bin").over(up_to_bin)).alias("left_bins"),
-        F.sum("rows").over(up_to_bin).alias("left_rows"),
-        F.sum("seconds").over(up_to_bin).alias("left_seconds"),
+        *(F.sum(name).over(up_to_bin).alias(f"left_{name}") for name in _TOTALS),
     )
+    split = F.struct("gain", "input_no", "left_bins", *(f"left_{name}" for name in _TOTALS))
     gap = F.expr("left_seconds / left_rows - try_divide(seconds - left_seconds, rows - left_rows)")
     best = (
         cuts.join(nodes, NODE_KEY)
@@ -127,7 +136,7 @@ def _best_splits(
         .withColumn("gain", gap * gap * F.expr("left_rows / rows * (rows - left_rows) / rows"))
         .where("gain > 0")
         .groupBy(*NODE_KEY)
-        .agg(F.max(F.struct("gain", "input_no", "left_bins")).alias("split"))
+        .agg(F.max(split).alias("split"))
     )
     return nodes.join(best.select(*NODE_KEY, "split.*"), NODE_KEY, "left")
 
