@@ -8,7 +8,6 @@ from ridecast.models.trees import nodes_of_trees
 from ridecast.schemas import MODEL_INPUTS, MODEL_NODES
 from ridecast.sources import folders
 from ridecast.sources.tables import read_parquet, read_table, table_path
-from ridecast.sources.workspace import in_one_task_if_tiny
 
 
 class ModelStore:
@@ -89,8 +88,8 @@ class ModelStore:
     def _nodes(self, model_id: int) -> DataFrame:
         if folders.exists(self._spark, self._nodes_path(model_id)):
             nodes = read_parquet(self._spark, self._nodes_path(model_id), MODEL_NODES)
-            return in_one_task_if_tiny(nodes)
+            return nodes
         if folders.exists(self._spark, table_path(self._folder, "model_trees")):
             trees = read_table(self._spark, self._folder, "model_trees")
-            return nodes_of_trees(in_one_task_if_tiny(trees.where(F.col("model_id") == model_id)))
+            return nodes_of_trees(trees.where(F.col("model_id") == model_id))
         raise LookupError(f"model {model_id} has no trees in {self._folder}")

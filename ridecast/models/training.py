@@ -20,7 +20,6 @@ from ridecast.models.growth import UNORDERED_INPUTS, ForestSettings, grow_trees
 from ridecast.operators.binning import learn_encoding
 from ridecast.schemas import MODEL_INPUTS, MODEL_NODES
 from ridecast.sources.workspace import (
-    in_one_task_if_tiny,
     materialize,
     new_work_folder,
     scratch_space,
@@ -51,7 +50,7 @@ def train_forest(rows: DataFrame, settings: ForestSettings = DEFAULT_SETTINGS) -
         if rides <= _FEW_ROWS:
             cells = _without_empty_samples(cells, settings)
         nodes = _as_model_nodes(grow_trees(cells, rides, grid, settings), grid)
-        return Forest(labels, MODEL_INPUTS, in_one_task_if_tiny(write_table(nodes, folder)))
+        return Forest(labels, MODEL_INPUTS, write_table(nodes, folder))
 
 
 def bootstrap_cells(

@@ -13,7 +13,6 @@ from ridecast.functions.inputs import has_all_inputs
 from ridecast.functions.times import seconds_between
 from ridecast.operators.joins import broadcast_if_small, row_bytes
 from ridecast.schemas import DROPOFF, PICKUP
-from ridecast.sources.workspace import in_one_task_if_tiny
 
 
 @dataclass(frozen=True)
@@ -41,7 +40,7 @@ class ZoneLookup:
 
     def __init__(self, zones: DataFrame):
         boroughs = zones.select("locationid", "borough")
-        ids = in_one_task_if_tiny(boroughs).groupBy("locationid")
+        ids = boroughs.groupBy("locationid")
         by_id = ids.agg(F.count("*").alias("copies"), F.sum(row_bytes()).alias("size"))
         repeated, size = by_id.selectExpr(
             "min(locationid) FILTER (WHERE copies > 1)", "coalesce(sum(size), 0)"

@@ -1,9 +1,13 @@
-"""Broadcasting behind a check of size."""
+"""Joins that hold at any size: broadcasts behind a check, and shuffles that split hot keys."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridecast.session import shuffle_partitions
+
 BROADCAST_LIMIT_BYTES = 64 * 2**20
+MAX_HOT_KEYS = 10_000
+MIN_ROWS_PER_SALT = 100
 
 
 def row_bytes() -> Column:
@@ -19,3 +23,38 @@ def broadcast_if_small(rows: DataFrame, size: int | None = None) -> DataFrame:
     if size is None:
         size = rows.agg(F.sum(row_bytes())).first()[0] or 0
     return F.broadcast(rows) if size <= BROADCAST_LIMIT_BYTES else rows
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: Column | str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join on ``key`` in which the rows of a hot key go to many tasks.
+
+    The most frequent keys are split by a hash of ``spread_by``, and their rows of ``lookup`` are
+    copied to every part. Any other key has at most one in ``MAX_HOT_KEYS`` of the rows. The keys of
+    ``rows`` are read twice, so they should be stored or cheap to derive.
+    """
+    hot = _hot_keys(rows, key)
+    salts = F.coalesce("_salts", F.lit(1))
+    spread = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    copied = lookup.join(hot, key, "left").withColumn("_salt", every_salt)
+    return spread.drop("_salts").join(copied.drop("_salts"), [key, "_salt"], how).drop("_salt")
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: Column | str, how: str = "inner"
+) -> DataFrame:
+    """Broadcast the stored table ``lookup`` if it measures small, or else use ``salted_join``."""
+    if (lookup.agg(F.sum(row_bytes())).first()[0] or 0) <= BROADCAST_LIMIT_BYTES:
+        return rows.join(F.broadcast(lookup), key, how)
+    return salted_join(rows, lookup, key, spread_by, how)
+
+
+def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The number of parts, ``_salts``, for each of at most ``MAX_HOT_KEYS`` keys."""
+    counts = rows.groupBy(key).agg(F.count("*").alias("_rows"))
+    frequent = counts.where(F.col("_rows") > MIN_ROWS_PER_SALT).orderBy(F.desc("_rows"), key)
+    most = F.lit(4 * shuffle_partitions(rows.sparkSession))
+    salts = F.least(F.ceil(F.col("_rows") / MIN_ROWS_PER_SALT), most)
+    return F.broadcast(frequent.limit(MAX_HOT_KEYS).select(key, salts.alias("_salts")))

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from ridecast.sources import folders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-TINY_TABLE_BYTES = 512 * 2**10
 
 _made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
 
@@ -66,10 +65,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage and lets several readers share the work. The planner then knows the true
     size of the rows, so a join broadcasts them if they are small and shuffles them if not.
     """
-    return in_one_task_if_tiny(write_table(rows, new_work_folder(rows.sparkSession, "table")))
+    return write_table(rows, new_work_folder(rows.sparkSession, "table"))
 
 
-def in_one_task_if_tiny(stored: DataFrame) -> DataFrame:
-    """Let a single task read a table whose files are tiny, which spares the shuffles after it."""
-    size = stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return stored.coalesce(1) if size <= TINY_TABLE_BYTES else stored
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and remove the work tables that it made on the way."""
+    folder = new_work_folder(spark, "table")
+    with scratch_space(spark):
+        return write_table(compute(), folder)

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from ridecast.functions.text import matches, read_as
 from ridecast.schemas import ZONES
-from ridecast.sources.workspace import in_one_task_if_tiny
 
 GOOD, BAD_LINE, CONFLICTING_ID = "good", "bad_line", "conflicting_id"
 
@@ -16,7 +15,7 @@ _HEADER_PATTERN = r'(?i)"?LocationID"?,.*'
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Each ``line`` of the lookup file, or of a folder with its parts."""
-    return in_one_task_if_tiny(spark.read.text(path).toDF("line"))
+    return spark.read.text(path).toDF("line")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -45,7 +44,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 def good_zones(parsed: DataFrame) -> DataFrame:
     """The zones among parsed lines, each id once, so that no lookup can multiply trips."""
     good = parsed.where(F.col("status") == GOOD).select(*ZONES)
-    return in_one_task_if_tiny(good).distinct()
+    return good.distinct()
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:

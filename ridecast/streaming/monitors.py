@@ -20,7 +20,7 @@ from ridecast.schemas import DROPOFF, FEATURES, TRIPS
 from ridecast.sources.layout import Layout
 from ridecast.sources.tables import stream_table
 from ridecast.sources.topics import Topic
-from ridecast.sources.workspace import in_one_task_if_tiny, materialize, write_table
+from ridecast.sources.workspace import materialize, write_table
 from ridecast.streaming.runner import Batch, start_stream
 
 WINDOW_DAYS = 7
@@ -91,7 +91,7 @@ def _totals_so_far(
     earlier, own = (f"{checkpoint}/totals/{each % 2}" for each in (number - 1, number))
     if number:
         amounts = amounts.union(amounts.sparkSession.read.schema(amounts.schema).parquet(earlier))
-    return in_one_task_if_tiny(write_table(add_up(amounts), own))
+    return write_table(add_up(amounts), own)
 
 
 def _sum_by_hour(amounts: DataFrame) -> DataFrame:
