@@ -67,9 +67,9 @@ def score_texts(
 ) -> DataFrame:
     """``doc_id`` and, under each model's name, a struct of ``symbols``, ``known`` and ``score``.
 
-    ``known`` counts the keys that the model has, and ``score`` is the log10 probability of the whole
-    text. Every row gets its own result, also if its id is null or repeated. All models share one
-    pass over the texts, and at most ``head_bytes`` of each are broadcast.
+    ``known`` counts the keys that the model has, and ``score`` is the log10 probability of the
+    whole text. Every row gets its own result, also if its id is null or repeated. All models share
+    one pass over the texts, and at most ``head_bytes`` of each are broadcast.
     """
     visits = [_visit_head(model, head_bytes).alias(name) for name, model in models.items()]
     row = F.monotonically_increasing_id().alias("_row")

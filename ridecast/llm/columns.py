@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def in_fold(fold: int, folds: int) -> Column:
-    """Whether the CRC-32 of ``doc_id`` as text leaves the remainder ``fold``; null without an id."""
+    """Whether the CRC-32 of ``doc_id`` as text has the remainder ``fold``; null without an id."""
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold
 
 

@@ -65,7 +65,7 @@ def _stored(edges: DataFrame) -> DataFrame:
 def _contracted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each batch of edges by stars that connect the same nodes, which saves whole steps."""
     for batch in batches:
-        nodes, ends = np.unique([column.to_numpy() for column in batch.columns], return_inverse=True)
+        nodes, ends = np.unique([each.to_numpy() for each in batch.columns], return_inverse=True)
         roots = np.arange(len(nodes))
         while np.any(ends[0] != ends[1]):
             np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))

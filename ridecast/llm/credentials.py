@@ -5,7 +5,7 @@ value assigned to ``password``, are always reported. Weak kinds, such as a user
 reported only if a complementary part lies near them in the same scope. A scope ends at a blank
 line, a ``[section]`` header or a ``---`` line.
 
-Everything here is built-in Spark SQL. Texts are read once and only the places of parts are shuffled.
+All of it is built-in Spark SQL. Texts are read once and only the places of parts are shuffled.
 """
 
 import operator
@@ -73,7 +73,12 @@ KINDS = (
         hints=_SIGNS,
     ),
     Kind("userinfo", SECRET, r"(?<=://)[^\s/:@]++:[^\s/@]++(?=@)", hints=("://",)),
-    Kind("base64", SECRET, "(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{32,}={0,2}", check="^(?=.*[a-z])(?=.*[A-Z])"),
+    Kind(
+        "base64",
+        SECRET,
+        "(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{32,}={0,2}",
+        check="^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9+])",
+    ),
     Kind("url", ENDPOINT, r"""(?i)\b[a-z][a-z0-9+]{1,15}://[^\s"'<>]+""", hints=("://",)),
     Kind(
         "host",
@@ -99,8 +104,8 @@ def find_credentials(
     empty text has no spans. Rows with the same id and text are reported once.
     """
     parts = materialize(_parts(docs, kinds))
-    links = _links(parts, reach)
-    reported = parts.join(links, "part", "left").where(F.col("strong") | F.col("linked").isNotNull())
+    joined = parts.join(_links(parts, reach), "part", "left")
+    reported = joined.where(F.col("strong") | F.col("linked").isNotNull())
     linked = F.coalesce("linked", F.array()).alias("linked")
     return reported.select("doc_id", "kind", "role", "strong", "start", "end", "scope", linked)
 
@@ -126,14 +131,15 @@ def _matches(kind: Kind) -> Column:
         )
 
     hinted = reduce(operator.or_, map(text.contains, kind.hints)) if kind.hints else F.lit(True)
-    return F.when(hinted & text.rlike(kind.pattern), F.transform(pieces, described)).otherwise(F.array())
+    has_any = hinted & text.rlike(kind.pattern)
+    return F.when(has_any, F.transform(pieces, described)).otherwise(F.array())
 
 
 def _parts(docs: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
     """All candidates with their places. Running sums keep the cost linear in a text's matches."""
     matched = docs.select("doc_id", "text", F.concat(*map(_matches, kinds)).alias("matches"))
     with_breaks = F.when(F.size("matches") > 0, F.concat("matches", _matches(_SCOPE_BREAK)))
-    digested = matched.select("doc_id", F.xxhash64("text").alias("digest"), with_breaks.alias("all"))
+    digested = matched.select("doc_id", F.xxhash64("text"), with_breaks).toDF(*_TEXT, "all")
     # Given a bare column, the planner would add a filter that runs every pattern a second time.
     found = digested.select(*_TEXT, F.inline(F.coalesce("all", F.array()))).distinct()
 

@@ -33,7 +33,7 @@ from ridecast.operators.joins import broadcast_if_small, lookup_join
 from ridecast.sources.workspace import materialize, materialize_result
 
 MAX_FILTER_WORDS = 2**22
-# A seed's low bits choose a 64-bit word of the filter, and these groups of six bits a bit each in it.
+# A seed's low bits choose a 64-bit word of the filter, and each of these groups of six a bit in it.
 _FILTER_SHIFTS = (40, 46, 52, 58)
 _TILE_FIELDS = ("item_start", "doc_start", "length")
 
@@ -128,7 +128,8 @@ def _items(benchmark: DataFrame, min_match: int) -> DataFrame:
 
     def tokens_and_seeds(texts: pa.Array) -> pa.Array:
         tokens = _tokens(texts)
-        return as_struct(item_tokens=tokens.to_lists(), seeds=_seeds(tokens, min_match)[1].to_lists())
+        _, seeds = _seeds(tokens, min_match)
+        return as_struct(item_tokens=tokens.to_lists(), seeds=seeds.to_lists())
 
     kind = "item_tokens array<long>, seeds array<long>"
     parsed = map_texts(F.make_valid_utf8("text"), tokens_and_seeds, kind).alias("parsed")
@@ -145,7 +146,7 @@ def _seed_index(items: DataFrame) -> DataFrame:
 
 
 def _bloom_filter(index: DataFrame) -> np.ndarray:
-    """Four words per seed, up to ``MAX_FILTER_WORDS``. A fuller filter only passes more seeds on."""
+    """Four words per seed, up to ``MAX_FILTER_WORDS``. A fuller filter only has more hits."""
     size = min(2 ** (4 * index.count()).bit_length(), MAX_FILTER_WORDS)
     bits = " | ".join(f"shiftleft(1L, int(seed >> {shift} & 63))" for shift in _FILTER_SHIFTS)
     used = index.groupBy(F.expr(f"seed & {size - 1}")).agg(F.bit_or(F.expr(bits))).toArrow()

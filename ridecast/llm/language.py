@@ -48,7 +48,7 @@ class LanguageSettings:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``codewords`` and ``reliability`` have a row per language, ``weights`` one per hash bucket."""
+    """``codewords`` and ``reliability`` have a row per language, ``weights`` one per bucket."""
 
     languages: tuple[str, ...]
     codewords: np.ndarray
@@ -99,7 +99,7 @@ def fit_language_model(
         no_weights = np.zeros((2**settings.hash_bits, 0), np.float32)
         return LanguageModel(tuple(languages), codewords, no_weights, np.ones(codewords.shape))
     with scratch_space(docs.sparkSession):
-        sample = materialize(_sample(labelled, [(name, sizes[name]) for name in languages], settings))
+        sample = materialize(_sample(labelled, sorted(sizes.items()), settings))
         weights = _averaged_weights(sample, codewords, settings)
         reliability = _reliability(sample, codewords, weights)
     return LanguageModel(tuple(languages), codewords, weights, reliability)
@@ -161,7 +161,8 @@ def _features(texts: pa.Array, hash_bits: int) -> Iterator[_Features]:
     windows = byte_windows(text, max(GRAM_BYTES)).astype(np.uint32)
     buckets = np.empty((len(windows), len(GRAM_BYTES)), np.uint32)
     for column, size in enumerate(GRAM_BYTES):
-        buckets[:, column] = (windows & np.uint32(256**size - 1)) * _GRAM_MULTIPLIER >> 32 - hash_bits
+        hashes = (windows & np.uint32(256**size - 1)) * _GRAM_MULTIPLIER
+        buckets[:, column] = hashes >> (32 - hash_bits)
     for grams in text.like(buckets):
         present, counts = np.unique(grams, return_counts=True)
         yield present, np.sqrt(counts / max(grams.size, 1)).astype(np.float32)

@@ -69,7 +69,8 @@ def may_be_similar(one: Column, other: Column, settings: MinHashSettings) -> Col
         return sketch[place].bitwiseXOR(F.coalesce(F.get(sketch, place + short), F.lit(0)))
 
     def add_bits(so_far: Column, place: Column) -> Column:
-        return so_far + F.bit_count(folded(sketches[0], place).bitwiseXOR(folded(sketches[1], place)))
+        left, right = (folded(sketch, place) for sketch in sketches)
+        return so_far + F.bit_count(left.bitwiseXOR(right))
 
     differing = F.aggregate(F.sequence(F.lit(0), short - 1), F.lit(0).cast("long"), add_bits)
     sizes_fit = F.least(*sizes) * bottom >= F.greatest(*sizes) * top

@@ -1,9 +1,9 @@
-"""Mixing a corpus to target shares of several dimensions at once, by iterative proportional fitting.
+"""Mixing a corpus to target shares in several dimensions, by iterative proportional fitting.
 
-Documents are summed into cells, one per combination of, say, source, language and topic. Each cell's
-sampling rate is scaled to meet one dimension's targets after the other until all are met (Deming
-and Stephan, 1940). Documents are then drawn with the rate of their cell. Only cells are shuffled as
-long as their rates can be broadcast.
+Documents are summed into cells, one per combination of, say, source, language and topic. Each
+cell's sampling rate is scaled to meet one dimension's targets after the other until all are met
+(Deming and Stephan, 1940). Documents are then drawn with the rate of their cell. Only cells are
+shuffled, as long as their rates measure small enough to be broadcast.
 """
 
 from collections.abc import Mapping
@@ -35,7 +35,7 @@ Target = Tempered | Mapping[str | None, float]
 
 @dataclass(frozen=True)
 class MixSettings:
-    """The sample has ``fraction`` of the corpus's tokens, and no document over ``max_copies`` times.
+    """The sample has ``fraction`` of all tokens, and no document over ``max_copies`` times.
 
     Raking ends when no value misses its target by more than ``tolerance`` of it, or after
     ``max_sweeps``. Up to ``local_cells`` cells are raked in memory and more as Spark jobs, with the
@@ -156,7 +156,8 @@ def _shared_out(values: DataFrame, budget: float) -> DataFrame:
             F.sum(F.when(~is_exhausted, F.col("weight"))),
         ).first()
         if exhausted == exhausted_before or not open_weight:
-            return values.select("value", F.least("supply", level * F.col("weight")).alias("wanted"))
+            wanted = F.least("supply", level * F.col("weight"))
+            return values.select("value", wanted.alias("wanted"))
         level, exhausted_before = max(level, (budget - given) / open_weight), exhausted
 
 

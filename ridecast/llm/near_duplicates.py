@@ -32,7 +32,7 @@ def group_near_duplicates(
     kept. ``component_id`` is the smallest id that links lead to, and that document is kept. Rows
     that share an id are one document, which has the links of all their texts.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    spark, texts = docs.sparkSession, docs.select(F.col("doc_id").cast("long"), "text")
 
     def grouped() -> DataFrame:
         signed = texts.select("doc_id", signature("text", settings).alias("signature"))
@@ -40,7 +40,7 @@ def group_near_duplicates(
         linkable = signed.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
         copies = materialize(_copies(linkable))
         originals = linkable.join(copies, ["doc_id", "fingerprint"], "anti")
-        members = materialize_result(docs.sparkSession, lambda: _bucket_members(originals, settings))
+        members = materialize_result(spark, lambda: _bucket_members(originals, settings))
 
         involved = broadcast_if_small(materialize(members.select("doc_id").distinct()))
         sketch = F.struct("n_shingles", "sketch").alias("set")
@@ -56,7 +56,7 @@ def group_near_duplicates(
         labelled = _with_component(signed.select("doc_id", "n_shingles"), roots)
         return labelled.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
-    return materialize_result(docs.sparkSession, grouped)
+    return materialize_result(spark, grouped)
 
 
 def drop_near_duplicates(

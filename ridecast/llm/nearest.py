@@ -48,9 +48,9 @@ def top_k(
 
     Both inputs have ``vec_id`` and an integer array ``vector``. The score is the inner product, or
     for ``euclidean`` minus the squared distance; it is exact, and stops at the limits of a long.
-    Ties go to the smaller id, a query never finds its own id, and it gets fewer than ``k`` rows only
-    if there are no more. A shorter vector is filled up with zeros. Rows with a null id, vector or
-    component take no part. Rows that repeat a candidate's id are candidates of their own, and
+    Ties go to the smaller id, a query never finds its own id, and it gets fewer than ``k`` rows
+    only if there are no more. A shorter vector is filled up with zeros. Rows with a null id, vector
+    or component take no part. Rows that repeat a candidate's id are candidates of their own, and
     queries that share an id share one ranking.
     """
     if settings.metric not in METRICS or settings.k < 1:

@@ -2,15 +2,15 @@
 
 The model is a trie of contexts: the root has no bytes, and a child looks one byte further back. A
 context that was followed ``n`` times by a symbol, among ``total`` symbols of ``kinds`` kinds,
-gives it ``n / (total + kinds)``, and keeps ``kinds / (total + kinds)`` for the escape to its parent.
-After an escape the parent leaves out the symbols that the child has ruled out. Below the root all
-256 symbols are equally likely (Cleary and Witten, 1984; Moffat, 1990).
+gives it ``n / (total + kinds)``, and keeps ``kinds / (total + kinds)`` for the escape to its
+parent. After an escape the parent leaves out the symbols that the child has ruled out. Below the
+root all 256 symbols are equally likely (Cleary and Witten, 1984; Moffat, 1990).
 
 The counts are fixed after training, and a child's symbols are among its parent's. So what exclusion
 changes depends on the child alone, and the code length of a symbol is a sum along its path:
 
 - every context that exists adds its escape, corrected for the symbols that it excludes;
-- every context that knows the symbol takes that back, and puts its estimate in place of its parent's.
+- every context that knows the symbol takes that back, and replaces its parent's estimate.
 
 That sum is what ``additive.score_texts`` computes, without the trie having to fit in any one task.
 """
@@ -30,15 +30,15 @@ from ridecast.sources.workspace import materialize, materialize_result
 
 MAX_ORDER = 6
 SYMBOLS = 256
-# A key is a context times _SLOTS plus a symbol or _ESCAPE. A context is its bytes after a leading 1.
+# A key is context * _SLOTS plus a symbol or _ESCAPE. A context is its bytes after a leading 1.
 _ESCAPE, _SLOTS = SYMBOLS, 2 * SYMBOLS
 
 
 def fit_ppm(docs: DataFrame, order: int = 4) -> AdditiveModel:
     """Build the trie of all contexts of up to ``order`` bytes in all texts. None is pruned.
 
-    A text is its UTF-8 bytes, with A to Z in lower case, and one end symbol; so a null or empty text
-    has one symbol. Repeated texts all count. Without texts every symbol has the probability 1/256.
+    A text is its UTF-8 bytes, with A to Z in lower case, and one end symbol; so a null or empty
+    text has one symbol. Repeated texts all count. Without texts every symbol has the chance 1/256.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"the order must lie between 0 and {MAX_ORDER}")
@@ -92,7 +92,7 @@ def _trie(gram_counts: DataFrame, order: int) -> DataFrame:
 
 
 def _weights(trie: DataFrame) -> DataFrame:
-    """The terms of the sum, by key. A parent has at most 256 children, so the join has no hot key."""
+    """The terms of the sum, by key. A parent has at most 256 children, so no join key is hot."""
     kinds = F.size("counts")
     mass = F.col("total") + kinds
     parents = trie.select(

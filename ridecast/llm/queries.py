@@ -183,7 +183,7 @@ def credential_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's group of near copies by two-word shingles, and whether it is the one kept."""
+    """Every document's group of near copies by two-word shingles, and whether it is kept."""
     docs = read_input(spark, data_dir, "documents")
     return group_near_duplicates(docs, MinHashSettings(shingle_words=2))
 

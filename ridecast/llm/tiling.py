@@ -35,7 +35,7 @@ def greedy_tiles(item: Tokens, document: Tokens, min_match: int) -> list[Tile]:
     """The tiles, longest first. Among equals, earlier places in the item and document go first."""
     tiles, limit = [], len(item.hashes)
     while length := _longest_shared(item, document, min_match, limit):
-        in_item, in_document = np.zeros(len(item.hashes), bool), np.zeros(len(document.hashes), bool)
+        in_item, in_document = (np.zeros(len(each.hashes), bool) for each in (item, document))
         for start, places in _equal_hashes(item, document, length):
             here = slice(start, start + length)
             if in_item[here].any():
@@ -45,7 +45,7 @@ def greedy_tiles(item: Tokens, document: Tokens, min_match: int) -> list[Tile]:
                 there = slice(place, place + length)
                 if np.array_equal(item.hashes[here], document.hashes[there]):
                     in_item[here] = in_document[there] = True
-                    tiles.append((int(item.positions[start]), int(document.positions[place]), length))
+                    tiles.append((item.positions[start], document.positions[place], length))
                     break
         item, document, limit = item.without(in_item), document.without(in_document), length - 1
     return tiles

@@ -61,11 +61,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
 
     The host follows the first ``://`` of ``url``, up to ``/``, ``?`` or ``#``, with A to Z in lower
     case; the path goes on to ``?`` or ``#``. Both are empty if the URL is null or has no ``://``.
-    Every row is kept, and one that no rule matches gets the ``default``. ``rules`` has the fields of
-    ``Rule`` and may be of any size. Rules without a pattern or a verdict are ignored, and repeated
-    rules or URLs are tried once.
+    Every row is kept, and one that no rule matches gets the ``default``. ``rules`` has the fields
+    of ``Rule`` and may be of any size. Rules without a pattern or a verdict are ignored, and
+    repeated rules or URLs are tried once.
     """
-    host, path, tail = (F.coalesce(F.regexp_extract("url", _URL, no), F.lit("")) for no in (1, 2, 3))
+    url = F.coalesce("url", F.lit(""))
+    host, path, tail = (F.regexp_extract(url, _URL, group) for group in (1, 2, 3))
     parsed = pages.select(
         F.struct(pages.drop(*_ANSWERS)["*"]).alias("page"),
         lower_ascii(host).alias("host"),
@@ -126,7 +127,8 @@ def _address_tokens(addresses: DataFrame) -> DataFrame:
 
 
 def _precedence() -> Column:
-    return F.struct("priority", F.length("pattern"), F.col("verdict") == BLOCK, "pattern", "verdict")
+    blocks = F.col("verdict") == BLOCK
+    return F.struct("priority", F.length("pattern"), blocks, "pattern", "verdict")
 
 
 def _winners(parsed: DataFrame, rules: DataFrame) -> DataFrame:
