@@ -1,8 +1,8 @@
 """From raw documents to training tokens: filter, deduplicate, decontaminate, mix and encode.
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder that holds ``labels``
-and ``benchmark``. It works on all that the stage before it kept, and all but the last return some
-of their rows with the columns unchanged. An empty table passes through every stage.
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder with ``labels`` and
+``benchmark``. It works on all that the stage before it kept, and all but the last return some of
+their rows with the columns unchanged. An empty table passes through every stage.
 """
 
 from functools import partial
@@ -49,7 +49,8 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     A null or empty text is just the end id.
     """
     folder = new_work_folder(spark, "tokens")
-    return queries.token_corpus(docs, folder).read(with_ids=False).withColumn("folder", F.lit(folder))
+    corpus = queries.token_corpus(docs, folder)
+    return corpus.read(with_ids=False).withColumn("folder", F.lit(folder))
 
 
 STAGES = [
