@@ -79,7 +79,7 @@ KINDS = (
         "(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{32,}={0,2}",
         check="^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9+])",
     ),
-    Kind("url", ENDPOINT, r"""(?i)\b[a-z][a-z0-9+]{1,15}://[^\s"'<>]+""", hints=("://",)),
+    Kind("url", ENDPOINT, r"""(?i)(?<!\w)[a-z][a-z0-9+]{1,15}://[^\s"'<>]+""", hints=("://",)),
     Kind(
         "host",
         ENDPOINT,
