@@ -26,15 +26,20 @@ def broadcast_if_small(rows: DataFrame, size: int | None = None) -> DataFrame:
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: str, spread_by: Column | str, how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    spread_by: Column | str,
+    how: str = "inner",
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """An inner or left join on ``key`` in which the rows of a hot key go to many tasks.
 
     The most frequent keys are split by a hash of ``spread_by``, and their rows of ``lookup`` are
-    copied to every part. Any other key has at most one in ``MAX_HOT_KEYS`` of the rows. The keys of
-    ``rows`` are read twice, so they should be stored or cheap to derive.
+    copied to every part. Any other key has at most one in ``MAX_HOT_KEYS`` of the rows. Unless each
+    key's ``count`` is given, the rows are read twice, so they should be stored or cheap to derive.
     """
-    hot = _hot_keys(rows, key)
+    hot = _hot_keys(rows.groupBy(key).count() if counts is None else counts, key)
     salts = F.coalesce("_salts", F.lit(1))
     spread = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
@@ -51,10 +56,9 @@ def lookup_join(
     return salted_join(rows, lookup, key, spread_by, how)
 
 
-def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
+def _hot_keys(counts: DataFrame, key: str) -> DataFrame:
     """The number of parts, ``_salts``, for each of at most ``MAX_HOT_KEYS`` keys."""
-    counts = rows.groupBy(key).agg(F.count("*").alias("_rows"))
-    frequent = counts.where(F.col("_rows") > MIN_ROWS_PER_SALT).orderBy(F.desc("_rows"), key)
-    most = F.lit(4 * shuffle_partitions(rows.sparkSession))
-    salts = F.least(F.ceil(F.col("_rows") / MIN_ROWS_PER_SALT), most)
+    frequent = counts.where(F.col("count") > MIN_ROWS_PER_SALT).orderBy(F.desc("count"), key)
+    most = F.lit(4 * shuffle_partitions(counts.sparkSession))
+    salts = F.least(F.ceil(F.col("count") / MIN_ROWS_PER_SALT), most)
     return F.broadcast(frequent.limit(MAX_HOT_KEYS).select(key, salts.alias("_salts")))

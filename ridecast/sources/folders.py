@@ -1,7 +1,11 @@
 """Folder operations on whichever file system Hadoop resolves a path to."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
+_made_by_this_run: set[str] = set()
+
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds a path, and the path as that system takes it."""
@@ -43,3 +47,41 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     _, destination = locate(spark, target)
     if system.exists(destination) or not system.rename(located, destination):
         raise OSError(f"could not move {source} to {target}")
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """What a small file says, or None if there is no such file."""
+    system, located = locate(spark, path)
+    if not system.exists(located):
+        return None
+    with closing(system.open(located)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or overwrite a small file. A failure can leave it empty."""
+    system, located = locate(spark, path)
+    with closing(system.create(located, True)) as stream:
+        stream.write(bytearray(text.encode()))
+
+
+def commit_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a new small file appear whole or not at all."""
+    write_text(spark, f"{path}.draft", text)
+    move(spark, f"{path}.draft", path)
+
+
+def claim(spark: SparkSession, path: str) -> None:
+    """Note that this run is about to create the path, if it is still free."""
+    if not exists(spark, path):
+        _made_by_this_run.add(path)
+
+
+def remove_if_own(spark: SparkSession, path: str) -> bool:
+    """Remove a path if this run has claimed it, and tell whether. No other is ever removed."""
+    if path not in _made_by_this_run:
+        return False
+    system, located = locate(spark, path)
+    system.delete(located, True)
+    _made_by_this_run.discard(path)
+    return True

@@ -3,16 +3,17 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 from ridecast.sources import folders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
+_block_end: ContextVar[ExitStack] = ContextVar("block_end")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,22 +34,25 @@ def shared_folder(spark: SparkSession) -> str:
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder. Outside ``scratch_space`` what is put there stays."""
     folder = f"{shared_folder(spark)}/ridecast-{purpose}-{uuid.uuid4().hex}"
-    _made_in_block.get([]).append(folder)
+    folders.claim(spark, folder)
+    _block_end.get(ExitStack()).callback(folders.remove_if_own, spark, folder)
     return folder
 
 
+def broadcast(spark: SparkSession, value: object) -> Broadcast:
+    """Share a value of a bounded size. Executors drop it when the ``scratch_space`` ends."""
+    shared = spark.sparkContext.broadcast(value)
+    _block_end.get(ExitStack()).callback(shared.unpersist)
+    return shared
+
+
 @contextmanager
 def scratch_space(spark: SparkSession) -> Iterator[None]:
     """Remove the work folders made inside the block when it ends. Use their results before that."""
-    made: list[str] = []
-    outer = _made_in_block.set(made)
-    try:
+    shared_folder(spark)
+    with ExitStack() as block_end:
+        block_end.callback(_block_end.reset, _block_end.set(block_end))
         yield
-    finally:
-        _made_in_block.reset(outer)
-        for folder in made:
-            system, located = folders.locate(spark, folder)
-            system.delete(located, True)
 
 
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:

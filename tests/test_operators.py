@@ -1,16 +1,21 @@
-"""Ranks, bins, clipping and shortest chains against brute force."""
+"""Ranks, bins, joins, clipping and shortest chains against brute force."""
 
 import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import accumulate, product
 from statistics import fmean, median_low, pstdev
 
+import pytest
+from pyspark.sql import functions as F
+
 from ridecast.functions.bins import bin_number, bin_of_integer
 from ridecast.operators.binning import split_points
 from ridecast.operators.clipping import clip_durations
+from ridecast.operators.joins import salted_join
 from ridecast.operators.ranks import fraction_up, order_statistics, running_totals, upper_middle
 from ridecast.plans import data_reports
+from ridecast.session import session_settings
 from tests.support import ZONES, assert_same_rows, frame, trip, write_tables
 
 TALLY = {"key": "string", "value": "double", "rows": "bigint"}
@@ -154,3 +159,15 @@ def test_travel_times_are_the_shortest_chains_of_median_legs(spark, tmp_path):
         data_reports.zone_travel_times(spark, data_dir).collect(),
         [(*route, *cost, legs.get(route)) for route, cost in best.items()],
     )
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_gives_the_same_rows_and_spreads_hot_and_null_keys(spark, how):
+    rows = spark.range(9_000).selectExpr("array(7, NULL, id)[int(id % 3)] AS key", "id")
+    lookup = spark.range(2_000).selectExpr("id DIV 2 AS key", "id AS value")
+    fixed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with session_settings(spark, fixed):
+        found = salted_join(rows, lookup, "key", "id", how).select("*", F.spark_partition_id())
+        found = found.collect()
+    assert_same_rows((row[:-1] for row in found), rows.join(lookup, "key", how).collect())
+    assert max(Counter(row[-1] for row in found).values()) < len(found) / 3
