@@ -4,6 +4,9 @@ Spark ML keeps a growing forest in the memory of the submitting process and send
 every pass. At depth 25 the forest grows with the data, so that stops working long before the
 cluster is busy. Here a node with many cells is split by an aggregation across the cluster, and a
 node with few is shuffled to one task that finishes its subtree (PLANET; Panda et al., VLDB 2009).
+
+Both ways draw the same inputs, compute the same gains and give ties to the first input and cut, so
+the forest does not depend on which of them splits a node.
 """
 
 from dataclasses import dataclass
@@ -14,11 +17,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridecast.models.grid import Grid
-from ridecast.models.subtrees import Rules, grow_subtree
+from ridecast.models.subtrees import Rules, grow_subtree, input_lot
 from ridecast.models.trees import MAX_DEPTH, NODE_KEY
 from ridecast.operators.joins import broadcast_if_small
 from ridecast.schemas import BOROUGH_INPUTS, MODEL_INPUTS
-from ridecast.sources.workspace import materialize
+from ridecast.sources.workspace import materialize, new_work_folder, write_table
 
 UNORDERED_INPUTS = [MODEL_INPUTS.index(name) for name in BOROUGH_INPUTS]
 
@@ -33,7 +36,7 @@ _GROWN_NODES = (
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The shape of the forest. The same seed gives the same forest from the same input splits.
+    """The shape of the forest. The same seed gives the same forest from the same rows.
 
     No task is given more than ``cells_per_task`` cells; it needs about 150 bytes for each.
     """
@@ -45,7 +48,7 @@ class ForestSettings:
     inputs_per_split: int = 3
     bootstrap: bool = True
     seed: int = 0
-    cells_per_task: int = 2_000_000
+    cells_per_task: int = 500_000
 
     def __post_init__(self):
         if not 0 <= self.max_depth <= MAX_DEPTH:
@@ -74,12 +77,19 @@ def grow_trees(cells: DataFrame, rides: int, grid: Grid, settings: ForestSetting
         return _finish_subtrees(samples.repartitionById(settings.trees, "tree_id"), grid, settings)
 
     nodes = materialize(samples.groupBy(*NODE_KEY, "depth").agg(*_totals()))
-    levels, tasks = [], settings.trees
-    while count := (large := nodes.where(F.col("cells") > settings.cells_per_task)).count():
-        levels.append(materialize(_best_splits(samples, large, grid, settings)))
-        samples, nodes = _move_to_children(samples, levels[-1], grid), _children(levels[-1])
+    levels, small, tasks = [], [], 1
+    while count := nodes.count():
+        level = materialize(_best_splits(samples, nodes, grid, settings))
+        # Each level is stored, and only the cells of its large nodes are read for the next.
+        moved = _move_to_children(samples, level, grid, settings.cells_per_task)
+        moved = write_table(moved, new_work_folder(cells.sparkSession, "level"), "is_large")
+        levels.append(level)
+        small.append(moved.where("NOT is_large").drop("is_large"))
+        samples = moved.where("is_large").drop("is_large")
+        nodes = _children(level).where(F.col("cells") > settings.cells_per_task)
         tasks += _TASKS_PER_LARGE_NODE * count
-    subtrees = _finish_subtrees(samples.repartition(tasks, *NODE_KEY), grid, settings)
+    put_aside = reduce(DataFrame.union, small).repartition(tasks, *NODE_KEY)
+    subtrees = _finish_subtrees(put_aside, grid, settings)
     return reduce(DataFrame.union, (level.select(subtrees.columns) for level in levels), subtrees)
 
 
@@ -104,10 +114,11 @@ def _best_splits(
 
     The best division of unordered labels is one of the cuts of their order by mean duration.
     """
+    node = [F.col(name).cast("bigint") for name in NODE_KEY]
     shuffled = F.array_sort(
         F.transform(
             F.sequence(F.lit(0), F.lit(len(grid.bin_counts) - 1)),
-            lambda no: F.struct(F.xxhash64(F.lit(settings.seed), *NODE_KEY, no), no.alias("no")),
+            lambda no: F.struct(input_lot(settings.seed, *node, no), no.alias("no")),
         )
     )
     drawn = nodes.where(F.col("depth") < settings.max_depth).select(
@@ -130,30 +141,34 @@ def _best_splits(
     )
     split = F.struct("gain", "input_no", "left_bins", *(f"left_{name}" for name in _TOTALS))
     gap = F.expr("left_seconds / left_rows - try_divide(seconds - left_seconds, rows - left_rows)")
+    balance = F.expr("double(left_rows) * (rows - left_rows) / (double(rows) * rows)")
+    first_of_best = F.struct("gain", -input_no, -F.col("left_rows"))
     best = (
         cuts.join(nodes, NODE_KEY)
         .where(F.expr("least(left_rows, rows - left_rows)") >= settings.min_leaf_rows)
-        .withColumn("gain", gap * gap * F.expr("left_rows / rows * (rows - left_rows) / rows"))
+        .withColumn("gain", gap * gap * balance)
         .where("gain > 0")
         .groupBy(*NODE_KEY)
-        .agg(F.max(split).alias("split"))
+        .agg(F.max_by(split, first_of_best).alias("split"))
     )
     return nodes.join(best.select(*NODE_KEY, "split.*"), NODE_KEY, "left")
 
 
-def _move_to_children(samples: DataFrame, nodes: DataFrame, grid: Grid) -> DataFrame:
-    """Cells in these nodes go on to a child, or are done if it has none. All others stay."""
-    rules = nodes.selectExpr(*NODE_KEY, "input_no", "left_bins", "input_no IS NULL AS is_leaf")
+def _move_to_children(
+    samples: DataFrame, level: DataFrame, grid: Grid, cells_per_task: int
+) -> DataFrame:
+    """Send cells on to a child, and tell whether that ``is_large``. Those in a leaf are done."""
+    splits = level.where("input_no IS NOT NULL")
+    rules = splits.select(*NODE_KEY, "input_no", "left_bins", "cells", "left_cells")
     goes_left = F.array_contains("left_bins", grid.bin(F.col("cell"), F.col("input_no")))
-    child = 2 * F.col("position") + 2 - goes_left.cast("int")
-    moves = F.isnotnull("input_no")
-    return (
-        samples.join(broadcast_if_small(rules), NODE_KEY, "left")
-        .where("is_leaf IS NOT TRUE")
-        .withColumn("position", F.when(moves, child).otherwise(F.col("position")))
-        .withColumn("depth", F.col("depth") + moves.cast("int"))
-        .select(*samples.columns)
-    )
+    child_cells = F.when(goes_left, F.col("left_cells")).otherwise(F.expr("cells - left_cells"))
+    in_child = {
+        "position": 2 * F.col("position") + 2 - goes_left.cast("int"),
+        "depth": F.col("depth") + 1,
+        "is_large": child_cells > cells_per_task,
+    }
+    moved = samples.join(broadcast_if_small(rules), NODE_KEY).withColumns(in_child)
+    return moved.select(*samples.columns, "is_large")
 
 
 def _finish_subtrees(samples: DataFrame, grid: Grid, settings: ForestSettings) -> DataFrame:

@@ -11,6 +11,8 @@ from pyspark import cloudpickle
 # These functions travel inside the tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_PRIME = 2**31 - 1
+
 
 class Rules(NamedTuple):
     """What a task must know of the inputs' bins and of the forest's shape."""
@@ -40,10 +42,22 @@ class Splits(NamedTuple):
     goes_left: np.ndarray
 
 
+def input_lot(seed: int, tree_id, position, input_no):
+    """A node tries the inputs that have the lowest lots, and among equal lots the earlier.
+
+    The arithmetic stays within 63 bits, so Spark columns and NumPy arrays give the same lots.
+    """
+    lot = seed % _PRIME
+    for part in (tree_id, position, input_no):
+        lot = (lot + part) * 1_103_515_245 % _PRIME
+        lot = (lot * (lot + 12_345) + 1_013_904_223) % _PRIME
+    return lot
+
+
 def grow_subtree(table: pa.Table, rules: Rules) -> pa.Table:
     """The node that these cells have reached and all below it, grown one level at a time."""
     tree_id, root, depth = (table[name][0].as_py() for name in ("tree_id", "position", "depth"))
-    rng, inputs = np.random.default_rng([rules.seed % 2**64, tree_id, root]), len(rules.bin_counts)
+    inputs = len(rules.bin_counts)
     bins = np.empty((len(table), inputs), np.min_scalar_type(max(rules.bin_counts)))
     bins.T[:] = np.unravel_index(table["cell"].to_numpy(), rules.bin_counts)
     sums = (np.asarray(table[name], float) for name in ("rows", "seconds"))
@@ -52,7 +66,8 @@ def grow_subtree(table: pa.Table, rules: Rules) -> pa.Table:
     positions, levels = np.array([root]), []
     while len(positions):
         rows, seconds = np.bincount(cells.node, cells.rows), np.bincount(cells.node, cells.seconds)
-        drawn = rng.random((inputs, len(rows))).argsort(axis=0)[: rules.inputs_per_split]
+        lots = input_lot(rules.seed, tree_id, positions, np.arange(inputs)[:, None])
+        drawn = lots.argsort(axis=0, kind="stable")[: rules.inputs_per_split]
         may_split = (rows >= 2 * rules.min_leaf_rows) & (depth < rules.max_depth)
         splits = _best_splits(cells, bins, drawn, may_split, rules)
         nodes = {

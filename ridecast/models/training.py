@@ -19,12 +19,7 @@ from ridecast.models.grid import Grid
 from ridecast.models.growth import UNORDERED_INPUTS, ForestSettings, grow_trees
 from ridecast.operators.binning import learn_encoding
 from ridecast.schemas import MODEL_INPUTS, MODEL_NODES
-from ridecast.sources.workspace import (
-    materialize,
-    new_work_folder,
-    scratch_space,
-    write_table,
-)
+from ridecast.sources.workspace import materialize, new_work_folder, scratch_space, write_table
 
 DEFAULT_SETTINGS = ForestSettings()
 
@@ -36,6 +31,7 @@ _POISSON = [
 ]
 # With more rows than this, a bootstrap sample is empty less than once in 10**17.
 _FEW_ROWS = 40
+_COPIES_PER_BLOCK = 100_000
 
 
 def train_forest(rows: DataFrame, settings: ForestSettings = DEFAULT_SETTINGS) -> Forest:
@@ -49,7 +45,7 @@ def train_forest(rows: DataFrame, settings: ForestSettings = DEFAULT_SETTINGS) -
         cells = bootstrap_cells(rows, labels, grid, settings)
         if rides <= _FEW_ROWS:
             cells = _without_empty_samples(cells, settings)
-        nodes = _as_model_nodes(grow_trees(cells, rides, grid, settings), grid)
+        nodes = _as_model_nodes(grow_trees(cells, rides, grid, settings), grid, labels)
         return Forest(labels, MODEL_INPUTS, write_table(nodes, folder))
 
 
@@ -58,11 +54,8 @@ def bootstrap_cells(
 ) -> DataFrame:
     """One row per occupied cell: its ``rows`` and ``seconds``, in all and in each tree's sample."""
     indexes = {name: label_index(F.col(name), known) for name, known in labels.items()}
-    rides = rows.withColumns(indexes).select(
-        grid.cell().alias("cell"),
-        F.expr(_SECONDS).alias("seconds"),
-        F.xxhash64(F.rand(settings.seed), F.lit(settings.seed)).alias("ticket"),
-    )
+    amounts = {"cell": grid.cell(), "seconds": F.expr(_SECONDS)}
+    rides = _with_tickets(rows.withColumns(indexes).withColumns(amounts), settings.seed)
     sums = [F.count("*").alias("rows"), F.sum("seconds").alias("seconds")]
     for tree in range(settings.trees):
         times = bin_number(f"hash(ticket, {tree})", _POISSON) if settings.bootstrap else F.lit(1)
@@ -71,6 +64,21 @@ def bootstrap_cells(
     return rides.groupBy("cell").agg(*sums)
 
 
+def _with_tickets(rides: DataFrame, seed: int) -> DataFrame:
+    """Add a hash that belongs to the ride, in whichever file or partition that lies.
+
+    Rides without a ``trip_id`` are told apart by their values and a number for each copy, which
+    costs a shuffle of the different values.
+    """
+    if "trip_id" in rides.columns:
+        return rides.withColumn("ticket", F.xxhash64("trip_id", F.lit(seed)))
+    counts = rides.groupBy("cell", "seconds").count()
+    blocks = counts.selectExpr("*", f"explode(sequence(1L, count, {_COPIES_PER_BLOCK})) AS first")
+    copy = F.expr(f"explode(sequence(first, least(first + {_COPIES_PER_BLOCK - 1}, count)))")
+    copies = blocks.hint("rebalance", "cell", "first").withColumn("copy", copy)
+    return copies.withColumn("ticket", F.xxhash64("cell", "seconds", "copy", F.lit(seed)))
+
+
 def _without_empty_samples(cells: DataFrame, settings: ForestSettings) -> DataFrame:
     """Give all rows to each tree that happened to draw none."""
     cells = materialize(cells)
@@ -81,15 +89,21 @@ def _without_empty_samples(cells: DataFrame, settings: ForestSettings) -> DataFr
     )
 
 
-def _as_model_nodes(grown: DataFrame, grid: Grid) -> DataFrame:
+def _as_model_nodes(grown: DataFrame, grid: Grid, labels: Labels) -> DataFrame:
     """Grown nodes with bins turned back into thresholds and seconds into minutes."""
     input_no = F.col("input_no")
     is_split, by_label = input_no.isNotNull(), input_no.isin(UNORDERED_INPUTS)
     cuts_by_input = F.array(*map(number_list, grid.cuts.values()))
+    last_bin = F.lit(grid.bin_counts)[input_no] - 1
+    last_label = F.lit([len(labels.get(name, ())) for name in grid.cuts])[input_no] - 1
+    left_labels = F.when(
+        F.array_contains("left_bins", last_bin),
+        F.array_union("left_bins", F.sequence(last_bin, last_label)),
+    ).otherwise(F.col("left_bins"))
     fields = {
         "node_no": F.col("position"),
         "threshold": F.when(~by_label, cuts_by_input[input_no][F.array_max("left_bins")]),
-        "left_labels": F.when(by_label, F.col("left_bins")),
+        "left_labels": F.when(by_label, left_labels),
         "left_no": F.when(is_split, F.expr("2 * position + 1")),
         "right_no": F.when(is_split, F.expr("2 * position + 2")),
         "mean_duration": F.expr("seconds / rows / 60"),

@@ -21,13 +21,16 @@ class Encoding(NamedTuple):
 
 
 def learn_encoding(rows: DataFrame, max_bins: int) -> Encoding:
-    """The encoding of rows that have all nine inputs, from one pass. Each label is a bin."""
+    """The encoding of rows that have all nine inputs, from one pass.
+
+    Each label is a bin, but if there are more than ``max_bins`` the rarest share the last.
+    """
     tally = materialize(tally_inputs(rows))
     indexes, points = run_side_by_side(
         rows.sparkSession, index_labels(tally).collect, split_points(tally, max_bins).collect
     )
     labels = label_lists(indexes)
-    cuts = {name: range(len(known) - 1) for name, known in labels.items()}
+    cuts = {name: range(min(len(known), max_bins) - 1) for name, known in labels.items()}
     for name in NUMERIC_INPUTS:
         cuts[name] = sorted(point.cut_value for point in points if point.input_name == name)
     return Encoding(labels, cuts, sum(index.trips for index in indexes) // len(labels))
