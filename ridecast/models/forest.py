@@ -14,7 +14,7 @@ from ridecast.functions.inputs import (
     has_all_inputs,
     has_no_inputs,
 )
-from ridecast.models.trees import cut_at_depth, thresholds_by_input
+from ridecast.models.trees import cut_at_depth, few_thresholds
 from ridecast.models.walker import Walker, WalkLimits, by_tree, walker_for
 
 UNREADABLE, INCOMPLETE, UNKNOWN_BOROUGH = "unreadable", "incomplete", "unknown_borough"
@@ -81,9 +81,9 @@ class Forest:
         walked = self.walker.walk(rows, {"leaves": self._ride()}, "leaves")
         return walked.select(*rows.columns, by_tree(self.walker.tree_ids, "leaves", "position"))
 
-    def thresholds(self) -> dict[str, list[float]]:
-        """The rising values at which the trees split each numeric input."""
-        inputs = thresholds_by_input(self.nodes, self.input_order)
+    def thresholds(self, most: int) -> dict[str, list[float]]:
+        """The rising values at which each numeric input is split, if they are at most ``most``."""
+        inputs = few_thresholds(self.nodes, self.input_order, most)
         return {name: cuts for name, cuts in inputs.items() if name not in self.labels}
 
     def pruned(self, max_depth: int) -> "Forest":

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ridecast.functions.bins import bin_number, bin_of_integer, number_list
+from ridecast.functions.bins import bin_number, bin_of_integer
 from ridecast.schemas import REQUEST_INPUTS
 
 
@@ -30,12 +30,12 @@ class Grid:
         """How many bins each input has."""
         return [len(cuts) + 1 for cuts in self.cuts.values()]
 
-    def cell(self, prefix: str = "") -> Column:
-        """The cell of a ride whose encoded inputs are in the columns ``prefix`` + name."""
+    def cell(self) -> Column:
+        """The cell of a ride whose input columns are encoded."""
         digits = []
         for (name, cuts), step in zip(self.cuts.items(), self._steps):
             find_bin = bin_number if REQUEST_INPUTS[name] == "double" else bin_of_integer
-            digits.append(find_bin(prefix + name, cuts).cast("bigint") * step)
+            digits.append(find_bin(name, cuts).cast("bigint") * step)
         return sum(digits)
 
     def bin(self, cell: Column, input_no: Column) -> Column:
@@ -43,13 +43,6 @@ class Grid:
         step, count = (F.lit(each)[input_no] for each in (self._steps, self.bin_counts))
         return (F.call_function("div", cell, step.cast("bigint")) % count).cast("int")
 
-    def example_ride(self, cell: str) -> list[Column]:
-        """The encoded inputs of some ride in the cell: each bin's upper cut, NaN for the last."""
-        return [
-            number_list([*cuts, math.nan])[F.expr(f"int({cell} DIV {step} % {len(cuts) + 1})")]
-            for cuts, step in zip(self.cuts.values(), self._steps)
-        ]
-
     @property
     def _steps(self) -> list[int]:
         return [math.prod(self.bin_counts[no + 1 :]) for no in range(len(self.cuts))]

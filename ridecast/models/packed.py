@@ -17,7 +17,8 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 FIELDS = ("tree_id", "position", "input_no", "threshold", "left_labels", "mean_duration")
-BYTES_PER_NODE = 24
+# A packed node takes 24 bytes, but packing also holds its Arrow row, a sorted copy and indexes.
+BYTES_PER_NODE = 160
 
 _LEVELS_PER_SWEEP = 4
 _REMEMBERED_RIDES = 999_983
@@ -111,11 +112,19 @@ def credits(trees: SimpleNamespace, inputs: Sequence[pa.Array]) -> pa.Array:
     return _as_lists((minutes.reshape(bins.shape) / len(trees.roots))[copies])
 
 
-def example_rides(cells: pa.ChunkedArray, grid: Mapping[str, Sequence[float]]) -> list[pa.Array]:
-    """The inputs of some ride in each cell of a grid: each bin's upper cut, NaN for the last."""
-    tops = [np.append(cuts, np.nan) for cuts in grid.values()]
-    bins = np.unravel_index(np.asarray(cells), [len(each) for each in tops])
-    return [pa.array(top.take(each)) for top, each in zip(tops, bins)]
+def cells(cuts: Mapping[str, np.ndarray | None], inputs: Sequence[pa.Array]) -> pa.Array:
+    """For each ride, a struct of inputs that stands for all rides that no tree tells from it.
+
+    A number is raised to its input's next cut, or to NaN beyond the last, which goes right like
+    null. An input whose cuts are not given keeps its numbers.
+    """
+    fields = []
+    for own_cuts, column in zip(cuts.values(), inputs):
+        numbers = column.to_numpy(zero_copy_only=False)
+        if own_cuts is not None:
+            numbers = np.append(own_cuts, np.nan).take(np.searchsorted(own_cuts, numbers))
+        fields.append(numbers)
+    return pa.StructArray.from_arrays(fields, list(cuts))
 
 
 def _mean_of_leaves(trees: SimpleNamespace, bins: list[np.ndarray]) -> np.ndarray:

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from ridecast.sources.workspace import materialize
 
 MAX_DEPTH = 30
-MAX_THRESHOLDS = 2**16
 NODE_KEY = ["tree_id", "position"]
 SPLIT_FIELDS = ("input_no", "threshold", "left_labels", "left_no", "right_no", "gain")
 
@@ -41,6 +40,7 @@ def with_positions(nodes: DataFrame) -> DataFrame:
 
     Every node points at an ancestor and then takes over that ancestor's pointer, which doubles the
     distance covered: five joins are enough for 32 levels. ``turns`` has a bit for each step down.
+    Nodes that no root leads to within ``MAX_DEPTH`` steps are left out.
     """
     links = materialize(
         nodes.where("input_no IS NOT NULL").selectExpr(
@@ -54,7 +54,8 @@ def with_positions(nodes: DataFrame) -> DataFrame:
         above = links.selectExpr(
             "tree_id", "descendant AS ancestor", "struct(ancestor, depth, turns) AS above"
         )
-        climbed = climbing.join(above, ["tree_id", "ancestor"]).selectExpr(
+        joined = climbing.join(above, ["tree_id", "ancestor"])
+        climbed = joined.where(f"above.depth + depth <= {MAX_DEPTH}").selectExpr(
             "tree_id",
             "above.ancestor",
             "above.depth + depth AS depth",
@@ -65,7 +66,8 @@ def with_positions(nodes: DataFrame) -> DataFrame:
     places = links.selectExpr(
         "tree_id", "descendant AS node_no", "depth", "shiftleft(1, depth) - 1 + turns AS position"
     )
-    return nodes.join(places, ["tree_id", "node_no"], "left").fillna(0, ["depth", "position"])
+    placed = nodes.join(places, ["tree_id", "node_no"], "left")
+    return placed.where("node_no = 0 OR depth IS NOT NULL").fillna(0, ["depth", "position"])
 
 
 def ancestor_at(depth: int) -> Column:
@@ -81,10 +83,13 @@ def cut_at_depth(nodes: DataFrame, max_depth: int) -> DataFrame:
     )
 
 
-def thresholds_by_input(nodes: DataFrame, inputs: Sequence[str]) -> dict[str, list[float]]:
-    """Each input's rising thresholds. Training leaves fewer than it has bins, at any size."""
+def few_thresholds(nodes: DataFrame, inputs: Sequence[str], most: int) -> dict[str, list[float]]:
+    """The rising thresholds of those inputs that have at most ``most`` different ones."""
     distinct = nodes.where("threshold IS NOT NULL").select("input_no", "threshold").distinct()
-    found = sorted(distinct.take(MAX_THRESHOLDS + 1))
-    if len(found) > MAX_THRESHOLDS:
-        raise ValueError(f"the forest has over {MAX_THRESHOLDS} thresholds; train it with bins")
-    return {name: [cut for at, cut in found if at == no] for no, name in enumerate(inputs)}
+    many = [no for no, count in distinct.groupBy("input_no").count().collect() if count > most]
+    found = sorted(distinct.where(~F.col("input_no").isin(many)).collect())
+    return {
+        name: [cut for at, cut in found if at == no]
+        for no, name in enumerate(inputs)
+        if no not in many
+    }

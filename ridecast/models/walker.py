@@ -3,15 +3,16 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType
 
 from ridecast.models import packed
-from ridecast.models.grid import Grid
-from ridecast.models.trees import ancestor_at, cut_at_depth, thresholds_by_input
-from ridecast.sources.workspace import materialize
+from ridecast.models.trees import ancestor_at, cut_at_depth, few_thresholds
+from ridecast.operators.joins import lookup_join
+from ridecast.sources.workspace import broadcast, materialize, materialize_result
 
 # Per input in the model's order, the number of its labels, or None for a number.
 LabelCounts = Mapping[str, int | None]
@@ -30,10 +31,15 @@ _BRANCH = ["tree_id", "branch"]
 
 @dataclass(frozen=True)
 class WalkLimits:
-    """The largest forest that is broadcast, and the most cells in a task if it is larger."""
+    """The most memory that packing a forest for a broadcast may take.
 
-    broadcast_bytes: int = 256 * 2**20
+    For a larger forest: the most cells in a task, and the most thresholds of one input that are
+    broadcast to merge rides into cells. None of these changes a prediction.
+    """
+
+    broadcast_bytes: int = 512 * 2**20
     cells_per_task: int = 1_000_000
+    thresholds: int = 2**16
 
 
 class BroadcastWalker:
@@ -42,7 +48,7 @@ class BroadcastWalker:
     def __init__(self, nodes: DataFrame, label_counts: LabelCounts):
         trees = packed.pack(nodes.select(*packed.FIELDS).toArrow(), label_counts)
         self.tree_ids = trees.tree_ids.tolist()
-        self._trees = nodes.sparkSession.sparkContext.broadcast(trees)
+        self._trees = broadcast(nodes.sparkSession, trees)
 
     def walk(self, rows: DataFrame, rides: Rides, measure: str) -> DataFrame:
         """Add the measure for each of the rides."""
@@ -66,36 +72,54 @@ class ShuffleWalker:
     that grows with the rides is finding their cells and joining the answers back.
     """
 
-    def __init__(self, nodes: DataFrame, label_counts: LabelCounts, cells_per_task: int):
+    def __init__(self, nodes: DataFrame, label_counts: LabelCounts, limits: WalkLimits):
         crown_depth = nodes.agg(F.max("depth")).first()[0] // 3
         self._crown = BroadcastWalker(cut_at_depth(nodes, crown_depth), label_counts)
         self._branches = nodes.where(f"depth >= {crown_depth} OR input_no IS NULL").select(
             *packed.FIELDS, ancestor_at(crown_depth).alias("branch")
         )
-        between_labels = {name: range(count) for name, count in label_counts.items() if count}
-        self._grid = Grid(thresholds_by_input(nodes, list(label_counts)) | between_labels)
+        listed = few_thresholds(nodes, list(label_counts), limits.thresholds)
+        self._cuts = {
+            name: np.array(listed[name]) if labels is None and name in listed else None
+            for name, labels in label_counts.items()
+        }
+        self._cell_type = f"struct<{', '.join(f'{name}: double' for name in label_counts)}>"
         self._label_counts = label_counts
-        self._cells_per_task = cells_per_task
+        self._cells_per_task = limits.cells_per_task
         self.tree_ids = self._crown.tree_ids
 
     def walk(self, rows: DataFrame, rides: Rides, measure: str) -> DataFrame:
-        """Add the measure for each of the rides. The rows are read twice and are no stream."""
-        cells = {name: f"_cell_of_{name}" for name in rides}
-        for name, inputs in rides.items():
-            encoded = {f"_{input_name}": each for input_name, each in zip(self._grid.cuts, inputs)}
-            cell = self._grid.cell(prefix="_")
-            rows = rows.withColumns(encoded).withColumn(cells[name], cell).drop(*encoded)
-
-        asked = rows.select(F.explode(F.array(*cells.values())).alias("cell")).distinct()
-        answers = materialize(self._answers(asked, measure))
-        columns = [name for name in rows.columns if name not in cells.values()]
-        for name, cell in cells.items():
-            rows = rows.join(answers.toDF(cell, name), cell)
-        return rows.select(*columns, *rides)
+        """Add the measure for each of the rides. The rows are computed once and are no stream.
+
+        However many rides a row has, they meet their answers in one join, which spreads busy cells.
+        """
+        cuts = self._cuts
+
+        @F.arrow_udf(self._cell_type)
+        def cell_of(*inputs: pa.Array) -> pa.Array:
+            return packed.cells(cuts, inputs)
+
+        cells = F.array(*(cell_of(*inputs) for inputs in rides.values()))
+        located = rows.select(F.struct("*").alias("row"), cells.alias("cells"))
+        stored = materialize(located.withColumn("row_no", F.monotonically_increasing_id()))
+        asked = stored.select("row_no", "row", F.posexplode("cells").alias("ride_no", "cell"))
+        asked = asked.withColumn("row", F.when(F.col("ride_no") == 0, F.col("row")))
+
+        different = asked.select("cell").distinct()
+        answers = materialize_result(rows.sparkSession, lambda: self._answers(different, measure))
+        answered = lookup_join(asked, answers, "cell", spread_by="row_no")
+        if len(rides) == 1:
+            return answered.select("row.*", F.col("answer").alias(*rides))
+        side_by_side = (
+            F.max(F.when(F.col("ride_no") == no, F.col("answer"))).alias(name)
+            for no, name in enumerate(rides)
+        )
+        whole_row = F.first("row", ignorenulls=True).alias("row")
+        return answered.groupBy("row_no").agg(whole_row, *side_by_side).select("row.*", *rides)
 
     def _answers(self, cells: DataFrame, measure: str) -> DataFrame:
         """Each ``cell`` with its ``answer``, put together from the trees in their order."""
-        ride = self._grid.example_ride("cell")
+        ride = [F.col("cell")[name] for name in self._label_counts]
         routed = materialize(self._crown.walk(cells, {"branches": ride}, "leaves"))
         visits = routed.select("cell", by_tree(self.tree_ids, "branches", "branch"))
         found = self._walk_branches(visits, measure).groupBy("cell")
@@ -119,15 +143,15 @@ class ShuffleWalker:
         copies = self._branches.join(parts, _BRANCH).selectExpr(
             *self._branches.columns, "explode(sequence(0L, parts - 1)) AS part"
         )
-        (compute, kind), cuts, label_counts = MEASURES[measure], self._grid.cuts, self._label_counts
+        (compute, kind), label_counts = MEASURES[measure], self._label_counts
 
         def walk_branch(cells: pa.Table, branch: pa.Table) -> pa.Table:
-            rides = packed.example_rides(cells["cell"], cuts)
+            rides = cells["cell"].combine_chunks().flatten()
             values = compute(packed.pack(branch, label_counts), rides)
             return cells.select(["tree_id", "cell"]).append_column("value", values)
 
         paired = shares.groupBy(*_BRANCH, "part").cogroup(copies.groupBy(*_BRANCH, "part"))
-        schema = f"tree_id bigint, cell bigint, value {kind.simpleString()}"
+        schema = f"tree_id bigint, cell {self._cell_type}, value {kind.simpleString()}"
         return paired.applyInArrow(walk_branch, schema)
 
 
@@ -144,7 +168,7 @@ def walker_for(nodes: DataFrame, label_counts: LabelCounts, limits: WalkLimits)
         raise LookupError("the model has no trees")
     if size <= limits.broadcast_bytes:
         return BroadcastWalker(nodes, label_counts)
-    return ShuffleWalker(nodes, label_counts, limits.cells_per_task)
+    return ShuffleWalker(nodes, label_counts, limits)
 
 
 def by_tree(tree_ids: Sequence[int], values: str, name: str) -> Column:

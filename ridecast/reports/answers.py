@@ -26,11 +26,11 @@ def explained_predictions(requests: DataFrame, forest: Forest) -> DataFrame:
     """Each prediction as a ``base`` duration plus the minutes that each input adds or takes."""
     base = forest.nodes.where("node_no = 0").agg(F.avg("mean_duration")).scalar()
     credit_of = {name: F.col("credits")[no] for no, name in enumerate(forest.input_order)}
-    return forest.with_credits(forest.score(requests)).select(
+    return forest.with_credits(requests.where(forest.can_score())).select(
         "request_id",
         base.alias("base"),
         *(credit_of[name].alias(f"by_{name}") for name in MODEL_INPUTS),
-        "prediction",
+        sum(credit_of.values(), base).alias("prediction"),
     )
 
 

@@ -2,14 +2,15 @@
 
 Taking the value of a random ride is drawing from the input's distribution, and the forest only sees
 between which of its thresholds a number lies. So one pass counts the rides per label and interval,
-and a second draws from those few counts. No ride is shuffled.
+and a second draws from those few counts. No ride is shuffled, unless an input has too many
+thresholds to count by: then rides are put in a random order, and each takes the next one's value.
 """
 
 import math
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from ridecast.functions.bins import bin_number, number_list
@@ -17,25 +18,34 @@ from ridecast.models.forest import Forest
 from ridecast.operators.binning import tally_inputs
 from ridecast.schemas import BOROUGH_INPUTS, MODEL_INPUTS
 
+COUNTED_THRESHOLDS = 256
+RIDES_PER_RING = 10_000
+
 
 def scrambled_errors(features: DataFrame, forest: Forest, seed: int = 0) -> DataFrame:
     """Per input, the mean absolute error as it is and with that input scrambled."""
-    rides = features.where(forest.can_score())
+    rides = features.where(forest.can_score()).select("trip_id", "duration", *MODEL_INPUTS)
     interval_tops = {
         name: number_list([*cuts, math.inf])[bin_number(name, cuts)]
-        for name, cuts in forest.thresholds().items()
-    }
-    # At most one row per label and threshold of the model.
-    tally = sorted(tally_inputs(rides.withColumns(interval_tops)).collect(), key=str)
-
-    variants = {"prediction": {}} | {
-        f"with_{name}": {name: F.col(f"drawn_{name}")} for name in MODEL_INPUTS
+        for name, cuts in forest.thresholds(COUNTED_THRESHOLDS).items()
     }
+    counted = [*BOROUGH_INPUTS, *interval_tops]
+    # At most one row per label and per counted threshold of the model.
+    tally = sorted(tally_inputs(rides.withColumns(interval_tops), counted).collect(), key=str)
     lots = {
         f"lot_{name}": F.expr(f"pmod(xxhash64({seed}, '{name}', trip_id), {2**53}) / {2**53}")
+        for name in counted
+    }
+    count = sum(row.rows for row in tally) // len(counted)
+    drawn = {
+        f"drawn_{name}": _value_for_lot(name, f"lot_{name}", tally)
+        if name in counted
+        else _value_of_next_ride(name, count, seed)
         for name in MODEL_INPUTS
     }
-    drawn = {f"drawn_{name}": _value_for_lot(name, f"lot_{name}", tally) for name in MODEL_INPUTS}
+    variants = {"prediction": {}} | {
+        f"with_{name}": {name: F.col(f"drawn_{name}")} for name in MODEL_INPUTS
+    }
     predicted = forest.predict_variants(rides.withColumns(lots).withColumns(drawn), variants)
 
     per_input = (
@@ -60,3 +70,10 @@ def _value_for_lot(name: str, lot: str, tally: Sequence[Row]) -> Column:
     else:
         values = number_list([row.number for row in counted])
     return F.get(values, bin_number(lot, shares_so_far))
+
+
+def _value_of_next_ride(name: str, rides: int, seed: int) -> Column:
+    """Deal the rides into random rings of a bounded size, and pass the input's values around."""
+    lot = F.xxhash64(F.lit(seed), "trip_id")
+    ring = Window.partitionBy(F.pmod(lot, F.lit(rides // RIDES_PER_RING + 1))).orderBy(lot)
+    return F.coalesce(F.lead(name).over(ring), F.first(name).over(ring))
