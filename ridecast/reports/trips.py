@@ -71,6 +71,9 @@ def _profile(name: str) -> Column:
     number = F.col(name).cast("double")
     value, duration = (F.when(is_finite(number), each) for each in (number, F.col("duration")))
     both_vary = (F.min(value) < F.max(value)) & (F.min(duration) < F.max(duration))
+    # Spark finishes corr before any guard around it, and fails on a constant column.
+    spreads = F.stddev_pop(value) * F.stddev_pop(duration)
+    correlation = F.try_divide(F.covar_pop(value, duration), spreads)
     return F.struct(
         F.lit(name).alias("column_name"),
         F.count(value).alias("present"),
@@ -79,7 +82,7 @@ def _profile(name: str) -> Column:
         F.max(value).alias("max_value"),
         F.avg(value).alias("mean_value"),
         F.stddev_samp(value).alias("std_value"),
-        F.when(both_vary, F.corr(value, duration)).alias("corr_duration"),
+        F.when(both_vary, correlation).alias("corr_duration"),
     )
 
 
