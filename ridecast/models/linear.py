@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,9 @@ SLOPE_INPUTS = ("passenger_count", "trip_distance", "change_borough", "is_holida
 CATEGORY_INPUTS = ("puborough", "doborough", "day_of_week", "pickup_time", "month")
 ZONE_SIDES = {"pulocationid": "pickup", "dolocationid": "dropoff"}
 
+MAX_ITERATIONS = 10_000
+MAX_IMBALANCE = 1e-5
+
 
 def fit_linear_model(rows: DataFrame, penalty: float = 0.001) -> DataFrame:
     """The ``term, coefficient`` pairs with the least mean squared error plus ridge penalty.
@@ -118,7 +123,30 @@ def fit_ridge(
     pulls_to_zero = spark.range(len(free), len(terms)).select(
         array_to_vector(only_own_term), F.lit(0.0), F.lit(float(penalty))
     )
-    solver = LinearRegression(weightCol="weight", fitIntercept=False, tol=1e-12, maxIter=10_000)
-    coefficients = solver.fit(examples.union(pulls_to_zero)).coefficients.toArray()
+    solver = LinearRegression(
+        weightCol="weight", fitIntercept=False, tol=1e-12, maxIter=MAX_ITERATIONS
+    )
+    model = solver.fit(examples.union(pulls_to_zero))
+    check_normal_equations(model.transform(examples.union(pulls_to_zero)))
+    coefficients = model.coefficients.toArray()
     columns = [*map(list, zip(*terms)), coefficients]
     return spark.createDataFrame(pa.table(columns, ["name", "level", "coefficient"]), schema)
+
+
+def check_normal_equations(fitted: DataFrame) -> None:
+    """Fail unless the weighted errors along every term cancel out, as they do at the optimum.
+
+    With very many terms Spark ML iterates instead of solving, and does not say if it stops short.
+    """
+    error = F.col("prediction") - F.col("label")
+    # Sums take only positive weights, so the errors ride on a larger amount that is then taken off.
+    carrier = F.abs(error) + F.abs("label") + 1
+    features, weight = F.col("features"), F.col("weight")
+    sums = fitted.select(
+        Summarizer.sum(features, weight * (carrier + error)),
+        Summarizer.sum(features, weight * carrier),
+        Summarizer.normL1(features, weight * carrier),
+    )
+    with_errors, without, scale = (each.toArray() for each in sums.first())
+    if np.any(np.abs(with_errors - without) > MAX_IMBALANCE * scale):
+        raise ArithmeticError("the ridge regression did not converge")

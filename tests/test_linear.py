@@ -1,5 +1,7 @@
 """The ridge regressions against their normal equations, solved on all rows at once."""
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -61,3 +63,11 @@ def test_a_single_route_shares_its_error_between_its_two_zones(spark):
     fields = dict(zip(ride, ["bigint", "bigint", "double", "double"]))
     offsets = linear.fit_zone_offsets(frame(spark, fields, [ride] * 10))
     assert pairs(offsets, "side", "offset_minutes") == pytest.approx({"pickup": 2, "dropoff": 2})
+
+
+def test_an_iterative_solve_that_stops_short_is_refused(spark, sample_dir, monkeypatch):
+    iterating = partial(linear.LinearRegression, solver="l-bfgs")
+    monkeypatch.setattr(linear, "LinearRegression", iterating)
+    monkeypatch.setattr(linear, "MAX_ITERATIONS", 2)
+    with pytest.raises(ArithmeticError, match="converge"):
+        plans.train_linear_model(spark, sample_dir)
