@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ridecast.schemas import DROPOFF, MODEL_INPUTS, PICKUP, Fields, ddl
+from ridecast.plans.inputs import complete_rows
+from ridecast.schemas import BOROUGH_INPUTS, DROPOFF, MODEL_INPUTS, PICKUP, Fields, ddl
 from ridecast.sources.tables import TABLES
 
 MONDAY_NOON = datetime(2018, 3, 5, 12)
@@ -146,6 +147,17 @@ def pairs(rows: DataFrame, key: str, value: str) -> dict:
     return dict(found)
 
 
+def scorable_ids(asked: DataFrame, data_dir: str) -> list[int]:
+    """The first column of the rows that a model trained on the data folder must answer."""
+    trained_on = records(complete_rows(asked.sparkSession, data_dir))
+    known = {side: {ride[side] for ride in trained_on} for side in BOROUGH_INPUTS}
+    return sorted(
+        row[0]
+        for row in asked.dropna(subset=list(MODEL_INPUTS)).collect()
+        if all(row[side] in labels for side, labels in known.items())
+    )
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
     return rows._jdf.queryExecution().executedPlan().toString()

@@ -12,7 +12,8 @@ from ridecast.models.training import ForestSettings, train_forest
 from ridecast.plans.training import serve_spark_ml_forest
 from ridecast.schemas import FEATURES, NUMERIC_INPUTS, REQUEST_INPUTS
 from ridecast.sources.layout import Layout
-from tests.support import frame, random_rides
+from ridecast.sources.tables import read_table
+from tests.support import USUAL_INPUTS, frame, random_rides, scorable_ids
 
 
 @pytest.fixture(scope="module")
@@ -52,6 +53,20 @@ def test_stages_saved_one_by_one_are_served_unchanged(spark, rides, tmp_path):
     assert_same_predictions(pipeline.transform(ours.withColumnsRenamed(spelling)))
 
 
+def test_a_forest_of_full_depth_is_served_unchanged(spark, rides, tmp_path):
+    # Each mile multiplies the duration, so every split peels off just the longest rides.
+    steep = [USUAL_INPUTS | {"trip_distance": float(no), "duration": 4.0**no} for no in range(30)]
+    rows = frame(spark, FEATURES, steep * 12).coalesce(1)
+    pipeline = fit_pipeline(rows, ForestSettings(trees=2, inputs_per_split=9))
+    pipeline.save(f"{tmp_path}/saved")
+
+    forest = read_saved_forest(spark, f"{tmp_path}/saved")
+
+    assert max(node.depth for node in forest.nodes.collect()) == 25
+    asked = rows.union(rides).where(forest.can_score())
+    assert_same_predictions(pipeline.transform(forest.predict(asked, "ours")))
+
+
 def test_a_folder_without_a_forest_is_refused(spark, tmp_path):
     VectorAssembler(inputCols=["month"]).save(f"{tmp_path}/assembler")
     with pytest.raises(LookupError, match="random forest"):
@@ -61,6 +76,8 @@ def test_a_folder_without_a_forest_is_refused(spark, tmp_path):
 def test_an_imported_pipeline_answers_requests(spark, sample_dir):
     result = serve_spark_ml_forest(spark, sample_dir).toPandas()
 
-    assert result.request_id.is_unique and result.prediction.notna().all()
+    requests = read_table(spark, sample_dir, "ride_requests")
+    assert sorted(result.request_id) == scorable_ids(requests, sample_dir)
+    assert result.prediction.notna().all()
     assert result.groupby(list(REQUEST_INPUTS)).prediction.nunique().max() == 1
     assert result.prediction.rank().corr(result.trip_distance.rank()) > 0.7
