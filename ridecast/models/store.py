@@ -1,6 +1,26 @@
-"""Saved forests. Saving adds a version, and the scoring jobs serve the newest."""
+"""Saved forests. A new one replaces the served one in a single step, and old ones are retired.
 
-from pyspark.sql import DataFrame, Row, SparkSession
+    FOLDER/versions/SLOT/               the nodes of one model, as Parquet
+    FOLDER/versions/SLOT/_model.json    its id, label lists and input order; written last
+    FOLDER/versions/SLOT/_holds/NAME    whether the named scoring run still needs it
+    FOLDER/versions/SLOT/_RETIRED       there once it may no longer be loaded
+
+A run removes the retired and the half-written versions that it made itself. Those of earlier runs
+are never deleted; the next save takes their slot, so the store does not grow either way.
+
+Models that came from elsewhere may also lie in FOLDER as the tables ``saved_models`` and
+``model_trees``. They are only read, and count as older than every version.
+"""
+
+import json
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass
+from datetime import datetime
+from hashlib import sha256
+from itertools import count
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridecast.models.forest import Forest
@@ -9,87 +29,147 @@ from ridecast.schemas import MODEL_INPUTS, MODEL_NODES
 from ridecast.sources import folders
 from ridecast.sources.tables import read_parquet, read_table, table_path
 
+_ENTRY, _RETIRED, _HOLDS = "_model.json", "_RETIRED", "_holds"
+_HELD, _RELEASED = "held", "released"
 
-class ModelStore:
-    """A folder with the catalog ``saved_models`` and the trees of each model listed there.
 
-    Trees are saved with one row per node in ``model_nodes``. A forest that came from elsewhere
-    may instead have one row per tree in ``model_trees``.
-    """
+@dataclass(frozen=True)
+class _Entry:
+    """All of a model but its trees. ``serial`` counts the saves, and is 0 in the tables."""
+
+    model_id: int
+    trained_at: str
+    pu_labels: list[str]
+    do_labels: list[str]
+    input_order: list[str]
+    serial: int = 0
+    slot: str | None = None
+
+
+class ModelStore:
+    """The models in a folder. One job at a time may save or retire; any number may load."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
 
-    def catalog(self) -> DataFrame:
-        """One row per saved model, with its label lists and input order."""
-        if self._is_empty():
-            raise LookupError(f"no model has been saved in {self._folder}")
-        return read_table(self._spark, self._folder, "saved_models")
-
     def model_ids(self) -> list[int]:
-        """The ids of all saved models, oldest first."""
-        if self._is_empty():
-            return []
-        return sorted(row.model_id for row in self.catalog().select("model_id").collect())
+        """The ids of the models that can be loaded, oldest first. The last one is served."""
+        return [entry.model_id for entry in self._entries()]
 
     def oldest_id(self) -> int:
-        """The lowest model id."""
-        return self.catalog().orderBy("model_id").first().model_id
+        """The id of the oldest model."""
+        return self.load_all()[0].model_id
 
     def load(self, model_id: int | None = None) -> Forest:
         """The model with this id, or else the newest. Fails if a part of it is missing."""
-        models = self.catalog()
-        if model_id is not None:
-            models = models.where(F.col("model_id") == model_id)
-        entry = models.orderBy(F.desc("model_id")).first()
-        if entry is None:
+        entries = [entry for entry in self._entries() if model_id in (None, entry.model_id)]
+        if not entries:
             raise LookupError(f"{self._folder} has no model {model_id or 'at all'}")
-        return self._forest(entry)
+        return self._forest(entries[-1])
 
     def load_all(self) -> list[Forest]:
-        """Every saved model, oldest first. Trees are not read until a model is used."""
-        entries = sorted(self.catalog().collect(), key=lambda entry: entry.model_id)
+        """Every model, oldest first. Trees are not read until a model is used."""
+        if not (entries := self._entries()):
+            raise LookupError(f"no model has been saved in {self._folder}")
         return [self._forest(entry) for entry in entries]
 
-    def save(self, forest: Forest) -> int:
-        """Save the forest as the newest model, in place of the one served so far.
+    def save(self, forest: Forest, *, keep: int = 1, model_id: int | None = None) -> int:
+        """Serve the forest from now on, by default under a new id, and ``retire`` the others.
 
-        Its catalog row is written last, so a save that fails halfway changes nothing for readers.
+        A save that fails halfway changes nothing for readers.
         """
-        model_id = max([forest.model_id or 0, *self.model_ids()]) + 1
-        nodes = forest.nodes.select(*MODEL_NODES)
-        nodes.write.mode("overwrite").parquet(self._nodes_path(model_id))
-        lists = {
-            "pu_labels": forest.labels["puborough"],
-            "do_labels": forest.labels["doborough"],
-            "input_order": forest.input_order,
-        }
-        entry = self._spark.range(1, numPartitions=1).select(
-            F.lit(model_id).cast("bigint").alias("model_id"),
-            F.localtimestamp().alias("trained_at"),
-            *(F.lit(list(each)).cast("array<string>").alias(name) for name, each in lists.items()),
+        entries = self._entries()
+        if model_id is None:
+            model_id = max([forest.model_id or 0, *(entry.model_id for entry in entries)]) + 1
+        entry = _Entry(
+            model_id,
+            datetime.now().isoformat(),
+            list(forest.labels["puborough"]),
+            list(forest.labels["doborough"]),
+            list(forest.input_order),
+            serial=max([0, *(entry.serial for entry in entries)]) + 1,
+            slot=self.write_trees(forest),
         )
-        entry.write.mode("append").parquet(table_path(self._folder, "saved_models"))
+        folders.commit_text(self._spark, self._path(entry.slot, _ENTRY), json.dumps(asdict(entry)))
+        self.retire(keep)
         return model_id
 
-    def _forest(self, entry: Row) -> Forest:
+    def write_trees(self, forest: Forest) -> str:
+        """The first half of a save: put the nodes in a free slot, where no reader sees them."""
+        taken = {entry.slot for entry in self._versions()}
+        slot = next(slot for slot in map(str, count()) if slot not in taken)
+        folders.claim(self._spark, self._path(slot))
+        forest.nodes.select(*MODEL_NODES).write.parquet(self._path(slot), mode="overwrite")
+        return slot
+
+    def retire(self, keep: int = 1) -> None:
+        """Retire all versions but the ``keep`` newest and those that a scoring run holds."""
+        if keep < 1:
+            raise ValueError("at least the served version must be kept")
+        slots = [entry.slot for entry in self._versions()]
+        needed = {*slots[-keep:], *filter(self._is_held, slots[:-keep])}
+        for slot in set(self._slots()) - needed:
+            folders.touch(self._spark, self._path(slot, _RETIRED))
+            folders.remove_if_own(self._spark, self._path(slot))
+
+    def hold(self, run: str, model_ids: Collection[int]) -> None:
+        """Spare these models for the named run, and release all others that it held."""
+        name = sha256(run.encode()).hexdigest()
+        for entry in self._versions():
+            path = self._path(entry.slot, _HOLDS, name)
+            if entry.model_id in model_ids:
+                folders.write_text(self._spark, path, _HELD)
+            elif folders.exists(self._spark, path):
+                folders.write_text(self._spark, path, _RELEASED)
+
+    @contextmanager
+    def serving(self, run: str, model_id: int | None = None) -> Iterator[Forest]:
+        """A model that is spared until the block ends or, after a kill, the run is repeated."""
+        forest = self.load(model_id)
+        self.hold(run, [forest.model_id])
+        try:
+            yield forest
+        finally:
+            self.hold(run, [])
+
+    def _entries(self) -> list[_Entry]:
+        listed = []
+        if folders.exists(self._spark, table_path(self._folder, "saved_models")):
+            rows = read_table(self._spark, self._folder, "saved_models").collect()
+            listed = [_Entry(*row) for row in sorted(rows, key=lambda row: row.model_id)]
+        return listed + self._versions()
+
+    def _versions(self) -> list[_Entry]:
+        texts = (
+            folders.read_text(self._spark, self._path(slot, _ENTRY))
+            for slot in self._slots()
+            if not folders.exists(self._spark, self._path(slot, _RETIRED))
+        )
+        entries = (_Entry(**json.loads(text)) for text in texts if text)
+        return sorted(entries, key=lambda entry: entry.serial)
+
+    def _slots(self) -> list[str]:
+        return [name for name in folders.child_names(self._spark, self._path()) if name.isdigit()]
+
+    def _is_held(self, slot: str) -> bool:
+        names = folders.child_names(self._spark, self._path(slot, _HOLDS))
+        states = (folders.read_text(self._spark, self._path(slot, _HOLDS, name)) for name in names)
+        return any(state != _RELEASED for state in states)
+
+    def _path(self, *parts: str) -> str:
+        return "/".join((self._folder, "versions", *parts))
+
+    def _forest(self, entry: _Entry) -> Forest:
         labels = {"puborough": entry.pu_labels, "doborough": entry.do_labels}
         if None in labels.values() or sorted(entry.input_order or []) != sorted(MODEL_INPUTS):
             raise LookupError(f"model {entry.model_id} lacks its label lists or its input order")
-        return Forest(labels, entry.input_order, self._nodes(entry.model_id), entry.model_id)
-
-    def _is_empty(self) -> bool:
-        return not folders.exists(self._spark, table_path(self._folder, "saved_models"))
-
-    def _nodes_path(self, model_id: int) -> str:
-        return f"{table_path(self._folder, 'model_nodes')}/model_id={model_id}"
+        return Forest(labels, entry.input_order, self._nodes(entry), entry.model_id)
 
-    def _nodes(self, model_id: int) -> DataFrame:
-        if folders.exists(self._spark, self._nodes_path(model_id)):
-            nodes = read_parquet(self._spark, self._nodes_path(model_id), MODEL_NODES)
-            return nodes
+    def _nodes(self, entry: _Entry) -> DataFrame:
+        if entry.slot:
+            return read_parquet(self._spark, self._path(entry.slot), MODEL_NODES)
         if folders.exists(self._spark, table_path(self._folder, "model_trees")):
             trees = read_table(self._spark, self._folder, "model_trees")
-            return nodes_of_trees(trees.where(F.col("model_id") == model_id))
-        raise LookupError(f"model {model_id} has no trees in {self._folder}")
+            return nodes_of_trees(trees.where(F.col("model_id") == entry.model_id))
+        raise LookupError(f"model {entry.model_id} has no trees in {self._folder}")

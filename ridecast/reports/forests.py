@@ -1,9 +1,12 @@
-"""What is inside a forest."""
+"""What is inside a forest, and inside a store of them."""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridecast.models.forest import Forest
+from ridecast.models.store import ModelStore
 
 
 def node_listing(forest: Forest) -> DataFrame:
@@ -62,3 +65,22 @@ def input_importance(forest: Forest) -> DataFrame:
         F.expr("coalesce(try_divide(weight, trees), 0) AS importance"),
         F.expr("depths / splits AS mean_depth"),
     )
+
+
+def store_contents(store: ModelStore, requests: DataFrame) -> DataFrame:
+    """Per model that can be loaded: whether it is served, its size, and its answers in sum."""
+    forests = {forest.model_id: forest for forest in store.load_all()}
+    served_id = store.model_ids()[-1]
+
+    def summary(forest: Forest) -> DataFrame:
+        answers = forest.score(requests).agg(
+            F.count("*").alias("scored"), F.avg("prediction").alias("mean_prediction")
+        )
+        return answers.select(
+            F.lit(forest.model_id).cast("bigint").alias("model_id"),
+            F.lit(forest.model_id == served_id).alias("served"),
+            forest.nodes.agg(F.count("*")).scalar().alias("nodes"),
+            "*",
+        )
+
+    return reduce(DataFrame.union, map(summary, forests.values()))
