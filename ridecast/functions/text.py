@@ -18,6 +18,8 @@ PATTERNS = {
 }
 
 ASCII_WHITE_SPACE = " \t\n\r\x0b\x0c"
+# Inside the quotes of a CSV field, commas are text and a doubled quote is one quote.
+QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -25,6 +27,12 @@ def matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
+def unquoted(field: Column) -> Column:
+    """A CSV field without its quotes, or null if it is empty."""
+    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.nullif(F.when(field.like('"%"'), inside).otherwise(field), F.lit(""))
+
+
 def read_as(text: Column, kind: str) -> Column:
     """The text as a value of the type ``kind``, or null if it is none."""
     return F.when(matches(text, PATTERNS[kind]), text.try_cast(kind))

@@ -95,6 +95,7 @@ REQUEST_INPUTS = {
 REQUESTS = {"request_id": "bigint", **REQUEST_INPUTS, "timestamp": "timestamp_ntz"}
 RESULTS = {**REQUESTS, "prediction": "double", "model_id": "bigint"}
 UNSCORED_REQUESTS = {**REQUESTS, "status": "string"}
+REQUEST_ARRIVALS = {"request_id": "bigint", "stored_at": "timestamp_ntz"}
 
 FORM_POSTS = {
     "post_id": "bigint",
@@ -151,3 +152,19 @@ NODE = {
 }
 MODEL_NODES = {"tree_id": "bigint", "position": "int", "depth": "int", **NODE}
 MODEL_TREES = {"tree_id": "bigint", "model_id": "bigint", "nodes": f"array<struct<{ddl(NODE)}>>"}
+
+# A forest that another system exported: one row for the model, and one per node.
+IMPORTED_MODEL = {name: kind for name, kind in SAVED_MODELS.items() if name != "trained_at"}
+IMPORTED_SPLIT = {
+    "input_no": "int",
+    "threshold": "double",
+    "left_labels": "array<int>",
+    "left_no": "bigint",
+    "right_no": "bigint",
+}
+IMPORTED_NODES = {
+    "tree_no": "int",
+    "node_no": "bigint",
+    "mean_duration": "double",
+    "split": f"struct<{ddl(IMPORTED_SPLIT)}>",
+}

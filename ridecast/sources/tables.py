@@ -11,10 +11,13 @@ TABLES = {
     "zones": schemas.ZONES,
     "zone_lines": schemas.ZONE_LINES,
     "ride_requests": schemas.REQUESTS,
+    "request_arrivals": schemas.REQUEST_ARRIVALS,
     "request_messages": schemas.MESSAGES,
     "form_posts": schemas.FORM_POSTS,
     "saved_models": schemas.SAVED_MODELS,
     "model_trees": schemas.MODEL_TREES,
+    "imported_model": schemas.IMPORTED_MODEL,
+    "imported_nodes": schemas.IMPORTED_NODES,
 }
 
 # A backlog is worked off in batches of a limited size. Spark would otherwise also pass over any

@@ -1,14 +1,14 @@
 """The hand-edited zone lookup CSV file."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridecast.functions.text import matches, read_as
+from ridecast.functions.text import QUOTED_FIELD, matches, read_as, unquoted
 from ridecast.schemas import ZONES
 
 GOOD, BAD_LINE, CONFLICTING_ID = "good", "bad_line", "conflicting_id"
 
-_FIELD = r'("(?:[^"]++|"")*+"|(?!")[^,]*+)'
+_FIELD = rf'({QUOTED_FIELD}|(?!")[^,]*+)'
 _LINE_PATTERN = rf"\A{','.join([_FIELD] * len(ZONES))}\z"
 _HEADER_PATTERN = r'(?i)"?LocationID"?,.*'
 
@@ -29,7 +29,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     written = {name: F.regexp_extract(line, _LINE_PATTERN, no) for no, name in enumerate(ZONES, 1)}
     parsed = (
         records.withColumns(written)
-        .withColumns({name: _unquoted(F.col(name)) for name in ZONES})
+        .withColumns({name: unquoted(F.col(name)) for name in ZONES})
         .withColumn("locationid", read_as(F.col("locationid"), ZONES["locationid"]))
     )
     same_id, zone = Window.partitionBy("locationid"), F.struct(*ZONES)
@@ -43,16 +43,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 def good_zones(parsed: DataFrame) -> DataFrame:
     """The zones among parsed lines, each id once, so that no lookup can multiply trips."""
-    good = parsed.where(F.col("status") == GOOD).select(*ZONES)
-    return good.distinct()
+    return parsed.where(F.col("status") == GOOD).select(*ZONES).distinct()
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The malformed and the conflicting ones among parsed lines."""
     return parsed.where(F.col("status") != GOOD).select("locationid", "status", "line")
-
-
-def _unquoted(field: Column) -> Column:
-    """A field without its quotes, or null if it is empty."""
-    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.nullif(F.when(field.startswith('"'), inside).otherwise(field), F.lit(""))
