@@ -4,25 +4,27 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import SparkSession
 
 from ridecast import schemas
 from ridecast.jobs import features, intake, scoring, training
 from ridecast.jobs.progress import as_date
+from ridecast.models.store import ModelStore
 from ridecast.models.training import DEFAULT_SETTINGS, ForestSettings
 from ridecast.operators.features import DEFAULT_RULES, FeatureRules
 from ridecast.plans.catalog import all_queries
 from ridecast.session import build_session
+from ridecast.sources.compaction import FILE_BYTES, CompactingTable
 from ridecast.sources.layout import Layout
 from ridecast.sources.stores import FILE_FORMATS, AppendTable, ConnectorTable, DailyTable, FileTable
 from ridecast.sources.tables import read_parquet
-from ridecast.sources.topics import REQUEST_TOPIC, FolderTopic, KafkaTopic, Topic
+from ridecast.sources.topics import EARLIEST, LATEST, REQUEST_TOPIC, FolderTopic, KafkaTopic, Topic
 from ridecast.sources.workspace import scratch_space
 from ridecast.streaming import monitors
 from ridecast.streaming.intake import start_post_routing, start_trip_features
-from ridecast.streaming.scoring import start_scoring
+from ridecast.streaming.scoring import BATCHES_PER_COMPACTION, compact_outcomes, start_scoring
 
 Arguments = argparse.Namespace
 
@@ -35,9 +37,10 @@ OPTIONS = {
     "base": {"help": "the folder under which the jobs keep their data"},
     "ds": {"type": as_date, "help": "a date such as 2020-03-05"},
     "start": {"type": as_date, "help": "the first date"},
+    "cutoff": {"type": datetime.fromisoformat, "help": "a time such as 2020-03-07T00:00"},
     "trips": {"help": "a Parquet table of typed trips"},
     "posts": {"help": "a Parquet table of form posts"},
-    "saved": {"help": "a saved Spark ML pipeline, or a folder with its saved stages"},
+    "saved": {"help": "a folder with a Spark ML pipeline, its stages, or exported node tables"},
     "batch": {"help": "a name for these posts; taking in the same name again adds nothing"},
     "name": {"choices": all_queries(), "metavar": "name", "help": "one of: %(choices)s"},
     "data_dir": {"help": "a folder with one NAME.parquet per table"},
@@ -60,6 +63,24 @@ OPTIONS = {
         "metavar": ("FIRST", "LAST"),
         "default": DEFAULT_RULES.holiday_years,
     },
+    "--by-header": {"action": "store_true", "help": "find the columns by each trip file's header"},
+    "--keep": {"type": int, "default": 1, "help": "how many model versions stay loadable"},
+    "--late-days": {
+        "type": int,
+        "default": scoring.LATE_DAYS,
+        "help": "how many finished dates are searched for late requests",
+    },
+    "--arrivals": {"help": "a Parquet table of request_id and stored_at (default: the base's)"},
+    "--file-megabytes": {"type": float, "default": FILE_BYTES / 2**20},
+    "--compact-every": {
+        "type": int,
+        "default": BATCHES_PER_COMPACTION,
+        "help": "the number of batches between two compactions, or 0 for none",
+    },
+    "--position": {
+        "choices": (LATEST, EARLIEST),
+        "help": "where in the topic the very first start begins (default: latest)",
+    },
     "--strict": {"action": "store_true", "help": "fail on a request that cannot be scored"},
     "--drop-repeats": {"action": "store_true", "help": "score a redelivered message only once"},
     "--period": {
@@ -76,11 +97,15 @@ OPTIONS = {
 _RULES = ("--max-minutes", "--min-minutes", "--holiday-years")
 _FOREST = ("--seed", "--trees", "--max-depth", "--min-leaf-rows")
 _TOPIC = ("--source", "--topic")
+_SAVING = ("--models", "--keep")
+_BATCH = ("--models", "--request-store", "--result-store")
+_LISTENING = ("--period", *_TOPIC, "--position", "--models")
 
 
 def process(spark: SparkSession, args: Arguments) -> None:
     """Replace the feature table from the trip and zone CSV files."""
-    features.features_from_files(spark, _layout(args), _rules(args))
+    rebuild = features.features_by_header if args.by_header else features.features_from_files
+    rebuild(spark, _layout(args), _rules(args))
 
 
 def build_features(spark: SparkSession, args: Arguments) -> None:
@@ -111,20 +136,28 @@ def train(spark: SparkSession, args: Arguments) -> None:
     """Train a forest on a feature table and save it."""
     layout = _layout(args)
     if args.features == "rebuilt":
-        training.train_model(spark, layout, _settings(args))
+        training.train_model(spark, layout, _settings(args), args.keep)
     else:
         table = layout.file_features if args.features == "refreshed" else layout.streamed_features
-        training.train_model_on(table.read(spark), layout, _settings(args))
+        training.train_model_on(table.read(spark), layout, _settings(args), args.keep)
 
 
 def import_model(spark: SparkSession, args: Arguments) -> None:
-    """Serve a forest that was trained and saved with Spark ML."""
-    training.import_model(spark, args.saved, _layout(args))
+    """Serve a forest that was trained with Spark ML or exported as a table of nodes."""
+    training.import_model(spark, args.saved, _layout(args), args.keep)
+
+
+def retire_models(spark: SparkSession, args: Arguments) -> None:
+    """Retire the model versions beyond the newest that no scoring run needs any more."""
+    ModelStore(spark, _layout(args).models).retire(args.keep)
 
 
 def daily_training(spark: SparkSession, args: Arguments) -> None:
     """Process and train, resuming at the stage that is not finished for the date."""
-    training.run_daily_training(spark, args.ds, _layout(args), _rules(args), _settings(args))
+    layout, rules, settings = _layout(args), _rules(args), _settings(args)
+    training.run_daily_training(
+        spark, args.ds, layout, rules, settings, by_header=args.by_header, keep=args.keep
+    )
 
 
 def ingest(spark: SparkSession, args: Arguments) -> None:
@@ -150,7 +183,13 @@ def publish(spark: SparkSession, args: Arguments) -> None:
 
 def daily_scoring(spark: SparkSession, args: Arguments) -> None:
     """Fetch, score and publish all dates from the start on that are not finished."""
-    scoring.catch_up(spark, args.start, _layout(args), through=_through(args))
+    layout, through = _layout(args), _through(args)
+    scoring.catch_up(spark, args.start, layout, through=through, late_days=args.late_days)
+
+
+def score_late(spark: SparkSession, args: Arguments) -> None:
+    """Publish the requests that were stored before the cut-off but after their date had ended."""
+    scoring.catch_up_late(spark, args.cutoff, _layout(args), start=args.start)
 
 
 def rescore(spark: SparkSession, args: Arguments) -> None:
@@ -168,10 +207,21 @@ def merge_results(spark: SparkSession, args: Arguments) -> None:
 def stream_scoring(spark: SparkSession, args: Arguments) -> None:
     """Score the messages of a topic."""
     start_scoring(
-        spark, _layout(args), _topic(args), period=args.period, drop_repeats=args.drop_repeats
+        spark,
+        _layout(args),
+        _topic(args),
+        period=args.period,
+        drop_repeats=args.drop_repeats,
+        compact_every=args.compact_every,
     ).awaitTermination()
 
 
+def compact(spark: SparkSession, args: Arguments) -> None:
+    """Merge the stream's batches into few files per date, and print the folders now unused."""
+    for path in compact_outcomes(spark, _layout(args), int(args.file_megabytes * 2**20)):
+        print(path)
+
+
 def stream_posts(spark: SparkSession, args: Arguments) -> None:
     """Send form posts to the request store and the topic as they land."""
     start_post_routing(spark, _layout(args), _topic(args), period=args.period).awaitTermination()
@@ -206,25 +256,28 @@ def query(spark: SparkSession, args: Arguments) -> None:
 
 
 COMMANDS: dict[Callable[[SparkSession, Arguments], None], tuple[str, ...]] = {
-    process: ("base", *_RULES),
+    process: ("base", "--by-header", *_RULES),
     build_features: ("trips", "base", *_RULES),
     load_zones: ("base",),
     refresh: ("trips", "base", *_RULES),
     revise_zones: ("trips", "base", *_RULES),
-    train: ("base", "--features", "--models", *_FOREST),
-    import_model: ("saved", "base", "--models"),
-    daily_training: ("ds", "base", "--models", *_FOREST, *_RULES),
+    train: ("base", "--features", *_SAVING, *_FOREST),
+    import_model: ("saved", "base", *_SAVING),
+    retire_models: ("base", *_SAVING),
+    daily_training: ("ds", "base", "--by-header", *_SAVING, *_FOREST, *_RULES),
     ingest: ("posts", "batch", "base", "--request-store", *_TOPIC),
     fetch: ("ds", "base", "--request-store"),
     score: ("ds", "base", "--models", "--strict"),
     publish: ("ds", "base", "--result-store"),
-    daily_scoring: ("start", "base", "--through", "--models", "--request-store", "--result-store"),
-    rescore: ("start", "base", "--through", "--models", "--request-store", "--result-store"),
+    daily_scoring: ("start", "base", "--through", "--late-days", *_BATCH),
+    score_late: ("start", "cutoff", "base", "--arrivals", *_BATCH),
+    rescore: ("start", "base", "--through", *_BATCH),
     merge_results: ("base", "--result-store", "--stream-results"),
-    stream_scoring: ("base", "--period", *_TOPIC, "--models", "--stream-results", "--drop-repeats"),
+    stream_scoring: ("base", *_LISTENING, "--stream-results", "--drop-repeats", "--compact-every"),
+    compact: ("base", "--stream-results", "--file-megabytes"),
     stream_posts: ("base", "--period", *_TOPIC, "--request-store"),
     stream_features: ("base", "--period", *_RULES),
-    stream_health: ("base", "--period", *_TOPIC, "--models"),
+    stream_health: ("base", *_LISTENING),
     stream_errors: ("base", "--period", "--models", *_RULES),
     query: ("name", "data_dir", "--out"),
 }
@@ -260,8 +313,9 @@ def _layout(args: Arguments) -> Layout:
         args.base,
         models=args.models,
         request_store=_store(args.request_store, schemas.REQUESTS, AppendTable),
+        request_arrivals=args.arrivals and FileTable(args.arrivals, schemas.REQUEST_ARRIVALS),
         result_store=_store(args.result_store, {"ds": "date", **schemas.RESULTS}, DailyTable),
-        stream_results=_store(args.stream_results, schemas.STREAM_RESULTS, AppendTable),
+        stream_results=_store(args.stream_results, schemas.STREAM_RESULTS, CompactingTable),
     )
 
 
@@ -277,10 +331,10 @@ def _store(
 
 
 def _topic(args: Arguments) -> Topic:
-    source = args.source or Layout(args.base).messages
+    source, start = args.source or Layout(args.base).messages, args.position or LATEST
     if source.startswith("kafka://"):
-        return KafkaTopic(source.removeprefix("kafka://"), args.topic)
-    return FolderTopic(source, args.topic)
+        return KafkaTopic(source.removeprefix("kafka://"), args.topic, start)
+    return FolderTopic(source, args.topic, start)
 
 
 def _rules(args: Arguments) -> FeatureRules:

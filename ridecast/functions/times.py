@@ -4,7 +4,7 @@ Casts and ``timestampdiff`` pass through the session's zone, which would lengthe
 rides around a daylight-saving change. Subtracting two wall-clock times does not.
 """
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +15,11 @@ def midnight(day: date) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{day.isoformat()} 00:00:00'")
 
 
+def moment(time: datetime) -> Column:
+    """A wall-clock time as a literal that a scan can filter on."""
+    return F.expr(f"TIMESTAMP_NTZ '{time.isoformat(' ')}'")
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """Seconds from start to end, after each has been floored to a whole second."""
     origin = midnight(date.min)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ridecast.operators.features import DEFAULT_RULES, FeatureRules, ZoneLookup, trip_features
 from ridecast.schemas import FEATURES, RIDE_FIELDS, TRIP_RECORD, ZONES
 from ridecast.session import run_side_by_side
-from ridecast.sources import folders, trip_files, zone_file
+from ridecast.sources import folders, headed_files, trip_files, zone_file
 from ridecast.sources.layout import Layout
 from ridecast.sources.tables import read_parquet
 from ridecast.sources.workspace import materialize, write_table
@@ -51,13 +51,44 @@ def read_zones(spark: SparkSession, layout: Layout) -> DataFrame:
 def features_from_files(
     spark: SparkSession, layout: Layout, rules: FeatureRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Replace the feature table with the rides of the CSV files, and return it as written."""
+    """Replace the feature table with the rides of the CSV files, and return it as written.
+
+    If there is a table already and the files give no rows, it fails and leaves that table.
+    """
     lookup, records = run_side_by_side(
         spark,
         lambda: ZoneLookup(load_zone_file(spark, layout)),
         lambda: trip_files.good_records(parse_trip_files(spark, layout, RIDE_FIELDS)),
     )
-    return _replace_features(trip_features(records, lookup, rules).select(*FEATURES), layout)
+    features = trip_features(records, lookup, rules).select(*FEATURES)
+    if folders.exists(spark, _completion_flag(layout)):
+        _require_rows(features, layout)
+    return _replace_features(features, layout)
+
+
+def features_by_header(
+    spark: SparkSession, layout: Layout, rules: FeatureRules = DEFAULT_RULES
+) -> DataFrame:
+    """The same for CSV files of any layout, whose columns are found by each file's own header.
+
+    Files with an unusable header and bad records are set aside with the reason. If no feature row
+    results, it fails and leaves any earlier table as it was.
+    """
+    lines = headed_files.read_lines(spark, layout.trip_files)
+    lookup, headers = run_side_by_side(
+        spark,
+        lambda: ZoneLookup(load_zone_file(spark, layout)),
+        lambda: materialize(headed_files.read_headers(lines)),
+    )
+    judged = headed_files.parse_lines(lines, headers)
+    _, parsed = run_side_by_side(
+        spark,
+        lambda: write_table(headed_files.unusable_files(headers), layout.unusable_files),
+        lambda: write_table(judged, layout.parsed_lines, "status"),
+    )
+    features = trip_features(trip_files.good_records(parsed), lookup, rules)
+    _require_rows(features, layout)
+    return _replace_features(features.select("file_name", *FEATURES), layout)
 
 
 def features_from_trips(
@@ -80,10 +111,9 @@ def refresh_files(
 ) -> None:
     """Replace the feature rows of the delivered source files and leave all other files' alone.
 
-    A delivery comes file by file, so each task writes to few folders and nothing is shuffled.
+    A delivery comes file by file, so each task writes to few folders and no ride is shuffled.
     """
-    delivered = [name for (name,) in delivery.select("source_file").distinct().collect()]
-    layout.file_features.put(trip_features(delivery, ZoneLookup(zones), rules), delivered)
+    layout.file_features.put(trip_features(delivery, ZoneLookup(zones), rules), delivery)
 
 
 def file_month_totals(spark: SparkSession, layout: Layout) -> DataFrame:
@@ -121,6 +151,11 @@ def revise_zones(
     return changes
 
 
+def _require_rows(features: DataFrame, layout: Layout) -> None:
+    if features.isEmpty():
+        raise ValueError(f"the trip files give no feature rows; see {layout.parsed_lines}")
+
+
 def _replace_features(features: DataFrame, layout: Layout) -> DataFrame:
     written = write_table(features, layout.features)
     folders.touch(features.sparkSession, _completion_flag(layout))

@@ -1,11 +1,15 @@
 """A record of which stages are finished for which dates, so that a workflow can resume."""
 
 from collections.abc import Iterable
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
+from itertools import pairwise
 
 from pyspark.sql import SparkSession
 
 from ridecast.sources import folders
+from ridecast.sources.stores import Spans
+
+_TIME_FORMAT = "%Y%m%dT%H%M%S.%f"
 
 
 def as_date(ds: date | str) -> date:
@@ -16,6 +20,15 @@ def as_date(ds: date | str) -> date:
         raise ValueError(f"{ds!r} is not an ISO date such as 2020-03-05") from None
 
 
+def as_spans(days: Iterable[date]) -> Spans:
+    """The dates as runs without gaps, earliest first."""
+    spans: list[tuple[date, date]] = []
+    for day in sorted(set(days)):
+        continues = spans and (day - spans[-1][1]).days == 1
+        spans.append((spans.pop()[0] if continues else day, day))
+    return spans
+
+
 class Progress:
     """Per stage, an empty file ``FIRST_LAST`` for each run of dates whose output is whole."""
 
@@ -25,26 +38,31 @@ class Progress:
 
     def unfinished(self, stage: str, days: Iterable[date]) -> list[date]:
         """Those of the dates that the stage still has to do, earliest first."""
-        return sorted(set(days) - self._finished(stage))
+        return sorted(set(days) - self.finished(stage))
 
-    def first_unfinished(self, stage: str, start: date) -> date:
-        """The earliest date from ``start`` on that the stage has not done."""
-        finished = self._finished(stage)
-        while start in finished:
-            start += timedelta(1)
-        return start
+    def unfinished_spans(self, stage: str, start: date, through: date) -> Spans:
+        """The runs of dates from ``start`` to ``through`` that the stage has not done."""
+        done = [day.toordinal() for day in self.finished(stage) if start <= day <= through]
+        fences = pairwise([start.toordinal() - 1, *sorted(done), through.toordinal() + 1])
+        gaps = ((before + 1, after - 1) for before, after in fences if after - before > 1)
+        return [(date.fromordinal(first), date.fromordinal(last)) for first, last in gaps]
 
     def record(self, stage: str, days: Iterable[date]) -> None:
         """Note that the stage is finished for the dates."""
-        runs: list[list[date]] = []
-        for day in sorted(days):
-            if not runs or (day - runs[-1][-1]).days > 1:
-                runs.append([])
-            runs[-1].append(day)
-        for run in runs:
-            folders.touch(self._spark, f"{self._folder}/{stage}/{run[0]}_{run[-1]}")
-
-    def _finished(self, stage: str) -> set[date]:
+        for first, last in as_spans(days):
+            folders.touch(self._spark, f"{self._folder}/{stage}/{first}_{last}")
+
+    def reached_time(self, stage: str) -> datetime:
+        """For a stage that goes by the clock, the time before which it has done everything."""
+        names = folders.child_names(self._spark, f"{self._folder}/{stage}")
+        return max(map(datetime.fromisoformat, names), default=datetime.min)
+
+    def record_time(self, stage: str, time: datetime) -> None:
+        """Note that the stage has done everything before that time."""
+        folders.touch(self._spark, f"{self._folder}/{stage}/{time.strftime(_TIME_FORMAT)}")
+
+    def finished(self, stage: str) -> set[date]:
+        """The dates that the stage has done."""
         finished = set()
         for name in folders.child_names(self._spark, f"{self._folder}/{stage}"):
             first, last = map(as_date, name.split("_"))

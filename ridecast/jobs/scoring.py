@@ -6,22 +6,27 @@ reads the request store once and not once per date.
 
 import logging
 from collections.abc import Iterable
-from datetime import date
+from datetime import date, datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridecast.jobs.progress import Progress, as_date
+from ridecast.functions.times import moment
+from ridecast.jobs.progress import Progress, as_date, as_spans
 from ridecast.models.store import ModelStore
 from ridecast.schemas import REQUEST_INPUTS
 from ridecast.session import run_side_by_side
 from ridecast.sources.layout import Layout
-from ridecast.sources.workspace import write_table
+from ridecast.sources.stores import dates_of
+from ridecast.sources.workspace import materialize, write_table
 
 log = logging.getLogger(__name__)
 
 Days = date | str | Iterable[date | str]
 
+LATE_DAYS = 7
+
 
 class UnscorableRequestError(ValueError):
     """Strict scoring met a request that the model cannot score."""
@@ -30,7 +35,7 @@ class UnscorableRequestError(ValueError):
 def fetch_requests(spark: SparkSession, ds: Days, layout: Layout) -> None:
     """Replace each date's request folder with the stored requests stamped on that date."""
     days = _as_dates(ds)
-    stored = layout.request_store.read_between(spark, days[0], days[-1])
+    stored = layout.request_store.read_spans(spark, as_spans(days))
     layout.daily_requests.put(stored.hint("rebalance", "ds"), days)
 
 
@@ -41,16 +46,16 @@ def score_requests(spark: SparkSession, ds: Days, layout: Layout, *, strict: boo
     the job instead, before anything is written.
     """
     days = _as_dates(ds)
-    forest = ModelStore(spark, layout.models).load().prepared()
     requests = layout.daily_requests.read_days(spark, days)
-    unscorable = forest.unscorable(requests)
-    if strict and (example := unscorable.first()):
-        raise UnscorableRequestError(f"request {example.request_id} is {example.status}")
-    run_side_by_side(
-        spark,
-        lambda: layout.daily_results.put(forest.score(requests), days),
-        lambda: layout.unscored_requests.put(unscorable, days),
-    )
+    with ModelStore(spark, layout.models).serving(layout.daily_results.path) as forest:
+        unscorable, results = forest.unscorable(requests), forest.score(requests)
+        if strict and (example := unscorable.first()):
+            raise UnscorableRequestError(f"request {example.request_id} is {example.status}")
+        run_side_by_side(
+            spark,
+            partial(layout.daily_results.put, results, days),
+            partial(layout.unscored_requests.put, unscorable, days),
+        )
 
 
 def publish_results(spark: SparkSession, ds: Days, layout: Layout) -> None:
@@ -66,17 +71,26 @@ def catch_up(
     *,
     through: date | str = date.max,
     publish_through: date | str = date.max,
+    late_days: int = LATE_DAYS,
 ) -> dict[str, list[date]]:
     """Fetch, score and publish every date from ``start`` on that has requests, except what is done.
 
     A stage begins only when the one before has finished all dates, and the store takes them in
     order, so no date is published ahead of an unfinished earlier one. Results after
     ``publish_through`` are held back for a later run. Returns the dates that each stage did.
+
+    Of the finished dates only the last ``late_days`` are opened again, to publish the requests that
+    have reached the store since. ``catch_up_late`` finds those that are later still.
     """
     progress, done = Progress(spark, layout.progress), {}
-    first = progress.first_unfinished("publish", as_date(start))
-    requests = layout.request_store.read_between(spark, first, as_date(through))
-    days = [day for (day,) in requests.select("ds").distinct().collect()]
+    start, through = as_date(start), as_date(through)
+    finished = [day for day in progress.finished("publish") if start <= day <= through]
+    newest = max(finished, default=start)
+    if recent := [day for day in finished if (newest - day).days < late_days]:
+        publish_missing(layout.request_store.read_spans(spark, as_spans(recent)), layout)
+
+    unfinished = progress.unfinished_spans("publish", start, through)
+    days = dates_of(layout.request_store.read_spans(spark, unfinished))
     for stage, run, wanted in (
         ("fetch", fetch_requests, days),
         ("score", score_requests, days),
@@ -90,6 +104,82 @@ def catch_up(
     return done
 
 
+def catch_up_late(
+    spark: SparkSession, cutoff: datetime, layout: Layout, *, start: date | str = date.min
+) -> int:
+    """Publish the requests that were stored before ``cutoff`` but after their date had ended.
+
+    It goes by the log of arrivals, so it finds them however late they are, and reads only the part
+    of that log since the last cut-off. Dates before ``start`` are left alone. Returns how many
+    requests it published or set aside.
+    """
+    progress = Progress(spark, layout.progress)
+    since = progress.reached_time("late")
+    if cutoff <= since:
+        return 0
+    stored_at = F.col("stored_at")
+    arrived = requests_with_arrivals(spark, layout, as_date(start), cutoff.date())
+    due = arrived.where(is_late() & (stored_at >= moment(since)) & (stored_at < moment(cutoff)))
+    handled = publish_missing(due, layout)
+    progress.record_time("late", cutoff)
+    return handled
+
+
+def requests_with_arrivals(
+    spark: SparkSession, layout: Layout, start: date, through: date = date.max
+) -> DataFrame:
+    """The requests stamped on a range of dates, each with its ``ds`` and its ``stored_at``."""
+    requests = layout.request_store.read_spans(spark, [(start, through)])
+    return requests.join(layout.request_arrivals.read(spark), "request_id")
+
+
+def is_late() -> Column:
+    """Whether a request was stored at or after the midnight at which its date is fetched."""
+    return F.col("stored_at").cast("date") > F.col("ds")
+
+
+def publish_missing(requests: DataFrame, layout: Layout) -> int:
+    """Take those requests through all stages that are neither published nor set aside yet.
+
+    Rows are added under their own date ``ds`` and nothing is rewritten. Each table takes only the
+    ids that it lacks, so a retry doubles nothing. Returns how many requests were missing.
+    """
+    spark = requests.sparkSession
+    days = dates_of(requests)
+    for outcomes in (layout.result_store, layout.unscored_requests):
+        requests = requests.join(outcomes.read_present(spark, days), "request_id", "left_anti")
+    missing = materialize(requests.select(*layout.daily_requests.fields))
+    if not (days := dates_of(missing)):
+        return 0
+    with ModelStore(spark, layout.models).serving(layout.progress) as forest:
+        results = materialize(forest.score(missing))
+    # A request counts as done by its outcome, so the outcomes are written last.
+    for additions in (
+        [(layout.daily_requests, missing), (layout.daily_results, results)],
+        [(layout.result_store, results), (layout.unscored_requests, forest.unscorable(missing))],
+    ):
+        run_side_by_side(spark, *(partial(table.add, rows, days) for table, rows in additions))
+    return missing.count()
+
+
+def late_outcomes(spark: SparkSession, layout: Layout) -> DataFrame:
+    """Each late request that has an outcome, with its delay and the results of its date."""
+    results = layout.result_store.read(spark).select("request_id", "ds", "prediction")
+    set_aside = layout.unscored_requests.read(spark).select("request_id", "ds")
+    outcomes = results.unionByName(set_aside, allowMissingColumns=True)
+    late = outcomes.join(layout.request_arrivals.read(spark), "request_id").where(is_late())
+    # One row per date.
+    totals = F.broadcast(results.groupBy("ds").count())
+    return late.join(totals, "ds", "left").select(
+        "request_id",
+        "ds",
+        "stored_at",
+        F.date_diff(F.col("stored_at").cast("date"), "ds").alias("days_late"),
+        "prediction",
+        F.coalesce("count", F.lit(0)).alias("date_results"),
+    )
+
+
 def daily_summary(spark: SparkSession, layout: Layout) -> DataFrame:
     """Per fetched date, how many requests were fetched, published and set aside, as written."""
     fetched = layout.daily_requests.read(spark).selectExpr("ds", "true AS fetched")
@@ -104,12 +194,13 @@ def daily_summary(spark: SparkSession, layout: Layout) -> DataFrame:
 
 def score_backlog(requests: DataFrame, layout: Layout) -> DataFrame:
     """The results for requests of any dates, scored in one go. The unscorable are set aside."""
-    forest = ModelStore(requests.sparkSession, layout.models).load().prepared()
-    results, _ = run_side_by_side(
-        requests.sparkSession,
-        lambda: write_table(forest.score(requests), layout.backlog_results),
-        lambda: write_table(forest.unscorable(requests), layout.unscored_backlog),
-    )
+    spark = requests.sparkSession
+    with ModelStore(spark, layout.models).serving(layout.backlog_results) as forest:
+        results, _ = run_side_by_side(
+            spark,
+            partial(write_table, forest.score(requests), layout.backlog_results),
+            partial(write_table, forest.unscorable(requests), layout.unscored_backlog),
+        )
     return results
 
 
@@ -125,9 +216,9 @@ def rescore(
 
     Nothing is deleted: a request that this model cannot score keeps its earlier result.
     """
-    forest = ModelStore(spark, layout.models).load(model_id)
-    requests = layout.request_store.read_between(spark, as_date(start), as_date(through))
-    layout.result_store.upsert(forest.score(requests), "request_id")
+    requests = layout.request_store.read_spans(spark, [(as_date(start), as_date(through))])
+    with ModelStore(spark, layout.models).serving(f"{layout.base} rescore", model_id) as forest:
+        layout.result_store.upsert(forest.score(requests), "request_id")
 
 
 def merge_channels(batch: DataFrame, stream: DataFrame, layout: Layout) -> DataFrame:

@@ -4,13 +4,16 @@ import logging
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import StringIndexerModel, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridecast.functions.inputs import encoded_inputs, has_all_inputs
-from ridecast.jobs.features import features_from_files, read_features
+from ridecast.functions.inputs import has_all_inputs
+from ridecast.jobs.features import features_by_header, features_from_files, read_features
 from ridecast.jobs.progress import Progress, as_date
+from ridecast.models.node_tables import read_exported_forest
 from ridecast.models.spark_ml import read_saved_forest
 from ridecast.models.store import ModelStore
 from ridecast.models.training import DEFAULT_SETTINGS, ForestSettings, train_forest
@@ -18,8 +21,10 @@ from ridecast.operators.binning import index_labels, label_lists, tally_inputs
 from ridecast.operators.features import DEFAULT_RULES, FeatureRules, training_rows
 from ridecast.schemas import BOROUGH_INPUTS, MODEL_INPUTS
 from ridecast.session import run_side_by_side
+from ridecast.sources import folders
 from ridecast.sources.layout import Layout
-from ridecast.sources.workspace import write_table
+from ridecast.sources.tables import read_table, table_path
+from ridecast.sources.workspace import scratch_space, write_table
 
 log = logging.getLogger(__name__)
 
@@ -43,20 +48,36 @@ def training_matrix(rows: DataFrame, layout: Layout) -> DataFrame:
     The label lists and the input order are saved, so that requests can be encoded alike.
     """
     labels = label_lists(save_borough_indexes(rows, layout).collect())
-    assembler = VectorAssembler(inputCols=list(MODEL_INPUTS), outputCol="feature_vec")
-    assembler.write().overwrite().save(layout.assembler)
-    return rows.withColumn("feature_vec", F.array(*encoded_inputs(labels).values()))
+    indexes = {name: f"{name}_index" for name in BOROUGH_INPUTS}
+    stages = [
+        *(StringIndexerModel.from_labels(labels[name], name, indexes[name]) for name in indexes),
+        VectorAssembler(
+            inputCols=[indexes.get(name, name) for name in MODEL_INPUTS], outputCol="feature_vec"
+        ),
+    ]
+    encoder = PipelineModel([stage.setHandleInvalid("keep") for stage in stages])
+    encoder.write().overwrite().save(layout.assembler)
+    return encode_as_saved(rows, layout)
+
+
+def encode_as_saved(rows: DataFrame, layout: Layout) -> DataFrame:
+    """Add ``feature_vec`` to rides or requests, with the saved label lists and input order.
+
+    An unknown borough gets the index after the last, and a missing number becomes NaN.
+    """
+    encoded = PipelineModel.load(layout.assembler).transform(rows)
+    return encoded.select(*rows.columns, vector_to_array(F.col("feature_vec")).alias("feature_vec"))
 
 
 def train_model(
-    spark: SparkSession, layout: Layout, settings: ForestSettings = DEFAULT_SETTINGS
+    spark: SparkSession, layout: Layout, settings: ForestSettings = DEFAULT_SETTINGS, keep: int = 1
 ) -> Trained:
-    """Train a forest on the feature table and save it as the model that is served from now on."""
-    return train_model_on(read_features(spark, layout), layout, settings)
+    """Train a forest on the feature table and serve it from now on, keeping ``keep`` versions."""
+    return train_model_on(read_features(spark, layout), layout, settings, keep)
 
 
 def train_model_on(
-    features: DataFrame, layout: Layout, settings: ForestSettings = DEFAULT_SETTINGS
+    features: DataFrame, layout: Layout, settings: ForestSettings = DEFAULT_SETTINGS, keep: int = 1
 ) -> Trained:
     """The same for any stored features, such as those kept current by deliveries or a stream."""
     spark = features.sparkSession
@@ -65,14 +86,23 @@ def train_model_on(
         features.agg(F.count("*"), F.count_if(has_all_inputs())).first,
         lambda: train_forest(training_rows(features), settings),
     )
-    trained = Trained(ModelStore(spark, layout.models).save(forest), used, rows - used)
+    trained = Trained(ModelStore(spark, layout.models).save(forest, keep=keep), used, rows - used)
     log.info("saved model %d, trained on %d rows with %d left out", *trained)
     return trained
 
 
-def import_model(spark: SparkSession, folder: str, layout: Layout) -> int:
-    """Serve a forest that Spark ML saved in ``folder`` from now on. Returns its model id."""
-    return ModelStore(spark, layout.models).save(read_saved_forest(spark, folder))
+def import_model(spark: SparkSession, folder: str, layout: Layout, keep: int = 1) -> int:
+    """Serve a forest that was made elsewhere from now on. Returns its new model id.
+
+    ``folder`` holds the tables ``imported_model`` and ``imported_nodes``, or what Spark ML saved.
+    """
+    tables = ("imported_model", "imported_nodes")
+    with scratch_space(spark):
+        if all(folders.exists(spark, table_path(folder, name)) for name in tables):
+            forest = read_exported_forest(*(read_table(spark, folder, name) for name in tables))
+        else:
+            forest = read_saved_forest(spark, folder)
+        return ModelStore(spark, layout.models).save(forest, keep=keep)
 
 
 def run_daily_training(
@@ -83,14 +113,17 @@ def run_daily_training(
     settings: ForestSettings = DEFAULT_SETTINGS,
     *,
     features_only: bool = False,
+    by_header: bool = False,
+    keep: int = 1,
 ) -> list[str]:
     """Rebuild the feature table and then the model, skipping what is finished for this date.
 
     Returns the stages that ran.
     """
-    stages = {"features": lambda: features_from_files(spark, layout, rules)}
+    rebuild = features_by_header if by_header else features_from_files
+    stages = {"features": lambda: rebuild(spark, layout, rules)}
     if not features_only:
-        stages["model"] = lambda: train_model(spark, layout, settings)
+        stages["model"] = lambda: train_model(spark, layout, settings, keep)
 
     days, progress = [as_date(ds)], Progress(spark, layout.progress)
     due = [stage for stage in stages if progress.unfinished(stage, days)]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridecast.jobs import features
 from ridecast.plans.inputs import deliver_trip_files, deliver_zone_file, new_layout
-from ridecast.sources import trip_files
+from ridecast.sources import headed_files, trip_files
 from ridecast.sources.tables import read_table
 from ridecast.sources.workspace import write_table
 
@@ -38,6 +38,14 @@ def process_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.features_from_files(spark, layout)
 
 
+def process_files_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table from trip CSV files of any layout, each read by its own header."""
+    layout = new_layout(spark)
+    headed_files.unpack_lines(read_table(spark, data_dir, "trip_lines"), layout.trip_files)
+    deliver_zone_file(spark, data_dir, layout)
+    return features.features_by_header(spark, layout)
+
+
 def build_trip_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table that the job writes from typed trips: duration and the nine inputs."""
     trips, zones = read_table(spark, data_dir, "trips"), read_table(spark, data_dir, "zones")

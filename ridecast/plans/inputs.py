@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from ridecast.models.forest import Forest
 from ridecast.models.store import ModelStore
 from ridecast.operators.features import ZoneLookup, training_rows, trip_features
-from ridecast.schemas import REQUESTS
+from ridecast.schemas import REQUEST_ARRIVALS, REQUESTS
 from ridecast.sources.layout import Layout
-from ridecast.sources.stores import AppendTable
+from ridecast.sources.stores import AppendTable, FileTable
 from ridecast.sources.tables import read_table, table_path
-from ridecast.sources.topics import FolderTopic
+from ridecast.sources.topics import EARLIEST, FolderTopic
 from ridecast.sources.trip_files import unpack_lines
 from ridecast.sources.workspace import new_work_folder
 
@@ -40,8 +40,8 @@ def stored_requests(data_dir: str) -> AppendTable:
 
 
 def stored_topic(data_dir: str) -> FolderTopic:
-    """The request topic in the data folder's message log."""
-    return FolderTopic(table_path(data_dir, "request_messages"))
+    """The request topic in the data folder's message log, from its first message on."""
+    return FolderTopic(table_path(data_dir, "request_messages"), start=EARLIEST)
 
 
 def new_layout(spark: SparkSession, **places) -> Layout:
@@ -51,7 +51,12 @@ def new_layout(spark: SparkSession, **places) -> Layout:
 
 def serving_layout(spark: SparkSession, data_dir: str) -> Layout:
     """An empty base folder whose models and request store are those of the data folder."""
-    return new_layout(spark, models=data_dir, request_store=stored_requests(data_dir))
+    return new_layout(
+        spark,
+        models=data_dir,
+        request_store=stored_requests(data_dir),
+        request_arrivals=FileTable(table_path(data_dir, "request_arrivals"), REQUEST_ARRIVALS),
+    )
 
 
 def deliver_trip_files(spark: SparkSession, data_dir: str, layout: Layout) -> None:

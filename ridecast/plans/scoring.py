@@ -1,6 +1,6 @@
 """Taking in requests and scoring them in batches."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -83,6 +83,24 @@ def daily_scoring_run(
     return scoring.daily_summary(spark, layout)
 
 
+def score_late_requests(
+    spark: SparkSession,
+    data_dir: str,
+    start: date = FIRST_SCORING_DAY,
+    first_cutoff: datetime = datetime(2020, 3, 7),
+) -> DataFrame:
+    """What became of the requests that reached the store after their date was fetched.
+
+    The result store starts with the punctual requests, and two catch-ups add the late ones.
+    """
+    layout = serving_layout(spark, data_dir)
+    punctual = scoring.requests_with_arrivals(spark, layout, start).where(~scoring.is_late())
+    scoring.publish_missing(punctual, layout)
+    for cutoff in (first_cutoff, datetime.max):
+        scoring.catch_up_late(spark, cutoff, layout, start=start)
+    return scoring.late_outcomes(spark, layout)
+
+
 def set_aside_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored requests that get no answer from the newest model, each with the reason."""
     return served_model(spark, data_dir).unscorable(read_table(spark, data_dir, "ride_requests"))

@@ -1,21 +1,23 @@
 """The streaming jobs, fed with the stored tables and run until they have seen every row."""
 
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridecast.functions.times import midnight
+from ridecast.functions.times import midnight, moment
 from ridecast.models.store import ModelStore
 from ridecast.plans.inputs import deliver_zone_file, new_layout, stored_topic
-from ridecast.plans.scoring import RETRAINING_DAY
+from ridecast.plans.scoring import FIRST_SCORING_DAY, RETRAINING_DAY
 from ridecast.schemas import REQUEST_INPUTS, RIDE_FIELDS
+from ridecast.sources.layout import Layout
 from ridecast.sources.tables import read_table
-from ridecast.sources.topics import FolderTopic
+from ridecast.sources.topics import EARLIEST, FolderTopic
+from ridecast.sources.workspace import materialize
 from ridecast.streaming import intake, monitors
-from ridecast.streaming.replay import Replay
-from ridecast.streaming.scoring import message_outcomes, start_scoring
+from ridecast.streaming.replay import DELIVERIES, Replay
+from ridecast.streaming.scoring import compact_outcomes, message_outcomes, start_scoring
 
 # With this period a stream begins a batch as soon as there are new rows.
 AT_ONCE = 0
@@ -33,25 +35,68 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     layout = new_layout(spark, models=data_dir)
     messages = read_table(spark, data_dir, "request_messages")
     Replay.in_order(messages, "message_id", layout.messages).run_with_restart(
-        partial(start_scoring, spark, layout, FolderTopic(layout.messages), period=AT_ONCE)
+        partial(start_scoring, spark, layout, _whole_topic(layout), period=AT_ONCE)
     )
     return layout.stream_results.read(spark).drop("model_id")
 
 
-def live_topic_scoring(spark: SparkSession, data_dir: str, period: float = 0.5) -> DataFrame:
-    """The scoring stream as a service: started on a quiet topic, it scores what comes each period.
+def live_topic_scoring(
+    spark: SparkSession,
+    data_dir: str,
+    period: float = 0.5,
+    first_start: date = FIRST_SCORING_DAY,
+    restart: date = date(2020, 3, 1),
+) -> DataFrame:
+    """The scoring service on a topic with a backlog: it scores only what comes after it started.
 
-    Here the messages come from the stored log and the service is stopped after the last. The
-    ``stream-scoring`` command runs the same job without end against a broker and a document store.
+    The stored log up to ``first_start`` is the backlog. The service is stopped before any more has
+    come, misses nothing of what arrives until ``restart``, and then scores each period's messages.
+    The ``stream-scoring`` command runs the same job without end, also on a broker.
     """
     layout = new_layout(spark, models=data_dir)
+    message_id, time = F.col("message_id"), F.col("timestamp")
+    recent = stored_topic(data_dir).read(spark).where(time >= midnight(first_start))
+    (first_id,) = recent.agg(F.min(message_id)).first()
+    delivery = F.when(message_id >= first_id, 1 + (time >= midnight(restart)).cast("int"))
     messages = read_table(spark, data_dir, "request_messages")
-    Replay.in_order(messages, "message_id", layout.messages).run(
-        partial(start_scoring, spark, layout, FolderTopic(layout.messages), period=period)
-    )
+    replay = Replay.of_rows(messages, delivery.otherwise(0), 3, layout.messages)
+    start = partial(start_scoring, spark, layout, FolderTopic(layout.messages), period=period)
+    replay.deliver()
+    replay.run(start, deliveries=0)
+    replay.deliver()
+    replay.run(start)
     return layout.stream_results.read(spark)
 
 
+def stream_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predictions of a stream that begins after its topic's backlog and is restarted once."""
+    results = live_topic_scoring(spark, data_dir, period=AT_ONCE)
+    return results.select("message_id", "timestamp", "prediction")
+
+
+def compact_result_store(
+    spark: SparkSession, data_dir: str, first_compaction: datetime = datetime(2020, 3, 5, 12)
+) -> DataFrame:
+    """The stream's results, merged by date twice. Between the two a merged batch is retried."""
+    layout = new_layout(spark, models=data_dir)
+    results = layout.stream_results
+    is_early = F.col("timestamp") < moment(first_compaction)
+    delivery = F.when(is_early, F.pmod("message_id", F.lit(DELIVERIES))).otherwise(DELIVERIES)
+    messages = read_table(spark, data_dir, "request_messages")
+    replay = Replay.of_rows(messages, delivery, DELIVERIES + 1, layout.messages)
+    start = partial(start_scoring, spark, layout, _whole_topic(layout), period=AT_ONCE)
+
+    replay.run(start, deliveries=DELIVERIES)
+    last_batches = results.unmerged_batches(spark)[-1:]
+    retries = {name: materialize(results.read_batch(spark, name)) for name in last_batches}
+    compact_outcomes(spark, layout)
+    for name, rows in retries.items():
+        results.append(rows, name)
+    replay.run(start)
+    compact_outcomes(spark, layout)
+    return results.read(spark).selectExpr("date(timestamp) AS ds", "*").drop("model_id")
+
+
 def stream_restart_new_model(
     spark: SparkSession, data_dir: str, switch: date = RETRAINING_DAY
 ) -> DataFrame:
@@ -62,7 +107,7 @@ def stream_restart_new_model(
     layout = new_layout(spark, models=data_dir)
     messages = read_table(spark, data_dir, "request_messages")
     replay = Replay.of_rows(messages, F.col("timestamp") >= midnight(switch), 2, layout.messages)
-    start = partial(start_scoring, spark, layout, FolderTopic(layout.messages), period=AT_ONCE)
+    start = partial(start_scoring, spark, layout, _whole_topic(layout), period=AT_ONCE)
     replay.run(partial(start, model_id=ModelStore(spark, data_dir).oldest_id()), deliveries=1)
     replay.deliver()
     replay.run(start)
@@ -74,7 +119,7 @@ def stream_restart_new_model(
 def stream_score_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly one outcome per message, a prediction or a reason, however often it is delivered."""
     layout = new_layout(spark, models=data_dir)
-    topic = FolderTopic(layout.messages)
+    topic = _whole_topic(layout)
     messages = read_table(spark, data_dir, "request_messages")
     Replay.in_any_order(messages, layout.messages).run_with_restart(
         partial(start_scoring, spark, layout, topic, period=AT_ONCE, drop_repeats=True)
@@ -85,7 +130,7 @@ def stream_score_once(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_route_form_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each form post as it ended up: in the request store, or through the topic at a prediction."""
     layout = new_layout(spark, models=data_dir)
-    topic = FolderTopic(layout.messages)
+    topic = _whole_topic(layout)
     posts = read_table(spark, data_dir, "form_posts")
     Replay.in_order(posts, "post_id", layout.form_posts).run_with_restart(
         partial(intake.start_post_routing, spark, layout, topic, period=AT_ONCE),
@@ -114,7 +159,7 @@ def stream_trip_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_request_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoring stream by hour: its volume, its unscorable messages and its predictions."""
     layout = new_layout(spark, models=data_dir)
-    topic = FolderTopic(layout.messages)
+    topic = _whole_topic(layout)
     messages = read_table(spark, data_dir, "request_messages")
     Replay.in_order(messages, "message_id", layout.messages).run(
         partial(monitors.start_request_health, spark, layout, topic, period=AT_ONCE)
@@ -130,3 +175,7 @@ def stream_model_error(spark: SparkSession, data_dir: str) -> DataFrame:
         partial(monitors.start_model_error, zones, layout, period=AT_ONCE)
     )
     return layout.weekly_errors.read(spark)
+
+
+def _whole_topic(layout: Layout) -> FolderTopic:
+    return FolderTopic(layout.messages, start=EARLIEST)

@@ -1,6 +1,7 @@
 """Training models and testing them on rides that they have not seen."""
 
 from datetime import date
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,7 @@ from ridecast.plans.inputs import (
     stored_topic,
 )
 from ridecast.reports.errors import error_measures
-from ridecast.reports.forests import node_listing
+from ridecast.reports.forests import node_listing, store_contents
 from ridecast.schemas import NUMERIC_INPUTS, REQUEST_INPUTS
 from ridecast.sources.layout import Layout
 from ridecast.sources.tables import read_table
@@ -88,7 +89,7 @@ def retrain_and_serve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def serve_spark_ml_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and save a Spark ML pipeline, import it as the served model, and score all requests."""
+    """Fit a Spark ML pipeline at full depth, import its saved files, and score all requests."""
     layout = new_layout(spark)
     folder = f"{layout.challengers}/spark_ml"
     trips, zones = read_table(spark, data_dir, "trips"), read_table(spark, data_dir, "zones")
@@ -97,6 +98,40 @@ def serve_spark_ml_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_backlog(read_table(spark, data_dir, "ride_requests"), layout)
 
 
+def serve_imported_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take over a forest of any size from its exported nodes, save it, and score all requests."""
+    layout = new_layout(spark)
+    training.import_model(spark, data_dir, layout)
+    results = score_backlog(read_table(spark, data_dir, "ride_requests"), layout)
+    return results.select("request_id", "prediction")
+
+
+def replace_served_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a store that keeps one version offers while the newest model replaces the oldest.
+
+    The stages: the oldest is saved; a save of the newest breaks off; the newest is saved while a
+    scoring run still needs the oldest; that run has ended and the oldest is retired.
+    """
+    saved = ModelStore(spark, data_dir).load_all()
+    oldest, newest = saved[0], saved[-1]
+    store, stages = ModelStore(spark, new_layout(spark).models), []
+
+    def end_stage() -> None:
+        contents = store_contents(store, read_table(spark, data_dir, "ride_requests"))
+        stages.append(materialize(contents.selectExpr(f"{len(stages) + 1} AS stage", "*")))
+
+    store.save(oldest, model_id=oldest.model_id)
+    end_stage()
+    store.write_trees(newest)
+    end_stage()
+    with store.serving("unfinished scoring run"):
+        store.save(newest, model_id=newest.model_id)
+        end_stage()
+    store.retire()
+    end_stage()
+    return reduce(DataFrame.union, stages)
+
+
 def refit_forest_leaves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute the served forest's leaves from all current trips and save it as a new model."""
     forest, leaves = refit_leaves(served_model(spark, data_dir), feature_rows(spark, data_dir))
@@ -104,12 +139,14 @@ def refit_forest_leaves(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaves
 
 
-def holdout_forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_forest_predictions(
+    spark: SparkSession, data_dir: str, layout: Layout | None = None
+) -> DataFrame:
     """Train the forest without every fifth day, predict those days, and write the errors."""
     split = validation.hold_out_days(complete_rows(spark, data_dir))
     forest = train_forest(split.train)
     predicted = materialize(forest.predict(split.test).select(*_HELD_OUT_COLUMNS))
-    write_table(predicted.agg(*error_measures()), new_layout(spark).holdout_errors)
+    write_table(predicted.agg(*error_measures()), (layout or new_layout(spark)).holdout_errors)
     return predicted
 
 

@@ -1,21 +1,23 @@
 """What lies where under a base folder."""
 
 from ridecast import schemas
+from ridecast.sources.compaction import CompactingTable
 from ridecast.sources.stores import (
     AppendTable,
     ConnectorTable,
     DailyTable,
     DatedAppendTable,
     FileTable,
-    PartitionedTable,
+    GroupedTable,
+    SnapshotTable,
 )
 
 
 class Layout:
     """The inputs, outputs and saved progress of all jobs.
 
-    The models, the request store and the two result stores are often shared with other systems,
-    so each of them can be put somewhere else.
+    The models, the request store with its log of arrivals, and the two result stores are often
+    shared with other systems, so each of them can be put somewhere else.
     """
 
     def __init__(
@@ -24,8 +26,9 @@ class Layout:
         *,
         models: str | None = None,
         request_store: DatedAppendTable | AppendTable | ConnectorTable | None = None,
+        request_arrivals: FileTable | ConnectorTable | None = None,
         result_store: DailyTable | ConnectorTable | None = None,
-        stream_results: AppendTable | ConnectorTable | None = None,
+        stream_results: CompactingTable | ConnectorTable | None = None,
     ):
         self.base = base
 
@@ -39,7 +42,7 @@ class Layout:
         self.parsed_zone_lines = f"{base}/training/parsed_zone_lines"
         self.zones = f"{base}/training/zones"
         self.features = f"{base}/training/features"
-        self.file_features = PartitionedTable(
+        self.file_features = GroupedTable(
             f"{base}/training/file_features", schemas.FILE_FEATURES, column="source_file"
         )
         self.streamed_features = AppendTable(
@@ -51,18 +54,25 @@ class Layout:
         self.challengers = f"{base}/challengers"
 
         self.holdout_errors = f"{base}/monitoring/holdout_errors"
-        self.weekly_errors = FileTable(f"{base}/monitoring/weekly_errors", schemas.WEEKLY_ERRORS)
-        self.hourly_health = FileTable(f"{base}/monitoring/hourly_health", schemas.HOURLY_HEALTH)
+        self.weekly_errors = SnapshotTable(
+            f"{base}/monitoring/weekly_errors", schemas.WEEKLY_ERRORS
+        )
+        self.hourly_health = SnapshotTable(
+            f"{base}/monitoring/hourly_health", schemas.HOURLY_HEALTH
+        )
 
         self.request_store = request_store or DatedAppendTable(
             f"{base}/scoring/request_store", schemas.REQUESTS
         )
+        self.request_arrivals = request_arrivals or FileTable(
+            f"{base}/incoming/request_arrivals", schemas.REQUEST_ARRIVALS
+        )
         self.daily_requests = DailyTable(f"{base}/scoring/daily_requests", schemas.REQUESTS)
         self.daily_results = DailyTable(f"{base}/scoring/daily_results", schemas.RESULTS)
         self.result_store = result_store or DailyTable(
             f"{base}/scoring/result_store", schemas.RESULTS
         )
-        self.stream_results = stream_results or AppendTable(
+        self.stream_results = stream_results or CompactingTable(
             f"{base}/scoring/stream_results", schemas.STREAM_RESULTS
         )
         self.decoded_messages = AppendTable(
@@ -72,10 +82,11 @@ class Layout:
         self.all_results = f"{base}/scoring/all_results"
 
         self.streamed_bad_lines = AppendTable(f"{base}/set_aside/trip_lines", schemas.BAD_LINES)
+        self.unusable_files = f"{base}/set_aside/trip_files"
         self.stray_posts = AppendTable(f"{base}/set_aside/form_posts", schemas.FORM_POSTS)
         self.unscored_requests = DailyTable(f"{base}/set_aside/requests", schemas.UNSCORED_REQUESTS)
         self.unscored_backlog = f"{base}/set_aside/backlog"
-        self.unscored_messages = AppendTable(
+        self.unscored_messages = CompactingTable(
             f"{base}/set_aside/messages", schemas.UNSCORED_MESSAGES
         )
 

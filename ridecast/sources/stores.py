@@ -1,23 +1,30 @@
 """Tables that jobs write to. A write can be repeated after a failure without doubling rows."""
 
-from collections.abc import Collection, Mapping
+import operator
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date, timedelta
+from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridecast.functions.times import midnight
+from ridecast.operators.joins import broadcast_if_small
 from ridecast.schemas import Fields, ddl
 from ridecast.sources import folders
 from ridecast.sources.workspace import materialize
 
 FILE_FORMATS = ("parquet", "orc", "json")
 
+# Runs of dates, each given by its first and its last.
+Spans = Sequence[tuple[date, date]]
+
 _OUTDATED = "_OUTDATED"
+_SNAPSHOT, _SNAPSHOT_FOLDERS = "_SNAPSHOT_", 3
 # JSON would otherwise keep only the milliseconds of a time.
-_FULL_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+FULL_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True)
@@ -35,7 +42,7 @@ class FileTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make the table hold just these rows."""
-        rows.select(*self.fields).write.save(self.path, self.format, "overwrite", **_FULL_TIMES)
+        rows.select(*self.fields).write.save(self.path, self.format, "overwrite", **FULL_TIMES)
 
     def _require(self, spark: SparkSession) -> None:
         """Fail if nothing was ever written, so that a wrong path does not pass for a quiet day."""
@@ -50,56 +57,94 @@ class FileTable:
 
     def _read_partitions(self, spark: SparkSession, paths: list[str]) -> DataFrame:
         """The rows of some partitions, without listing the files of any other."""
-        rows = spark.read.load(paths, self.format, ddl(self.fields), basePath=self.path)
-        return rows.select(*self.fields)
+        options = {"basePath": self.path} if paths else {}
+        return spark.read.load(paths, self.format, ddl(self.fields), **options).select(*self.fields)
 
     def _swap_partitions(self, rows: DataFrame, *columns: str) -> None:
         """Replace the partitions that the rows fall in."""
         writer = rows.write.option("partitionOverwriteMode", "dynamic").partitionBy(*columns)
-        writer.save(self.path, self.format, "overwrite", **_FULL_TIMES)
+        writer.save(self.path, self.format, "overwrite", **FULL_TIMES)
+
+
+class SnapshotTable(FileTable):
+    """A small table that is replaced often. Readers always find a whole one.
+
+    Replacements take turns between a few folders, and the one with the highest number in its flag
+    is current. So the files that a reader has listed also outlive the next replacement.
+    """
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All rows, which are none before the first write."""
+        number = self._current(spark)
+        paths = [self._folder(number)] if number else []
+        return spark.read.load(paths, self.format, ddl(self.fields))
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make the table hold just these rows, all at once."""
+        number = self._current(rows.sparkSession) + 1
+        FileTable(self._folder(number), self.fields, self.format).replace(rows)
+        folders.touch(rows.sparkSession, f"{self._folder(number)}/{_SNAPSHOT}{number}")
+
+    def _current(self, spark: SparkSession) -> int:
+        turns = (self._folder(turn) for turn in range(_SNAPSHOT_FOLDERS))
+        flags = (name for turn in turns for name in folders.child_names(spark, turn, _SNAPSHOT))
+        return max((int(flag.removeprefix(_SNAPSHOT)) for flag in flags), default=0)
+
+    def _folder(self, number: int) -> str:
+        return f"{self.path}/{number % _SNAPSHOT_FOLDERS}"
 
 
 @dataclass(frozen=True, kw_only=True)
-class PartitionedTable(FileTable):
-    """A table with one folder per value of ``column``. A write touches only its own folders."""
+class GroupedTable(FileTable):
+    """A table with one folder per text in ``column``. A write touches only its own folders.
+
+    The texts may be many, so they never leave the cluster. A folder is named ``part=of-TEXT``,
+    since Spark would file an empty text with the nulls.
+    """
 
     column: str
 
-    def put(self, rows: DataFrame, values: Collection) -> None:
-        """Make the partitions of ``values`` hold exactly these rows, which may be none."""
-        spark, rows = rows.sparkSession, rows.select(*self.fields)
-        written = self._partitions(spark, self.column)
-        replaced = [written[value] for value in map(str, values) if value in written]
-        # Spark swaps only the folders that it has rows for. Those that still hold the flag
-        # afterwards got none and must be emptied; this way the rows are computed only once.
-        for path in replaced:
-            folders.touch(spark, f"{path}/{_OUTDATED}")
-        self._swap_partitions(rows, self.column)
-        for path in replaced:
-            if folders.exists(spark, f"{path}/{_OUTDATED}"):
-                rows.drop(self.column).limit(0).write.save(path, self.format, "overwrite")
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All rows, which are none before the first write."""
+        return self._read_with_parts(spark).drop("part")
+
+    def put(self, rows: DataFrame, groups: DataFrame) -> None:
+        """Make the groups that occur in ``groups`` hold exactly these rows, which may be none."""
+        # Spark swaps only the folders that it has rows for, so an emptied one gets a blank row.
+        filled = rows.select(self.column).distinct()
+        blanks = groups.select(self.column).distinct().join(filled, self.column, "left_anti")
+        marked = blanks.withColumn("is_blank", F.lit(True))
+        both = rows.select(*self.fields).unionByName(marked, allowMissingColumns=True)
+        self._swap_partitions(self._with_part(both), "part")
 
     def upsert(self, rows: DataFrame, key: str) -> DataFrame:
-        """Replace or add rows by ``key``, rewriting only the partitions that they fall in.
+        """Replace or add rows by ``key``, rewriting only the groups that they fall in.
 
-        A key must occur once among the rows and always belong to the same partition. The rows are
+        A key must occur once among the rows and always belong to the same group. The rows are
         computed once and returned as they were then.
         """
         computed = materialize(rows)
-        changes = computed.select(*self.fields)
-        partitions = changes.select(self.column).distinct().selectExpr(f"string({self.column})")
-        if touched := [value for (value,) in partitions.collect()]:
-            stored = self.read(rows.sparkSession).where(F.col(self.column).isin(touched))
-            merged = stored.join(changes, key, "left_anti").unionByName(changes)
-            self._swap_partitions(merged.hint("rebalance", self.column), self.column)
+        changes = self._with_part(computed.select(*self.fields))
+        touched = broadcast_if_small(materialize(changes.select("part").distinct()))
+        stored = self._read_with_parts(rows.sparkSession).join(touched, "part", "left_semi")
+        merged = stored.join(changes, key, "left_anti").unionByName(changes)
+        self._swap_partitions(merged.hint("rebalance", "part"), "part")
         return computed
 
+    def _with_part(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("part", F.concat(F.lit("of-"), self.column))
 
-class DailyTable(PartitionedTable):
+    def _read_with_parts(self, spark: SparkSession) -> DataFrame:
+        fields = {**self.fields, "is_blank": "boolean", "part": "string"}
+        rows = FileTable(self.path, fields, self.format).read(spark)
+        return rows.where("is_blank IS NULL").drop("is_blank")
+
+
+class DailyTable(FileTable):
     """A table with a folder per date ``ds``. A date that was written without rows has one too."""
 
     def __init__(self, path: str, fields: Fields, format: str = "parquet"):
-        super().__init__(path, {"ds": "date", **fields}, format, column="ds")
+        super().__init__(path, {"ds": "date", **fields}, format)
 
     def read_days(self, spark: SparkSession, days: Collection[date]) -> DataFrame:
         """The rows of these dates, each of which must have been written."""
@@ -108,20 +153,55 @@ class DailyTable(PartitionedTable):
             raise FileNotFoundError(f"{self.path} has no folder for {', '.join(missing)}")
         return self._read_partitions(spark, [written[str(day)] for day in days])
 
+    def read_present(self, spark: SparkSession, days: Collection[date]) -> DataFrame:
+        """The rows of those of the dates that have been written."""
+        written = self._partitions(spark, "ds")
+        paths = [written[day] for day in map(str, days) if day in written]
+        return self._read_partitions(spark, paths)
+
     def put(self, rows: DataFrame, values: Collection[date]) -> None:
         """Make these dates hold exactly these rows. New dates appear in order, earliest first."""
         written = self._partitions(rows.sparkSession, "ds")
         days = sorted({str(day) for day in values})
         if again := [day for day in days if day in written]:
-            super().put(rows.where(F.col("ds").isin(again)), again)
+            self._replace_days(rows.where(F.col("ds").isin(again)), [written[day] for day in again])
         if new := [day for day in days if day not in written]:
             self._add_in_order(rows.where(F.col("ds").isin(new)), new)
 
+    def add(self, rows: DataFrame, days: Collection[date]) -> None:
+        """Add the rows whose ``request_id`` these dates lack, leaving their files as they are."""
+        stored = self.read_present(rows.sparkSession, days)
+        missing = rows.join(stored, "request_id", "left_anti").select(*self.fields)
+        writer = missing.hint("rebalance", "ds").write
+        writer.save(self.path, self.format, "append", "ds", **FULL_TIMES)
+
+    def upsert(self, rows: DataFrame, key: str) -> None:
+        """Replace or add rows by ``key``, rewriting only the dates that they fall on.
+
+        A key must occur once among the rows and always belong to the same date.
+        """
+        changes = materialize(rows.select(*self.fields))
+        if days := dates_of(changes):
+            stored = self.read_present(rows.sparkSession, days)
+            merged = stored.join(changes, key, "left_anti").unionByName(changes)
+            self._swap_partitions(merged.hint("rebalance", "ds"), "ds")
+
+    def _replace_days(self, rows: DataFrame, paths: list[str]) -> None:
+        spark, rows = rows.sparkSession, rows.select(*self.fields)
+        # Spark swaps only the folders that it has rows for. Those that still hold the flag
+        # afterwards got none and must be emptied; this way the rows are computed only once.
+        for path in paths:
+            folders.touch(spark, f"{path}/{_OUTDATED}")
+        self._swap_partitions(rows, "ds")
+        for path in paths:
+            if folders.exists(spark, f"{path}/{_OUTDATED}"):
+                rows.drop("ds").limit(0).write.save(path, self.format, "overwrite")
+
     def _add_in_order(self, rows: DataFrame, days: list[str]) -> None:
         """Write all dates out of sight, since Spark would commit their folders in any order."""
         spark, pending = rows.sparkSession, f"{self.path}/_pending/{days[0]}"
         writer = rows.select(*self.fields).write.option("partitionOverwriteMode", "static")
-        writer.save(pending, self.format, "overwrite", "ds", **_FULL_TIMES)
+        writer.save(pending, self.format, "overwrite", "ds", **FULL_TIMES)
         for name in (f"ds={day}" for day in days):
             if not folders.exists(spark, f"{pending}/{name}"):
                 folders.make_folder(spark, f"{pending}/{name}")
@@ -131,18 +211,21 @@ class DailyTable(PartitionedTable):
 class AppendTable(FileTable):
     """A table that grows by named batches. Files never change, so a stream can follow it."""
 
-    def append(self, rows: DataFrame, batch: str) -> None:
+    def append(self, rows: DataFrame, batch: str, may_be_retry: bool = True) -> None:
         """Write the batch out of sight and move it in whole, unless it is there already."""
         spark = rows.sparkSession
-        target, pending = f"{self.path}/batch={batch}", f"{self.path}/_pending/{batch}"
-        if not folders.exists(spark, target):
+        target, pending = self._batch_path(batch), f"{self.path}/_pending/{batch}"
+        if not (may_be_retry and folders.exists(spark, target)):
             FileTable(pending, self.fields, self.format).replace(rows)
             folders.move(spark, pending, target)
 
-    def read_between(self, spark: SparkSession, first: date, last: date) -> DataFrame:
-        """The rows whose ``timestamp`` is on or between two dates, with that date as ``ds``."""
+    def read_spans(self, spark: SparkSession, spans: Spans) -> DataFrame:
+        """The rows whose ``timestamp`` lies in one of the spans, with its date as ``ds``."""
         self._require(spark)
-        return _stamped_between(self.read(spark), first, last)
+        return _stamped_within(self.read(spark), spans)
+
+    def _batch_path(self, batch: str) -> str:
+        return f"{self.path}/batch={batch}"
 
 
 class DatedAppendTable(FileTable):
@@ -158,19 +241,23 @@ class DatedAppendTable(FileTable):
         )
         self._swap_partitions(dated.hint("rebalance", "ds"), "ds", "batch")
 
-    def read_between(self, spark: SparkSession, first: date, last: date) -> DataFrame:
-        """The rows whose ``timestamp`` is on or between two dates, with that date as ``ds``."""
+    def read_spans(self, spark: SparkSession, spans: Spans) -> DataFrame:
+        """The rows whose ``timestamp`` lies in one of the spans, with its date as ``ds``."""
         self._require(spark)
         written = self._partitions(spark, "ds")
-        paths = [path for day, path in written.items() if str(first) <= day <= str(last)]
-        return _stamped_between(self._read_partitions(spark, paths), first, last)
+        paths = [
+            path
+            for day, path in written.items()
+            if any(str(first) <= day <= str(last) for first, last in spans)
+        ]
+        return _stamped_within(self._read_partitions(spark, paths), spans)
 
 
 @dataclass(frozen=True)
 class ConnectorTable:
     """A collection behind a Spark connector, such as a document store, named by its options.
 
-    A write first looks up what an earlier attempt left. Against a single task that Spark runs
+    A retry first looks up what an earlier attempt left. Against a single task that Spark runs
     twice only the connector can help, by writing on a key.
     """
 
@@ -182,16 +269,21 @@ class ConnectorTable:
         """All rows. Unknown fields are ignored and missing ones are null."""
         return self._load(spark, self.fields)
 
-    def read_between(self, spark: SparkSession, first: date, last: date) -> DataFrame:
-        """The rows whose ``timestamp`` is on or between two dates, with that date as ``ds``."""
-        return _stamped_between(self.read(spark), first, last)
+    def read_spans(self, spark: SparkSession, spans: Spans) -> DataFrame:
+        """The rows whose ``timestamp`` lies in one of the spans, with its date as ``ds``."""
+        return _stamped_within(self.read(spark), spans)
 
-    def append(self, rows: DataFrame, batch: str) -> None:
+    def read_present(self, spark: SparkSession, days: Collection[date]) -> DataFrame:
+        """The rows whose ``ds`` is one of the dates."""
+        return self.read(spark).where(F.col("ds").isin(*days))
+
+    def append(self, rows: DataFrame, batch: str, may_be_retry: bool = True) -> None:
         """Add what is missing of a batch, marked with a field ``batch`` that is worth an index."""
-        stored = self._load(rows.sparkSession, {**self.fields, "batch": "string"})
         rows = rows.select(*self.fields, F.lit(batch).alias("batch"))
-        if not (earlier := stored.where(F.col("batch") == batch)).isEmpty():
-            rows = materialize(rows.exceptAll(earlier))
+        if may_be_retry:
+            stored = self._load(rows.sparkSession, {**self.fields, "batch": "string"})
+            if not (earlier := stored.where(F.col("batch") == batch)).isEmpty():
+                rows = materialize(rows.exceptAll(earlier))
         self._save(rows)
 
     def put(self, rows: DataFrame, values: Collection[date]) -> None:
@@ -201,7 +293,9 @@ class ConnectorTable:
             missing = rows.where(of_day).join(stored, "request_id", "left_anti")
             self._save(materialize(missing.select(*self.fields)))
 
-    def upsert(self, rows: DataFrame, key: str) -> DataFrame:
+    add = put
+
+    def upsert(self, rows: DataFrame, key: str) -> None:
         """Refuse, since Spark has no general way to replace rows behind a connector."""
         raise ValueError(f"cannot replace rows in {self.format}; use {', '.join(FILE_FORMATS)}")
 
@@ -212,8 +306,17 @@ class ConnectorTable:
         rows.write.save(format=self.format, mode="append", **self.options)
 
 
-def _stamped_between(rows: DataFrame, first: date, last: date) -> DataFrame:
+def dates_of(rows: DataFrame) -> list[date]:
+    """The different values of ``ds``, earliest first."""
+    return sorted(day for (day,) in rows.select("ds").distinct().collect())
+
+
+def _stamped_within(rows: DataFrame, spans: Spans) -> DataFrame:
     """Filter on the time itself and not on its date, so that a store can use its statistics."""
     time = F.col("timestamp")
-    within = (time >= midnight(first)) & (time < midnight(last) + timedelta(days=1))
-    return rows.where(within).withColumn("ds", time.cast("date"))
+    within = (
+        (time >= midnight(first)) & (time < midnight(last) + timedelta(days=1))
+        for first, last in spans
+    )
+    stamped = rows.where(reduce(operator.or_, within, F.lit(False)))
+    return stamped.withColumn("ds", time.cast("date"))

@@ -1,15 +1,20 @@
-"""Topics of request messages. Each reads and writes ``message_id, value, timestamp``."""
+"""Topics of request messages. Each reads and writes ``message_id, value, timestamp``.
+
+A topic's ``start`` says where a stream begins the first time; later it resumes where it stopped.
+"""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridecast.functions.text import read_as
 from ridecast.schemas import MESSAGES
 from ridecast.sources.stores import AppendTable
 from ridecast.sources.tables import stream_table
 
 REQUEST_TOPIC = "duration_requests"
+EARLIEST, LATEST = "earliest", "latest"
 
 _OFFSET_BITS = 48
 
@@ -20,6 +25,7 @@ class FolderTopic:
 
     path: str
     name: str = REQUEST_TOPIC
+    start: str = LATEST
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages so far."""
@@ -29,6 +35,10 @@ class FolderTopic:
         """All messages so far and those to come."""
         return self._own(stream_table(spark, self.path, MESSAGES))
 
+    def pass_over(self, spark: SparkSession) -> DataFrame:
+        """The same stream without its rows. A checkpoint notes its files, but none is opened."""
+        return self._own(stream_table(spark, self.path, MESSAGES).where("_metadata.file_size < 0"))
+
     def publish(self, messages: DataFrame, batch: str) -> None:
         """Add the messages, unless a batch of this name was published before."""
         log = AppendTable(self.path, MESSAGES)
@@ -40,29 +50,26 @@ class FolderTopic:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A topic on a Kafka cluster. Needs Spark's Kafka connector on the class path.
-
-    ``starting_offsets`` only applies to a stream's first start; later it resumes where it stopped.
-    """
+    """A topic on a Kafka cluster. Needs Spark's Kafka connector on the class path."""
 
     servers: str
     name: str = REQUEST_TOPIC
-    starting_offsets: str = "latest"
+    start: str = LATEST
     max_batch_messages: int = 500_000_000
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
-        """The messages from the starting offsets on."""
+        """The messages from the start on."""
         records = spark.readStream.load(
             format="kafka",
             subscribe=self.name,
-            startingOffsets=self.starting_offsets,
+            startingOffsets=self.start,
             maxOffsetsPerTrigger=self.max_batch_messages,
             **self._connection,
         )
         return kafka_messages(records)
 
     def publish(self, messages: DataFrame, batch: str) -> None:
-        """Send the messages at least once. The broker gives them their own ids and times."""
+        """Send the messages at least once, with their ids as keys, by which copies are known."""
         records = messages.selectExpr("string(message_id) AS key", "value")
         records.write.save(format="kafka", mode="append", topic=self.name, **self._connection)
 
@@ -72,10 +79,14 @@ class KafkaTopic:
 
 
 def kafka_messages(records: DataFrame) -> DataFrame:
-    """Kafka records as messages, each with an id made of its partition and its offset."""
+    """Kafka records as messages. A record's id is its key, if that is a whole number.
+
+    Any other record gets a negative id made of its partition and its offset.
+    """
     place = F.shiftleft(F.col("partition").cast("bigint"), _OFFSET_BITS) + F.col("offset")
+    message_id = F.coalesce(read_as(F.col("key").cast("string"), "bigint"), -1 - place)
     return records.select(
-        place.alias("message_id"), "topic", "value", F.col("timestamp").cast("timestamp_ntz")
+        message_id.alias("message_id"), "topic", "value", F.col("timestamp").cast("timestamp_ntz")
     )
 
 

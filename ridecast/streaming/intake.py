@@ -13,7 +13,7 @@ from ridecast.sources.layout import Layout
 from ridecast.sources.tables import stream_table
 from ridecast.sources.topics import Topic
 from ridecast.sources.workspace import materialize
-from ridecast.streaming.runner import Batch, start_stream, write_with_each
+from ridecast.streaming.runner import Batch, start_on_topic, start_stream, write_with_each
 
 
 def start_post_routing(
@@ -32,8 +32,10 @@ def start_decoding(
     spark: SparkSession, layout: Layout, topic: Topic, *, period: float | None = None
 ) -> StreamingQuery:
     """Keep a typed copy of a topic, with a row for every message however malformed."""
-    return start_stream(
-        decode_inputs(topic.read_stream(spark)).select(*layout.decoded_messages.fields),
+    return start_on_topic(
+        spark,
+        topic,
+        lambda messages: decode_inputs(messages).select(*layout.decoded_messages.fields),
         lambda batch: layout.decoded_messages.append(batch.rows, batch.name),
         layout.checkpoint(f"decoding-{topic.name}"),
         period,

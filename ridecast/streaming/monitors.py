@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ridecast.models.forest import Forest
 from ridecast.models.store import ModelStore
 from ridecast.operators.features import DEFAULT_RULES, FeatureRules, ZoneLookup, trip_features
 from ridecast.operators.messages import decode_inputs
@@ -21,7 +22,7 @@ from ridecast.sources.layout import Layout
 from ridecast.sources.tables import stream_table
 from ridecast.sources.topics import Topic
 from ridecast.sources.workspace import materialize, write_table
-from ridecast.streaming.runner import Batch, start_stream
+from ridecast.streaming.runner import Batch, start_on_topic, start_stream
 
 WINDOW_DAYS = 7
 
@@ -30,8 +31,8 @@ def start_request_health(
     spark: SparkSession, layout: Layout, topic: Topic, *, period: float | None = None
 ) -> StreamingQuery:
     """Keep a table of hours current: message volume, unscorable messages, level of predictions."""
-    forest = ModelStore(spark, layout.models).load().prepared()
     checkpoint = layout.checkpoint(f"health-{topic.name}")
+    forest = _watched_model(spark, layout, checkpoint)
 
     def update(batch: Batch) -> None:
         amounts = forest.predict_or_null(batch.rows).selectExpr(
@@ -46,8 +47,10 @@ def start_request_health(
         )
         layout.hourly_health.replace(hours)
 
-    requests = decode_inputs(topic.read_stream(spark)).drop("topic", "value")
-    return start_stream(requests, update, checkpoint, period)
+    def requests(messages: DataFrame) -> DataFrame:
+        return decode_inputs(messages).drop("topic", "value")
+
+    return start_on_topic(spark, topic, requests, update, checkpoint, period)
 
 
 def start_model_error(
@@ -63,8 +66,8 @@ def start_model_error(
     which spares copying every ride seven times.
     """
     spark = zones.sparkSession
-    forest = ModelStore(spark, layout.models).load().prepared()
     checkpoint = layout.checkpoint("model-error")
+    forest = _watched_model(spark, layout, checkpoint)
 
     def update(batch: Batch) -> None:
         amounts = forest.score(batch.rows).selectExpr(
@@ -81,6 +84,14 @@ def start_model_error(
     return start_stream(features.select(DROPOFF, *FEATURES), update, checkpoint, period)
 
 
+def _watched_model(spark: SparkSession, layout: Layout, checkpoint: str) -> Forest:
+    """The newest model, which the store then spares until this stream is started again."""
+    models = ModelStore(spark, layout.models)
+    forest = models.load()
+    models.hold(checkpoint, [forest.model_id])
+    return forest.prepared()
+
+
 def _totals_so_far(
     amounts: DataFrame, add_up: Callable[[DataFrame], DataFrame], checkpoint: str, number: int
 ) -> DataFrame:

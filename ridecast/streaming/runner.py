@@ -4,10 +4,12 @@ from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ridecast.session import run_side_by_side
+from ridecast.sources import folders
+from ridecast.sources.topics import LATEST, FolderTopic, Topic
 from ridecast.sources.workspace import scratch_space
 
 
@@ -48,6 +50,29 @@ def start_stream(
     return writer.foreachBatch(on_batch).start()
 
 
+def start_on_topic(
+    spark: SparkSession,
+    topic: Topic,
+    prepare: Callable[[DataFrame], DataFrame],
+    handle: Handler,
+    checkpoint: str,
+    period: float | None = None,
+) -> StreamingQuery:
+    """``start_stream`` on the prepared messages of a topic, the first time from its ``start``.
+
+    A broker finds its latest record itself. Over a folder's backlog the stream is first run without
+    rows, which saves that position in the checkpoint even if no message follows.
+    """
+    if isinstance(topic, FolderTopic):
+        begun, finished = f"{checkpoint}/backlog/found", f"{checkpoint}/backlog/passed"
+        if topic.start == LATEST and not folders.exists(spark, f"{checkpoint}/metadata"):
+            folders.touch(spark, begun)
+        if folders.exists(spark, begun) and not folders.exists(spark, finished):
+            start_stream(prepare(topic.pass_over(spark)), handle, checkpoint).awaitTermination()
+            folders.touch(spark, finished)
+    return start_stream(prepare(topic.read_stream(spark)), handle, checkpoint, period)
+
+
 def write_with_each(rows: DataFrame, *writers: Callable[[DataFrame], None]) -> None:
     """Compute a batch's rows once and give them to every writer, unless there are none."""
     rows.persist()

@@ -1,6 +1,6 @@
 """Scoring live requests as they arrive on a topic."""
 
-from collections.abc import Iterator
+import logging
 
 import numpy as np
 import pyarrow as pa
@@ -13,9 +13,14 @@ from ridecast.models.store import ModelStore
 from ridecast.operators.messages import decode_inputs
 from ridecast.session import session_settings
 from ridecast.sources import folders
+from ridecast.sources.compaction import FILE_BYTES, CompactingTable
 from ridecast.sources.layout import Layout
 from ridecast.sources.topics import Topic
-from ridecast.streaming.runner import Batch, start_stream, write_with_each
+from ridecast.streaming.runner import Batch, start_on_topic, write_with_each
+
+log = logging.getLogger(__name__)
+
+BATCHES_PER_COMPACTION = 1_000
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -33,31 +38,60 @@ def start_scoring(
     period: float | None = None,
     model_id: int | None = None,
     drop_repeats: bool = False,
+    compact_every: int = BATCHES_PER_COMPACTION,
 ) -> StreamingQuery:
     """Append a prediction for every message, or set it aside with the reason and its raw value.
 
-    The model, by default the newest, is loaded once; a restart picks up a newer one.
+    The model, by default the newest, is loaded once; a restart picks up a newer one. After every
+    ``compact_every`` batches, unless that is 0, the stream merges the small files that it has left.
 
     With ``drop_repeats`` a message that is delivered again gets no second outcome. Since that can
     happen weeks later, ids are never forgotten; they are kept on disk and not in memory.
     """
     models = ModelStore(spark, layout.models)
-    served = models.load(model_id).prepared()
     checkpoint = layout.checkpoint(f"scoring-{topic.name}")
+    # A batch that was cut short is finished with the model that began it. A newer one may know
+    # other boroughs, and would then leave a message both scored and set aside, or neither.
+    note = f"{checkpoint}/last_batch_and_model"
+    begun = _unfinished_batch(spark, checkpoint, note)
+    served = models.load(model_id)
+    models.hold(checkpoint, [served.model_id, *begun.values()])
+    served.prepared()
 
     def store(batch: Batch) -> None:
-        begun_with = _first_model_id(spark, f"{checkpoint}/models/{batch.number}", served.model_id)
-        forest = served if begun_with == served.model_id else models.load(begun_with)
+        is_retry, own_id = batch.number in begun, begun.get(batch.number, served.model_id)
+        if not is_retry:
+            folders.write_text(spark, note, f"{batch.number} {own_id}")
+        forest = served if own_id == served.model_id else models.load(own_id)
+        results, set_aside = layout.stream_results, layout.unscored_messages
         write_with_each(
             batch.rows.withColumn("value", F.when(~forest.can_score(), F.col("value"))),
-            lambda rows: layout.stream_results.append(forest.score(rows), batch.name),
-            lambda rows: layout.unscored_messages.append(forest.unscorable(rows), batch.name),
+            lambda rows: results.append(forest.score(rows), batch.name, is_retry),
+            lambda rows: set_aside.append(forest.unscorable(rows), batch.name, is_retry),
         )
+        if compact_every and (batch.number + 1) % compact_every == 0:
+            compact_outcomes(spark, layout)
+
+    def requests(messages: DataFrame) -> DataFrame:
+        messages = messages.drop("topic")
+        return decode_inputs(first_deliveries(messages) if drop_repeats else messages)
 
-    messages = topic.read_stream(spark).drop("topic")
-    requests = decode_inputs(first_deliveries(messages) if drop_repeats else messages)
     with session_settings(spark, _STATE_ON_DISK if drop_repeats else {}):
-        return start_stream(requests, store, checkpoint, period)
+        return start_on_topic(spark, topic, requests, store, checkpoint, period)
+
+
+def compact_outcomes(
+    spark: SparkSession, layout: Layout, file_bytes: int = FILE_BYTES
+) -> list[str]:
+    """Merge the batches of results and of set-aside messages into few files per date.
+
+    Returns the superseded folders of earlier runs, which nothing reads and which can be deleted.
+    """
+    tables = (layout.stream_results, layout.unscored_messages)
+    in_files = (table for table in tables if isinstance(table, CompactingTable))
+    leftovers = [path for table in in_files for path in table.compact(spark, file_bytes)]
+    log.info("compacted; %d superseded folders of earlier runs can be deleted", len(leftovers))
+    return leftovers
 
 
 def first_deliveries(messages: DataFrame) -> DataFrame:
@@ -67,12 +101,14 @@ def first_deliveries(messages: DataFrame) -> DataFrame:
     them first. So each reading task thins them out, which keeps a storm of redeliveries spread.
     """
 
-    def thin_out(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks:
-            _, firsts = np.unique(chunk["message_id"], return_index=True)
-            yield chunk.take(firsts)
+    @F.arrow_udf("boolean")
+    def is_first_in_chunk(ids: pa.Array) -> pa.Array:
+        is_first = np.zeros(len(ids), bool)
+        is_first[np.unique(ids, return_index=True)[1]] = True
+        return pa.array(is_first)
 
-    return messages.mapInArrow(thin_out, messages.schema).dropDuplicates(["message_id"])
+    thinned = messages.where(is_first_in_chunk.asNondeterministic()("message_id"))
+    return thinned.dropDuplicates(["message_id"])
 
 
 def message_outcomes(spark: SparkSession, layout: Layout) -> DataFrame:
@@ -82,13 +118,9 @@ def message_outcomes(spark: SparkSession, layout: Layout) -> DataFrame:
     return scored.unionByName(set_aside, allowMissingColumns=True)
 
 
-def _first_model_id(spark: SparkSession, folder: str, model_id: int) -> int:
-    """The model that a batch was begun with, which is noted in its folder.
-
-    A batch that was cut short is finished with that model. A newer one may know other boroughs,
-    and would then leave a message both scored and set aside, or neither.
-    """
-    if noted := folders.child_names(spark, folder):
-        return int(noted[0])
-    folders.touch(spark, f"{folder}/{model_id}")
-    return model_id
+def _unfinished_batch(spark: SparkSession, checkpoint: str, note: str) -> dict[int, int]:
+    """The model's id by the number of the batch that was begun last, unless Spark committed it."""
+    if not (text := folders.read_text(spark, note)):
+        return {}
+    number, model_id = map(int, text.split())
+    return {} if folders.exists(spark, f"{checkpoint}/commits/{number}") else {number: model_id}

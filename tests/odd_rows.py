@@ -2,7 +2,7 @@
 
 import json
 import math
-from datetime import datetime
+from datetime import datetime, timedelta
 from itertools import count
 from pathlib import Path
 
@@ -46,8 +46,9 @@ def with_odd_rows(sample_dir: str, folder: Path) -> str:
         )
     ]
     tables["trips"] += _trips(zone)
-    tables["trip_lines"] += _trip_lines()
+    tables["trip_lines"] += _trip_lines() + _rearranged_files()
     tables["ride_requests"] += _requests(known)
+    tables["request_arrivals"] += map(_arrival, _requests(known))
     tables["request_messages"] += _messages(known)
     tables["form_posts"] += _posts(known)
     return write_tables(folder, **tables)
@@ -105,6 +106,38 @@ def _trip_lines() -> list[dict]:
     ]
 
 
+def _rearranged_files() -> list[dict]:
+    header = 'note,"DOLocationID",PULOCATIONID,trip_distance,passenger_count,'
+    header += "tpep_dropoff_datetime,tpep_pickup_datetime,last"
+    times = '2018-03-05 10:21:12,"2018-03-05 10:11:12"'
+    records = [
+        f'"a, ""b""",3,"1",2.5,"",{times}',
+        f'"never closed,3,1,2.5,1,{times.replace('"', "")},x,beyond,"the header',
+        f",3,1,2.5,1.0,{times}",
+        ",3,1",
+        header,
+        "",
+    ]
+    files = {
+        "rearranged.csv": [header, *records],
+        "named twice.csv": [f"{header},Trip_Distance", *records],
+        "": [header, *records],
+    }
+    return [
+        {"line_id": -1, "file_name": name, "line_no": 7 + 600_000 * no, "line": line}
+        for name, lines in files.items()
+        for no, line in reversed(list(enumerate(lines)))
+    ]
+
+
+def _arrival(stored: dict) -> dict:
+    """Every other request comes right at the midnight that ends its date, the rest just before."""
+    stamp = stored["timestamp"] or datetime(2020, 3, 5)
+    midnight = datetime.fromordinal(stamp.toordinal() + 1)
+    early = timedelta(microseconds=stored["request_id"] % 2)
+    return {"request_id": stored["request_id"], "stored_at": midnight - early}
+
+
 def _requests(known: dict) -> list[dict]:
     changes = [
         {"time": None},

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from ridecast.jobs import intake, scoring
-from ridecast.schemas import FORM_POSTS, REQUESTS, RESULTS
+from ridecast.schemas import FORM_POSTS, REQUEST_ARRIVALS, REQUESTS, RESULTS
 from ridecast.sources import folders
 from ridecast.sources.layout import Layout
 from ridecast.sources.stores import AppendTable, ConnectorTable, DailyTable
@@ -162,11 +162,59 @@ def test_catching_up_takes_in_a_date_whose_first_requests_came_late(spark, layou
     assert column(layout.result_store.read(spark), "request_id") == [1, 2, 3]
 
 
+def test_a_late_request_is_published_once_even_if_that_is_interrupted(spark, layout, monkeypatch):
+    store(spark, layout, [request(1), request(2, "2020-03-06")])
+    scoring.catch_up(spark, DAY, layout)
+    punctual_files = set(Path(layout.result_store.path).rglob("*.parquet"))
+    store(spark, layout, [request(3), request(4, month=None)], "late")
+    add = DailyTable.add
+
+    def failing(table, *arguments):
+        if table is layout.result_store:
+            raise OSError("the store is down")
+        add(table, *arguments)
+
+    with monkeypatch.context() as outage, pytest.raises(OSError, match="down"):
+        outage.setattr(DailyTable, "add", failing)
+        scoring.catch_up(spark, DAY, layout)
+    for _ in range(2):
+        scoring.catch_up(spark, DAY, layout)
+
+    assert column(layout.result_store.read(spark), "request_id") == [1, 2, 3]
+    assert column(layout.daily_results.read(spark), "request_id") == [1, 2, 3]
+    assert (DAY, 3, 2, 1, 20.0) in scoring.daily_summary(spark, layout).collect()
+    assert all(path.exists() for path in punctual_files)
+
+
+def test_a_run_after_a_quiet_day_opens_no_finished_date_outside_the_late_window(spark, layout):
+    store(spark, layout, [request(day, f"2020-03-0{day}") for day in (1, 3, 4, 6)])
+    scoring.catch_up(spark, "2020-03-01", layout)
+    for path in Path(layout.base).glob("scoring/*/ds=2020-03-0[134]/**/*.parquet"):
+        path.write_bytes(b"unreadable on purpose")
+    store(spark, layout, [request(2, "2020-03-02"), request(7, "2020-03-07")], "next")
+
+    done = scoring.catch_up(spark, "2020-03-01", layout, late_days=2)
+
+    assert done["publish"] == [date(2020, 3, 2), date(2020, 3, 7)]
+
+
+def test_catching_up_by_arrival_handles_each_late_request_once(spark, layout):
+    times = ["2020-03-05 23:59:59", "2020-03-06 00:00", "2020-03-07 00:00", "2021-01-01 00:00"]
+    stored_at = enumerate(map(datetime.fromisoformat, times))
+    arrivals = [{"request_id": no, "stored_at": time} for no, time in stored_at]
+    store(spark, layout, [request(no) for no in range(4)])
+    layout.request_arrivals.replace(frame(spark, REQUEST_ARRIVALS, arrivals))
+
+    cutoffs = [datetime(2020, 3, 7), datetime(2020, 3, 7), datetime(2022, 1, 1), datetime.max]
+    assert [scoring.catch_up_late(spark, cutoff, layout) for cutoff in cutoffs] == [1, 0, 2, 0]
+    assert column(layout.result_store.read(spark), "request_id") == [1, 2, 3]
+
+
 def test_fetching_a_date_lists_no_other_dates_files(spark, layout):
     store(spark, layout, [request(1), request(2, "2020-03-06"), request(3, None)])
     store(spark, layout, [request(4)], "second")
 
-    stored = layout.request_store.read_between(spark, DAY, DAY)
+    stored = layout.request_store.read_spans(spark, [(DAY, DAY)])
 
     assert column(stored, "request_id") == [1, 4]
     assert all(f"ds={DAY}" in file for file in stored.inputFiles())
@@ -174,7 +222,7 @@ def test_fetching_a_date_lists_no_other_dates_files(spark, layout):
 
 def test_an_undivided_store_is_filtered_in_the_scan(spark, sample_dir):
     undivided = AppendTable(f"{sample_dir}/ride_requests.parquet", REQUESTS)
-    plan = plan_of(undivided.read_between(spark, DAY, DAY))
+    plan = plan_of(undivided.read_spans(spark, [(DAY, DAY)]))
     assert "GreaterThanOrEqual(timestamp,2020-03-05T00:00)" in plan
 
 

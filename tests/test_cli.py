@@ -42,7 +42,10 @@ def test_the_commands_lead_from_raw_input_to_predictions(spark, run, tmp_path):
     run(f"publish 2020-03-05 {base} --result-store json path={tmp_path}/export")
     run(f"daily-scoring 2020-01-22 {base}")
     run(f"rescore 2020-01-22 {base}")
-    run(f"stream-scoring {base}")
+    run(f"score-late 2020-01-22 2020-03-07T00:00 {base}")
+    run(f"stream-scoring {base} --position earliest")
+    run(f"compact {base} --file-megabytes 64")
+    run(f"retire-models {base} --keep 1")
     run(f"stream-errors {base}")
     run(f"merge-results {base}")
 

@@ -1,6 +1,10 @@
 """Reading trip and zone CSV files from a folder. The broken lines are made up for the tests."""
 
+import pytest
+
 from ridecast.jobs import features
+from ridecast.schemas import TRIP_RECORD
+from ridecast.session import session_settings
 from ridecast.sources import trip_files
 from tests.odd_rows import GOOD_LINE, line_with
 from tests.support import assert_same_rows, column, frame, pairs, plan_of, write_file
@@ -76,3 +80,38 @@ def test_the_feature_job_replaces_its_table(spark, layout):
     rows = features.features_from_files(spark, layout).collect()
 
     assert rows == [(1, 2.5, 10.0, "North", "South", 1, 2, 10, 3, 0)] * 2
+
+
+def test_reordered_extra_and_quoted_columns_give_the_same_features(spark, layout):
+    def rearranged(line: str) -> str:
+        return ",".join(f'"{field}"' for field in ['a, ""b""', *reversed(line.split(","))])
+
+    header, bad = ",".join(TRIP_RECORD), line_with(3, "two")
+    lines = [header, "", *[GOOD_LINE] * 30, header, line_with(10, "free"), bad]
+    write_file(layout.zone_file, ZONE_LINES)
+    write_file(f"{layout.trip_files}/plain.csv", ["\ufeff" + header.upper(), *lines[1:]], "\r\n")
+    write_file(f"{layout.trip_files}/quoted.csv", list(map(rearranged, lines)))
+    write_file(f"{layout.trip_files}/short.csv", [header.replace("trip_distance", "km"), GOOD_LINE])
+
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        rows = features.features_by_header(spark, layout).collect()
+
+    ride = (1, 2.5, 10.0, "North", "South", 1, 2, 10, 3, 0)
+    assert_same_rows(rows, [("plain.csv", *ride), ("quoted.csv", *ride)] * 31)
+    aside = spark.read.parquet(f"{layout.parsed_lines}/status=bad_value")
+    assert column(aside, "line") == sorted([bad, rearranged(bad), header])
+    reasons = pairs(spark.read.parquet(layout.unusable_files), "file_name", "reason")
+    assert reasons == {"short.csv": "not named exactly once: trip_distance"}
+
+
+@pytest.mark.parametrize("job", [features.features_from_files, features.features_by_header])
+def test_files_without_one_good_record_leave_the_earlier_table(spark, layout, job):
+    write_file(layout.zone_file, ZONE_LINES)
+    write_file(f"{layout.trip_files}/a.csv", [",".join(TRIP_RECORD), GOOD_LINE])
+    job(spark, layout)
+    write_file(f"{layout.trip_files}/a.csv", [",".join(TRIP_RECORD), f"new column,{GOOD_LINE}"])
+
+    with pytest.raises(ValueError, match="no feature rows"):
+        job(spark, layout)
+
+    assert features.read_features(spark, layout).count() == 1

@@ -63,17 +63,19 @@ def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark, sample_dir,
 
 
 def test_a_delivery_replaces_only_its_own_files(spark, zones, layout):
-    names = ["kept.csv", "redone.csv", "emptied 50%=a/b.csv"]
+    names = ["kept.csv", "redone.csv", "emptied 50%=a/b.csv", ""]
     first = [trip(no, source_file=name) for no, name in enumerate(names)]
-    second = [trip(3, source_file=names[1]), trip(4, 9000, source_file=names[2])]
+    too_long = [trip(no, 9000, source_file=name) for no, name in enumerate(names[2:], 5)]
+    second = [trip(4, source_file=names[1]), *too_long]
     features.refresh_files(frame(spark, TRIPS, first), zones, layout)
-    untouched = data_files(f"{layout.file_features.path}/source_file=kept.csv")
+    assert column(layout.file_features.read(spark), "source_file") == sorted(names)
+    untouched = data_files(f"{layout.file_features.path}/part=of-kept.csv")
 
     for _ in range(2):
         features.refresh_files(frame(spark, TRIPS, second), zones, layout)
 
     stored = layout.file_features.read(spark)
-    assert pairs(stored, "trip_id", "source_file") == {0: "kept.csv", 3: "redone.csv"}
+    assert pairs(stored, "trip_id", "source_file") == {0: "kept.csv", 4: "redone.csv"}
     assert untouched and untouched <= data_files(layout.file_features.path)
 
 

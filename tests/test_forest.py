@@ -11,13 +11,26 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridecast.models.forest import Forest
+from ridecast.models.node_tables import read_exported_forest
 from ridecast.models.refit import refit_leaves
 from ridecast.models.store import ModelStore
 from ridecast.models.trees import nodes_of_trees, with_positions
 from ridecast.models.walker import BroadcastWalker, ShuffleWalker, WalkLimits
+from ridecast.operators import joins
 from ridecast.operators.features import trip_features
+from ridecast.reports.answers import quickest_hours
 from ridecast.reports.errors import model_errors
-from ridecast.schemas import MODEL_INPUTS, MODEL_NODES, MODEL_TREES, REQUESTS, TRIPS
+from ridecast.reports.scrambling import scrambled_errors
+from ridecast.schemas import (
+    IMPORTED_MODEL,
+    IMPORTED_NODES,
+    MODEL_INPUTS,
+    MODEL_NODES,
+    MODEL_TREES,
+    REQUESTS,
+    TRIPS,
+)
+from ridecast.session import session_settings
 from tests.plain_trees import PlainForest, random_tree
 from tests.support import (
     assert_same_rows,
@@ -38,6 +51,7 @@ NODES = [
     for node in random_tree(RNG, tree_id, depth, LABELS)
 ]
 PLAIN = PlainForest(NODES, LABELS)
+TIGHT_LIMITS = WalkLimits(20 * len(NODES), cells_per_task=50)
 CHOICES = {
     "string": ["North", "South", "East", "north", "", None],
     "int": [-2, 0, 1, 2, 3, 9, 2**31 - 1, None],
@@ -58,7 +72,7 @@ def forest(spark) -> Forest:
 def either_way(request, forest) -> Forest:
     """The forest as it is, and with limits that make it too large and its branches too busy."""
     if request.param is ShuffleWalker:
-        forest = replace(forest, limits=WalkLimits(20 * len(NODES), cells_per_task=50))
+        forest = replace(forest, limits=TIGHT_LIMITS)
     assert isinstance(forest.walker, request.param)
     return forest
 
@@ -125,6 +139,63 @@ def test_scoring_with_a_small_forest_is_one_step_without_a_shuffle(forest, rides
     assert "Exchange" not in plan
 
 
+def test_a_large_forest_joins_rides_to_answers_once_and_spreads_a_busy_cell(
+    forest, rides, monkeypatch
+):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    monkeypatch.setattr(joins, "MIN_ROWS_PER_SALT", 10)
+    large = replace(forest, limits=TIGHT_LIMITS)
+    half_alike = rides.where("request_id >= 150")
+    timed = rides.selectExpr("*", "request_id AS trip_id", "5D AS duration")
+    fixed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with session_settings(rides.sparkSession, fixed):
+        for report in (quickest_hours(rides, large), scrambled_errors(timed, large)):
+            assert plan_of(report).count("SortMergeJoin") == 1
+        placed = large.predict(half_alike).select("request_id", F.spark_partition_id()).collect()
+    assert len({task for request_id, task in placed if request_id >= 300}) >= 4
+
+
+def test_a_forest_with_very_many_thresholds_scores_alike_both_ways(spark):
+    # A full tree that finds a distance's whole miles, with a threshold of its own in every split.
+    depth = 17
+    nodes = spark.range(2 ** (depth + 1) - 1).selectExpr(
+        "0L AS tree_id",
+        "int(id) AS position",
+        "length(bin(id + 1)) - 1 AS depth",
+        f"(2 * (id + 1 - pow(2, depth)) + 1) * pow(2, {depth} - 1 - depth) - 0.5 AS mean_duration",
+        f"IF(depth < {depth}, 3, NULL) AS input_no",
+        f"IF(depth < {depth}, mean_duration, NULL) AS threshold",
+    )
+    nodes = nodes.unionByName(frame(spark, MODEL_NODES, []), allowMissingColumns=True)
+    miles = [0, 1, 65_535, 65_536, 99_999, 2**depth - 1]
+    asked = frame(spark, REQUESTS, [request(no, trip_distance=no + 0.5) for no in miles])
+    small = Forest(LABELS, MODEL_INPUTS, nodes)
+    for each in (small, replace(small, limits=WalkLimits(broadcast_bytes=0))):
+        assert pairs(each.score(asked), "request_id", "prediction") == dict(zip(miles, miles))
+
+    timed = asked.selectExpr("*", "request_id AS trip_id", "double(request_id) AS duration")
+    errors = pairs(scrambled_errors(timed, small), "input_name", "scrambled_mae")
+    assert errors.pop("trip_distance") > 30_000 and set(errors.values()) == {0}
+
+
+def test_an_exported_forest_loses_only_what_no_root_leads_to(spark):
+    def node(node_no: int, left_no: int | None = None, right_no: int | None = None) -> dict:
+        split = {"input_no": 5, "threshold": 2.0, "left_no": left_no, "right_no": right_no}
+        leaf = {"tree_no": 3, "node_no": node_no, "mean_duration": node_no % 100}
+        return leaf | {"split": split} if left_no else leaf
+
+    reached = [node(0, 2**40 * 100 + 7, 9), node(2**40 * 100 + 7), node(9, 404, 405)]
+    orphans_and_a_ring = [node(20, 21, 22), node(21), node(22), node(30, 31, 32), node(31, 30, 33)]
+    nodes = frame(spark, IMPORTED_NODES, [*orphans_and_a_ring, node(32), node(33), *reached])
+    lists = {"pu_labels": ["North"], "do_labels": ["South"], "input_order": MODEL_INPUTS[::-1]}
+
+    forest = read_exported_forest(frame(spark, IMPORTED_MODEL, [lists]), nodes)
+
+    asked = frame(spark, REQUESTS, [request(1), request(2, trip_distance=2.001)])
+    assert pairs(forest.score(asked), "request_id", "prediction") == {1: 7, 2: 9}
+    assert forest.nodes.count() == 3
+
+
 def test_every_node_gets_its_depth_and_position(spark, forest):
     trees = [
         {"tree_id": tree_id, "nodes": [tree[no] for no in sorted(tree)]}

@@ -5,6 +5,7 @@ from dataclasses import replace
 from datetime import date, datetime
 from functools import partial
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,7 +14,8 @@ from ridecast.models.store import ModelStore
 from ridecast.models.walker import WalkLimits
 from ridecast.schemas import FORM_POSTS, MESSAGES, STREAM_RESULTS, TRIPS
 from ridecast.sources.stores import AppendTable, ConnectorTable, FileTable
-from ridecast.sources.topics import FolderTopic, kafka_messages
+from ridecast.sources.tables import stream_table
+from ridecast.sources.topics import EARLIEST, FolderTopic, kafka_messages
 from ridecast.sources.workspace import shared_folder
 from ridecast.streaming import intake, monitors
 from ridecast.streaming.scoring import message_outcomes, start_scoring
@@ -21,11 +23,12 @@ from tests.odd_rows import GOOD_LINE, message_value
 from tests.support import USUAL_INPUTS, column, frame, pairs, trip, write_file, write_rows
 
 TEN_O_CLOCK = datetime(2020, 3, 5, 10)
+BROKER_RECORDS = {"key": "binary", **MESSAGES, "partition": "int", "offset": "bigint"}
 
 
 @pytest.fixture
 def topic(layout) -> FolderTopic:
-    return FolderTopic(layout.messages)
+    return FolderTopic(layout.messages, start=EARLIEST)
 
 
 def message(message_id: int, value: bytes = message_value(), time=TEN_O_CLOCK) -> dict:
@@ -70,6 +73,65 @@ def test_an_empty_batch_adds_nothing(spark, layout, topic):
     assert message_outcomes(spark, layout).isEmpty()
 
 
+@pytest.mark.parametrize("drop_repeats", [False, True])
+def test_a_first_start_passes_over_the_backlog_and_a_restart_loses_nothing(
+    spark, layout, drop_repeats
+):
+    topic = FolderTopic(layout.messages)
+    start = partial(start_scoring, spark, layout, topic, drop_repeats=drop_repeats)
+    publish(spark, topic, "backlog", message(5), message(6, b"{oops"))
+    start().awaitTermination()
+    publish(spark, topic, "while-down", message(1, time=datetime(1999, 1, 1)), message(7, b""))
+
+    for _ in range(2):
+        start().awaitTermination()
+
+    statuses = pairs(message_outcomes(spark, layout), "message_id", "status")
+    assert statuses == {1: "scored", 7: "unreadable"}
+    assert column(topic.read(spark), "message_id") == [1, 5, 6, 7]
+
+
+def test_a_first_start_on_an_empty_topic_is_remembered(spark, layout):
+    topic = FolderTopic(layout.messages)
+    start_scoring(spark, layout, topic).awaitTermination()
+    publish(spark, topic, "first", message(1))
+    start_scoring(spark, layout, topic).awaitTermination()
+    assert column(layout.stream_results.read(spark), "message_id") == [1]
+
+
+def test_a_backlog_is_passed_over_without_opening_its_files(spark, layout):
+    write_file(f"{layout.messages}/unreadable.parquet", ["not Parquet"])
+    start_scoring(spark, layout, FolderTopic(layout.messages)).awaitTermination()
+    assert message_outcomes(spark, layout).isEmpty()
+
+
+def test_a_stream_merges_its_own_batches(spark, layout, topic):
+    for no in range(3):
+        publish(spark, topic, f"delivery-{no}", message(no), message(10 + no, b""))
+        start_scoring(spark, layout, topic, compact_every=2).awaitTermination()
+
+    assert column(message_outcomes(spark, layout), "message_id") == [0, 1, 2, 10, 11, 12]
+    for table in (layout.stream_results, layout.unscored_messages):
+        assert len(list(Path(table.path).glob("batch=*"))) == 1
+
+
+def test_retraining_spares_the_model_of_a_batch_cut_short(spark, layout, topic, monkeypatch):
+    oldest, newest = ModelStore(spark, layout.models).load_all()
+    layout.models = f"{layout.base}/own_models"
+    store, start = ModelStore(spark, layout.models), partial(start_scoring, spark, layout, topic)
+    store.save(oldest, model_id=1)
+    publish(spark, topic, "before", message(1))
+    crash_when_writing_to(layout.stream_results, monkeypatch, start)
+    store.save(newest, model_id=2)
+
+    for _ in range(2):
+        start().awaitTermination()
+    store.retire()
+
+    assert pairs(layout.stream_results.read(spark), "message_id", "model_id") == {1: 1}
+    assert store.model_ids() == [2]
+
+
 def test_a_restart_takes_the_new_model_and_scores_nothing_again(spark, layout, topic):
     publish(spark, topic, "before", message(1), message(2, message_value(puborough="East")))
     start_scoring(spark, layout, topic, model_id=1).awaitTermination()
@@ -222,9 +284,19 @@ def test_a_late_ride_revises_its_seven_windows(spark, zones, layout):
     assert [errors[date(2018, 3, day)] for day in (4, 5, 6)] == [4.0, 3.5, 3.0]
 
 
-def test_broker_records_get_ids_that_differ_between_partitions(spark):
-    fields = {**MESSAGES, "partition": "int", "offset": "bigint"}
-    places = [{"partition": partition, "offset": 5} for partition in (0, 1, 1)]
-    messages = kafka_messages(frame(spark, fields, places).drop("message_id"))
+def test_broker_records_without_an_id_get_one_that_differs_between_partitions(spark):
+    places = [{"partition": no, "offset": 5, "key": b"no id"} for no in (0, 1, 1)]
+    messages = kafka_messages(frame(spark, BROKER_RECORDS, places).drop("message_id"))
     assert dict(messages.dtypes) == MESSAGES
-    assert column(messages, "message_id") == [5, 2**48 + 5, 2**48 + 5]
+    assert column(messages, "message_id") == [-(2**48) - 6, -(2**48) - 6, -6]
+
+
+def test_two_broker_records_with_one_key_get_one_outcome(spark, layout, tmp_path):
+    sent = [message(None) | {"key": b"42", "partition": 0, "offset": no} for no in range(2)]
+    write_rows(tmp_path / "log" / "a.parquet", BROKER_RECORDS, sent)
+    records = stream_table(spark, str(tmp_path / "log"), BROKER_RECORDS).drop("message_id")
+    topic = SimpleNamespace(name="requests", read_stream=lambda _: kafka_messages(records))
+
+    start_scoring(spark, layout, topic, drop_repeats=True).awaitTermination()
+
+    assert column(message_outcomes(spark, layout), "message_id") == [42]

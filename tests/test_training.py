@@ -1,32 +1,38 @@
 """Growing the forest, and the jobs around it."""
 
 from collections import defaultdict
+from dataclasses import replace
 from itertools import combinations
 from pathlib import Path
 from statistics import fmean, pvariance
 
 import numpy as np
 import pytest
-from pyspark.ml.feature import VectorAssembler
 
 from ridecast.jobs import training as jobs
 from ridecast.jobs.features import features_from_trips
+from ridecast.models import growth, training
 from ridecast.models.store import ModelStore
 from ridecast.models.training import ForestSettings, train_forest
+from ridecast.operators.messages import decode_inputs
 from ridecast.plans import training as plans
-from ridecast.plans.inputs import complete_rows
+from ridecast.plans.inputs import complete_rows, stored_topic
 from ridecast.plans.sql import statement
-from ridecast.schemas import FEATURES, MODEL_INPUTS, REQUEST_INPUTS, TRIPS
+from ridecast.schemas import FEATURES, MODEL_INPUTS, REQUEST_INPUTS, REQUESTS, TRIPS
 from ridecast.sources.layout import Layout
+from ridecast.sources.tables import read_table
 from tests.odd_rows import GOOD_LINE
 from tests.plain_trees import PlainForest
 from tests.support import (
     USUAL_INPUTS,
     assert_same_rows,
     frame,
+    plan_of,
     random_rides,
     records,
+    request,
     run_sql,
+    scorable_ids,
     trip,
     write_file,
     write_rows,
@@ -89,6 +95,60 @@ def test_the_seed_decides_the_bootstrap_samples(spark):
     assert all(320 < root.row_count < 480 for root in roots)
 
 
+@pytest.mark.parametrize("fields", [FEATURES, {"trip_id": "bigint", **FEATURES}], ids=len)
+def test_neither_the_task_size_nor_the_partitions_change_the_forest(spark, fields, monkeypatch):
+    # Whole minutes and an input that repeats another give many tied gains.
+    rides = [
+        ride | {"trip_id": no, "duration": round(ride["duration"]), "month": ride["pickup_time"]}
+        for no, ride in enumerate(random_rides(600) + random_rides(1) * 300)
+    ]
+    rows, settings = frame(spark, fields, rides), ForestSettings(trees=4, seed=7)
+    in_one_task = train_forest(rows.coalesce(1), settings).nodes.collect()
+
+    monkeypatch.setattr(training, "_COPIES_PER_BLOCK", 7)
+    spread = train_forest(rows.repartition(3), replace(settings, cells_per_task=25)).nodes.collect()
+
+    assert len(in_one_task) > 60 and sorted(spread) == sorted(in_one_task)
+
+
+def test_pruning_equals_training_to_that_depth(spark):
+    rows, settings = frame(spark, FEATURES, random_rides(400)), ForestSettings(inputs_per_split=5)
+    deep = train_forest(rows, settings)
+    shallow = train_forest(rows, replace(settings, max_depth=3)).nodes.collect()
+    assert len(shallow) < deep.nodes.count()
+    assert sorted(deep.pruned(3).nodes.collect()) == sorted(shallow)
+
+
+def test_a_level_repeats_no_join_and_reads_only_the_cells_of_large_nodes(spark, monkeypatch):
+    best_splits, levels = growth._best_splits, []
+
+    def watched(samples, nodes, *others):
+        cells = sum(node.cells for node in nodes.collect())
+        levels.append((plan_of(samples).count("Join"), samples.count() - cells))
+        return best_splits(samples, nodes, *others)
+
+    monkeypatch.setattr(growth, "_best_splits", watched)
+    settings = ForestSettings(trees=1, inputs_per_split=9, cells_per_task=14)
+    train_forest(frame(spark, FEATURES, random_rides(400)), settings)
+    assert len(levels) >= 4 and set(levels) == {(0, 0)}
+
+
+def test_the_rarest_of_forty_boroughs_share_the_last_bin(spark):
+    rides = [
+        USUAL_INPUTS | {"puborough": f"borough {no}", "duration": 40.0 - no}
+        for no in range(40)
+        for _ in range(50 - no)
+    ]
+    rows = frame(spark, FEATURES, rides)
+    forest = train_forest(rows, ForestSettings(trees=1, bootstrap=False, inputs_per_split=9))
+
+    scored = forest.score(rows).collect()
+    of_rarest = fmean(ride["duration"] for ride in rides if ride["duration"] <= 9)
+    assert len(scored) == len(rides) and forest.nodes.where("input_no IS NULL").count() == 32
+    for row in scored:
+        assert row.prediction == pytest.approx(row.duration if row.duration > 9 else of_rarest)
+
+
 @pytest.mark.parametrize("boroughs", ["A", "ABCD"])
 def test_a_handful_of_rows_gives_trees_without_splits(spark, boroughs):
     rides = [USUAL_INPUTS | {"puborough": name, "duration": 7.0} for name in boroughs]
@@ -127,12 +187,19 @@ def test_the_daily_workflow_resumes_without_redoing_a_stage(spark, tmp_path):
     assert [run("2020-01-22"), run("2020-01-22")] == [["model"], []]
     assert set(Path(layout.features).iterdir()) == written
     assert run("2020-01-23") == ["features", "model"]
-    assert ModelStore(spark, layout.models).model_ids() == [1, 2]
+    assert ModelStore(spark, layout.models).model_ids() == [2]
+
+
+def test_requests_are_encoded_by_what_the_training_matrix_saved(spark, layout):
+    rides = [USUAL_INPUTS | {"puborough": name} for name in ("North", "", "")]
+    jobs.training_matrix(frame(spark, FEATURES, rides), layout)
 
+    asked = frame(spark, REQUESTS, [request(1), request(2, puborough="Elsewhere", month=None)])
+    known, doubtful = (row.feature_vec for row in jobs.encode_as_saved(asked, layout).collect())
 
-def test_the_training_matrix_saves_its_input_order(spark, layout):
-    jobs.training_matrix(frame(spark, FEATURES, random_rides(5)), layout)
-    assert VectorAssembler.load(layout.assembler).getInputCols() == list(MODEL_INPUTS)
+    assert known == [1, 0, 1, 2, 1, 2, 12, 3, 0]
+    assert doubtful[0] == 2 and np.isnan(doubtful[7])
+    assert jobs.training_matrix(frame(spark, FEATURES, []), layout).isEmpty()
 
 
 def test_the_saved_forest_fits_its_training_rows(spark, sample_dir):
@@ -185,7 +252,12 @@ def test_the_exported_forest_is_whole_and_can_be_scored_elsewhere(spark, sample_
 def test_a_fresh_model_serves_both_channels_alike(spark, sample_dir):
     result = plans.retrain_and_serve(spark, sample_dir).toPandas()
 
-    assert set(result.channel) == {"batch", "stream"}
+    asked = {
+        "batch": read_table(spark, sample_dir, "ride_requests"),
+        "stream": decode_inputs(stored_topic(sample_dir).read(spark)),
+    }
+    expected = {name: scorable_ids(rows, sample_dir) for name, rows in asked.items()}
+    assert result.groupby("channel").source_id.agg(sorted).to_dict() == expected
     assert result.notna().all(axis=None)
     assert result.groupby(list(REQUEST_INPUTS)).prediction.nunique().max() == 1
     for _, channel in result.groupby("channel"):

@@ -13,6 +13,7 @@ from ridecast.models.training import ForestSettings
 from ridecast.plans import training as plans
 from ridecast.plans.inputs import complete_rows
 from ridecast.schemas import DROPOFF, MODEL_INPUTS, PICKUP, ZONE_IDS
+from ridecast.sources.layout import Layout
 from tests.support import ZONES, trip, write_tables
 
 UNSEEN_BOROUGH, OVER_MIDNIGHT, SLOW_ZONE, QUICK_ZONE = range(9001, 9005)
@@ -109,3 +110,14 @@ def test_cross_validation_chooses_the_depth_with_the_least_error(spark, sample_d
         assert 0 < row.rmse < 0.9 * row.baseline_rmse
     best = result.groupby("max_depth").rmse.mean().idxmin()
     assert list(result.chosen) == list(result.max_depth == best)
+
+
+def test_the_holdout_errors_are_written_as_the_predictions_give_them(spark, city_dir, tmp_path):
+    layout = Layout(str(tmp_path))
+    result = plans.holdout_forest_predictions(spark, city_dir, layout).toPandas()
+
+    (written,) = spark.read.parquet(layout.holdout_errors).collect()
+
+    error = result.prediction - result.duration
+    assert written.rmse == pytest.approx(error.pow(2).mean() ** 0.5)
+    assert written.mae == pytest.approx(error.abs().mean())
