@@ -30,7 +30,7 @@ from ridecast.llm.text import (
 )
 from ridecast.llm.tiling import Tokens, greedy_tiles
 from ridecast.operators.joins import broadcast_if_small, lookup_join
-from ridecast.sources.workspace import materialize, materialize_result
+from ridecast.sources.workspace import broadcast, materialize, materialize_result
 
 MAX_FILTER_WORDS = 2**22
 # A seed's low bits choose a 64-bit word of the filter, and each of these groups of six a bit in it.
@@ -166,7 +166,7 @@ def _may_contain(words: np.ndarray, seeds: np.ndarray) -> np.ndarray:
 
 def _excerpts(docs: DataFrame, bloom_filter: np.ndarray, min_match: int) -> DataFrame:
     """For each document with hits, their ``seeds``, and the tokens under them with positions."""
-    shared = docs.sparkSession.sparkContext.broadcast(bloom_filter)
+    shared = broadcast(docs.sparkSession, bloom_filter)
 
     def excerpts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in (batch[rows] for batch in batches for rows in chunk_slices(batch["text"])):

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ridecast.llm.columns import uniform_draw, unused_name
 from ridecast.llm.text import Ragged, as_struct, between, byte_windows, chunk_slices, map_texts
-from ridecast.sources.workspace import materialize, scratch_space
+from ridecast.sources.workspace import broadcast, materialize, scratch_space
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 10_000
@@ -72,9 +72,7 @@ class LanguageModel:
             "score": F.when(is_known, decoded["score"]).otherwise(0.0),
             "ambiguous": ~is_known | (decoded["gap"] < min_gap),
         }
-        shared = docs.sparkSession.sparkContext.broadcast(
-            (self.weights, self.codewords, self.reliability)
-        )
+        shared = broadcast(docs.sparkSession, (self.weights, self.codewords, self.reliability))
 
         def decode_texts(texts: pa.Array) -> pa.Array:
             weights, codewords, reliability = shared.value
@@ -223,7 +221,7 @@ def _descend(
 
 def _reliability(sample: DataFrame, codewords: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The smoothed share of each language's sample on which each classifier is right."""
-    shared = sample.sparkSession.sparkContext.broadcast(weights)
+    shared = broadcast(sample.sparkSession, weights)
 
     def signs_of(texts: pa.Array) -> pa.Array:
         return pa.array(list(_margins(texts, shared.value) > 0), pa.list_(pa.bool_()))
@@ -231,7 +229,6 @@ def _reliability(sample: DataFrame, codewords: np.ndarray, weights: np.ndarray)
     votes = F.posexplode(map_texts("text", signs_of, "array<boolean>")).alias("bit", "positive")
     share = (F.count_if("positive") + 1) / (F.count("*") + 2)
     tally = sample.select("language", votes).groupBy("language", "bit").agg(share).toArrow()
-    shared.destroy()
     language, bit, shares = (column.to_numpy() for column in tally.columns)
     positive = np.full(codewords.shape, 0.5)
     positive[language, bit] = shares
