@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridecast.llm.text import (
@@ -29,10 +29,12 @@ from ridecast.llm.text import (
     span_hashes,
 )
 from ridecast.llm.tiling import Tokens, greedy_tiles
-from ridecast.operators.joins import broadcast_if_small, lookup_join
+from ridecast.operators.joins import broadcast_if_small, lookup_join, salted_join
 from ridecast.sources.workspace import broadcast, materialize, materialize_result
 
 MAX_FILTER_WORDS = 2**22
+# A seed that the benchmark holds more often than this is part of a template.
+COMMON_SEED_COUNT = 32
 # A seed's low bits choose a 64-bit word of the filter, and each of these groups of six a bit in it.
 _FILTER_SHIFTS = (40, 46, 52, 58)
 _TILE_FIELDS = ("item_start", "doc_start", "length")
@@ -58,8 +60,8 @@ def find_leaks(
 
     def leaks() -> DataFrame:
         items = materialize(_items(benchmark, settings.min_match))
-        index = materialize(_seed_index(items))
-        hits = _excerpts(docs, _bloom_filter(index), settings.min_match)
+        index = materialize(_seed_index(items, settings))
+        hits = _excerpts(docs, _bloom_filter(items), settings.min_match)
         excerpts = materialize(hits.withColumn("row", F.monotonically_increasing_id()))
         pairs = _candidates(excerpts, index, settings).join(excerpts.drop("seeds"), "row")
         paired = lookup_join(pairs, items.drop("seeds"), "item", spread_by="row")
@@ -138,18 +140,33 @@ def _items(benchmark: DataFrame, min_match: int) -> DataFrame:
     return distinct.withColumn("item", F.xxhash64("item_tokens"))
 
 
-def _seed_index(items: DataFrame) -> DataFrame:
-    """How often (``count``) each ``item``, of ``length`` tokens, holds each ``seed``."""
+def _seed_index(items: DataFrame, settings: TilingSettings) -> DataFrame:
+    """How often (``count``) each ``item``, of ``length`` tokens, holds each ``seed``.
+
+    A template such as "which of the following is" would pair many items with many documents. Where
+    such seeds alone cannot make a leak they are left out, and their tokens are ``taken_as_met``.
+    """
     length = F.size("item_tokens").alias("length")
-    seeds = items.select("item", length, F.explode("seeds").alias("seed"))
-    return seeds.groupBy("seed", "item", "length").count()
+    seeds = items.select("item", length, F.posexplode("seeds").alias("place", "seed"))
+    common = seeds.groupBy("seed").count().where(F.col("count") > COMMON_SEED_COUNT)
+    marked = salted_join(seeds, common, "seed", spread_by="item", how="left", counts=common)
+
+    is_common, of_item = F.isnotnull("count"), Window.partitionBy("item")
+    since_last = F.col("place") - F.lag("place").over(of_item.orderBy(is_common.desc(), "place"))
+    newly_covered = F.when(is_common, F.least(since_last, F.lit(settings.min_match))).otherwise(0)
+    covered = marked.withColumn("new", newly_covered).withColumn("met", F.sum("new").over(of_item))
+    is_harmless = F.col("met") / F.col("length") < settings.min_coverage
+    taken_as_met = F.when(is_harmless, F.col("met")).otherwise(0).alias("taken_as_met")
+    indexed = covered.where(~(is_common & is_harmless))
+    return indexed.groupBy("seed", "item", "length", taken_as_met).count()
 
 
-def _bloom_filter(index: DataFrame) -> np.ndarray:
+def _bloom_filter(items: DataFrame) -> np.ndarray:
     """Four words per seed, up to ``MAX_FILTER_WORDS``. A fuller filter only has more hits."""
-    size = min(2 ** (4 * index.count()).bit_length(), MAX_FILTER_WORDS)
+    seeds = items.select(F.explode("seeds").alias("seed"))
+    size = min(2 ** (4 * seeds.count()).bit_length(), MAX_FILTER_WORDS)
     bits = " | ".join(f"shiftleft(1L, int(seed >> {shift} & 63))" for shift in _FILTER_SHIFTS)
-    used = index.groupBy(F.expr(f"seed & {size - 1}")).agg(F.bit_or(F.expr(bits))).toArrow()
+    used = seeds.groupBy(F.expr(f"seed & {size - 1}")).agg(F.bit_or(F.expr(bits))).toArrow()
     words = np.zeros(size, np.int64)
     words[used[0].to_numpy()] = used[1].to_numpy()
     return words.view(np.uint64)
@@ -194,9 +211,10 @@ def _excerpts(docs: DataFrame, bloom_filter: np.ndarray, min_match: int) -> Data
 def _candidates(excerpts: DataFrame, index: DataFrame, settings: TilingSettings) -> DataFrame:
     """The pairs of ``row`` and ``item`` whose shared seeds could cover enough of the item."""
     seeds = excerpts.select("row", F.explode(F.array_distinct("seeds")).alias("seed"))
-    shared = lookup_join(seeds, index, "seed", spread_by="row").groupBy("row", "item", "length")
-    reach = shared.agg((F.sum("count") * settings.min_match / F.col("length")).alias("at_most"))
-    return reach.where(F.col("at_most") >= settings.min_coverage).select("row", "item")
+    shared = lookup_join(seeds, index, "seed", spread_by="row").groupBy("row", "item")
+    at_most = F.sum("count") * settings.min_match + F.max("taken_as_met")
+    reach = shared.agg((at_most / F.max("length")).alias("coverage"))
+    return reach.where(F.col("coverage") >= settings.min_coverage).select("row", "item")
 
 
 def _tiles(min_match: int) -> Column:

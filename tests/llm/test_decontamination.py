@@ -12,7 +12,7 @@ from ridecast.llm.decontamination import drop_contaminated, find_leaks, flag_con
 from ridecast.llm.text import scrambled
 from ridecast.llm.tiling import Tokens, greedy_tiles
 from ridecast.operators import joins
-from tests.llm.support import ODD_TEXTS, by_id, documents, prose, table, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, documents, prose, table, with_clashing_columns
 
 ITEMS = "item_id long, text string"
 QUESTION = prose(1000, 36)
@@ -76,6 +76,24 @@ def test_leaks_are_found_with_their_tiles_at_any_size_of_benchmark(spark, monkey
     assert {row.doc_id for row in found} == set(range(len(LEAKY)))
 
 
+def test_a_template_pairs_nothing_by_itself_but_counts_towards_a_leak(spark, monkeypatch):
+    template, candidates = prose(2000, 16), decontamination._candidates
+    items = [(no, f"{template} {prose(2001 + no, 24)}") for no in range(40)] + [(40, template)]
+    five_more = " ".join(prose(2008, 24).split()[3:8])
+    texts = [f"{five_more} {prose(0)} {template}", *(f"{template} {prose(no)}" for no in range(9))]
+    tiled = []
+
+    def watched(*arguments):
+        tiled.append(candidates(*arguments).count())
+        return candidates(*arguments)
+
+    monkeypatch.setattr(decontamination, "_candidates", watched)
+    found = find_leaks(documents(spark, texts), table(spark, items, ITEMS)).collect()
+
+    expected = [(0, 7, 21 / 40), *((no, 40, 1.0) for no in range(10))]
+    assert sorted(row[:3] for row in found) == expected and tiled == [len(expected)]
+
+
 def test_every_row_is_flagged_or_kept_whatever_its_id_and_columns(spark):
     rows = [(1, LEAKY[4]), (1, LEAKY[4]), (None, LEAKY[3]), (2, CLEAN[0]), (2, CLEAN[0]), (3, None)]
     docs = with_clashing_columns(table(spark, rows, "doc_id long, text string"))
