@@ -59,7 +59,9 @@ def _is_forest_of_stars(edges: DataFrame) -> bool:
 
 
 def _stored(edges: DataFrame) -> DataFrame:
-    return materialize(edges.mapInArrow(_contracted, "node long, root long").distinct())
+    # Sorted, a retried task cuts the same batches, so its output fits with that of the first try.
+    ordered = edges.sortWithinPartitions("root", "node")
+    return materialize(ordered.mapInArrow(_contracted, "node long, root long").distinct())
 
 
 def _contracted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
