@@ -21,7 +21,7 @@ def broadcast_if_small(rows: DataFrame, size: int | None = None) -> DataFrame:
     Without a known ``size`` in bytes they are measured, so they should be cheap to read again.
     """
     if size is None:
-        size = rows.agg(F.sum(row_bytes())).first()[0] or 0
+        size = _measured_bytes(rows)
     return F.broadcast(rows) if size <= BROADCAST_LIMIT_BYTES else rows
 
 
@@ -41,7 +41,10 @@ def salted_join(
     """
     hot = _hot_keys(rows.groupBy(key).count() if counts is None else counts, key)
     salts = F.coalesce("_salts", F.lit(1))
-    spread = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
+    lot = F.xxhash64(spread_by)
+    # Null keys match nothing, so they may go anywhere.
+    salt = F.when(F.isnull(key), lot).otherwise(F.pmod(lot, salts))
+    spread = rows.join(hot, key, "left").withColumn("_salt", salt)
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     copied = lookup.join(hot, key, "left").withColumn("_salt", every_salt)
     return spread.drop("_salts").join(copied.drop("_salts"), [key, "_salt"], how).drop("_salt")
@@ -51,11 +54,15 @@ def lookup_join(
     rows: DataFrame, lookup: DataFrame, key: str, spread_by: Column | str, how: str = "inner"
 ) -> DataFrame:
     """Broadcast the stored table ``lookup`` if it measures small, or else use ``salted_join``."""
-    if (lookup.agg(F.sum(row_bytes())).first()[0] or 0) <= BROADCAST_LIMIT_BYTES:
+    if _measured_bytes(lookup) <= BROADCAST_LIMIT_BYTES:
         return rows.join(F.broadcast(lookup), key, how)
     return salted_join(rows, lookup, key, spread_by, how)
 
 
+def _measured_bytes(rows: DataFrame) -> int:
+    return rows.agg(F.sum(row_bytes())).first()[0] or 0
+
+
 def _hot_keys(counts: DataFrame, key: str) -> DataFrame:
     """The number of parts, ``_salts``, for each of at most ``MAX_HOT_KEYS`` keys."""
     frequent = counts.where(F.col("count") > MIN_ROWS_PER_SALT).orderBy(F.desc("count"), key)
