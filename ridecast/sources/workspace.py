@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
@@ -19,18 +20,23 @@ _block_end: ContextVar[ExitStack] = ContextVar("block_end")
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
 
-    Only a session that runs on a single machine may go without one. It gets a temporary folder.
+    Only a session that runs on a single machine may go without one. It gets a temporary folder,
+    which is removed when the process ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="ridecast-")
-        context.setCheckpointDir(folder)
+        folder = _local_folder().name
     return folder.rstrip("/")
 
 
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="ridecast-", ignore_cleanup_errors=True)
+
+
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder. Outside ``scratch_space`` what is put there stays."""
     folder = f"{shared_folder(spark)}/ridecast-{purpose}-{uuid.uuid4().hex}"
@@ -48,7 +54,10 @@ def broadcast(spark: SparkSession, value: object) -> Broadcast:
 
 @contextmanager
 def scratch_space(spark: SparkSession) -> Iterator[None]:
-    """Remove the work folders made inside the block when it ends. Use their results before that."""
+    """Remove the work folders made inside the block when it ends. Use their results before that.
+
+    A cluster that names no shared folder is refused at once, and not halfway through a job.
+    """
     shared_folder(spark)
     with ExitStack() as block_end:
         block_end.callback(_block_end.reset, _block_end.set(block_end))
