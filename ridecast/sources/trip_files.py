@@ -43,8 +43,8 @@ def read_lines(spark: SparkSession, folder: str, *, streaming: bool = False) ->
 
 
 def unpack_lines(lines: DataFrame, folder: str) -> None:
-    """Write archived lines back out as the files they came from, each in parts."""
-    lines.select("file_name", "line").write.partitionBy("file_name").text(folder)
+    """Add archived lines to a folder as the files they came from, each in parts."""
+    lines.select("file_name", "line").write.mode("append").partitionBy("file_name").text(folder)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

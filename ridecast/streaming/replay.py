@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from contextlib import ExitStack
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,13 +18,10 @@ MIN_ROWS_PER_FILE = 5_000
 
 
 class Replay:
-    """Data that is written out once and then moved, a delivery at a time, into a watched folder."""
+    """Stored data that reaches a watched folder one delivery at a time."""
 
-    def __init__(self, spark: SparkSession, staged: str, deliveries: list[list[str]], inbox: str):
-        self._spark = spark
-        self._staged = staged
+    def __init__(self, spark: SparkSession, deliveries: list[Callable[[], None]], inbox: str):
         self._waiting = deliveries
-        self._inbox = inbox
         folders.make_folder(spark, inbox)
 
     @classmethod
@@ -36,9 +34,12 @@ class Replay:
         numbered = rows.withColumn("delivery", delivery.cast("int"))
         writer = numbered.write.option("maxRecordsPerFile", max(share, MIN_ROWS_PER_FILE))
         writer.parquet(staged, partitionBy="delivery")
-        written = set(folders.child_names(spark, staged))
-        deliveries = [sorted({f"delivery={no}"} & written) for no in range(count)]
-        return cls(spark, staged, deliveries, inbox)
+
+        def move_in(name: str) -> None:
+            if folders.exists(spark, f"{staged}/{name}"):
+                folders.move(spark, f"{staged}/{name}", f"{inbox}/{name}")
+
+        return cls(spark, [partial(move_in, f"delivery={no}") for no in range(count)], inbox)
 
     @classmethod
     def in_order(cls, rows: DataFrame, serial: str, inbox: str) -> "Replay":
@@ -55,17 +56,16 @@ class Replay:
 
     @classmethod
     def of_files(cls, lines: DataFrame, inbox: str) -> "Replay":
-        """The files that archived lines came from, each delivered whole."""
-        spark = lines.sparkSession
-        staged = new_work_folder(spark, "replay")
-        trip_files.unpack_lines(lines, staged)
-        names = folders.child_names(spark, staged, trip_files.PARTS_PREFIX)
-        return cls(spark, staged, [names[no::DELIVERIES] for no in range(DELIVERIES)], inbox)
+        """The files that archived lines came from, each in one delivery; the first has some."""
+        lot = F.pmod(F.hash("file_name"), F.lit(DELIVERIES))
+        first = lines.agg(F.min(lot)).first()[0] or 0
+        shares = (lines.where(lot == (first + no) % DELIVERIES) for no in range(DELIVERIES))
+        deliveries = [partial(trip_files.unpack_lines, share, inbox) for share in shares]
+        return cls(lines.sparkSession, deliveries, inbox)
 
     def deliver(self) -> None:
         """Let the next delivery arrive, whether or not a job is running."""
-        for name in self._waiting.pop(0):
-            folders.move(self._spark, f"{self._staged}/{name}", f"{self._inbox}/{name}")
+        self._waiting.pop(0)()
 
     def run(self, *starts: Start, deliveries: int | None = None) -> None:
         """Start the jobs, feed them ``deliveries`` or all that are left, and stop them.
