@@ -22,7 +22,8 @@ def test_the_month_of_a_single_month_has_no_correlation(spark):
 
 
 def test_nothing_correlates_with_a_constant_duration(spark):
-    found = profile(spark, *({"trip_distance": miles, "duration": 0.1} for miles in (1.0, 2.0, 7.0)))
+    rides = [{"trip_distance": miles, "duration": 0.1} for miles in (1.0, 2.0, 7.0)]
+    found = profile(spark, *rides)
     assert {row.corr_duration for row in found.values()} == {None}
 
 
