@@ -40,8 +40,7 @@ def fit_ppm(docs: DataFrame, order: int = 4) -> AdditiveModel:
     A text is its UTF-8 bytes, with A to Z in lower case, and one end symbol; so a null or empty
     text has one symbol. Repeated texts all count. Without texts every symbol has the chance 1/256.
     """
-    if not 0 <= order <= MAX_ORDER:
-        raise ValueError(f"the order must lie between 0 and {MAX_ORDER}")
+    check_order(order)
     grams = partial(_grams, order=order)
     counts = count_symbols(docs, grams, "long")
     weights = materialize_result(docs.sparkSession, lambda: _weights(_trie(counts, order)))
@@ -50,6 +49,12 @@ def fit_ppm(docs: DataFrame, order: int = 4) -> AdditiveModel:
     return AdditiveModel(grams, keys, weights, -math.log10(SYMBOLS), root or 0)
 
 
+def check_order(order: int) -> None:
+    """Refuse an order whose contexts would not fit a 64-bit key."""
+    if not 0 <= order <= MAX_ORDER:
+        raise ValueError(f"the order must lie between 0 and {MAX_ORDER}")
+
+
 def bits_per_symbol(scored: Column) -> Column:
     """The code length per symbol, from a model's column in the result of ``score_texts``."""
     return -scored["score"] * math.log2(10) / scored["symbols"]

@@ -102,7 +102,7 @@ def map_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], kind:
     def chunk_by_chunk(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[rows]) for rows in chunk_slices(texts)])
 
-    return chunk_by_chunk(text)
+    return chunk_by_chunk(F.coalesce(text, F.lit("")))
 
 
 def as_struct(**fields: pa.Array | np.ndarray) -> pa.Array:

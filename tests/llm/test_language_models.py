@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from ridecast.llm import queries
+from ridecast.llm.adaptive_ppm import adaptive_score
 from ridecast.llm.additive import score_texts
 from ridecast.llm.ppm import fit_ppm
 from ridecast.llm.unigram import fit_unigram
@@ -26,19 +27,22 @@ class PlainMatcher:
     def __init__(self, texts: list[str | None], order: int):
         self.order, self.counts = order, defaultdict(Counter)
         for text in texts:
-            for (history, symbol), times in self.events(text).items():
-                for start in range(order + 1):
-                    self.counts[history[start:]][symbol] += times
+            for event, times in Counter(self.events(text)).items():
+                self.learn(*event, times)
 
-    def events(self, text: str | None) -> Counter:
+    def learn(self, history: bytes, symbol: int, times: int = 1) -> None:
+        for start in range(self.order + 1):
+            self.counts[history[start:]][symbol] += times
+
+    def events(self, text: str | None) -> list[tuple[bytes, int]]:
         data = b"\xff" * self.order + lowered(text) + b"\xff"
-        return Counter((data[at - self.order : at], data[at]) for at in range(self.order, len(data)))
+        return [(data[at - self.order : at], data[at]) for at in range(self.order, len(data))]
 
     def probability(self, history: bytes, symbol: int) -> float:
         escaped, excluded = 1.0, set()
         for start in range(self.order + 1):
             if seen := self.counts.get(history[start:]):
-                mass = sum(count for each, count in seen.items() if each not in excluded) + len(seen)
+                mass = sum(seen[each] for each in seen.keys() - excluded) + len(seen)
                 if symbol in seen:
                     return escaped * seen[symbol] / mass
                 escaped *= len(seen) / mass
@@ -46,7 +50,7 @@ class PlainMatcher:
         return escaped / (256 - len(excluded))
 
     def score(self, text: str | None) -> float:
-        events = self.events(text).items()
+        events = Counter(self.events(text)).items()
         return sum(times * math.log10(self.probability(*event)) for event, times in events)
 
 
@@ -86,6 +90,20 @@ def test_scores_do_not_depend_on_how_much_is_broadcast(spark, models, head_bytes
         assert found == pytest.approx(expected, rel=1e-8)
 
 
+@pytest.mark.parametrize("order", [0, 2, 6])
+def test_an_adaptive_score_is_that_of_learning_after_every_symbol(spark, order):
+    def symbol_by_symbol(text: str | None) -> float:
+        plain, score = PlainMatcher([], order), 0.0
+        for event in plain.events(text):
+            score += math.log10(plain.probability(*event))
+            plain.learn(*event)
+        return score
+
+    scored = by_id(documents(spark, TRAINING).select("doc_id", adaptive_score("text", order)))
+    found = [scored[no][1] for no in range(len(TRAINING))]
+    assert found == pytest.approx(list(map(symbol_by_symbol, TRAINING)), rel=1e-9)
+
+
 def test_without_training_all_symbols_are_alike_and_every_row_is_scored(spark):
     nothing = documents(spark, [])
     untrained = {"words": fit_unigram(nothing), "bytes": fit_ppm(nothing)}
