@@ -15,17 +15,16 @@ ACCESS_ID = "AKIA" + "TEST" * 4
 BARE_KEY = "Made0Up/" * 5
 HEX = "0123456789abcdef" * 2
 FRAGMENTS = [
-    *(ACCESS_ID, ACCESS_ID[:-1], BARE_KEY, HEX, HEX[:23], "\U0001f600é", "words between", "x" * 30),
-    *("PassWord = 'made-up'", "token:token:abcdefg", 'api_key":"12345', "secret=", "toKen=abcdefgh"),
+    *(ACCESS_ID, ACCESS_ID[:-1], BARE_KEY, HEX, HEX[:23]),
+    *("\U0001f600é", "words between", "x" * 30),
+    *("PassWord = 'made-up'", "token:token:abcdefg", 'api_key":"12345'),
+    *("secret=", "toKen=abcdefgh"),
     *("user=ann", "pwd: n0ne!", "host=db.test:5432", "https://ann:n0ne@db.test/x"),
     *("\n\n", "\n[other]\n", "\n---\n", "\n"),
 ]
+KEYWORDS = "(?ai)(password|passwd|secret|token|api_?key)"
 BASE_PATTERNS = {
-    "assign": (
-        r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
-        2,
-        6,
-    ),
+    "assign": (rf"""{KEYWORDS}["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     "access": ("AKIA[A-Z0-9]+", 0, 20),
     "hex": ("[0-9a-f]+", 0, 24),
 }
@@ -33,7 +32,8 @@ BASE_PATTERNS = {
 
 def jumbled(seed: int, count: int = 25) -> str:
     draw = random.Random(seed)
-    return "".join(each + draw.choice(["", " ", " ", "; "]) for each in draw.choices(FRAGMENTS, k=count))
+    fragments = draw.choices(FRAGMENTS, k=count)
+    return "".join(each + draw.choice(["", " ", " ", "; "]) for each in fragments)
 
 
 def plain_spans(text: str, reach: int) -> list[tuple]:
@@ -62,7 +62,8 @@ def test_links_are_those_of_testing_all_pairs(spark):
     texts = [*map(jumbled, range(80)), jumbled(99, 1_500), *ODD_TEXTS]
     docs = with_clashing_columns(documents(spark, texts))
     for reach in (0, 20, 256):
-        expected = [(no, *span) for no, text in enumerate(texts) for span in plain_spans(text or "", reach)]
+        by_text = enumerate(plain_spans(text or "", reach) for text in texts)
+        expected = [(no, *span) for no, spans in by_text for span in spans]
         assert sorted(map(tuple, find_credentials(docs, reach=reach).collect())) == sorted(expected)
 
 

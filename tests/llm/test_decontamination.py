@@ -80,7 +80,7 @@ def test_a_template_pairs_nothing_by_itself_but_counts_towards_a_leak(spark, mon
     template, candidates = prose(2000, 16), decontamination._candidates
     items = [(no, f"{template} {prose(2001 + no, 24)}") for no in range(40)] + [(40, template)]
     five_more = " ".join(prose(2008, 24).split()[3:8])
-    texts = [f"{five_more} {prose(0)} {template}", *(f"{template} {prose(no)}" for no in range(9))]
+    texts = [f"{five_more} {prose(0)} {template}", *(f"{template} own {no}" for no in range(9))]
     tiled = []
 
     def watched(*arguments):
@@ -115,7 +115,7 @@ def test_the_sample_corpus_is_flagged_where_it_holds_an_item(spark, corpus_dir):
         rows = queries.read_input(spark, corpus_dir, name).collect()
         return {row[0]: " ".join(words(row.text)) for row in rows}
 
-    items = spelled("benchmark").values()
-    expected = {no: any(item in text for item in items) for no, text in spelled("documents").items()}
+    items, texts = spelled("benchmark").values(), spelled("documents")
+    expected = {no: any(item in text for item in items) for no, text in texts.items()}
     flags = queries.benchmark_contamination(spark, corpus_dir)
     assert any(expected.values()) and dict(flags["doc_id", "contaminated"].collect()) == expected

@@ -27,7 +27,8 @@ def docs(spark):
 
 
 def tokens_by(rows, column: str, times: str) -> dict:
-    return dict(rows.groupBy(column).agg(F.sum(F.expr(f"greatest(n_tokens, 0) * {times}"))).collect())
+    tokens = F.expr(f"sum(greatest(n_tokens, 0) * {times})")
+    return dict(rows.groupBy(column).agg(tokens).collect())
 
 
 def test_all_marginals_are_met_in_expectation_and_nearly_in_the_sample(docs):
@@ -63,8 +64,8 @@ def test_a_small_source_gives_all_it_has_or_is_repeated(spark):
     once = calibrate(docs, {"source": Tempered(0)})
     assert tokens_by(once.draw(docs), "source", "rate") == pytest.approx({"small": 10, "large": 40})
     repeated = calibrate(docs, {"source": Tempered(0)}, settings=MixSettings(0.6, max_copies=4))
-    small = F.col("source") == "small"
-    assert sorted(repeated.sample(docs).where(small).collect()) == sorted(3 * docs.where(small).collect())
+    drawn, given = (rows.where("source = 'small'") for rows in (repeated.sample(docs), docs))
+    assert sorted(drawn.collect()) == sorted(3 * given.collect())
 
 
 def test_contradictory_targets_are_reported(spark):

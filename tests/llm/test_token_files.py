@@ -74,7 +74,8 @@ def test_damage_is_found_and_stays_within_its_frame():
     assert plain == b"first framethird frame"
 
     reader = FrameReader(io.BytesIO(sound.replace(b"first", b"worst")))
-    assert (reader.content(2), reader.content(1), reader.metadata()) == (b"third frame", b"", b"notes")
+    assert (reader.content(2), reader.content(1)) == (b"third frame", b"")
+    assert reader.metadata() == b"notes"
     with pytest.raises(ValueError, match="checksum"):
         reader.content(0)
     for cut in (sound[:-1], sound[-12:], b""):

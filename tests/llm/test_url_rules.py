@@ -26,7 +26,7 @@ def plainly_matches(rule: Rule, address: str) -> bool:
     signs = {"*": ".*", "^": r"([^\w.%-]|$)"}
     regex = {"": "", "|": "^", "||": r"^([^/?#]*\.)?"}[start]
     regex += "".join(signs.get(sign, re.escape(sign)) for sign in body) + "$" * len(end)
-    return bool(re.search(regex, address, re.ASCII if rule.match_case else re.ASCII | re.IGNORECASE))
+    return bool(re.search(("(?a)" if rule.match_case else "(?ai)") + regex, address))
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 2**26])
@@ -46,7 +46,7 @@ def test_verdicts_are_those_of_trying_every_rule(spark, monkeypatch, broadcast_b
     rules = [Rule(pattern(), draw.choice(verdicts), no % 2, no % 3 == 0) for no in range(150)]
     parts = [(made_of("..-", 3), f"/{made_of('/./-?#', draw.randint(1, 5))}") for _ in range(400)]
     parts += parts[:1] * 200
-    pages = table(spark, [(no, f"http://{host}{rest}") for no, (host, rest) in enumerate(parts)], PAGES)
+    pages = table(spark, list(enumerate(f"http://{host}{rest}" for host, rest in parts)), PAGES)
 
     ignored = [Rule(None, BLOCK), Rule("", BLOCK), Rule("x", None)]
     found = by_id(judge_urls(pages, rule_table(spark, rules + rules[:5] + ignored), default="open"))
@@ -62,7 +62,8 @@ def test_verdicts_are_those_of_trying_every_rule(spark, monkeypatch, broadcast_b
 
 def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
     assert compile_pattern("||shop.test/en/1")[1] == ["en", "shop", "test"]
-    addresses = table(spark, [("shop.test/en/",), ("a.test/en/",), ("shop.test/",), ("shop.a/",)], "address string")
+    seen = ["shop.test/en/", "a.test/en/", "shop.test/", "shop.a/"]
+    addresses = table(spark, list(zip(seen)), "address string")
     rules = rule_table(spark, [Rule("||shop.test/en/1", BLOCK), Rule("ad*banner", BLOCK)])
     filed = dict(index_rules(rules, addresses)["pattern", "token"].collect())
     assert filed == {"||shop.test/en/1": "en", "ad*banner": ""}
@@ -73,7 +74,7 @@ def test_hosts_paths_and_site_rules(spark):
         None: ("", "", None, ALLOW),
         "example.org/es/": ("", "", None, ALLOW),
         "http://Example.ORG": ("example.org", "", None, ALLOW),
-        "http://É.Example.org/es/x?u=http://b#c": ("É.example.org", "/es/x", "||example.org/es/", BLOCK),
+        "x://É.Example.org/es/x?u=x://b#c": ("É.example.org", "/es/x", "||example.org/es/", BLOCK),
         "x://example.org/en/17\n": ("example.org", "/en/17\n", "||example.org/en/1", BLOCK),
         "x://example.org/ES/": ("example.org", "/ES/", "||org/", ALLOW),
         "x://myexample.org/es/": ("myexample.org", "/es/", "||org/", ALLOW),
@@ -92,5 +93,6 @@ def test_hosts_paths_and_site_rules(spark):
 
 def test_no_rules_or_no_pages(spark):
     pages = table(spark, [(None, "http://a.test/")] * 2, PAGES)
-    assert [row.verdict for row in judge_urls(pages, rule_table(spark, [])).collect()] == [ALLOW] * 2
+    unruled = judge_urls(pages, rule_table(spark, [])).collect()
+    assert [row.verdict for row in unruled] == [ALLOW] * 2
     assert judge_urls(pages.limit(0), rule_table(spark, queries.URL_RULES)).isEmpty()
