@@ -5,6 +5,7 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder
 their rows with the columns unchanged. An empty table passes through every stage.
 """
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,13 @@ from ridecast.llm.columns import unused_name
 from ridecast.llm.decontamination import drop_contaminated
 from ridecast.llm.near_duplicates import drop_near_duplicates
 from ridecast.llm.profile import text_profile
-from ridecast.sources.workspace import materialize, materialize_result, new_work_folder
+from ridecast.session import build_session
+from ridecast.sources.workspace import (
+    materialize,
+    materialize_result,
+    new_work_folder,
+    scratch_space,
+)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,9 +71,27 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each one's result is written as Parquet and read again."""
-    *filters, (_, last) = STAGES
+    _, last_stage = STAGES[-1]
+    return materialize(last_stage(spark, selected_documents(spark, sf_dir), sf_dir))
+
+
+def selected_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The documents that all stages before the encoding keep."""
     docs = queries.read_input(spark, sf_dir, "documents")
-    for _, stage in filters:
+    for _, stage in STAGES[:-1]:
         docs = materialize_result(spark, partial(stage, spark, docs, sf_dir))
-    # The last stage's work folder holds the token files, so it is not cleared away.
-    return materialize(last(spark, docs, sf_dir))
+    return docs
+
+
+def main() -> None:
+    """Write the token files to a folder of the caller's choice, and keep nothing else."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("data_dir", help="a folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("out", help="a new folder for the token files")
+    args = parser.parse_args()
+    with build_session("corpus pipeline") as spark, scratch_space(spark):
+        queries.token_corpus(selected_documents(spark, args.data_dir), args.out)
+
+
+if __name__ == "__main__":
+    main()
