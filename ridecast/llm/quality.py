@@ -7,19 +7,17 @@ them, and those are compiled into one column expression. Scoring is a single pas
 
 import math
 import operator
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridecast.llm.columns import uniform_draw, unused_name
+from ridecast.llm.rule_fitting import holds, lasso_logistic, tree_paths
 from ridecast.llm.text_statistics import STATISTICS, text_statistics
-from ridecast.sources.workspace import materialize, scratch_space
 
 ACCEPTANCE_THRESHOLD = 0.7
 # What is assumed before any label is seen. It lies above the threshold: no evidence, no rejection.
@@ -31,11 +29,9 @@ class RuleSettings:
     """``sample_rows`` bounds the labelled documents that are learned from; a hash picks them."""
 
     sample_rows: int = 50_000
-    trees: int = 20
+    trees: int = 30
     depth: int = 3
-    bins: int = 256
-    lasso: float = 5e-4
-    iterations: int = 60
+    lasso: float = 1e-4
     seed: int = 0
 
 
@@ -97,69 +93,30 @@ def fit_rule_ensemble(
     If both classes do not occur there are no rules, and every text scores the smoothed share of
     good labels, which is ``PRIOR_SCORE`` without any.
     """
-    with scratch_space(docs.sparkSession):
-        sample = _labelled_sample(docs, labels, settings)
-        rows, good = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-        rules = _candidate_rules(sample, settings) if 0 < good < rows else []
-        if rules:
-            return _weigh(rules, sample, settings)
-    share = (good + PRIOR_SCORE) / (rows + 1)
-    return RuleEnsemble(math.log(share / (1 - share)), {})
-
-
-def _labelled_sample(docs: DataFrame, labels: DataFrame, settings: RuleSettings) -> DataFrame:
-    """Label and statistics of at most ``sample_rows`` documents, in an order of their own."""
+    sample = _labelled_sample(docs, labels, settings)
+    is_good, inputs = sample[:, 0], sample[:, 1:]
+    if len(set(is_good)) < 2:
+        share = (is_good.sum() + PRIOR_SCORE) / (len(is_good) + 1)
+        return RuleEnsemble(math.log(share / (1 - share)), {})
+
+    paths = tree_paths(inputs, is_good, settings.trees, settings.depth, settings.seed)
+    flags = np.array([holds(path, inputs) for path in paths], bool).reshape(-1, len(inputs)).T
+    intercept, *weights = lasso_logistic(flags, is_good, settings.lasso).tolist()
+    rules = (tuple(Condition(STATISTICS[no], *bound) for no, *bound in path) for path in paths)
+    return RuleEnsemble(intercept, {rule: weight for rule, weight in zip(rules, weights) if weight})
+
+
+def _labelled_sample(docs: DataFrame, labels: DataFrame, settings: RuleSettings) -> np.ndarray:
+    """Label and statistics of at most ``sample_rows`` documents, whatever their partitions."""
     known = labels.where(F.col("quality").isin(0, 1)).join(docs.select("doc_id"), "doc_id", "semi")
     pairs = known.select("doc_id", F.col("quality").cast("double").alias("label")).distinct()
     chosen = pairs.orderBy(uniform_draw("quality", settings.seed), "doc_id", "label")
     texts = docs.select("doc_id", "text")
     labelled = texts.join(F.broadcast(chosen.limit(settings.sample_rows)), "doc_id")
     measured = labelled.select("doc_id", "label", text_statistics("text").alias("measures"))
-    stored = materialize(measured.select("doc_id", "label", "measures.*"))
-    # The trees' draws follow the order of the rows, which must not follow the input's partitions.
-    return stored.coalesce(1).distinct().sortWithinPartitions(*stored.columns)
-
-
-def _candidate_rules(sample: DataFrame, settings: RuleSettings) -> list[Rule]:
-    forest = RandomForestClassifier(
-        numTrees=settings.trees,
-        maxDepth=settings.depth,
-        maxBins=settings.bins,
-        impurity="entropy",
-        seed=settings.seed,
-    ).fit(sample.select("label", array_to_vector(F.array(*STATISTICS)).alias("features")))
-    roots = (tree._java_obj.rootNode() for tree in forest.trees)
-    return sorted({_tightened(path) for root in roots for path in _paths(root, ())})
-
-
-def _paths(node, so_far: Rule) -> Iterator[Rule]:
-    """The way to every node below a node of a Spark ML tree."""
-    if node.numDescendants():
-        split = node.split()
-        statistic, threshold = STATISTICS[split.featureIndex()], split.threshold()
-        for above, child in ((False, node.leftChild()), (True, node.rightChild())):
-            path = (*so_far, Condition(statistic, above, threshold))
-            yield path
-            yield from _paths(child, path)
-
-
-def _tightened(path: Rule) -> Rule:
-    """A later bound on the same side of a statistic is tighter, so it replaces the earlier."""
-    return tuple(sorted({(each.statistic, each.above): each for each in path}.values()))
-
-
-def _weigh(rules: list[Rule], sample: DataFrame, settings: RuleSettings) -> RuleEnsemble:
-    holds = F.expr(f"array({', '.join(map(_as_sql, rules))})").cast("array<double>")
-    # Documents on which the same rules hold are one weighted example.
-    patterns = sample.groupBy("label", holds.alias("holds")).count()
-    lasso = LogisticRegression(
-        weightCol="count",
-        regParam=settings.lasso,
-        elasticNetParam=1.0,
-        maxIter=settings.iterations,
-    ).fit(patterns.withColumn("features", array_to_vector(F.col("holds"))))
-    weights = zip(rules, lasso.coefficients.toArray().tolist())
-    return RuleEnsemble(lasso.intercept, {rule: weight for rule, weight in weights if weight})
+    # Only many texts under one id could make the rows exceed the bound.
+    bounded = measured.distinct().orderBy(*measured.columns).limit(settings.sample_rows)
+    return np.column_stack(bounded.select("label", "measures.*").toArrow().columns)
 
 
 def _as_sql(rule: Rule, prefix: str = "") -> str:

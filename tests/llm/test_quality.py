@@ -2,16 +2,18 @@
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from ridecast.llm import queries
 from ridecast.llm.quality import PRIOR_SCORE, RuleSettings, fit_rule_ensemble
+from ridecast.llm.rule_fitting import holds, lasso_logistic, tree_paths
 from ridecast.llm.text_statistics import text_statistics
-from tests.llm.support import ODD_TEXTS, by_id, documents, prose, table, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, documents, prose, table, with_clashing_columns
 
 LABELS = "doc_id long, quality int"
-SMALL = RuleSettings(trees=6, iterations=25)
+SMALL = RuleSettings(trees=12)
 
 
 def spoiled(seed: int) -> str:
@@ -59,6 +61,23 @@ def test_statistics_of_a_small_text(spark):
     )
 
 
+def test_a_planted_conjunction_is_found_and_the_lasso_reaches_its_optimum():
+    generator, penalty = np.random.default_rng(0), 5e-3
+    inputs = generator.random((3_000, 6))
+    planted = (inputs[:, 1] > 0.3) & (inputs[:, 4] <= 0.6)
+    labels = (planted ^ (generator.random(len(inputs)) < 0.05)).astype(float)
+    paths = tree_paths(inputs, labels, trees=20, depth=3, seed=0)
+    flags = np.column_stack([holds(path, inputs) for path in paths])
+
+    intercept, weights = np.split(lasso_logistic(flags, labels, penalty), [1])
+
+    odds, is_kept = intercept + flags @ weights, weights != 0
+    slopes = (1 / (1 + np.exp(-odds)) - labels) @ flags / len(labels)
+    assert np.mean((odds > 0) == planted) > 0.99 and is_kept.sum() < len(paths) / 10
+    assert slopes[is_kept] == pytest.approx(-penalty * np.sign(weights[is_kept]), rel=0.02)
+    assert np.abs(slopes[~is_kept]).max() <= 1.02 * penalty
+
+
 def test_compiled_rules_score_as_the_rules_say(spark, model):
     docs = documents(spark, [*ODD_TEXTS, prose(500), spoiled(500), spoiled(501)])
     scored = model.score(with_clashing_columns(docs)).withColumn("is", text_statistics("text"))
