@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ridecast.llm.text import Ragged, as_struct, hashed_words, map_texts, scrambled, span_hashes
 
 SKETCH_BITS_PER_SHINGLE = 2
+OUTLINE_WORDS = 4
 
 
 @dataclass(frozen=True)
@@ -49,14 +50,16 @@ def signature(text: Column | str, settings: MinHashSettings) -> Column:
     """A struct that stands for the text's set of shingles.
 
     ``n_shingles`` is its size and ``fingerprint`` a 128-bit hash of it. ``halves`` are the left and
-    then the right half keys. In ``sketch`` every shingle has flipped one bit.
+    then the right half keys. In ``sketch`` every shingle has flipped one bit, and ``outline`` is
+    the sketch folded to ``OUTLINE_WORDS`` words.
     """
-    kind = "n_shingles long, fingerprint binary, halves array<long>, sketch array<long>"
+    arrays = ", ".join(f"{name} array<long>" for name in ("halves", "sketch", "outline"))
+    kind = f"n_shingles long, fingerprint binary, {arrays}"
     return map_texts(text, partial(_sign, settings=settings), kind)
 
 
 def may_be_similar(one: Column, other: Column, settings: MinHashSettings) -> Column:
-    """False only if the ``n_shingles`` and ``sketch`` of two structs prove the sets too different.
+    """False only if ``n_shingles``, ``outline`` or ``sketch`` prove two sets too different.
 
     Shared shingles cancel out between two sketches, so these differ in no more bits than the sets
     do in shingles (Sandes, Teodoro and Melo, 2020). A sketch of double length is folded first.
@@ -72,10 +75,16 @@ def may_be_similar(one: Column, other: Column, settings: MinHashSettings) -> Col
         left, right = (folded(sketch, place) for sketch in sketches)
         return so_far + F.bit_count(left.bitwiseXOR(right))
 
-    differing = F.aggregate(F.sequence(F.lit(0), short - 1), F.lit(0).cast("long"), add_bits)
+    def are_few(bits: Column) -> Column:
+        return bits.cast("long") * (bottom + top) <= (sizes[0] + sizes[1]) * (bottom - top)
+
+    in_outlines = sum(
+        F.bit_count(one["outline"][place].bitwiseXOR(other["outline"][place]))
+        for place in range(OUTLINE_WORDS)
+    )
+    in_sketches = F.aggregate(F.sequence(F.lit(0), short - 1), F.lit(0), add_bits)
     sizes_fit = F.least(*sizes) * bottom >= F.greatest(*sizes) * top
-    bits_fit = differing * (bottom + top) <= (sizes[0] + sizes[1]) * (bottom - top)
-    return sizes_fit & ((long > 2 * short) | bits_fit)
+    return sizes_fit & are_few(in_outlines) & ((long > 2 * short) | are_few(in_sketches))
 
 
 def is_similar(one: Column | str, other: Column | str, settings: MinHashSettings) -> Column:
@@ -115,11 +124,15 @@ def _sign(texts: pa.Array, settings: MinHashSettings) -> pa.Array:
     is_first = shingles.values != np.roll(shingles.values, 1)
     is_first[shingles.heads()] = True
     sets = shingles.keep(is_first)
+    sketches = _sketches(sets)
+    folds = sketches.values.reshape(-1, OUTLINE_WORDS)
+    outlines = np.bitwise_xor.reduceat(folds, sketches.heads() // OUTLINE_WORDS)
     return as_struct(
         n_shingles=sets.lengths,
         fingerprint=pa.array([xxhash.xxh3_128_digest(members) for members in sets], pa.binary()),
         halves=_half_keys(sets, settings).to_lists(),
-        sketch=_sketches(sets).to_lists(),
+        sketch=sketches.to_lists(),
+        outline=Ragged.with_lengths(outlines.ravel(), [OUTLINE_WORDS] * len(sets)).to_lists(),
     )
 
 
@@ -140,7 +153,7 @@ def _half_keys(sets: Ragged, settings: MinHashSettings) -> Ragged:
 
 def _sketches(sets: Ragged) -> Ragged:
     """Bitmaps whose number of 64-bit words is a power of two that grows with the set."""
-    needed = np.maximum(sets.lengths * SKETCH_BITS_PER_SHINGLE / 64, 4)
+    needed = np.maximum(sets.lengths * SKETCH_BITS_PER_SHINGLE / 64, OUTLINE_WORDS)
     words = 2 ** np.ceil(np.log2(needed)).astype(np.int64)
     sketches = Ragged.with_lengths(np.zeros(words.sum(), np.int64), words)
     owners = sets.owners()

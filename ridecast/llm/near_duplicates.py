@@ -19,7 +19,7 @@ from ridecast.llm.minhash import MinHashSettings, is_similar, may_be_similar, si
 from ridecast.operators.joins import broadcast_if_small, salted_join
 from ridecast.sources.workspace import materialize, materialize_result
 
-BLOCK_ROWS = 200
+BLOCK_ROWS = 5_000
 
 
 def group_near_duplicates(
@@ -30,7 +30,8 @@ def group_near_duplicates(
     Words lie between ASCII white space, with A to Z in lower case. A text with fewer words than a
     shingle has is one shingle. Without words, or without an id, a row is linked with nothing and is
     kept. ``component_id`` is the smallest id that links lead to, and that document is kept. Rows
-    that share an id are one document, which has the links of all their texts.
+    that share an id are one document, which has the links of all their texts. ``block_rows``
+    limits how many members of a bucket are compared in one place, and does not change the result.
     """
     spark, texts = docs.sparkSession, docs.select(F.col("doc_id").cast("long"), "text")
 
@@ -38,16 +39,12 @@ def group_near_duplicates(
         signed = texts.select("doc_id", signature("text", settings).alias("signature"))
         signed = materialize(signed.select("doc_id", "signature.*"))
         linkable = signed.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-        copies = materialize(_copies(linkable))
-        originals = linkable.join(copies, ["doc_id", "fingerprint"], "anti")
-        members = materialize_result(spark, lambda: _bucket_members(originals, settings))
-
-        involved = broadcast_if_small(materialize(members.select("doc_id").distinct()))
-        sketch = F.struct("n_shingles", "sketch").alias("set")
-        sketches = materialize(linkable.join(involved, "doc_id", "semi").select("doc_id", sketch))
+        originals = materialize(_originals(linkable))
+        involved = materialize(_with_shared_halves(originals, settings))
+        members, sketches = materialize(_bucket_members(involved)), involved.select("doc_id", "set")
 
         first = _verified(_pairs_with_leaders(members, sketches, settings), texts, settings)
-        roots = connected_components(first.union(copies.select("doc_id", "original")))
+        roots = connected_components(first.union(_copies(linkable, originals)))
         rest = _pairs_across_components(members, sketches, roots, settings, block_rows)
         further = _verified(rest, texts, settings)
         if not further.isEmpty():
@@ -72,41 +69,48 @@ def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return joined.withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 
-def _copies(signed: DataFrame) -> DataFrame:
-    """The documents whose set a smaller id, the ``original``, has too."""
-    prints = signed.select("fingerprint", "doc_id")
-    groups = prints.groupBy("fingerprint").agg(
-        F.min("doc_id").alias("original"), F.count("*").alias("rows")
+def _originals(signed: DataFrame) -> DataFrame:
+    """A numbered row per different set, with its smallest id and the ``count`` of its documents."""
+    different = signed.groupBy("fingerprint").agg(
+        F.min("doc_id").alias("doc_id"),
+        F.count("*").alias("count"),
+        F.first("halves").alias("halves"),
+        F.first(F.struct("n_shingles", "outline", "sketch")).alias("set"),
     )
-    joined = salted_join(prints, groups.where("rows > 1").drop("rows"), "fingerprint", "doc_id")
-    return joined.where(F.col("doc_id") != F.col("original"))
+    return different.withColumn("number", F.monotonically_increasing_id())
 
 
-def _shared_keys(keyed: DataFrame) -> DataFrame:
-    """The rows whose ``key`` another document has too, with the smallest such id as ``leader``."""
-    ends = keyed.groupBy("key").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
-    return salted_join(keyed, ends.where("leader < last").drop("last"), "key", "doc_id")
+def _copies(signed: DataFrame, originals: DataFrame) -> DataFrame:
+    """A link from each document whose set is not unique to the smallest id that has it."""
+    copied = originals.where("count > 1").selectExpr("fingerprint", "doc_id AS original", "count")
+    prints = signed.select("fingerprint", "doc_id")
+    joined = salted_join(prints, copied, "fingerprint", "doc_id", counts=copied)
+    return joined.select("doc_id", "original")
 
 
-def _bucket_members(originals: DataFrame, settings: MinHashSettings) -> DataFrame:
-    """``key``, ``doc_id`` and ``leader`` for every table key that several documents have."""
-    stored = materialize(originals.select("doc_id", "halves", F.monotonically_increasing_id()))
-    halves = stored.toDF("doc_id", "halves", "row").select(
-        "doc_id", "row", F.posexplode("halves").alias("slot", "key")
-    )
+def _with_shared_halves(originals: DataFrame, settings: MinHashSettings) -> DataFrame:
+    """The sets that share half keys of both collections, with these as ``lefts`` and ``rights``."""
+    halves = originals.select("number", F.posexplode("halves").alias("slot", "key"))
+    shared = materialize(halves.groupBy("key").count().where("count > 1"))
+    joined = salted_join(halves, shared, "key", "number", counts=shared)
     is_left = F.col("slot") < settings.halves
-    collections = materialize(
-        _shared_keys(halves)
-        .groupBy("doc_id", "row")
-        .agg(
-            F.collect_list(F.when(is_left, F.col("key"))).alias("lefts"),
-            F.collect_list(F.when(~is_left, F.col("key"))).alias("rights"),
-        )
+    collections = joined.groupBy("number").agg(
+        F.collect_list(F.when(is_left, F.col("key"))).alias("lefts"),
+        F.collect_list(F.when(~is_left, F.col("key"))).alias("rights"),
     )
-    paired = collections.select("doc_id", "rights", F.explode("lefts").alias("left")).select(
+    in_both = collections.where("size(lefts) > 0 AND size(rights) > 0")
+    return in_both.join(originals.select("number", "doc_id", "set"), "number")
+
+
+def _bucket_members(involved: DataFrame) -> DataFrame:
+    """``key``, ``doc_id`` and the smallest id, ``leader``, for every table key that is shared."""
+    paired = involved.select("doc_id", "rights", F.explode("lefts").alias("left")).select(
         "doc_id", "left", F.explode("rights").alias("right")
     )
-    return _shared_keys(paired.select(F.xxhash64("left", "right").alias("key"), "doc_id"))
+    keyed = paired.select(F.xxhash64("left", "right").alias("key"), "doc_id")
+    buckets = keyed.groupBy("key").agg(F.min("doc_id").alias("leader"), F.count("*").alias("count"))
+    shared = materialize(buckets.where("count > 1"))
+    return salted_join(keyed, shared.drop("count"), "key", "doc_id", counts=shared)
 
 
 def _pairs_with_leaders(
@@ -128,10 +132,12 @@ def _pairs_across_components(
     """The pairs in a bucket that are not connected yet and that their sketches do not rule out."""
     labelled = materialize(_with_component(members.select("key", "doc_id"), roots))
     shares = labelled.groupBy("key", "component_id").count()
+    # Larger blocks copy fewer rows, and smaller ones share a bucket among more tasks.
+    block = F.least(16 * F.sqrt(F.sum("count")), F.lit(block_rows))
     buckets = shares.groupBy("key").agg(
         F.max(F.struct("count", "component_id"))["component_id"].alias("largest"),
-        F.ceil((F.sum("count") - F.max("count")) / block_rows).alias("outsider_blocks"),
-        F.ceil(F.sum("count") / block_rows).alias("member_blocks"),
+        F.ceil((F.sum("count") - F.max("count")) / block).alias("outsider_blocks"),
+        F.ceil(F.sum("count") / block).alias("member_blocks"),
     )
     unsettled = salted_join(labelled, buckets.where("outsider_blocks > 0"), "key", "doc_id")
     unsettled = materialize(unsettled.join(sketches, "doc_id"))
