@@ -11,14 +11,14 @@ from dataclasses import dataclass
 from itertools import accumulate
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridecast.llm.text import Ragged, as_struct, chunk_slices, map_texts
 from ridecast.operators.joins import salted_join
-from ridecast.sources.workspace import materialize
+from ridecast.sources.workspace import broadcast, materialize
 
 HEAD_BYTES = 16 * 2**20
 TALLY_BYTES = 24 * 2**20
@@ -98,30 +98,35 @@ def _added_up(tallies: list[pa.RecordBatch]) -> pa.RecordBatch:
     return pa.record_batch({"symbol": encoded.dictionary, "count": counts})
 
 
-def _head(weights: DataFrame, head_bytes: int) -> pa.Table:
-    """The most frequent keys that fit, found from a histogram of at most 256 classes of counts."""
+def _head(weights: DataFrame, head_bytes: int) -> tuple[pd.Index, np.ndarray]:
+    """The most frequent keys that fit, and their weights followed by a 0 for all other keys.
+
+    They are found from a histogram of at most 256 classes of counts.
+    """
     count_class = F.floor(4 * F.log2("count"))
     size = F.sum(F.octet_length(F.col("key").cast("string")) + 16)
     classes = sorted(weights.groupBy(count_class).agg(size).collect(), reverse=True)
     so_far = accumulate(size for _, size in classes)
     too_rare = next((no for (no, _), total in zip(classes, so_far) if total > head_bytes), -1)
-    return weights.where(count_class > too_rare).select("key", "weight").toArrow().combine_chunks()
+    head = weights.where(count_class > too_rare).select("key", "weight").toArrow()
+    return pd.Index(head["key"].to_numpy()), np.append(head["weight"].to_numpy(), 0.0)
 
 
 def _visit_head(model: AdditiveModel, head_bytes: int) -> Column:
     """What the broadcast keys settle of a text, and the ``rest`` of its keys with their numbers."""
-    head = model.weights.sparkSession.sparkContext.broadcast(_head(model.weights, head_bytes))
+    head = broadcast(model.weights.sparkSession, _head(model.weights, head_bytes))
     symbols, keys_of, base = model.symbols, model.keys, model.base
 
     def visit(texts: pa.Array) -> pa.Array:
         codes, vocabulary = symbols(texts)
         keys = keys_of(vocabulary)
-        places = pc.index_in(keys, head.value["key"]).fill_null(-1).to_numpy()
-        places = places.reshape(len(vocabulary), -1)
-        settled = np.append(head.value["weight"].to_numpy(), 0.0)[places].sum(axis=1) + base
+        # The index builds its hash table at the first lookup, and a worker then keeps it.
+        index, weights = head.value
+        places = index.get_indexer(keys.to_numpy(zero_copy_only=False)).reshape(len(vocabulary), -1)
+        settled = weights[places].sum(axis=1) + base
         is_open = places < 0
 
-        unsettled = codes.keep(is_open.any(axis=1)[codes.values])
+        unsettled = codes.keep(is_open.any(axis=1).take(codes.values))
         pairs, times = np.unique(unsettled.owners() << 32 | unsettled.values, return_counts=True)
         owner, code = pairs >> 32, pairs & 0xFFFFFFFF
         pair, column = np.nonzero(is_open[code])
@@ -129,8 +134,8 @@ def _visit_head(model: AdditiveModel, head_bytes: int) -> Column:
         offsets = np.searchsorted(owner[pair], np.arange(len(codes) + 1)).astype(np.int32)
         return as_struct(
             symbols=codes.lengths,
-            known=codes.sums((~is_open).sum(axis=1, dtype=np.uint8)[codes.values]),
-            score=codes.sums(settled[codes.values]),
+            known=codes.lengths * places.shape[1] - Ragged(pair, offsets).sums(times[pair]),
+            score=codes.sums(settled.take(codes.values)),
             rest=pa.ListArray.from_arrays(offsets, rest),
         )
 
