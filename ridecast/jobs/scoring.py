@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ridecast.functions.times import moment
 from ridecast.jobs.progress import Progress, as_date, as_spans
 from ridecast.models.store import ModelStore
+from ridecast.operators.joins import broadcast_if_small
 from ridecast.schemas import REQUEST_INPUTS
 from ridecast.session import run_side_by_side
 from ridecast.sources.layout import Layout
@@ -114,25 +115,21 @@ def catch_up_late(
     requests it published or set aside.
     """
     progress = Progress(spark, layout.progress)
-    since = progress.reached_time("late")
-    if cutoff <= since:
+    stored_at, since = F.col("stored_at"), progress.reached_time("late")
+    is_new = (stored_at >= moment(since)) & (stored_at < moment(cutoff))
+    arrivals = layout.request_arrivals.read(spark).where(is_new)
+    lowest, highest = arrivals.agg(F.min("request_id"), F.max("request_id")).first()
+    if lowest is None:
         return 0
-    stored_at = F.col("stored_at")
-    arrived = requests_with_arrivals(spark, layout, as_date(start), cutoff.date())
-    due = arrived.where(is_late() & (stored_at >= moment(since)) & (stored_at < moment(cutoff)))
-    handled = publish_missing(due, layout)
+    # Ids mostly rise with time, so their range lets the scan skip nearly all older files.
+    requests = layout.request_store.read_spans(spark, [(as_date(start), cutoff.date())])
+    recent = requests.where(F.col("request_id").between(lowest, highest))
+    late = recent.join(broadcast_if_small(arrivals), "request_id").where(is_late())
+    handled = publish_missing(materialize(late), layout)
     progress.record_time("late", cutoff)
     return handled
 
 
-def requests_with_arrivals(
-    spark: SparkSession, layout: Layout, start: date, through: date = date.max
-) -> DataFrame:
-    """The requests stamped on a range of dates, each with its ``ds`` and its ``stored_at``."""
-    requests = layout.request_store.read_spans(spark, [(start, through)])
-    return requests.join(layout.request_arrivals.read(spark), "request_id")
-
-
 def is_late() -> Column:
     """Whether a request was stored at or after the midnight at which its date is fetched."""
     return F.col("stored_at").cast("date") > F.col("ds")
@@ -145,12 +142,14 @@ def publish_missing(requests: DataFrame, layout: Layout) -> int:
     ids that it lacks, so a retry doubles nothing. Returns how many requests were missing.
     """
     spark = requests.sparkSession
-    days = dates_of(requests)
+    ids, days = requests.select("request_id", "ds"), dates_of(requests)
     for outcomes in (layout.result_store, layout.unscored_requests):
-        requests = requests.join(outcomes.read_present(spark, days), "request_id", "left_anti")
-    missing = materialize(requests.select(*layout.daily_requests.fields))
-    if not (days := dates_of(missing)):
+        ids = ids.join(outcomes.read_present(spark, days), "request_id", "left_anti")
+    ids = materialize(ids)
+    if not (days := dates_of(ids)):
         return 0
+    missing = requests.join(broadcast_if_small(ids), "request_id", "left_semi")
+    missing = materialize(missing.select(*layout.daily_requests.fields))
     with ModelStore(spark, layout.models).serving(layout.progress) as forest:
         results = materialize(forest.score(missing))
     # A request counts as done by its outcome, so the outcomes are written last.

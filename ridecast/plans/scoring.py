@@ -94,8 +94,9 @@ def score_late_requests(
     The result store starts with the punctual requests, and two catch-ups add the late ones.
     """
     layout = serving_layout(spark, data_dir)
-    punctual = scoring.requests_with_arrivals(spark, layout, start).where(~scoring.is_late())
-    scoring.publish_missing(punctual, layout)
+    requests = layout.request_store.read_spans(spark, [(start, date.max)])
+    arrived = requests.join(layout.request_arrivals.read(spark), "request_id")
+    scoring.publish_missing(arrived.where(~scoring.is_late()), layout)
     for cutoff in (first_cutoff, datetime.max):
         scoring.catch_up_late(spark, cutoff, layout, start=start)
     return scoring.late_outcomes(spark, layout)
