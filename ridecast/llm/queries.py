@@ -21,6 +21,7 @@ from ridecast.llm.nearest import quantized, top_k
 from ridecast.llm.ppm import bits_per_symbol, fit_ppm
 from ridecast.llm.profile import text_profile
 from ridecast.llm.quality import RuleEnsemble, fit_rule_ensemble
+from ridecast.llm.text import limit_batch_size
 from ridecast.llm.token_files import TokenCorpus, write_token_files
 from ridecast.llm.unigram import fit_unigram
 from ridecast.llm.url_rules import ALLOW, BLOCK, Rule, judge_urls, rule_table, site_rule
@@ -50,7 +51,8 @@ URL_RULES = (
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The named table of a data folder."""
+    """The named table of a data folder, in a session that is made ready for long texts."""
+    limit_batch_size(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 

@@ -7,9 +7,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+BATCH_BYTES = 8 * 2**20
 CHUNK_BYTES = 2 * 2**20
 # No UTF-8 text holds this byte, so it can stand for what lies before and after one.
 BOUNDARY = 0xFF
@@ -87,12 +88,25 @@ class Ragged:
         return pa.ListArray.from_arrays(self.offsets.astype(np.int32), values)
 
 
+def limit_batch_size(spark: SparkSession) -> None:
+    """Have the session send tasks about ``BATCH_BYTES`` at a time, unless it names its own limit.
+
+    By default a batch of texts takes up to 64 MB, of which the JVM and Python each hold copies.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, BATCH_BYTES)
+
+
 def chunk_slices(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     """Runs of whole texts with about ``chunk_bytes`` each, which bounds a task's working memory."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
     chunk_of_text = (np.cumsum(sizes, dtype=np.int64) - sizes) // chunk_bytes
     cuts = np.flatnonzero(np.diff(chunk_of_text)) + 1
-    return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)]))
+    yield from (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)]))
+    # Arrow and NumPy each keep what they have freed, so a long-lived worker would hold both peaks.
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def map_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], kind: str) -> Column:
