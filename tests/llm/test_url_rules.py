@@ -74,7 +74,7 @@ def test_hosts_paths_and_site_rules(spark):
         None: ("", "", None, ALLOW),
         "example.org/es/": ("", "", None, ALLOW),
         "http://Example.ORG": ("example.org", "", None, ALLOW),
-        "x://É.Example.org/es/x?u=x://b#c": ("É.example.org", "/es/x", "||example.org/es/", BLOCK),
+        "x://É.Example.org/es/?x://b#c": ("É.example.org", "/es/", "||example.org/es/", BLOCK),
         "x://example.org/en/17\n": ("example.org", "/en/17\n", "||example.org/en/1", BLOCK),
         "x://example.org/ES/": ("example.org", "/ES/", "||org/", ALLOW),
         "x://myexample.org/es/": ("myexample.org", "/es/", "||org/", ALLOW),
