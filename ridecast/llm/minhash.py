@@ -59,7 +59,15 @@ def signature(text: Column | str, settings: MinHashSettings) -> Column:
 
 
 def may_be_similar(one: Column, other: Column, settings: MinHashSettings) -> Column:
-    """False only if ``n_shingles``, ``outline`` or ``sketch`` prove two sets too different.
+    """False only if ``n_shingles``, ``outline`` or ``sketch`` prove two sets too different."""
+    roughly, closely = similarity_tests(one, other, settings)
+    return roughly & closely
+
+
+def similarity_tests(
+    one: Column, other: Column, settings: MinHashSettings
+) -> tuple[Column, Column]:
+    """Two tests that every similar pair passes: a cheap one by outlines, and one by sketches.
 
     Shared shingles cancel out between two sketches, so these differ in no more bits than the sets
     do in shingles (Sandes, Teodoro and Melo, 2020). A sketch of double length is folded first.
@@ -84,7 +92,7 @@ def may_be_similar(one: Column, other: Column, settings: MinHashSettings) -> Col
     )
     in_sketches = F.aggregate(F.sequence(F.lit(0), short - 1), F.lit(0), add_bits)
     sizes_fit = F.least(*sizes) * bottom >= F.greatest(*sizes) * top
-    return sizes_fit & are_few(in_outlines) & ((long > 2 * short) | are_few(in_sketches))
+    return sizes_fit & are_few(in_outlines), (long > 2 * short) | are_few(in_sketches)
 
 
 def is_similar(one: Column | str, other: Column | str, settings: MinHashSettings) -> Column:

@@ -5,8 +5,8 @@
    shared. The others are paired into table keys, and equal table keys make a bucket.
 3. Every member of a bucket is compared with its smallest. That costs one pair per member, and joins
    even a huge group of near copies.
-4. Where a bucket still holds several components, the members outside the largest are compared with
-   the members of all others, in blocks of a bounded size. So no link within a bucket is lost.
+4. Where a bucket still holds several components, the outsiders are compared with the largest one
+   and with each other, in blocks of a bounded size. So no link within a bucket is lost.
 
 A pair is compared by its sketches first, which reject no true link, and then on its full sets.
 """
@@ -15,7 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridecast.llm.components import connected_components
-from ridecast.llm.minhash import MinHashSettings, is_similar, may_be_similar, signature
+from ridecast.llm.minhash import (
+    MinHashSettings,
+    is_similar,
+    may_be_similar,
+    signature,
+    similarity_tests,
+)
 from ridecast.operators.joins import broadcast_if_small, salted_join
 from ridecast.sources.workspace import materialize, materialize_result
 
@@ -41,11 +47,12 @@ def group_near_duplicates(
         linkable = signed.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
         originals = materialize(_originals(linkable))
         involved = materialize(_with_shared_halves(originals, settings))
-        members, sketches = materialize(_bucket_members(involved)), involved.select("doc_id", "set")
+        members = materialize(_bucket_members(involved))
 
-        first = _verified(_pairs_with_leaders(members, sketches, settings), texts, settings)
+        first = _verified(_pairs_with_leaders(members, involved, settings), texts, settings)
         roots = connected_components(first.union(_copies(linkable, originals)))
-        rest = _pairs_across_components(members, sketches, roots, settings, block_rows)
+        meetings = materialize(_meetings(members, roots))
+        rest = _pairs_across_components(meetings, involved, settings, block_rows)
         further = _verified(rest, texts, settings)
         if not further.isEmpty():
             roots = connected_components(roots.union(further))
@@ -93,82 +100,109 @@ def _with_shared_halves(originals: DataFrame, settings: MinHashSettings) -> Data
     halves = originals.select("number", F.posexplode("halves").alias("slot", "key"))
     shared = materialize(halves.groupBy("key").count().where("count > 1"))
     joined = salted_join(halves, shared, "key", "number", counts=shared)
-    is_left = F.col("slot") < settings.halves
+    is_left, half = F.col("slot") < settings.halves, F.shiftright("key", 32).cast("int")
     collections = joined.groupBy("number").agg(
-        F.collect_list(F.when(is_left, F.col("key"))).alias("lefts"),
-        F.collect_list(F.when(~is_left, F.col("key"))).alias("rights"),
+        F.collect_list(F.when(is_left, half)).alias("lefts"),
+        F.collect_list(F.when(~is_left, half)).alias("rights"),
     )
     in_both = collections.where("size(lefts) > 0 AND size(rights) > 0")
     return in_both.join(originals.select("number", "doc_id", "set"), "number")
 
 
+def _table_key(left: Column, right: Column) -> Column:
+    return F.shiftleft(left.cast("long"), 32) + F.pmod(right, F.lit(2**32))
+
+
 def _bucket_members(involved: DataFrame) -> DataFrame:
     """``key``, ``doc_id`` and the smallest id, ``leader``, for every table key that is shared."""
     paired = involved.select("doc_id", "rights", F.explode("lefts").alias("left")).select(
         "doc_id", "left", F.explode("rights").alias("right")
     )
-    keyed = paired.select(F.xxhash64("left", "right").alias("key"), "doc_id")
+    keyed = paired.select(_table_key(F.col("left"), F.col("right")).alias("key"), "doc_id")
     buckets = keyed.groupBy("key").agg(F.min("doc_id").alias("leader"), F.count("*").alias("count"))
     shared = materialize(buckets.where("count > 1"))
     return salted_join(keyed, shared.drop("count"), "key", "doc_id", counts=shared)
 
 
 def _pairs_with_leaders(
-    members: DataFrame, sketches: DataFrame, settings: MinHashSettings
+    members: DataFrame, involved: DataFrame, settings: MinHashSettings
 ) -> DataFrame:
+    sketches = involved.select("doc_id", "set")
     pairs = members.where("doc_id != leader").select("doc_id", F.col("leader").alias("other_id"))
     own = pairs.distinct().join(sketches, "doc_id")
     both = salted_join(own, sketches.toDF("other_id", "other_set"), "other_id", "doc_id")
     return both.where(may_be_similar(F.col("set"), F.col("other_set"), settings))
 
 
-def _pairs_across_components(
-    members: DataFrame,
-    sketches: DataFrame,
-    roots: DataFrame,
-    settings: MinHashSettings,
-    block_rows: int,
-) -> DataFrame:
-    """The pairs in a bucket that are not connected yet and that their sketches do not rule out."""
-    labelled = materialize(_with_component(members.select("key", "doc_id"), roots))
+def _meetings(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Who ``asks`` and who ``is_offered`` at each ``place`` where unconnected documents meet.
+
+    A large component fills many tables with nearly the same members. So it meets its outsiders once
+    per left half key, and only the outsiders meet each other table by table.
+    """
+    labelled = _with_component(members.select("key", "doc_id"), roots)
     shares = labelled.groupBy("key", "component_id").count()
-    # Larger blocks copy fewer rows, and smaller ones share a bucket among more tasks.
-    block = F.least(16 * F.sqrt(F.sum("count")), F.lit(block_rows))
     buckets = shares.groupBy("key").agg(
         F.max(F.struct("count", "component_id"))["component_id"].alias("largest"),
-        F.ceil((F.sum("count") - F.max("count")) / block).alias("outsider_blocks"),
-        F.ceil(F.sum("count") / block).alias("member_blocks"),
+        F.count("*").alias("components"),
+        F.sum("count").alias("count"),
+    )
+    mixed = buckets.where("components > 1")
+    is_outsider = F.col("component_id") != F.col("largest")
+    with_largest = F.xxhash64(F.shiftright("key", 32).cast("int"), "largest")
+    among_outsiders = F.when(is_outsider & (F.col("components") > 2), F.col("key"))
+    places = F.stack(F.lit(2), with_largest, ~is_outsider, among_outsiders, F.lit(True))
+    unsettled = salted_join(labelled, mixed, "key", "doc_id", counts=mixed).select(
+        "doc_id", "component_id", is_outsider.alias("asks"), places.alias("place", "is_offered")
+    )
+    return unsettled.where("place IS NOT NULL").distinct()
+
+
+def _pairs_across_components(
+    meetings: DataFrame, involved: DataFrame, settings: MinHashSettings, block_rows: int
+) -> DataFrame:
+    """The pairs that meet and that their sketches do not rule out.
+
+    Two documents can meet in three ways: with either one in the largest component, or neither. Only
+    the first place of each way yields the pair, however many tables they share.
+    """
+    # Larger blocks copy fewer rows, and smaller ones share a place among more tasks.
+    block = F.least(16 * F.sqrt(F.count("*")), F.lit(block_rows))
+    sizes = meetings.groupBy("place").agg(
+        F.ceil(F.count_if("asks") / block).alias("row_blocks"),
+        F.ceil(F.count_if("is_offered") / block).alias("column_blocks"),
+        F.count("*").alias("count"),
     )
-    unsettled = salted_join(labelled, buckets.where("outsider_blocks > 0"), "key", "doc_id")
-    unsettled = materialize(unsettled.join(sketches, "doc_id"))
+    sized = salted_join(meetings, sizes, "place", "doc_id", counts=sizes)
+    present = materialize(sized.join(involved, "doc_id").drop("number", "count"))
 
-    def own_block(blocks: str) -> Column:
-        return F.pmod(F.xxhash64("doc_id"), F.col(blocks))
+    def own_block(side: str) -> Column:
+        return F.pmod(F.xxhash64("doc_id"), F.col(f"{side}_blocks")).alias(side)
 
-    def every_block(blocks: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+    def every_block(side: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(f"{side}_blocks") - 1)).alias(side)
 
-    is_outsider = F.col("component_id") != F.col("largest")
-    outsiders = unsettled.where(is_outsider).select(
-        "key",
-        own_block("outsider_blocks").alias("row_block"),
-        every_block("member_blocks").alias("column_block"),
-        "doc_id",
-        "component_id",
-        "set",
+    carried = ("component_id", "asks", "set", "lefts", "rights")
+    asking = present.where("asks").select(
+        "place", own_block("row"), every_block("column"), "doc_id", *carried
     )
-    others = unsettled.select(
-        "key",
-        every_block("outsider_blocks").alias("row_block"),
-        own_block("member_blocks").alias("column_block"),
+    offered = present.where("is_offered").select(
+        "place",
+        every_block("row"),
+        own_block("column"),
         F.col("doc_id").alias("other_id"),
-        F.when(is_outsider, F.col("component_id")).alias("other_component"),
-        F.col("set").alias("other_set"),
+        F.struct(*carried).alias("other"),
+    )
+    other = F.col("other")
+    left, right = (F.array_min(F.array_intersect(own, other[own])) for own in ("lefts", "rights"))
+    first_place = F.when(other["asks"], _table_key(left, right)).otherwise(
+        F.xxhash64(left, other["component_id"])
     )
     # Two outsiders would meet twice, once in each role.
-    is_due = F.coalesce(F.col("other_component") < F.col("component_id"), F.lit(True))
-    passes = is_due & may_be_similar(F.col("set"), F.col("other_set"), settings)
-    return outsiders.join(others, ["key", "row_block", "column_block"]).where(passes)
+    is_due = ~other["asks"] | (other["component_id"] < F.col("component_id"))
+    roughly, closely = similarity_tests(F.col("set"), other["set"], settings)
+    passes = is_due & roughly & (first_place == F.col("place")) & closely
+    return asking.join(offered, ["place", "row", "column"]).where(passes)
 
 
 def _verified(candidates: DataFrame, texts: DataFrame, settings: MinHashSettings) -> DataFrame:

@@ -185,9 +185,12 @@ def credential_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's group of near copies by two-word shingles, and whether it is kept."""
+    """Every document's group of near copies by two-word shingles, and whether it is kept.
+
+    With 400 tables, a pair right on the threshold is missed about five times in 100,000.
+    """
     docs = read_input(spark, data_dir, "documents")
-    return group_near_duplicates(docs, MinHashSettings(shingle_words=2))
+    return group_near_duplicates(docs, MinHashSettings(shingle_words=2, halves=20))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,19 @@
 """Groups against comparing every pair of full sets."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
+from ridecast.llm import near_duplicates
 from ridecast.llm.components import connected_components
 from ridecast.llm.minhash import MinHashSettings, may_be_similar, signature
 from ridecast.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from ridecast.operators import joins
 from ridecast.session import session_settings
+from ridecast.sources.workspace import materialize
 from tests.llm.support import ODD_TEXTS, documents, prose, table, with_clashing_columns
 
 WORDS = MinHashSettings(shingle_words=1)
@@ -74,6 +77,29 @@ def test_groups_are_those_of_comparing_all_pairs(spark, monkeypatch, width, bloc
     assert sorted(map(tuple, found.collect())) == groups_of_all_pairs(texts, width)
 
 
+def test_unconnected_documents_that_share_buckets_are_paired_but_not_per_table(spark):
+    draw = random.Random(6)
+    halves = [[draw.sample(range(-4, 4), 3) for _ in "lr"] for _ in range(90)]
+    root_of = [no if no < 3 else draw.choice([0, 0, 0, 1, 2, no]) for no in range(90)]
+    rows = [(no, *both) for no, both in enumerate(halves)]
+    involved = table(spark, rows, "doc_id long, lefts array<int>, rights array<int>")
+    involved = materialize(involved.withColumn("set", signature(F.lit("all alike"), WORDS)))
+    roots = table(spark, list(enumerate(root_of)), "node long, root long")
+
+    meetings = near_duplicates._meetings(near_duplicates._bucket_members(involved), roots)
+    pairs = near_duplicates._pairs_across_components(materialize(meetings), involved, WORDS, 5)
+
+    found = [tuple(sorted(pair)) for pair in pairs["doc_id", "other_id"].collect()]
+    sharing = {
+        (one, other)
+        for one, other in combinations(range(90), 2)
+        if root_of[one] != root_of[other]
+        and all(set(own) & set(theirs) for own, theirs in zip(halves[one], halves[other]))
+    }
+    assert sharing <= set(found) and max(Counter(found).values()) <= 3
+    assert all(root_of[one] != root_of[other] for one, other in found)
+
+
 def test_pairs_share_table_keys_as_often_as_stated_and_pass_the_sketch(spark):
     settings = MinHashSettings(shingle_words=1, halves=3)
     sizes = [2 + no % 60 for no in range(1_500)]
