@@ -26,6 +26,7 @@ from ridecast.operators.joins import broadcast_if_small, salted_join
 from ridecast.sources.workspace import materialize, materialize_result
 
 BLOCK_ROWS = 5_000
+LARGE_COMPONENT = 64
 
 
 def group_near_duplicates(
@@ -138,24 +139,32 @@ def _meetings(members: DataFrame, roots: DataFrame) -> DataFrame:
     """Who ``asks`` and who ``is_offered`` at each ``place`` where unconnected documents meet.
 
     A large component fills many tables with nearly the same members. So it meets its outsiders once
-    per left half key, and only the outsiders meet each other table by table.
+    per left half key, and only the outsiders meet each other table by table. In a bucket of many
+    small components, all are outsiders.
     """
-    labelled = _with_component(members.select("key", "doc_id"), roots)
+    labelled = _with_component(members.select("key", "doc_id"), broadcast_if_small(roots))
     shares = labelled.groupBy("key", "component_id").count()
+    stands_out = (F.count("*") == 2) | (F.max("count") >= LARGE_COMPONENT)
+    largest = F.max(F.struct("count", "component_id"))["component_id"]
     buckets = shares.groupBy("key").agg(
-        F.max(F.struct("count", "component_id"))["component_id"].alias("largest"),
+        F.when(stands_out, largest).alias("largest"),
         F.count("*").alias("components"),
         F.sum("count").alias("count"),
     )
     mixed = buckets.where("components > 1")
-    is_outsider = F.col("component_id") != F.col("largest")
-    with_largest = F.xxhash64(F.shiftright("key", 32).cast("int"), "largest")
+    unsettled = salted_join(labelled, mixed, "key", "doc_id", counts=mixed)
+
+    is_outsider = ~F.col("component_id").eqNullSafe(F.col("largest"))
+    left = F.shiftright("key", 32).cast("int")
+    with_largest = F.when(F.isnotnull("largest"), F.xxhash64(left, "largest"))
     among_outsiders = F.when(is_outsider & (F.col("components") > 2), F.col("key"))
-    places = F.stack(F.lit(2), with_largest, ~is_outsider, among_outsiders, F.lit(True))
-    unsettled = salted_join(labelled, mixed, "key", "doc_id", counts=mixed).select(
-        "doc_id", "component_id", is_outsider.alias("asks"), places.alias("place", "is_offered")
-    )
-    return unsettled.where("place IS NOT NULL").distinct()
+    by_half = unsettled.groupBy(
+        "doc_id", "component_id", is_outsider.alias("asks"), with_largest.alias("with_largest")
+    ).agg(F.collect_set(among_outsiders).alias("tables"))
+    place = F.explode(F.array_compact(F.array_append("tables", F.col("with_largest"))))
+    is_offered = ~(F.col("asks") & F.col("place").eqNullSafe(F.col("with_largest")))
+    placed = by_half.withColumn("place", place).withColumn("is_offered", is_offered)
+    return placed.drop("with_largest", "tables")
 
 
 def _pairs_across_components(

@@ -77,7 +77,8 @@ def test_groups_are_those_of_comparing_all_pairs(spark, monkeypatch, width, bloc
     assert sorted(map(tuple, found.collect())) == groups_of_all_pairs(texts, width)
 
 
-def test_unconnected_documents_that_share_buckets_are_paired_but_not_per_table(spark):
+def test_unconnected_documents_that_share_buckets_are_paired_but_not_per_table(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "LARGE_COMPONENT", 6)
     draw = random.Random(6)
     halves = [[draw.sample(range(-4, 4), 3) for _ in "lr"] for _ in range(90)]
     root_of = [no if no < 3 else draw.choice([0, 0, 0, 1, 2, no]) for no in range(90)]
