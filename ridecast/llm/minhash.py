@@ -58,6 +58,12 @@ def signature(text: Column | str, settings: MinHashSettings) -> Column:
     return map_texts(text, partial(_sign, settings=settings), kind)
 
 
+def shingle_set(text: Column | str, settings: MinHashSettings) -> Column:
+    """The text's different shingles, as 64-bit hashes."""
+    width = settings.shingle_words
+    return map_texts(text, lambda texts: _sets(texts, width).to_lists(), "array<long>")
+
+
 def may_be_similar(one: Column, other: Column, settings: MinHashSettings) -> Column:
     """False only if ``n_shingles``, ``outline`` or ``sketch`` prove two sets too different."""
     roughly, closely = similarity_tests(one, other, settings)
@@ -125,13 +131,17 @@ def _shingles(texts: pa.Array, width: int) -> Ragged:
     return words.like(scrambled(hashes)).keep(counts)
 
 
-def _sign(texts: pa.Array, settings: MinHashSettings) -> pa.Array:
-    shingles = _shingles(texts, settings.shingle_words)
+def _sets(texts: pa.Array, width: int) -> Ragged:
+    shingles = _shingles(texts, width)
     for of_one_text in shingles:
         of_one_text.sort()
     is_first = shingles.values != np.roll(shingles.values, 1)
     is_first[shingles.heads()] = True
-    sets = shingles.keep(is_first)
+    return shingles.keep(is_first)
+
+
+def _sign(texts: pa.Array, settings: MinHashSettings) -> pa.Array:
+    sets = _sets(texts, settings.shingle_words)
     sketches = _sketches(sets)
     folds = sketches.values.reshape(-1, OUTLINE_WORDS)
     outlines = np.bitwise_xor.reduceat(folds, sketches.heads() // OUTLINE_WORDS)

@@ -3,10 +3,12 @@
 1. Documents with equal sets of shingles are represented by their smallest id.
 2. Half keys that only one representative has are dropped, as no table key made from them can be
    shared. The others are paired into table keys, and equal table keys make a bucket.
-3. Every member of a bucket is compared with its smallest. That costs one pair per member, and joins
-   even a huge group of near copies.
+3. Every member of a bucket is compared with its leader, the one with the fewest shingles. That
+   costs one pair per member, and joins even a huge group of near copies. Of texts built around one
+   passage the leader has the least of its own, so it is the likeliest partner of all the others.
 4. Where a bucket still holds several components, the outsiders are compared with the largest one
-   and with each other, in blocks of a bounded size. So no link within a bucket is lost.
+   and with each other, in blocks of a bounded size. So no link within a bucket is lost. Crowded
+   buckets are first exchanged for buckets by rare shingles, which lose none either (``crowds``).
 
 A pair is compared by its sketches first, which reject no true link, and then on its full sets.
 """
@@ -15,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridecast.llm.components import connected_components
+from ridecast.llm.crowds import crowded_places, rare_shingle_buckets
 from ridecast.llm.minhash import (
     MinHashSettings,
     is_similar,
@@ -22,11 +25,13 @@ from ridecast.llm.minhash import (
     signature,
     similarity_tests,
 )
-from ridecast.operators.joins import broadcast_if_small, salted_join
+from ridecast.operators.joins import broadcast_if_small, lookup_join, salted_join
+from ridecast.session import shuffle_partitions
 from ridecast.sources.workspace import materialize, materialize_result
 
 BLOCK_ROWS = 5_000
 LARGE_COMPONENT = 64
+PAIRS_PER_TASK = 5_000
 
 
 def group_near_duplicates(
@@ -52,7 +57,7 @@ def group_near_duplicates(
 
         first = _verified(_pairs_with_leaders(members, involved, settings), texts, settings)
         roots = connected_components(first.union(_copies(linkable, originals)))
-        meetings = materialize(_meetings(members, roots))
+        meetings = _without_crowds(materialize(_meetings(members, roots)), roots, texts, settings)
         rest = _pairs_across_components(meetings, involved, settings, block_rows)
         further = _verified(rest, texts, settings)
         if not further.isEmpty():
@@ -110,19 +115,22 @@ def _with_shared_halves(originals: DataFrame, settings: MinHashSettings) -> Data
     return in_both.join(originals.select("number", "doc_id", "set"), "number")
 
 
-def _table_key(left: Column, right: Column) -> Column:
-    return F.shiftleft(left.cast("long"), 32) + F.pmod(right, F.lit(2**32))
+def _packed(high: Column, low: Column) -> Column:
+    """The low 32 bits of two numbers as one long. Of a left and a right half, the table key."""
+    return F.shiftleft(high.cast("long"), 32) + F.pmod(low, F.lit(2**32))
 
 
 def _bucket_members(involved: DataFrame) -> DataFrame:
-    """``key``, ``doc_id`` and the smallest id, ``leader``, for every table key that is shared."""
-    paired = involved.select("doc_id", "rights", F.explode("lefts").alias("left")).select(
-        "doc_id", "left", F.explode("rights").alias("right")
-    )
-    keyed = paired.select(_table_key(F.col("left"), F.col("right")).alias("key"), "doc_id")
-    buckets = keyed.groupBy("key").agg(F.min("doc_id").alias("leader"), F.count("*").alias("count"))
+    """``key``, ``doc_id`` and the id of the smallest set, ``leader``, for each shared table key."""
+    # Ties go the same way in every table, so that a member meets few different leaders.
+    rank = _packed(F.col("set.n_shingles"), F.col("doc_id")).alias("rank")
+    lefts = involved.select("doc_id", rank, "rights", F.explode("lefts").alias("left"))
+    paired = lefts.select("doc_id", "rank", "left", F.explode("rights").alias("right"))
+    keyed = paired.select(_packed(F.col("left"), F.col("right")).alias("key"), "doc_id", "rank")
+    leader = F.min_by("doc_id", "rank").alias("leader")
+    buckets = keyed.groupBy("key").agg(leader, F.count("*").alias("count"))
     shared = materialize(buckets.where("count > 1"))
-    return salted_join(keyed, shared.drop("count"), "key", "doc_id", counts=shared)
+    return salted_join(keyed.drop("rank"), shared.drop("count"), "key", "doc_id", counts=shared)
 
 
 def _pairs_with_leaders(
@@ -164,7 +172,20 @@ def _meetings(members: DataFrame, roots: DataFrame) -> DataFrame:
     place = F.explode(F.array_compact(F.array_append("tables", F.col("with_largest"))))
     is_offered = ~(F.col("asks") & F.col("place").eqNullSafe(F.col("with_largest")))
     placed = by_half.withColumn("place", place).withColumn("is_offered", is_offered)
-    return placed.drop("with_largest", "tables")
+    return placed.drop("with_largest", "tables").withColumn("by_shingle", F.lit(False))
+
+
+def _without_crowds(
+    meetings: DataFrame, roots: DataFrame, texts: DataFrame, settings: MinHashSettings
+) -> DataFrame:
+    """The stored meetings, in which those at crowded places give way to meetings ``by_shingle``."""
+    crowded = crowded_places(meetings)
+    if crowded.isEmpty():
+        return meetings
+    marked = lookup_join(meetings, materialize(crowded), "place", "doc_id", how="left")
+    buckets = rare_shingle_buckets(marked.where("is_crowded"), texts, settings)
+    regrouped = _meetings(buckets, roots).withColumn("by_shingle", F.lit(True))
+    return materialize(marked.where("is_crowded IS NULL").drop("is_crowded").unionByName(regrouped))
 
 
 def _pairs_across_components(
@@ -173,7 +194,8 @@ def _pairs_across_components(
     """The pairs that meet and that their sketches do not rule out.
 
     Two documents can meet in three ways: with either one in the largest component, or neither. Only
-    the first place of each way yields the pair, however many tables they share.
+    the first place of each way yields the pair, however many tables they share. Meetings by
+    shingle have no such order, and each yields it.
     """
     # Larger blocks copy fewer rows, and smaller ones share a place among more tasks.
     block = F.least(16 * F.sqrt(F.count("*")), F.lit(block_rows))
@@ -193,7 +215,7 @@ def _pairs_across_components(
 
     carried = ("component_id", "asks", "set", "lefts", "rights")
     asking = present.where("asks").select(
-        "place", own_block("row"), every_block("column"), "doc_id", *carried
+        "place", own_block("row"), every_block("column"), "doc_id", "by_shingle", *carried
     )
     offered = present.where("is_offered").select(
         "place",
@@ -204,13 +226,13 @@ def _pairs_across_components(
     )
     other = F.col("other")
     left, right = (F.array_min(F.array_intersect(own, other[own])) for own in ("lefts", "rights"))
-    first_place = F.when(other["asks"], _table_key(left, right)).otherwise(
+    first_place = F.when(other["asks"], _packed(left, right)).otherwise(
         F.xxhash64(left, other["component_id"])
     )
     # Two outsiders would meet twice, once in each role.
     is_due = ~other["asks"] | (other["component_id"] < F.col("component_id"))
     roughly, closely = similarity_tests(F.col("set"), other["set"], settings)
-    passes = is_due & roughly & (first_place == F.col("place")) & closely
+    passes = is_due & roughly & (F.col("by_shingle") | (first_place == F.col("place"))) & closely
     return asking.join(offered, ["place", "row", "column"]).where(passes)
 
 
@@ -219,10 +241,14 @@ def _verified(candidates: DataFrame, texts: DataFrame, settings: MinHashSettings
 
     def links() -> DataFrame:
         pairs = materialize(candidates.select("doc_id", "other_id").distinct())
-        if pairs.isEmpty():
+        if not (count := pairs.count()):
             return pairs
         ids = pairs.select(F.explode(F.array("doc_id", "other_id")).alias("doc_id")).distinct()
         needed = materialize(texts.join(broadcast_if_small(ids), "doc_id", "semi"))
+        if count > PAIRS_PER_TASK:
+            # Pairs take few bytes but much work, so a split by size would leave them in one task.
+            tasks = min(-(-count // PAIRS_PER_TASK), shuffle_partitions(texts.sparkSession))
+            pairs = pairs.repartition(tasks)
         others = salted_join(pairs, needed.toDF("other_id", "other_text"), "other_id", "doc_id")
         both = salted_join(others, needed, "doc_id", "other_id")
         return both.where(is_similar("text", "other_text", settings)).select("doc_id", "other_id")

@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from ridecast.llm import near_duplicates
+from ridecast.llm import crowds, near_duplicates
 from ridecast.llm.components import connected_components
 from ridecast.llm.minhash import MinHashSettings, may_be_similar, signature
 from ridecast.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
@@ -60,6 +60,7 @@ def edited(text: str, seed: int, edits: int) -> str:
 def test_groups_are_those_of_comparing_all_pairs(spark, monkeypatch, width, block_rows):
     if block_rows < 10:
         monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+        monkeypatch.setattr(crowds, "CROWD_ROWS", 6)
     texts = [
         *ODD_TEXTS * 2,
         *("ONE", "two words", "école", "École"),
@@ -101,6 +102,34 @@ def test_unconnected_documents_that_share_buckets_are_paired_but_not_per_table(s
     assert all(root_of[one] != root_of[other] for one, other in found)
 
 
+@pytest.mark.parametrize("crowd_rows", [0, 12])
+def test_texts_around_one_passage_lose_no_link_when_their_crowd_is_regrouped(
+    spark, monkeypatch, crowd_rows
+):
+    monkeypatch.setattr(crowds, "CROWD_ROWS", crowd_rows)
+    passage = numbered("passage", 0, 100)
+    texts = [f"{passage} {numbered(f'own{no}w', 0, 9 + no % 30)}" for no in range(150)]
+    texts += [edited(text, seed, 9) for seed, text in enumerate(texts[::7])]
+    found = group_near_duplicates(documents(spark, texts), WORDS)
+    assert sorted(map(tuple, found.collect())) == groups_of_all_pairs(texts, 1)
+
+
+def test_a_crowd_is_regrouped_into_the_texts_that_could_still_be_linked(spark):
+    # Document, component and the words beside the passage: 0 and 1 are linked right on the
+    # threshold, 3 and 4 share their words, 5 and 6 only within a component, and 7 has two texts.
+    members = [(0, 0, "a", 10), (1, 1, "b", 15), (2, 2, "c", 16), (3, 3, "d", 40), (4, 4, "d", 41)]
+    members += [(5, 5, "e", 40), (6, 5, "e", 41), (7, 7, "f", 90), (7, 7, "g", 12)]
+    passage = numbered("passage", 0, 100)
+    rows = [(no, root, f"{passage} {numbered(name, 0, end)}") for no, root, name, end in members]
+    crowd = table(spark, rows, "doc_id long, component_id long, text string")
+
+    buckets = crowds.rare_shingle_buckets(crowd, crowd["doc_id", "text"], WORDS)
+
+    together = buckets.groupBy("key").agg(F.collect_set("doc_id")).collect()
+    pairs = {pair for _, ids in together for pair in combinations(sorted(ids), 2)}
+    assert pairs == {(0, 1), (0, 7), (1, 7), (3, 4)}
+
+
 def test_pairs_share_table_keys_as_often_as_stated_and_pass_the_sketch(spark):
     settings = MinHashSettings(shingle_words=1, halves=3)
     sizes = [2 + no % 60 for no in range(1_500)]
