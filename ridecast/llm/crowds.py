@@ -18,11 +18,9 @@ from ridecast.sources.workspace import materialize, materialize_result
 CROWD_ROWS = 256
 
 
-def crowded_places(meetings: DataFrame) -> DataFrame:
-    """Each ``place`` where over ``CROWD_ROWS`` documents ask and as many are offered."""
-    smaller_side = F.least(F.count_if("asks"), F.count_if("is_offered"))
-    places = meetings.groupBy("place").agg((smaller_side > CROWD_ROWS).alias("is_crowded"))
-    return places.where("is_crowded")
+def is_crowded() -> Column:
+    """Over the meetings at a place: whether over ``CROWD_ROWS`` ask and as many are offered."""
+    return F.least(F.count_if("asks"), F.count_if("is_offered")) > CROWD_ROWS
 
 
 def rare_shingle_buckets(

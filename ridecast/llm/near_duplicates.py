@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridecast.llm.components import connected_components
-from ridecast.llm.crowds import crowded_places, rare_shingle_buckets
+from ridecast.llm.crowds import is_crowded, rare_shingle_buckets
 from ridecast.llm.minhash import (
     MinHashSettings,
     is_similar,
@@ -57,7 +57,8 @@ def group_near_duplicates(
 
         first = _verified(_pairs_with_leaders(members, involved, settings), texts, settings)
         roots = connected_components(first.union(_copies(linkable, originals)))
-        meetings = _without_crowds(materialize(_meetings(members, roots)), roots, texts, settings)
+        meetings = materialize(_meetings(members, roots))
+        meetings = _with_regrouped_crowds(meetings, roots, texts, settings)
         rest = _pairs_across_components(meetings, involved, settings, block_rows)
         further = _verified(rest, texts, settings)
         if not further.isEmpty():
@@ -175,23 +176,23 @@ def _meetings(members: DataFrame, roots: DataFrame) -> DataFrame:
     return placed.drop("with_largest", "tables").withColumn("by_shingle", F.lit(False))
 
 
-def _without_crowds(
+def _with_regrouped_crowds(
     meetings: DataFrame, roots: DataFrame, texts: DataFrame, settings: MinHashSettings
 ) -> DataFrame:
-    """The stored meetings, in which those at crowded places give way to meetings ``by_shingle``."""
-    crowded = crowded_places(meetings)
+    """Add to the stored meetings those ``by_shingle`` that stand in for the crowded places."""
+    places = meetings.groupBy("place").agg(is_crowded().alias("is_crowded"))
+    crowded = places.where("is_crowded")
     if crowded.isEmpty():
         return meetings
-    marked = lookup_join(meetings, materialize(crowded), "place", "doc_id", how="left")
-    buckets = rare_shingle_buckets(marked.where("is_crowded"), texts, settings)
-    regrouped = _meetings(buckets, roots).withColumn("by_shingle", F.lit(True))
-    return materialize(marked.where("is_crowded IS NULL").drop("is_crowded").unionByName(regrouped))
+    crowd = lookup_join(meetings, materialize(crowded), "place", "doc_id")
+    regrouped = _meetings(rare_shingle_buckets(crowd, texts, settings), roots)
+    return meetings.unionByName(materialize(regrouped.withColumn("by_shingle", F.lit(True))))
 
 
 def _pairs_across_components(
     meetings: DataFrame, involved: DataFrame, settings: MinHashSettings, block_rows: int
 ) -> DataFrame:
-    """The pairs that meet and that their sketches do not rule out.
+    """The pairs that meet, but for regrouped places, and that their sketches do not rule out.
 
     Two documents can meet in three ways: with either one in the largest component, or neither. Only
     the first place of each way yields the pair, however many tables they share. Meetings by
@@ -203,7 +204,9 @@ def _pairs_across_components(
         F.ceil(F.count_if("asks") / block).alias("row_blocks"),
         F.ceil(F.count_if("is_offered") / block).alias("column_blocks"),
         F.count("*").alias("count"),
+        (is_crowded() & ~F.bool_or("by_shingle")).alias("is_regrouped"),
     )
+    sizes = sizes.where(~F.col("is_regrouped")).drop("is_regrouped")
     sized = salted_join(meetings, sizes, "place", "doc_id", counts=sizes)
     present = materialize(sized.join(involved, "doc_id").drop("number", "count"))
 
