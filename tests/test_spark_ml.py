@@ -1,7 +1,7 @@
 """Forests that Spark ML trained, and the library's own trees against those."""
 
 import pytest
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 
@@ -67,6 +67,27 @@ def test_a_forest_of_full_depth_is_served_unchanged(spark, rides, tmp_path):
     assert_same_predictions(pipeline.transform(forest.predict(asked, "ours")))
 
 
+def test_a_large_forest_is_never_held_in_one_process_yet_spark_ml_loads_it(
+    spark, rides, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(RandomForestRegressor, "fit", lambda *_: pytest.fail("held in one process"))
+    folder = f"{tmp_path}/saved"
+    pipeline = fit_pipeline(rides, ForestSettings(trees=3, inputs_per_split=9), local_nodes=100)
+    pipeline.save(folder)
+
+    loaded, imported = PipelineModel.load(folder), read_saved_forest(spark, folder)
+
+    regressor = loaded.stages[-1]
+    assert (len(regressor.trees), regressor.getMaxDepth()) == (3, 25)
+    assert regressor.totalNumNodes == imported.nodes.count() == pipeline.forest.nodes.count()
+    assert regressor.featureImportances.toArray().sum() == pytest.approx(1)
+    unsaved = pipeline.transform(rides).selectExpr(*rides.columns, "prediction AS ours")
+    for ours in (unsaved, imported.predict(rides, "ours")):
+        assert_same_predictions(loaded.transform(ours))
+    with pytest.raises(FileExistsError):
+        pipeline.save(folder)
+
+
 def test_a_folder_without_a_forest_is_refused(spark, tmp_path):
     VectorAssembler(inputCols=["month"]).save(f"{tmp_path}/assembler")
     with pytest.raises(LookupError, match="random forest"):
