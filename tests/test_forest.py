@@ -10,6 +10,7 @@ from statistics import fmean
 import pytest
 from pyspark.sql import functions as F
 
+from ridecast.models import trees as tree_tables
 from ridecast.models.forest import Forest
 from ridecast.models.node_tables import read_exported_forest
 from ridecast.models.refit import refit_leaves
@@ -31,6 +32,7 @@ from ridecast.schemas import (
     TRIPS,
 )
 from ridecast.session import session_settings
+from ridecast.sources.workspace import materialize
 from tests.plain_trees import PlainForest, random_tree
 from tests.support import (
     assert_same_rows,
@@ -155,6 +157,25 @@ def test_a_large_forest_joins_rides_to_answers_once_and_spreads_a_busy_cell(
     assert len({task for request_id, task in placed if request_id >= 300}) >= 4
 
 
+def test_cells_visit_the_branches_in_blocks_at_a_byte_per_input(forest, rides, monkeypatch):
+    sent, walk_branches = [], ShuffleWalker._walk_branches
+
+    def watched(walker, visits, measure):
+        sent.extend(visits.collect())
+        return walk_branches(walker, visits, measure)
+
+    monkeypatch.setattr(ShuffleWalker, "_walk_branches", watched)
+    large = replace(forest, limits=replace(TIGHT_LIMITS, cells_per_task=10_000))
+
+    answers = [pairs(each.predict(rides), "request_id", "prediction") for each in (forest, large)]
+
+    assert answers[0] == answers[1]
+    assert len(sent) == len({(visit.tree_id, visit.branch) for visit in sent})
+    different = {itemgetter(*MODEL_INPUTS)(ride) for ride in RIDES}
+    bytes_per_tree = sum(len(visit.cells) for visit in sent) / len(PLAIN.trees)
+    assert 0 < bytes_per_tree <= len(different) * len(MODEL_INPUTS)
+
+
 def test_a_forest_with_very_many_thresholds_scores_alike_both_ways(spark):
     # A full tree that finds a distance's whole miles, with a threshold of its own in every split.
     depth = 17
@@ -207,6 +228,20 @@ def test_every_node_gets_its_depth_and_position(spark, forest):
         assert_same_rows(nodes.select(*fields).collect(), map(itemgetter(*fields), NODES))
 
 
+def test_placing_the_nodes_of_deep_trees_stores_each_of_them_once(forest, monkeypatch):
+    stored = []
+
+    def watched(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(tree_tables, "materialize", watched)
+
+    with_positions(forest.nodes.drop("depth", "position"))
+
+    assert sum(len(table.collect()) for table in stored) == len(NODES)
+
+
 @pytest.mark.parametrize("depth", [0, 3])
 def test_a_pruned_forest_stops_at_its_depth(forest, rides, depth):
     def expected(ride: dict) -> float:
