@@ -104,7 +104,11 @@ def chunk_slices(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[sl
     chunk_of_text = (np.cumsum(sizes, dtype=np.int64) - sizes) // chunk_bytes
     cuts = np.flatnonzero(np.diff(chunk_of_text)) + 1
     yield from (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)]))
-    # Arrow and NumPy each keep what they have freed, so a long-lived worker would hold both peaks.
+    release_freed_memory()
+
+
+def release_freed_memory() -> None:
+    """Arrow and NumPy each keep what they have freed, so a worker would hold both their peaks."""
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()
 

@@ -26,13 +26,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridecast.llm.seekable import FrameReader, FrameWriter
-from ridecast.llm.text import Ragged, chunk_slices
+from ridecast.llm.text import Ragged, chunk_slices, release_freed_memory
 from ridecast.llm.token_encoder import TokenEncoder
 from ridecast.operators.ranks import running_totals
 from ridecast.sources import folders
 from ridecast.sources.workspace import materialize, scratch_space
 
-ENCODING_CHUNK_BYTES = 8 * 2**20
+# Encoding takes over ten times the memory of the text.
+ENCODING_CHUNK_BYTES = 2**20
 TOKENS_PER_BATCH = 2**20
 
 _SHARD = "shard long, file string, first_id long, last_id long, documents long, tokens long"
@@ -134,11 +135,14 @@ def _encoded_documents(
         id_type = "<u2" if max(encoder.id_count - 1, settings.end_id) < 2**16 else "<u4"
         first_shard = batch["task"][0].as_py() * _FILES_PER_TASK
         for rows in chunk_slices(batch["text"], ENCODING_CHUNK_BYTES):
+            release_freed_memory()
             encoded = encoder.encode(batch["text"][rows])
             ended = encoded.like(encoded.values.astype(id_type)).ended_with(settings.end_id)
             for doc_id, ids in zip(batch["doc_id"][rows].to_pylist(), ended):
                 yield first_shard + tokens_before // settings.shard_tokens, doc_id, ids
                 tokens_before += len(ids)
+    del encoder
+    release_freed_memory()
 
 
 def _write_shard(uri: str, shard: int, documents: Iterable[tuple], level: int) -> dict:

@@ -2,6 +2,7 @@
 
 import io
 import os
+import tracemalloc
 import zlib
 from itertools import accumulate
 from pathlib import Path
@@ -16,8 +17,9 @@ from tokenizers import Tokenizer
 
 from ridecast.llm import queries, token_encoder
 from ridecast.llm.seekable import FrameReader, FrameWriter
+from ridecast.llm.text import BATCH_BYTES
 from ridecast.llm.token_encoder import TokenEncoder
-from ridecast.llm.token_files import ShardSettings, write_token_files
+from ridecast.llm.token_files import ShardSettings, _encoded_documents, write_token_files
 from tests.llm.support import ODD_TEXTS, documents, prose, table, with_clashing_columns
 
 FRAGMENTS = [
@@ -55,6 +57,24 @@ def test_a_full_memo_is_forgotten_without_changing_ids(encoder, whole, monkeypat
         assert encoder.encode(pa.array([text])).values.tolist() == whole(text)
 
 
+def test_encoding_a_full_batch_takes_little_working_memory(tokenizer_file, whole):
+    text = prose(1)
+    count = BATCH_BYTES // len(text)
+    batch = pa.record_batch({"doc_id": range(count), "text": [text] * count, "task": [0] * count})
+    encoded = _encoded_documents([batch], Path(tokenizer_file).read_text(), ShardSettings())
+    expected = np.array([*whole(text), 0])
+
+    tracemalloc.start()
+    try:
+        right = sum(np.array_equal(ids, expected) for _, _, ids in encoded)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+
+    assert right == count
+    assert peak < 2 * BATCH_BYTES
+
+
 def test_other_kinds_of_tokenizer_get_whole_texts():
     path = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer, texts = Tokenizer.from_file(str(path)), [prose(1), "", ODD_TEXTS[5]]
